@@ -63,8 +63,9 @@ def train(terms: DataFrame) -> LogisticRegressionModel:
     return regression.fit(_with_features(cases).withColumn("label", F.expr("double(renewed)")))
 
 
-def scored(terms: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """The terms with ``renew_probability``."""
+def scored(terms: DataFrame, models: Versions) -> DataFrame:
+    """The terms with ``renew_probability`` by the newest saved model."""
+    model = LogisticRegressionModel.load((models.current().folder / "model").path)
     predictions = model.transform(_with_features(terms.withColumns(_traits())))
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return predictions.select(*terms.columns, probability.alias("renew_probability"))
@@ -82,12 +83,12 @@ def renewal_prediction(
     test_before = instant(midnight(settings.today) - timedelta(days=GRACE_DAYS + 1))
     terms = materialized(term_outcomes(Tables.open(spark, source), history=True))
 
-    model = train(terms.where(F.col("end_ts") < train_before))
-    with Versions(output_folder(spark, target, "renewal-model")).draft() as folder:
-        model.save((folder / "model").path)
+    models = Versions(output_folder(spark, target, "renewal-model"))
+    with models.draft() as folder:
+        train(terms.where(F.col("end_ts") < train_before)).save((folder / "model").path)
 
     decided = F.col("end_ts") < test_before
-    return scored(terms.where(F.col("end_ts") >= train_before), model).select(
+    return scored(terms.where(F.col("end_ts") >= train_before), models).select(
         "subscription_id",
         F.when(decided, "test").otherwise("score").alias("split"),
         F.when(decided, F.col("renewed")).alias("renewed"),
@@ -99,9 +100,8 @@ def renewal_scores(
     spark: SparkSession, source: Source, models: str | PathLike[str], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score the terms that have yet to end and have no renewal, with the model saved in ``models``."""
-    saved = Versions(Folder(spark, models)).current().folder / "model"
     terms = term_outcomes(Tables.open(spark, source), history=True)
     undecided = terms.where(ends_after("end_ts", settings.now)).where("NOT renewed")
-    return scored(undecided, LogisticRegressionModel.load(saved.path)).select(
+    return scored(undecided, Versions(Folder(spark, models))).select(
         "subscription_id", "customer_id", "service_name", "end_ts", "renew_probability"
     )
