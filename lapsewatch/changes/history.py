@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import due_between, due_date, first_run_date, instant
 from lapsewatch.operators.joins import stacked
-from lapsewatch.operators.scans import Scan, last_of, scan_groups, sum_of
+from lapsewatch.operators.scans import Scan, first_after, last_before, scan_groups, sum_before
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.schemas import CHANGE_FEED
 from lapsewatch.sources.tables import Source, Tables
@@ -33,10 +33,15 @@ def subscription_end_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     def versions(events: DataFrame, scan: Scan) -> DataFrame:
-        events = scan.before(events.distinct(), order, was=last_of(F.struct("present", "end_ts")))
+        state = F.struct("present", "end_ts")
+        events = scan.along(events.distinct(), order, was=last_before(state))
         turns = events.where("present <> coalesce(was.present, false) OR NOT end_ts <=> was.end_ts")
-        turns = scan.before(turns.drop("was"), order, earlier=sum_of(F.expr("int(present)")))
-        turns = scan.after(turns, order, valid_to=last_of("changed_ts"))
+        turns = scan.along(
+            turns.drop("was"),
+            order,
+            earlier=sum_before(F.expr("int(present)")),
+            valid_to=first_after("changed_ts"),
+        )
         return turns.where("present").selectExpr(
             "subscription_id",
             "int(earlier + 1) AS version_no",

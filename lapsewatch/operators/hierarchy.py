@@ -1,7 +1,7 @@
 """Following parent links to any depth, through missing parents and loops.
 
 Each pass doubles the length of every unfinished walk (pointer jumping; Wyllie, 1979), so a depth
-of a thousand takes ten passes, and a pass writes only the walks that were still unfinished.
+of a thousand takes ten passes, and a pass costs no more than the walks that are still unfinished.
 
 Input rows have ``node``, ``parent`` and any other columns; rows with the same ``node`` must be
 copies. A *walk* is such a row with these columns added:
@@ -51,7 +51,8 @@ def ancestries(nodes: DataFrame, lowest: Sequence[str] = ()) -> DataFrame:
 def _climb(nodes: DataFrame, lowest: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
     """The finished walks, the endless ones, and the number of the latter."""
     parents = nodes.selectExpr("node AS parent", "true AS open").distinct()
-    starts = skew_join(nodes.distinct(), parents, "parent", "left").selectExpr(
+    children = skew_join(nodes.where("parent IS NOT NULL").distinct(), parents, "parent", "left")
+    starts = stacked([children, nodes.where("parent IS NULL").distinct()]).selectExpr(
         *nodes.columns,
         "node AS top",
         "0L AS steps",
@@ -60,14 +61,16 @@ def _climb(nodes: DataFrame, lowest: Sequence[str]) -> tuple[DataFrame, DataFram
         *(f"{_finding(name, '0L', 'node')} AS lowest_{name}" for name in lowest),
     )
     walks, open_count = materialized_with_count(starts, F.col("open"))
-    finished = walks.where("NOT open")
+    finished, onward, open_before = walks.where("NOT open"), walks, None
     # Distances to the top leave no gaps, so a pass that finishes no walk proves the rest endless.
-    open_before = None
     while open_count not in (0, open_before):
-        unfinished, open_before = walks.where("open"), open_count
-        longer = _extended(unfinished, finished.union(unfinished), lowest)
-        walks, open_count = materialized_with_count(longer, F.col("open"))
+        open_before = open_count
+        longer = _extended(walks.where("open"), onward, lowest)
+        longer, open_count = materialized_with_count(longer, F.col("open"))
+        walks = longer.drop("last_leg")
         finished = finished.union(walks.where("NOT open"))
+        # A walk can only arrive next where some walk has arrived now.
+        onward = walks.union(longer.where("NOT open").select("last_leg.*").distinct())
     return finished, walks.where("open"), open_count
 
 
@@ -76,13 +79,19 @@ def _finding(value: str, steps: str, node: str) -> str:
 
 
 def _extended(walks: DataFrame, onward: DataFrame, lowest: Sequence[str]) -> DataFrame:
-    """Each walk followed by the one in ``onward`` that starts at its ``next``."""
+    """Each walk followed by the one in ``onward`` that starts at its ``next``.
+
+    If that finishes the walk, it is also kept as the struct ``last_leg``.
+    """
     longer = {"top": "up.top", "steps": "steps + 1 + up.steps", "next": "up.next", "open": "up.open"}
     for own in (f"lowest_{name}" for name in lowest):
         beyond = _finding(f"up.{own}.value", f"steps + 1 + up.{own}.steps", f"up.{own}.node")
         longer[own] = f"least({own}, {beyond})"
     joined = skew_join(walks, onward.selectExpr("node AS next", "struct(*) AS up"), "next")
-    return joined.selectExpr(*(f"{longer.get(name, name)} AS {name}" for name in walks.columns))
+    return joined.selectExpr(
+        *(f"{longer.get(name, name)} AS {name}" for name in walks.columns),
+        "IF(up.open, NULL, up) AS last_leg",
+    )
 
 
 def _laps(endless: DataFrame, lowest: Sequence[str]) -> DataFrame:
@@ -99,7 +108,7 @@ def _laps(endless: DataFrame, lowest: Sequence[str]) -> DataFrame:
         reached = endless.select("next").distinct().selectExpr("-1 AS size")
         if stacked([loops, reached]).agg(F.sum("size")).first()[0] == 0:
             break
-        endless = materialized(_extended(endless, endless, [*lowest, "parent"]))
+        endless = materialized(_extended(endless, endless, [*lowest, "parent"]).drop("last_leg"))
 
     laps = keep_known(endless, endless.selectExpr("next AS node"), "node")
     laps = skew_join(laps.withColumn("loop", F.col("lowest_parent.value")), loops, "loop")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.copies import expanded
-from lapsewatch.operators.scans import Scan, max_of, scan_groups, sum_of
+from lapsewatch.operators.scans import Scan, max_before, scan_groups, sum_before
 from lapsewatch.sinks.scratch import materialized
 
 # Later than any time a database holds, yet far enough from the limit to be added to.
@@ -35,10 +35,10 @@ def merged_intervals(
         return frame.groupBy(*scan.keys, begin).agg(F.max(end).alias(end), *kept)
 
     starts = combined(rows.withColumn(end, F.coalesce(end, F.expr(_NEVER))))
-    starts = scan.before(starts, [begin], _reach=max_of(end))
+    starts = scan.along(starts, [begin], _reach=max_before(end))
     continues = F.col(begin) <= F.col("_reach") + F.lit(gap)
     starts = starts.withColumn("_opens", F.when(continues, None).otherwise(F.col(begin)))
-    starts = scan.before(starts, [begin], _opened=max_of("_opens"))
+    starts = scan.along(starts, [begin], _opened=max_before("_opens"))
     runs = combined(starts.withColumn(begin, F.coalesce("_opens", "_opened")))
     return runs.withColumn(end, F.nullif(end, F.expr(_NEVER)))
 
@@ -58,11 +58,11 @@ def overlapping_intervals(
         edges = intervals.distinct().selectExpr(
             *keys, row_id, f"stack(2, {begin}, 1, coalesce({end}, {_NEVER}), -1) AS (_at, _step)"
         )
-        edges = scan.before(
+        edges = scan.along(
             edges,
             ["_at", "_step", row_id],
-            _begun=sum_of(F.expr("greatest(_step, 0)")),
-            _running=sum_of("_step"),
+            _begun=sum_before(F.expr("greatest(_step, 0)")),
+            _running=sum_before("_step"),
         )
         return edges.groupBy(*keys, row_id).agg(
             F.expr(f"struct({row_id} AS id, min(_at) AS since, max(_at) AS until) AS span"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +16,21 @@ def skew_join(
     """An inner or left join on integer ids whose hot keys Spark is always free to split.
 
     Adaptive execution splits an oversized partition only if both sides come straight out of the
-    join's own shuffle and no later step counts on the join's partitioning. An aggregate on the
-    same key, just before or after, quietly rules that out and leaves the hot key in one task.
-    Comparing the bitwise complements gives the same rows under a partitioning that nothing else
-    shares. Whether a side is broadcast is still decided by its size.
+    join's own shuffle and no later step counts on the join's partitioning. An aggregate or another
+    join on the same key, just before or after, quietly rules that out and leaves the hot key in
+    one task. Flipping the same bits of the ids on both sides gives the same rows, under a
+    partitioning that is this join's alone. Whether a side is broadcast is still up to its size.
     """
     twins = {key: f"_other_{key}" for key in ([on] if isinstance(on, str) else on)}
-    same_ids = F.expr(" AND ".join(f"~{key} = ~{twin}" for key, twin in twins.items()))
+    bits = crc32(" ".join([how, *other.columns]).encode())
+    same_ids = F.expr(" AND ".join(f"({a} ^ {bits}) = ({b} ^ {bits})" for a, b in twins.items()))
     return rows.join(other.withColumnsRenamed(twins), same_ids, how).drop(*twins.values())
 
 
-def keep_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``known``, however often it occurs there."""
+def keep_known(rows: DataFrame, known: DataFrame | None, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``known``, however often; all rows if that is None."""
+    if known is None:
+        return rows
     return skew_join(rows, known.select(key).distinct(), key, "left_semi")
 
 

@@ -2,7 +2,7 @@
 
 A window function puts a whole group into one task. :class:`SlicedScan` gives the same answers as
 a parallel prefix scan: it cuts the ordered rows into even slices, scans each on its own, and
-hands every slice the totals of the slices before it. :func:`scan_groups` measures the groups and
+hands every slice what it needs of the other slices. :func:`scan_groups` measures the groups and
 pays for slicing only where it is needed.
 """
 
@@ -19,51 +19,60 @@ from lapsewatch.sinks.scratch import materialized
 
 
 @dataclass(frozen=True)
-class Total:
-    """An aggregate that can be taken over parts of a sequence and then put together."""
+class Running:
+    """An aggregate over the rows to one side of a row that can be put together from slices."""
 
     value: Column | str
-    # Folds values in the order in which a window meets them.
-    fold: Callable[[Column | str], Column]
-    # Folds values that arrive in any order, given each one's place in the sequence.
-    fold_unordered: Callable[[Column | str, Column, bool], Column]
-    # Joins the total of an earlier part with that of a later part; null is an empty part.
+    # The aggregate for each row of an ordered window.
+    per_row: Callable[[Column | str, WindowSpec], Column]
+    # The aggregate over a whole slice, given each row's place in the order.
+    per_slice: Callable[[Column | str, Column], Column]
+    # Joins what a row found in its own slice with what the other slices give; null is nothing.
     combine: Callable[[Column, Column], Column]
 
 
-def sum_of(value: Column | str) -> Total:
-    """The sum so far; 0 at the start."""
-    return Total(
-        value,
-        F.sum,
-        lambda values, place, backward: F.sum(values),
-        lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later),
-    )
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def max_of(value: Column | str) -> Total:
-    """The greatest value so far; null at the start."""
-    return Total(value, F.max, lambda values, place, backward: F.max(values), F.greatest)
+def sum_before(value: Column | str) -> Running:
+    """The sum over the earlier rows; 0 at the start."""
+    return Running(
+        value,
+        lambda values, window: F.sum(values).over(_before(window)),
+        lambda values, place: F.sum(values),
+        lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),
+    )
 
 
-def last_of(value: Column | str) -> Total:
-    """The non-null value met most recently; null at the start."""
+def max_before(value: Column | str) -> Running:
+    """The greatest value of the earlier rows."""
+    return Running(
+        value,
+        lambda values, window: F.max(values).over(_before(window)),
+        lambda values, place: F.max(values),
+        F.greatest,
+    )
 
-    def last_met(values: Column | str, place: Column, backward: bool) -> Column:
-        return (F.min_by if backward else F.max_by)(values, F.when(F.isnotnull(values), place))
 
-    return Total(
+def last_before(value: Column | str) -> Running:
+    """The nearest non-null value of the earlier rows."""
+    return Running(
         value,
-        lambda values: F.last(values, ignorenulls=True),
-        last_met,
-        lambda earlier, later: F.coalesce(later, earlier),
+        lambda values, window: F.last(values, ignorenulls=True).over(_before(window)),
+        lambda values, place: F.max_by(values, F.when(F.isnotnull(values), place)),
+        F.coalesce,
     )
 
 
-def _rows_before(keys: Sequence[str], order: Sequence[str], backward: bool) -> WindowSpec:
-    direction = F.desc if backward else F.asc
-    window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def first_after(column: str) -> Running:
+    """The nearest non-null value of the later rows."""
+    return Running(
+        column,
+        lambda name, window: F.expr(f"lead({name}) IGNORE NULLS").over(window),
+        lambda name, place: F.min_by(name, F.when(F.isnotnull(name), place)),
+        F.coalesce,
+    )
 
 
 @dataclass(frozen=True)
@@ -72,37 +81,26 @@ class Scan:
 
     keys: Sequence[str]
 
-    def before(self, rows: DataFrame, order: Sequence[str], **totals: Total) -> DataFrame:
-        """Add each total over the rows of the group that come before the row in ``order``."""
-        return self._run(rows, order, totals, backward=False)
-
-    def after(self, rows: DataFrame, order: Sequence[str], **totals: Total) -> DataFrame:
-        """Add each total over the later rows, met from the far end: the last is the next one."""
-        return self._run(rows, order, totals, backward=True)
-
-    def numbered(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-        """Number the rows of each group from 1; rows that tie get neighbouring numbers."""
-        ahead = self.before(rows, order, **{name: sum_of(F.lit(1))})
-        return ahead.withColumn(name, F.col(name) + 1)
-
-    def _run(
-        self, rows: DataFrame, order: Sequence[str], totals: dict[str, Total], backward: bool
-    ) -> DataFrame:
-        window = _rows_before(self.keys, order, backward)
+    def along(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
+        """Add running aggregates, taking the rows of each group in ascending ``order``."""
+        window = Window.partitionBy(*self.keys).orderBy(*order)
         return rows.withColumns(
             {
-                name: total.combine(F.lit(None), total.fold(total.value).over(window))
-                for name, total in totals.items()
+                name: running.combine(running.per_row(running.value, window), F.lit(None))
+                for name, running in columns.items()
             }
         )
 
+    def numbered(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        """Number the rows of each group from 1; rows that tie get neighbouring numbers."""
+        ahead = self.along(rows, order, **{name: sum_before(F.lit(1))})
+        return ahead.withColumn(name, F.col(name) + 1)
+
 
 class SlicedScan(Scan):
     """Spreads every group over as many tasks as its size calls for."""
 
-    def _run(
-        self, rows: DataFrame, order: Sequence[str], totals: dict[str, Total], backward: bool
-    ) -> DataFrame:
+    def along(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
         # Range bounds come from a sample. Storing the slices makes both readers see the same ones.
         ranged = rows.repartitionByRange(*self.keys, *order)
         slices = materialized(ranged.withColumn("_slice", F.spark_partition_id()))
@@ -111,27 +109,25 @@ class SlicedScan(Scan):
         piece = ["_group", "_slice"]
 
         place = F.struct(*order)
-        subtotals = slices.groupBy(*piece).agg(
-            *(t.fold_unordered(t.value, place, backward).alias(name) for name, t in totals.items())
+        summaries = slices.groupBy(*piece).agg(
+            *(each.per_slice(each.value, place).alias(name) for name, each in columns.items())
         )
-        # A group has at most one row per slice here, so this window is small.
-        earlier_slices = _rows_before(["_group"], ["_slice"], backward)
-        carried = subtotals.select(
-            *piece,
-            F.count("*").over(earlier_slices).alias("_slices_before"),
-            F.struct(
-                *(t.fold(name).over(earlier_slices).alias(name) for name, t in totals.items())
-            ).alias("_carried"),
+        # A group has at most one row per slice here, and only those that cross a bound are kept.
+        group = Window.partitionBy("_group")
+        from_others = (
+            each.per_row(name, group.orderBy("_slice")).alias(name) for name, each in columns.items()
         )
-        # Only a group that runs on from the slice before carries anything: one row per slice.
-        carried = carried.where("_slices_before > 0").drop("_slices_before")
+        carried = summaries.select(
+            *piece, F.struct(*from_others).alias("_far"), F.count("*").over(group).alias("_slices")
+        ).where("_slices > 1")
 
-        in_slice = _rows_before(piece, order, backward)
+        in_slice = Window.partitionBy(*piece).orderBy(*order)
         results = {
-            name: total.combine(F.col(f"_carried.{name}"), total.fold(total.value).over(in_slice))
-            for name, total in totals.items()
+            name: each.combine(each.per_row(each.value, in_slice), F.col(f"_far.{name}"))
+            for name, each in columns.items()
         }
-        return slices.join(carried, piece, "left").withColumns(results).drop(*piece, "_carried")
+        scanned = slices.join(carried, piece, "left").withColumns(results)
+        return scanned.drop(*piece, "_far", "_slices")
 
 
 def scan_groups(

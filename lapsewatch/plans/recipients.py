@@ -1,4 +1,8 @@
-"""Which staff groups answer for a customer, and under which addresses."""
+"""Which staff groups answer for a customer, and under which addresses.
+
+A job that concerns few customers passes ``among``, any cheap frame that has their ``customer_id``.
+Other customers are then dropped before anything is counted or listed for them.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.text import LIST_SEPARATOR, extends_prefix
 from lapsewatch.operators.copies import counted
-from lapsewatch.operators.joins import skew_join
+from lapsewatch.operators.joins import keep_known, skew_join
 from lapsewatch.settings import BillingCodes
 from lapsewatch.sources.tables import Tables
 
@@ -16,9 +20,12 @@ def staff_groups(tables: Tables, codes: BillingCodes) -> DataFrame:
     return tables["manager_groups"].where(extends_prefix(F.col("group_name"), codes.staff_prefixes))
 
 
-def staff_memberships(tables: Tables, codes: BillingCodes) -> DataFrame:
+def staff_memberships(
+    tables: Tables, codes: BillingCodes, among: DataFrame | None = None
+) -> DataFrame:
     """One row per customer and staff group, with the group's columns and ``copies``."""
-    return skew_join(counted(tables["group_members"]), staff_groups(tables, codes), "group_id")
+    members = keep_known(tables["group_members"], among, "customer_id")
+    return skew_join(counted(members), staff_groups(tables, codes), "group_id")
 
 
 def _descending_list(value: str) -> Column:
@@ -27,13 +34,15 @@ def _descending_list(value: str) -> Column:
     return F.expr(f"listagg({repeated}, '{LIST_SEPARATOR}') WITHIN GROUP (ORDER BY {value} DESC)")
 
 
-def recipient_lists(tables: Tables, codes: BillingCodes) -> DataFrame:
+def recipient_lists(
+    tables: Tables, codes: BillingCodes, among: DataFrame | None = None
+) -> DataFrame:
     """Per customer with a staff group: ``group_names`` and ``group_emails``, each sorted alone.
 
     Repeated memberships are counted first, so a customer brings at most one row per staff group.
     """
     return (
-        staff_memberships(tables, codes)
+        staff_memberships(tables, codes, among)
         .groupBy("customer_id")
         .agg(
             _descending_list("group_name").alias("group_names"),
@@ -42,12 +51,16 @@ def recipient_lists(tables: Tables, codes: BillingCodes) -> DataFrame:
     )
 
 
-def customer_directory(tables: Tables, codes: BillingCodes) -> DataFrame:
+def customer_directory(
+    tables: Tables, codes: BillingCodes, among: DataFrame | None = None
+) -> DataFrame:
     """One row per customer: name, account code, recipient lists and ``customer_copies``."""
-    customers = counted(tables["customers"], "customer_copies")
-    return customers.join(recipient_lists(tables, codes), "customer_id", "left")
+    customers = counted(keep_known(tables["customers"], among, "customer_id"), "customer_copies")
+    return customers.join(recipient_lists(tables, codes, among), "customer_id", "left")
 
 
-def with_customer(rows: DataFrame, tables: Tables, codes: BillingCodes) -> DataFrame:
+def with_customer(
+    rows: DataFrame, tables: Tables, codes: BillingCodes, among: DataFrame | None = None
+) -> DataFrame:
     """Add the directory's columns; rows whose ``customer_id`` is not a customer drop out."""
-    return skew_join(rows, customer_directory(tables, codes), "customer_id")
+    return skew_join(rows, customer_directory(tables, codes, among), "customer_id")

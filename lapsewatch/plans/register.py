@@ -34,7 +34,7 @@ def party_items(tables: Tables, settings: Settings, due: Due = any_time) -> Data
         contract=watched.documents_by_own_end(tables, settings, due),
         contract_attr=watched.documents_by_attr_end(tables, settings, due),
     )
-    documents = watched.with_contract_parties(documents, tables, settings.codes)
+    documents = watched.with_parties(documents, tables, settings.codes)
 
     ending = watched.ending_subscriptions(tables, settings, due)
     billed = keep_known(ending, tables["billing_docs"], "doc_id")

@@ -8,31 +8,36 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import ends_after
 from lapsewatch.functions.text import or_absent
 from lapsewatch.operators.copies import counted
-from lapsewatch.operators.joins import skew_join, stacked
+from lapsewatch.operators.joins import keep_known, skew_join, stacked
 from lapsewatch.plans import watched
 from lapsewatch.plans.recipients import with_customer
 from lapsewatch.plans.watched import Due
 from lapsewatch.settings import Settings
+from lapsewatch.sinks.scratch import materialized
 from lapsewatch.sources.tables import Tables
 
 
 def contract_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
     documents = watched.documents_by_own_end(tables, settings, due, "doc_code", "remark")
-    return _document_lines(documents, tables, settings)
+    return _document_lines(documents, documents, tables, settings)
 
 
 def contract_attr_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
     documents = watched.documents_by_attr_end(tables, settings, due, "doc_code", "remark")
-    return _document_lines(documents, tables, settings)
+    contracts = watched.due_attr_ends(tables, settings, due)
+    return _document_lines(documents, contracts, tables, settings)
 
 
-def _document_lines(documents: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    signed = watched.with_contract_parties(documents, tables, settings.codes)
+def _document_lines(
+    documents: DataFrame, contracts: DataFrame, tables: Tables, settings: Settings
+) -> DataFrame:
+    signed = watched.with_parties(documents, tables, settings.codes, among=contracts)
+    parties = watched.contract_parties(tables, among=contracts)
     shown = {"remark": or_absent("remark"), "copies": F.lit(1)}
     if not settings.corrections.fix_addendum_account:
         # By custom, an addendum shows the number of its contract in the account column.
         shown["account_code"] = F.expr("IF(doc_id = contract_id, account_code, contract_code)")
-    return with_customer(signed, tables, settings.codes).withColumns(shown)
+    return with_customer(signed, tables, settings.codes, among=parties).withColumns(shown)
 
 
 def subscription_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
@@ -45,7 +50,7 @@ def subscription_lines(tables: Tables, settings: Settings, due: Due) -> DataFram
         "end_ts",
     )
     billed = counted(skew_join(ending, _document_texts(tables), "doc_id"))
-    lines = with_customer(billed, tables, settings.codes)
+    lines = with_customer(billed, tables, settings.codes, among=ending)
     return lines.withColumn("copies", F.expr("copies * customer_copies"))
 
 
@@ -69,18 +74,20 @@ def _device_lines(ends: DataFrame, tables: Tables, settings: Settings, due: Due)
     subscriptions are all inactive. These products can be large, so they are worked out on counts
     and no join ever forms them.
     """
-    due_ends = counted(ends.where(due("end_ts")), "end_copies")
     devices = (
         ends.groupBy("device_id")
         .agg(F.count("*").alias("live_ends"), F.count_if(due("end_ts")).alias("due_ends"))
         .where("due_ends > 0")
+        .join(tables["devices"], "device_id", "left")
     )
-    named_devices = devices.join(tables["devices"], "device_id", "left")
-    named_ends = skew_join(due_ends, named_devices, "device_id")
-    documents = counted(_document_texts(tables), "doc_copies")
-
-    lines = skew_join(_holdings(devices, tables, settings), documents, "doc_id", "left")
-    lines = with_customer(lines, tables, settings.codes).join(named_ends, "device_id")
+    due_ends = ends.where(due("end_ts"))
+    # Stored, because it is small and tells which few documents and customers are needed.
+    held = materialized(skew_join(_holdings(due_ends, tables, settings), devices, "device_id"))
+
+    documents = counted(keep_known(_document_texts(tables), held, "doc_id"), "doc_copies")
+    lines = skew_join(held, documents, "doc_id", "left")
+    lines = with_customer(lines, tables, settings.codes, among=held)
+    lines = skew_join(lines, counted(due_ends, "end_copies"), "device_id")
     lines = lines.withColumn("live_rows", F.expr("owner_copies * customer_copies * live_ends"))
     copies = """owner_copies * customer_copies * end_copies * CASE
         WHEN active_subscriptions > 0 THEN live_rows * doc_subscriptions * coalesce(doc_copies, 1)
@@ -107,7 +114,7 @@ def _holdings(devices: DataFrame, tables: Tables, settings: Settings) -> DataFra
     )
     owners = tables["device_owners"].withColumn("owned", F.lit(True))
     by_document = (
-        skew_join(stacked([owners, subscriptions]), devices, "device_id", "left_semi")
+        stacked([owners, subscriptions])
         .groupBy(*pair, "doc_id")
         .agg(
             F.expr("count_if(owned) AS owner_rows"),
@@ -115,6 +122,7 @@ def _holdings(devices: DataFrame, tables: Tables, settings: Settings) -> DataFra
             F.expr("count_if(NOT active) AS inactive_rows"),
         )
     )
+    by_document = keep_known(by_document, devices, "device_id")
     by_pair = (
         by_document.groupBy(*pair)
         .agg(

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import SECOND, date_of, due_date
 from lapsewatch.operators.intervals import merged_intervals
-from lapsewatch.operators.scans import Scan, last_of, max_of, scan_groups, sum_of
+from lapsewatch.operators.scans import (
+    Scan,
+    first_after,
+    last_before,
+    max_before,
+    scan_groups,
+    sum_before,
+)
 from lapsewatch.plans.watched import top_level_subscriptions
 from lapsewatch.sources.tables import Tables
 
@@ -54,19 +61,18 @@ def term_outcomes(tables: Tables, grace_days: int = GRACE_DAYS, history: bool =
     """
 
     def follow(terms: DataFrame, scan: Scan) -> DataFrame:
-        # Each term takes part twice: as itself, and as a marker that the others can see. Markers
-        # sort to the near side of terms with the same begin, which therefore never see one another.
-        rows = terms.distinct().selectExpr("*", "stack(2, true, false, false, true) AS (marker, own)")
-        seen = F.expr("IF(marker, struct(subscription_id, begin_ts), NULL)")
-        rows = scan.after(rows, ["begin_ts", "own", "subscription_id"], successor=last_of(seen))
+        order = ["begin_ts", "subscription_id"]
+        past = {"terms": sum_before(F.lit(1)), "reach": max_before("end_ts")} if history else {}
+        terms = scan.along(terms.distinct(), order, prior_begin=max_before("begin_ts"), **past)
+        # Of terms that begin together, the first stands for all: only it can be a successor.
+        leads = "NOT begin_ts <=> prior_begin"
+        terms = terms.selectExpr("*", f"IF({leads}, struct({', '.join([*order, *past])}), NULL) AS head")
+        earlier = {"earlier_head": last_before("head")} if history else {}
+        terms = scan.along(terms, order, successor=first_after("head"), **earlier)
         if history:
-            rows = scan.before(
-                rows,
-                ["begin_ts", "marker", "subscription_id"],
-                earlier_terms=sum_of(F.expr("int(marker)")),
-                earlier_end_ts=max_of(F.expr("IF(marker, end_ts, NULL)")),
-            )
-        return rows.where("own AND end_ts IS NOT NULL").drop("marker", "own")
+            head = F.coalesce("head", "earlier_head")
+            terms = terms.withColumns({"earlier_terms": head.terms, "earlier_end_ts": head.reach})
+        return terms.where("end_ts IS NOT NULL").drop("prior_begin", "head", *past, *earlier)
 
     return (
         scan_groups(line_terms(tables), LINE, follow)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import due_on_day, due_within, ends_after, ends_at_or_after
-from lapsewatch.operators.joins import skew_join
+from lapsewatch.operators.joins import keep_known, skew_join
 from lapsewatch.settings import BillingCodes, Settings
 from lapsewatch.sources.tables import Tables
 
@@ -55,28 +55,41 @@ def documents_by_own_end(tables: Tables, settings: Settings, due: Due, *shown: s
     return documents.select("contract_id", "doc_id", *shown, "end_ts").distinct()
 
 
-def documents_by_attr_end(tables: Tables, settings: Settings, due: Due, *shown: str) -> DataFrame:
-    """The same, but a document ends at each due end-date attribute of its ``contract_id``."""
+def due_attr_ends(tables: Tables, settings: Settings, due: Due) -> DataFrame:
     ends = contract_attr_ends(tables, settings.codes)
-    ends = ends.where(ends_after("end_ts", settings.now) & due("end_ts")).distinct()
+    return ends.where(ends_after("end_ts", settings.now) & due("end_ts"))
+
+
+def documents_by_attr_end(tables: Tables, settings: Settings, due: Due, *shown: str) -> DataFrame:
+    """As by their own end, but ending at each due end-date attribute of their ``contract_id``."""
+    ends = due_attr_ends(tables, settings, due)
     documents = active_documents(tables, settings.codes).select("contract_id", "doc_id", *shown)
-    # Copies of a document go before the ends can multiply them, and only where it matters.
-    concerned = skew_join(documents, ends, "contract_id", "left_semi").distinct()
-    return concerned.join(ends, "contract_id")
+    # Copies go before they can multiply one another, but only after most documents have gone.
+    concerned = keep_known(documents, None if due is any_time else ends, "contract_id")
+    return concerned.distinct().join(ends.distinct(), "contract_id")
 
 
-def with_contract_parties(documents: DataFrame, tables: Tables, codes: BillingCodes) -> DataFrame:
+def contract_parties(tables: Tables, among: DataFrame | None = None) -> DataFrame:
+    """Distinct ``contract_id`` and ``customer_id`` of all parties, or of the contracts given."""
+    parties = tables["doc_parties"].selectExpr("doc_id AS contract_id", "customer_id")
+    named = parties.where("contract_id IS NOT NULL AND customer_id IS NOT NULL")
+    return keep_known(named, among, "contract_id").distinct()
+
+
+def with_parties(
+    documents: DataFrame, tables: Tables, codes: BillingCodes, among: DataFrame | None = None
+) -> DataFrame:
     """Add ``contract_code`` and each party of the contract as ``customer_id``.
 
     Documents whose ``contract_id`` is not an active contract drop out, deeper addenda among them.
-    The contract's own end does not matter: an addendum can outlast it.
+    The contract's own end does not matter: an addendum can outlast it. If the documents are few,
+    ``among`` should be a cheap frame that has their ``contract_id``.
     """
-    contracts = active_contracts(tables, codes).selectExpr(
-        "contract_id", "doc_code AS contract_code"
-    )
-    parties = tables["doc_parties"].selectExpr("doc_id AS contract_id", "customer_id")
-    covered = skew_join(documents, contracts.distinct(), "contract_id")
-    return covered.join(parties.distinct(), "contract_id")
+    contracts = active_contracts(tables, codes)
+    contracts = contracts.selectExpr("contract_id", "doc_code AS contract_code")
+    contracts = keep_known(contracts, among, "contract_id").distinct()
+    signed = skew_join(contract_parties(tables, among), contracts, "contract_id")
+    return skew_join(documents, signed, "contract_id")
 
 
 def top_level_subscriptions(tables: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import ends_after
 from lapsewatch.functions.text import or_absent
-from lapsewatch.operators.joins import skew_join, stacked
+from lapsewatch.operators.joins import keep_known, skew_join, stacked
 from lapsewatch.plans import watched
 from lapsewatch.plans.recipients import with_customer
 from lapsewatch.reports.layout import DEVICES_BY_ATTR
@@ -29,13 +29,14 @@ def expiring_contracts_corrected(
     due = watched.on_due_day(settings)
     by_own_end = watched.documents_by_own_end(tables, settings, due, "doc_code")
     by_attr_end = watched.documents_by_attr_end(tables, settings, due, "doc_code")
-    documents = (
+    documents = materialized(
         stacked([by_own_end.withColumnRenamed("end_ts", "own_end_ts"), by_attr_end])
         .groupBy("contract_id", "doc_id", "doc_code")
         .agg(F.min("own_end_ts").alias("own_end_ts"), F.min("end_ts").alias("attr_end_ts"))
     )
-    signed = watched.with_contract_parties(documents, tables, settings.codes)
-    return with_customer(signed, tables, settings.codes).select(
+    signed = watched.with_parties(documents, tables, settings.codes, among=documents)
+    parties = watched.contract_parties(tables, among=documents)
+    return with_customer(signed, tables, settings.codes, among=parties).select(
         "customer_id",
         "doc_id",
         "contract_id",
@@ -53,8 +54,8 @@ def expiring_devices_corrected(
     """The device report with each line once, counting subscriptions as active until they end."""
     tables = Tables.open(spark, source)
     pair = ["customer_id", "device_id"]
-    ends = watched.device_address_ends(tables, settings, watched.on_due_day(settings)).distinct()
-    owners = skew_join(tables["device_owners"], ends, "device_id", "left_semi").distinct()
+    ends = watched.device_address_ends(tables, settings, watched.on_due_day(settings))
+    owners = keep_known(tables["device_owners"].dropna(), ends, "device_id").distinct()
 
     running = tables["subscriptions"].where(F.isnull("end_ts") | ends_after("end_ts", settings.now))
     billed = skew_join(running.select(*pair, "doc_id"), owners, pair, "left_semi").distinct()
@@ -62,8 +63,8 @@ def expiring_devices_corrected(
     documented = materialized(skew_join(billed, documents, "doc_id").distinct())
     undocumented = owners.join(documented.select(*pair).distinct(), pair, "left_anti")
 
-    lines = with_customer(stacked([documented, undocumented]), tables, settings.codes)
-    named_ends = skew_join(ends, tables["devices"], "device_id", "left")
+    lines = with_customer(stacked([documented, undocumented]), tables, settings.codes, among=owners)
+    named_ends = skew_join(ends.distinct(), tables["devices"], "device_id", "left")
     return lines.join(named_ends, "device_id").select(
         *pair,
         "end_ts",

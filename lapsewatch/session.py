@@ -19,6 +19,10 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a call site for every column expression costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A digest generates far more than the hundred classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lapsewatch.operators.scans import SlicedScan, sum_of
+from lapsewatch.operators.scans import SlicedScan, sum_before
 from lapsewatch.sinks.folders import Folder
 
 # A file must fit into a spreadsheet, and being multi-line it is read by a single task.
@@ -47,7 +47,7 @@ def read_csv(folder: Folder, schema: StructType, labels: Sequence[str]) -> DataF
         .toDF(*schema.names, "file_name", "position")
     )
     sizes = rows.groupBy("file_name").agg(F.count("*").alias("file_rows"))
-    offsets = SlicedScan([]).before(sizes, ["file_name"], rows_before=sum_of("file_rows"))
+    offsets = SlicedScan([]).along(sizes, ["file_name"], rows_before=sum_before("file_rows"))
     place_in_file = F.row_number().over(Window.partitionBy("file_name").orderBy("position"))
     return rows.join(offsets, "file_name").select(
         (F.col("rows_before") + place_in_file).alias("line_no"), *schema.names
