@@ -8,6 +8,7 @@ from lapsewatch.audits.end_dates import (
 )
 from lapsewatch.audits.integrity import repeated_rows_audit, unmatched_references
 from lapsewatch.audits.routing import misnamed_staff_groups, unrouted_customers
+from lapsewatch.audits.unannounced import unannounced_expiries
 
 __all__ = [
     "contract_date_conflicts",
@@ -16,6 +17,7 @@ __all__ = [
     "misnamed_staff_groups",
     "repeated_rows_audit",
     "subscriptions_outliving_cover",
+    "unannounced_expiries",
     "unmatched_references",
     "unrouted_customers",
 ]

@@ -1,10 +1,15 @@
 """Batch jobs on the feed of subscription changes."""
 
-from lapsewatch.changes.history import due_subscriptions_as_known, subscription_end_history
+from lapsewatch.changes.history import (
+    change_feed_conflicts,
+    due_subscriptions_as_known,
+    subscription_end_history,
+)
 from lapsewatch.changes.mirror import subscription_upsert
 from lapsewatch.changes.notices import notice_corrections, notice_ledger_merge
 
 __all__ = [
+    "change_feed_conflicts",
     "due_subscriptions_as_known",
     "notice_corrections",
     "notice_ledger_merge",

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import due_between, due_date, first_run_date, instant
-from lapsewatch.operators.joins import stacked
+from lapsewatch.operators.joins import keep_known, stacked
 from lapsewatch.operators.scans import Scan, first_after, last_before, scan_groups, sum_before
 from lapsewatch.settings import DEFAULTS, Settings
+from lapsewatch.sinks.scratch import materialized
 from lapsewatch.sources.schemas import CHANGE_FEED
 from lapsewatch.sources.tables import Source, Tables
 
@@ -53,6 +54,39 @@ def subscription_end_history(spark: SparkSession, source: Source) -> DataFrame:
     return scan_groups(stacked([extract, changes]), ["subscription_id"], versions)
 
 
+def change_feed_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Changes that do not fit their neighbours: signs of a feed that loses or reorders them.
+
+    The ``problem`` is the first that holds of ``unknown_type``, ``insert_of_existing``,
+    ``update_of_missing``, ``delete_of_missing`` and ``overtaken``, which means that the next change
+    of the subscription arrived before this one.
+    """
+    tables = Tables.open(spark, source)
+    order = ["changed_ts", "change_id"]
+    changes = tables[CHANGE_FEED].select(
+        "change_id", "subscription_id", "change_type", "changed_ts", "received_ts"
+    )
+    extract = keep_known(tables["subscriptions"], changes, "subscription_id")
+    problem = """CASE
+        WHEN change_type NOT IN ('I', 'U', 'D') THEN 'unknown_type'
+        WHEN change_type = 'I' AND existed THEN 'insert_of_existing'
+        WHEN change_type = 'U' AND existed IS NOT TRUE THEN 'update_of_missing'
+        WHEN change_type = 'D' AND existed IS NOT TRUE THEN 'delete_of_missing'
+        WHEN next_received_ts < received_ts THEN 'overtaken' END AS problem"""
+
+    def judged(events: DataFrame, scan: Scan) -> DataFrame:
+        return scan.along(
+            events.distinct(),
+            order,
+            existed=last_before(F.col("change_type") != "D"),
+            next_received_ts=first_after("received_ts"),
+        ).selectExpr(*changes.columns, problem)
+
+    events = stacked([extract.selectExpr("subscription_id", "'I' AS change_type"), changes])
+    found = scan_groups(materialized(events), ["subscription_id"], judged)
+    return found.where("problem IS NOT NULL")
+
+
 def due_subscriptions_as_known(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, runs: int = 31
 ) -> DataFrame:

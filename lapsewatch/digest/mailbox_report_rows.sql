@@ -1,10 +1 @@
-SELECT * EXCLUDE (addresses),
-       unnest(if(len(addresses) > 0, addresses, ['desk@billing.example'])) AS mailbox
-FROM (
-    SELECT *,
-           list_distinct([
-               translate(trim(piece, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-               FOR piece IN string_split(group_emails, ',') IF contains(piece, '@')
-           ]) AS addresses
-    FROM {{rendered_report_rows}}
-)
+SELECT * FROM {{rendered_report_rows}} JOIN {{customer_mailboxes}} USING (customer_id)

@@ -64,11 +64,10 @@ def recipient_digests(
     lines = stacked([frames, rows.withColumn("part", F.lit(len(above_rows)))])
     lines = SlicedScan(["recipient"]).numbered(lines, ["section_no", "part", *ROW_ORDER], "line_no")
 
+    envelope = recipients.select("recipient").withColumns(_headers(mail, settings))
     outbox = Outbox(spark, target, RECIPIENT_CHANNEL)
     outbox.publish(
-        settings.today,
-        envelope=recipients.select("recipient").withColumns(_headers(mail, settings)),
-        lines=lines.select("recipient", "line_no", "html"),
+        settings.today, {"envelope": envelope, "lines": lines.select("recipient", "line_no", "html")}
     )
     return outbox.read("lines", settings.today).drop("run_date")
 
@@ -113,5 +112,5 @@ def mailbox_digest_pages(
     )
 
     outbox = Outbox(spark, target, MAILBOX_CHANNEL)
-    outbox.publish(settings.today, pages=pages.withColumns(_headers(mail, settings)))
+    outbox.publish(settings.today, {"pages": pages.withColumns(_headers(mail, settings))})
     return outbox.read("pages", settings.today).select(*pages.columns)

@@ -12,8 +12,9 @@ from lapsewatch.operators.scans import SlicedScan
 from lapsewatch.sinks.scratch import materialized
 from lapsewatch.sources.tables import Source, Tables
 
-# What one wrong digit does to a year: in the units, in the tens or, by one, in the hundreds.
-_SLIPS = [sign * years for years in (*range(1, 10), *range(10, 101, 10)) for sign in (-1, 1)]
+# The years to add to ``end_year`` to put any other digit in its units, tens or hundreds.
+_SLIPS = """flatten(transform(array(1, 10, 100), place ->
+    transform(sequence(0, 9), digit -> int((digit - end_year div place % 10) * place))))"""
 
 
 def suspect_end_dates(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,11 +32,12 @@ def suspect_end_dates(spark: SparkSession, source: Source) -> DataFrame:
         .where("begin_ts IS NOT NULL AND end_ts IS NOT NULL")
         .select("subscription_id", "customer_id", "doc_id", "service_name", "begin_ts", "end_ts")
         .withColumns({"service": F.coalesce("service_name", F.lit("")), "term_months": months})
+        .withColumn("end_year", F.year("end_ts"))
     )
-    lengths = terms.select("subscription_id", "service", "term_months").distinct()
-    odd_lengths = _odd_lengths(materialized(counted(lengths.drop("subscription_id"), "terms")))
+    shape = ["service", "term_months", "end_year"]
+    shapes = counted(terms.select("subscription_id", *shape).distinct().select(*shape), "terms")
     suspects = (
-        terms.join(odd_lengths, ["service", "term_months"])
+        terms.join(_odd_shapes(materialized(shapes)), shape)
         .where("term_months > 0 OR end_ts <= begin_ts")
         .distinct()
         .withColumn("suggested_end_ts", F.expr("end_ts + make_ym_interval(slip)"))
@@ -69,12 +71,13 @@ def suspect_end_dates(spark: SparkSession, source: Source) -> DataFrame:
     return ranked.select("place", *scored.columns)
 
 
-def _odd_lengths(lengths: DataFrame) -> DataFrame:
-    """The implausible term lengths of each service, with ``oddness`` and the likeliest ``slip``.
+def _odd_shapes(shapes: DataFrame) -> DataFrame:
+    """The implausible lengths per service and end year, with ``oddness`` and the likeliest ``slip``.
 
     The usual length is the 95th percentile, held to three times the median so that the mistakes of
     a small service cannot set it. The calendar bounds the number of lengths that a service has.
     """
+    lengths = shapes.groupBy("service", "term_months").agg(F.sum("terms").alias("terms"))
     service = Window.partitionBy("service")
     sound = F.expr("IF(term_months >= 0, terms, 0)")
     lengths = lengths.withColumn("share", F.try_divide(sound, F.sum(sound).over(service)))
@@ -91,14 +94,16 @@ def _odd_lengths(lengths: DataFrame) -> DataFrame:
     excess = "greatest(-term_months, term_months - usual_months, 1) / usual_months"
     return (
         lengths.where("term_months <= 0 OR term_months > 2 * usual_months")
-        .withColumn("slip", F.explode(F.lit(_SLIPS)))
+        .join(shapes.drop("terms"), ["service", "term_months"])
+        .withColumn("slip", F.explode(F.expr(_SLIPS)))
         .withColumn("repaired", F.expr("term_months + 12 * slip"))
         .join(plausible, ["service", "repaired"], "left")
-        .groupBy("service", "term_months", "usual_months")
+        .groupBy("service", "term_months", "end_year", "usual_months")
         .agg(F.expr("max(IF(support IS NULL, NULL, struct(support, slip))) AS best"))
         .selectExpr(
             "service",
             "term_months",
+            "end_year",
             "usual_months",
             "best.slip",
             f"log1p({excess}) * (0.1 + sqrt(coalesce(best.support, 0))) AS oddness",

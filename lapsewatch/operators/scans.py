@@ -103,9 +103,9 @@ class SlicedScan(Scan):
     def along(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
         # Range bounds come from a sample. Storing the slices makes both readers see the same ones.
         ranged = rows.repartitionByRange(*self.keys, *order)
-        slices = materialized(ranged.withColumn("_slice", F.spark_partition_id()))
+        slices = materialized(ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _group"))
         # As fields of a struct, null keys are equal to each other, and there may be no keys at all.
-        slices = slices.withColumn("_group", F.struct(F.lit(0), *self.keys))
+        slices = slices.withColumn("_group", F.struct("_group", *self.keys))
         piece = ["_group", "_slice"]
 
         place = F.struct(*order)

@@ -8,7 +8,11 @@ from lapsewatch.outlook.estimates import (
     approx_heavy_customers,
     approx_report_overlap,
 )
-from lapsewatch.outlook.workload import group_workload_totals, top_customers_per_group
+from lapsewatch.outlook.workload import (
+    group_workload_totals,
+    mailbox_notice_load,
+    top_customers_per_group,
+)
 
 __all__ = [
     "approx_customers_in_lookahead",
@@ -20,6 +24,7 @@ __all__ = [
     "group_workload_totals",
     "legal_entity_expiries",
     "live_expiry_items",
+    "mailbox_notice_load",
     "reminder_ladder",
     "top_customers_per_group",
 ]

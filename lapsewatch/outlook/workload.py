@@ -1,14 +1,16 @@
-"""Coming expiries per staff group."""
+"""Coming expiries per staff group and per mailbox."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.dates import due_between
+from lapsewatch.functions.text import mailboxes_or
 from lapsewatch.operators.joins import stacked
-from lapsewatch.plans.recipients import staff_memberships
+from lapsewatch.plans.recipients import staff_memberships, with_customer
 from lapsewatch.plans.register import by_due_day, only_customers, party_items
-from lapsewatch.settings import DEFAULTS, Settings
+from lapsewatch.settings import DEFAULTS, Mail, Settings
 from lapsewatch.sources.tables import Source, Tables
 
 
@@ -77,3 +79,30 @@ def top_customers_per_group(
             "item_count / group_items AS share",
         )
     )
+
+
+def mailbox_notice_load(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    mail: Mail = Mail(),
+    runs: int = 31,
+) -> DataFrame:
+    """How many items, of how many customers, each of the next daily runs will bring each mailbox.
+
+    Ends crowd on a few dates, so this shows staff their busy mornings ahead of time. Items without
+    a usable address count for the desk.
+    """
+    tables = Tables.open(spark, source)
+    last_day = settings.days_ahead(settings.day_shift + runs - 1)
+    per_party = (
+        party_items(tables, settings, lambda end: due_between(end, settings.due_day, last_day))
+        .groupBy("customer_id", F.date_sub("due_date", settings.day_shift).alias("run_date"))
+        .agg(F.count("*").alias("item_count"))
+    )
+    return (
+        with_customer(per_party, tables, settings.codes)
+        .withColumn("mailbox", F.explode(mailboxes_or("group_emails", mail.desk)))
+        .groupBy("mailbox", "run_date")
+        .agg(F.sum("item_count").alias("item_count"), F.count("*").alias("customer_count"))
+    )

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import due_between
+from lapsewatch.functions.dates import due_between, midnight
 from lapsewatch.operators.joins import stacked
 from lapsewatch.plans.recipients import with_customer
 from lapsewatch.plans.register import party_items
@@ -61,7 +61,7 @@ def missed_days_backfill(
     missing = [day for day in wanted if _folder_name(day) not in done]
     for start in range(0, len(missing), days_per_pass):
         run_dates = missing[start : start + days_per_pass]
-        _publish(_notices(tables, settings, run_dates), run_dates, passes)
+        _publish(notices_of(tables, settings, run_dates), run_dates, passes)
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _NOTICE_COLUMNS.items())
     written = stacked(spark.read.schema(schema).parquet(one.folder.path) for one in passes.live())
@@ -72,12 +72,14 @@ def _folder_name(run_date: date) -> str:
     return f"run_date={run_date}"
 
 
-def _notices(tables: Tables, settings: Settings, run_dates: Sequence[date]) -> DataFrame:
-    # Each run announces what had not ended by its own time, even if that has ended since.
-    first = replace(settings, now=datetime.combine(run_dates[0], settings.now.time()))
-    last_due_day = run_dates[-1] + timedelta(days=settings.day_shift)
+def notices_of(tables: Tables, settings: Settings, run_dates: Sequence[date]) -> DataFrame:
+    """The notices of the runs on these ascending dates."""
+    shift = timedelta(days=settings.day_shift)
+    first_due, last_due = run_dates[0] + shift, run_dates[-1] + shift
+    # The clock is put back, since a notice is owed even if its item has ended in the meantime.
+    back_then = replace(settings, now=midnight(run_dates[0]) - timedelta(days=1))
     items = (
-        party_items(tables, first, lambda end: due_between(end, first.due_day, last_due_day))
+        party_items(tables, back_then, lambda end: due_between(end, first_due, last_due))
         .withColumn("run_date", F.date_sub("due_date", settings.day_shift))
         .where(F.col("run_date").isin(*run_dates))
     )

@@ -1,4 +1,7 @@
-"""Ordered, labelled CSV files from which every value can be read back as it was written."""
+"""Ordered, labelled CSV files that read back as they were written.
+
+As everywhere in the billing data, empty text is the same as null.
+"""
 
 from __future__ import annotations
 

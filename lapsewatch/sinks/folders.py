@@ -22,11 +22,13 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def names(self) -> list[str]:
+    def names(self, folders_only: bool = False) -> list[str]:
         """The sorted names of what the folder holds; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        entries = self._files.listStatus(self._location)
+        wanted = (entry for entry in entries if not folders_only or entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in wanted)
 
     def create(self) -> None:
         self._files.mkdirs(self._location)

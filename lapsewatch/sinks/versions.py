@@ -111,3 +111,11 @@ class DatedVersions:
         names = (name for name in self.root.names() if name.startswith(self._prefix))
         days = (date.fromisoformat(name.removeprefix(self._prefix)) for name in names)
         return {day: version for day in days if (version := self[day].latest())}
+
+
+def stale_folders(root: Folder) -> Iterator[str]:
+    """The stale versions of all tables at or under ``root``."""
+    yield from Versions(root).stale()
+    for name in root.names(folders_only=True):
+        if not _VERSION_NAME.fullmatch(name):
+            yield from stale_folders(root / name)

@@ -11,10 +11,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lapsewatch.definitions import definition
+from lapsewatch.session import overridden
 from lapsewatch.sources.schemas import SCHEMAS, TIME
 
 SPARK_TYPE_OF = {
@@ -36,9 +38,8 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Write rows given in schema order. Times may be given as ISO text."""
-    schema = SCHEMAS[table]
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    """Rows given in schema order. Times may be given as ISO text."""
     records = [
         {
             field.name: at(value) if field.dataType == TIME and isinstance(value, str) else value
@@ -46,8 +47,17 @@ def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
         }
         for row in rows
     ]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), path)
 
 
 def write_tables(folder: Path, **rows: Iterable[Sequence]) -> Path:
@@ -79,18 +89,29 @@ def tuples(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as adaptive execution leaves it."""
+    with overridden(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        result.collect()
+        return result._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     found, wanted = bag(tuples(result)), bag(expected)
     surplus, lacking = list((found - wanted).items()), list((wanted - found).items())
     assert not surplus and not lacking, f"surplus: {surplus[:3]}\nlacking: {lacking[:3]}"
 
 
-def assert_matches_definition(result: DataFrame, name: str, folder: Path) -> int:
-    """Compare names, types and rows with the job's plain SQL; return the number of rows."""
+def assert_matches_statement(result: DataFrame, statement: str, folder: Path) -> int:
+    """Compare names, types and rows with those of plain SQL; return the number of rows."""
     with sql_database(folder) as database:
-        answer = database.execute(definition(name))
+        answer = database.execute(statement)
         columns = [(column[0], SPARK_TYPE_OF[str(column[1])]) for column in answer.description]
         expected = answer.fetchall()
     assert result.dtypes == columns, f"{result.dtypes} is not {columns}"
     assert_same_rows(result, expected)
     return len(expected)
+
+
+def assert_matches_definition(result: DataFrame, name: str, folder: Path) -> int:
+    return assert_matches_statement(result, definition(name), folder)
