@@ -99,7 +99,8 @@ def subscriptions_outliving_cover(
         .where("address_end IS NOT NULL")
     )
     running = tables["subscriptions"].where(F.isnull("end_ts") | ends_after("end_ts", settings.now))
-    running = skew_join(running, documents, "doc_id", "left")
+    running = running.select("subscription_id", "customer_id", "doc_id", "device_id", "end_ts")
+    running = skew_join(running.distinct(), documents, "doc_id", "left")
     return (
         skew_join(running, addresses, "device_id", "left")
         .withColumn("cover_end_ts", F.least("document_end", "address_end"))
@@ -112,7 +113,6 @@ def subscriptions_outliving_cover(
             "IF(cover_end_ts = document_end, 'document', 'address') AS cover",
             "cover_end_ts",
         )
-        .distinct()
     )
 
 

@@ -51,23 +51,12 @@ def unmatched_references(
     The quarantine is partitioned by ``table_name``. It has each such row whole, with the failed
     ``column_name`` and the ``id`` that was not found. The result has the counts for each link.
 
-    All links are checked in one join of bare ids, counted beforehand. Whole rows are touched only
-    to fetch those with an id that turned out to be missing.
+    All links are checked by one aggregation of bare ids. Whole rows are touched only to fetch
+    those with an id that turned out to be missing.
     """
     tables = Tables.open(spark, source)
     uses = stacked(_uses(tables, table) for table in dict.fromkeys(link.table for link in LINKS))
-    known = stacked(
-        tables[name].selectExpr(f"{no} AS target_no", f"{BILLING_TABLES[name].names[0]} AS id")
-        for no, name in enumerate(_TARGETS)
-    ).distinct()
-    # A row for every missing id, and two for the rest of a link: its nulls and its matches.
-    findings = materialized(
-        counted(uses.select("link_no", "target_no", "id"))
-        .join(known.withColumn("found", F.lit(True)), ["target_no", "id"], "left")
-        .groupBy("link_no", "found", F.expr("IF(found, NULL, id) AS id"))
-        .agg(F.sum("copies").alias("row_count"))
-    )
-
+    findings = materialized(_findings(uses, tables))
     links = spark.range(len(LINKS), numPartitions=1).select(
         F.col("id").cast("int").alias("link_no"),
         F.lit([link.table for link in LINKS])[F.col("id")].alias("table_name"),
@@ -84,7 +73,7 @@ def unmatched_references(
         .groupBy("link_no")
         .agg(
             F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(IF(found IS NULL AND id IS NULL, row_count, 0)) AS null_count"),
+            F.expr("sum(IF(NOT found AND id IS NULL, row_count, 0)) AS null_count"),
             F.expr("sum(IF(id IS NULL, 0, row_count)) AS unmatched_count"),
             F.expr("count(id) AS unmatched_id_count"),
         )
@@ -100,6 +89,28 @@ def unmatched_references(
     )
 
 
+def _findings(uses: DataFrame, tables: Tables) -> DataFrame:
+    """Per ``link_no``, the ``row_count`` of each missing ``id``, of nulls, and of all ``found``."""
+    known = (
+        tables[name].selectExpr(f"{no} AS target_no", f"{BILLING_TABLES[name].names[0]} AS id")
+        for no, name in enumerate(_TARGETS)
+    )
+    numbers = range(len(LINKS))
+    per_link = ", ".join(f"{no}, uses_{no}" for no in numbers)
+    return (
+        stacked([uses.select("link_no", "target_no", "id"), *known])
+        .groupBy("target_no", "id")
+        .agg(
+            F.expr("bool_or(link_no IS NULL) AS found"),
+            *(F.expr(f"count_if(link_no = {no}) AS uses_{no}") for no in numbers),
+        )
+        .groupBy("found", F.expr("IF(found, NULL, id) AS id"))
+        .agg(*(F.expr(f"sum(uses_{no}) AS uses_{no}") for no in numbers))
+        .selectExpr("found", "id", f"stack({len(LINKS)}, {per_link}) AS (link_no, row_count)")
+        .where("row_count > 0")
+    )
+
+
 def _uses(tables: Tables, table: str) -> DataFrame:
     """Each row of a table once per link that it has, with ``link_no``, ``target_no``, ``id``."""
     values = [

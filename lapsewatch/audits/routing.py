@@ -24,7 +24,7 @@ def unrouted_customers(
 ) -> DataFrame:
     """Customers with items due by the due day whose notices have no staff address, and why.
 
-    The ``reason`` is ``no_group``, ``no_staff_group``, or ``no_address`` on any of its staff groups.
+    The ``reason`` is ``no_group``, ``no_staff_group``, or ``no_address`` in any staff group.
     """
     tables = Tables.open(spark, source)
     routes = (
@@ -58,8 +58,8 @@ def misnamed_staff_groups(
     """Groups whose name stands in the way of routing, and how many customers depend on each.
 
     A ``loose_match`` counts as staff although no underscore follows its prefix. A ``missed`` group
-    would count but for leading spaces, lower case or Latin look-alike letters. ``sole_count`` is the
-    number of members that are in no other staff group.
+    would count but for leading spaces, lower case or Latin look-alike letters. ``sole_count`` is
+    the number of members that are in no other staff group.
     """
     tables = Tables.open(spark, source)
     name, prefixes = F.col("group_name"), settings.codes.staff_prefixes

@@ -20,8 +20,8 @@ def unannounced_expiries(
 
     An addendum can have a ``missing_contract`` or an ``inactive_contract``, or be a
     ``deep_addendum`` under another addendum. A subscription can have a ``missing_document``. An
-    attribute code or a main-address flag can be a ``misspelled_code``, and a device attribute can be
-    ``hidden`` for lack of a text. An item with none of these faults has ``no_customer``.
+    attribute code or a main-address flag can be a ``misspelled_code``, and a device attribute can
+    be ``hidden`` for lack of a text. An item with none of these faults has ``no_customer``.
     """
     tables = Tables.open(spark, source)
     due = by_due_day(settings)
@@ -53,19 +53,21 @@ def _expected_items(tables: Tables, codes: BillingCodes) -> DataFrame:
     def misspelled(column: str, code: str) -> Column:
         return F.when(F.col(column) != code, "misspelled_code")
 
-    documents = tables["billing_docs"].selectExpr("doc_id", "struct(parent_doc_id, state_id) AS doc")
-    documents = documents.distinct()
+    documents = tables["billing_docs"].select("doc_id", "parent_doc_id", "state_id").distinct()
+    documents = documents.selectExpr("doc_id", "struct(parent_doc_id, state_id) AS doc")
     parents = documents.withColumnRenamed("doc_id", "contract_id")
-    active = skew_join(watched.active_documents(tables, codes), parents, "contract_id", "left")
+    active = watched.active_documents(tables, codes).select("doc_id", "contract_id", "end_ts")
+    active = skew_join(active.distinct(), parents, "contract_id", "left")
     contract_fault = (
         F.when(F.isnull("doc"), "missing_contract")
         .when(F.isnotnull("doc.parent_doc_id"), "deep_addendum")
         .when(~F.col("doc.state_id").eqNullSafe(codes.active_state), "inactive_contract")
     )
     attrs = tables["doc_attrs"].where(meant_as("attr_code", codes.contract_end_attr))
-    attrs = keep_known(attrs, watched.active_contracts(tables, codes), "doc_id")
+    attrs = keep_known(attrs.distinct(), watched.active_contracts(tables, codes), "doc_id")
     attr_fault = misspelled("attr_code", codes.contract_end_attr)
-    billed = skew_join(watched.top_level_subscriptions(tables), documents, "doc_id", "left")
+    billed = watched.top_level_subscriptions(tables).select("subscription_id", "doc_id", "end_ts")
+    billed = skew_join(billed.distinct(), documents, "doc_id", "left")
     unbilled = F.when(F.isnull("doc"), "missing_document")
     physical = F.col("addr_type_id") == codes.physical_address_type
     addresses = tables["device_addresses"].where(physical & meant_as("is_main", "Y"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import due_between, due_date, first_run_date, instant
-from lapsewatch.operators.joins import keep_known, stacked
+from lapsewatch.operators.joins import stacked
 from lapsewatch.operators.scans import Scan, first_after, last_before, scan_groups, sum_before
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.scratch import materialized
@@ -66,7 +66,8 @@ def change_feed_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     changes = tables[CHANGE_FEED].select(
         "change_id", "subscription_id", "change_type", "changed_ts", "received_ts"
     )
-    extract = keep_known(tables["subscriptions"], changes, "subscription_id")
+    extract = tables["subscriptions"].select("subscription_id").distinct()
+    extract = extract.join(changes.select("subscription_id").distinct(), "subscription_id", "semi")
     problem = """CASE
         WHEN change_type NOT IN ('I', 'U', 'D') THEN 'unknown_type'
         WHEN change_type = 'I' AND existed THEN 'insert_of_existing'
@@ -106,7 +107,8 @@ def due_subscriptions_as_known(
         .where(F.col("received_ts") <= instant(settings.now + until_last_run))
         .withColumn("end_ts", F.when(announced & (F.col("change_type") != "D"), F.col("end_ts")))
     )
-    known_from = F.greatest(first_run_date("received_ts", settings.now.time()), F.lit(settings.today))
+    next_run = first_run_date("received_ts", settings.now.time())
+    known_from = F.greatest(next_run, F.lit(settings.today))
     by_arrival = Window.partitionBy("subscription_id").orderBy("known_from")
     return (
         stacked([extract, changes])

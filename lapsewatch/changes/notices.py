@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.changes.mirror import latest_changes
 from lapsewatch.functions.dates import due_date, due_on_day, due_within
-from lapsewatch.operators.joins import skew_join, stacked
+from lapsewatch.operators.joins import stacked
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.scratch import Target, output_folder
 from lapsewatch.sinks.versions import Versions
@@ -64,7 +64,7 @@ def notice_corrections(
 
 
 def merge_run(ledger: Versions, subscriptions: DataFrame, run: Settings) -> None:
-    """Record what a run finds in its look-ahead: add new entries, confirm known ones, close the rest.
+    """Record what a run finds: add new entries, confirm known ones, close the rest.
 
     An entry is a subscription with one particular end. Runs are to be merged in order of date. The
     new ledger takes the place of the old one only when it is complete.
@@ -105,7 +105,7 @@ def notice_ledger_merge(
     tables = Tables.open(spark, source)
     extract = tables["subscriptions"].select("subscription_id", *_NOTICE_VALUES)
     latest = latest_changes(tables[CHANGE_FEED], _NOTICE_VALUES)
-    unchanged = skew_join(extract, latest, "subscription_id", "left_anti")
+    unchanged = extract.distinct().join(latest, "subscription_id", "left_anti")
     later = replace(settings, now=settings.now + timedelta(days=days_between))
 
     ledger = Versions(output_folder(spark, target, "ledger"))

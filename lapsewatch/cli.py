@@ -69,8 +69,8 @@ def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None
     takes = inspect.signature(job).parameters
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="folder of <table>.parquet files or folders")
-    command.add_argument("--output", help="new folder for the result (default: show its first rows)")
-    command.add_argument("--now", type=datetime.fromisoformat, help="local time (default: the clock)")
+    command.add_argument("--output", help="new folder for the result (default: show some rows)")
+    command.add_argument("--now", type=datetime.fromisoformat, help="local time (default: clock)")
     if "pace" in takes:
         command.add_argument("--interval", help="keep running at this interval, such as '1 minute'")
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
@@ -82,7 +82,7 @@ def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None
         command.add_argument("--day-shift", type=int, default=DEFAULTS.day_shift, help="look-ahead")
         command.add_argument("--codes", type=Path, help="JSON file with fields of BillingCodes")
         corrections = [field.name for field in fields(Corrections)]
-        command.add_argument("--correct", nargs="+", choices=corrections, default=[])
+        command.add_argument("--correct", action="append", choices=corrections, default=[])
     if "target" in takes:
         command.add_argument("--target", required=True, help="folder that the job writes to")
     if "mail" in takes:
@@ -107,7 +107,7 @@ def run_job(spark: SparkSession, job: Callable[..., DataFrame], options: Namespa
     if "mail" in takes:
         arguments["mail"] = Mail(options.subject, options.sender, options.recipient)
     if "pace" in takes:
-        arguments["pace"] = Pace(options.interval, options.files_per_batch, options.state_partitions)
+        arguments["pace"] = Pace(*(getattr(options, field.name) for field in fields(Pace)))
     return job(spark, _source(spark, options, now.date()), **arguments)
 
 

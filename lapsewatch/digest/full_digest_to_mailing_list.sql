@@ -2,7 +2,8 @@ WITH summary AS (
     SELECT section_no,
            heading,
            count(line_no) AS row_count,
-           coalesce(string_agg(DISTINCT group_emails, ', ' ORDER BY group_emails), '') AS mailing_list
+           coalesce(string_agg(DISTINCT group_emails, ', ' ORDER BY group_emails), '')
+               AS mailing_list
     FROM {{section_layouts}}
     LEFT JOIN {{rendered_report_rows}} USING (section_no)
     GROUP BY ALL

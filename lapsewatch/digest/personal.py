@@ -63,12 +63,11 @@ def recipient_digests(
     )
     lines = stacked([frames, rows.withColumn("part", F.lit(len(above_rows)))])
     lines = SlicedScan(["recipient"]).numbered(lines, ["section_no", "part", *ROW_ORDER], "line_no")
+    lines = lines.select("recipient", "line_no", "html")
 
     envelope = recipients.select("recipient").withColumns(_headers(mail, settings))
     outbox = Outbox(spark, target, RECIPIENT_CHANNEL)
-    outbox.publish(
-        settings.today, {"envelope": envelope, "lines": lines.select("recipient", "line_no", "html")}
-    )
+    outbox.publish(settings.today, {"envelope": envelope, "lines": lines})
     return outbox.read("lines", settings.today).drop("run_date")
 
 

@@ -22,7 +22,8 @@ sections AS (
 ),
 bodies AS (
     SELECT recipient,
-           ['<br><br>Информация за 120 дней до наступления даты окончания по следующим позициям:<br>']
+           ['<br><br>Информация за 120 дней до наступления даты окончания '
+               || 'по следующим позициям:<br>']
                || flatten(list(lines ORDER BY section_no)) AS lines
     FROM sections
     GROUP BY recipient

@@ -15,7 +15,8 @@ rendered AS (
            [legal_name, account_code, doc_code, remark] || more_cells
                || [strftime(end_ts, '%Y-%m-%d %H:%M:%S'), group_names, group_emails] AS cells,
            '<tr><td>' || array_to_string(
-               [replace(replace(replace(coalesce(cell, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
+               [replace(replace(replace(
+                    coalesce(cell, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
                 FOR cell IN cells],
                '</td><td>'
            ) || '</td></tr>' AS row_html

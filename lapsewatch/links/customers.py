@@ -21,11 +21,13 @@ _SHARED_THING = ("is_device", "thing_id")
 
 def _holdings(tables: Tables) -> DataFrame:
     """Which customer, as ``node``, is a party to which document or an owner of which device."""
-    parties = tables["doc_parties"].selectExpr("0 AS is_device", "doc_id AS thing_id", "customer_id")
+    parties = tables["doc_parties"].selectExpr(
+        "0 AS is_device", "doc_id AS thing_id", "customer_id"
+    )
     owners = tables["device_owners"].selectExpr(
         "1 AS is_device", "device_id AS thing_id", "customer_id"
     )
-    held = only_customers(stacked([parties, owners]), tables)
+    held = only_customers(stacked([parties, owners]).distinct(), tables)
     return held.withColumnRenamed("customer_id", "node")
 
 
@@ -48,7 +50,9 @@ def linked_customer_clusters(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     )
     return skew_join(clustered, sizes, "component", "left").selectExpr(
-        "node AS customer_id", "component AS cluster_id", "1 + coalesce(followers, 0) AS cluster_size"
+        "node AS customer_id",
+        "component AS cluster_id",
+        "1 + coalesce(followers, 0) AS cluster_size",
     )
 
 

@@ -1,6 +1,7 @@
 WITH RECURSIVE terms AS (SELECT DISTINCT * FROM subscriptions),
 chain (start_id, own_end, member_id, member_end, parent_id, passed) AS (
-    SELECT subscription_id, end_ts, subscription_id, end_ts, parent_subscription_id, [subscription_id]
+    SELECT subscription_id, end_ts, subscription_id, end_ts, parent_subscription_id,
+           [subscription_id]
     FROM terms
     WHERE parent_subscription_id IS NOT NULL
     UNION ALL

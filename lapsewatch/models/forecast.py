@@ -30,7 +30,7 @@ def _projection(same_month: str, last_year: str, two_years: str) -> str:
 def expiry_volume_forecast(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, year: int | None = None
 ) -> DataFrame:
-    """Forecast a year of monthly expiries per service from the years before, beside the true counts.
+    """Forecast a year of monthly expiries per service from earlier years, beside the true counts.
 
     By default the year is the last full one, which makes the result a test of the method. Trend and
     season are estimated both for the service and for all services together, and the two forecasts

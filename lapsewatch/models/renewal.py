@@ -99,7 +99,7 @@ def renewal_prediction(
 def renewal_scores(
     spark: SparkSession, source: Source, models: str | PathLike[str], settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score the terms that have yet to end and have no renewal, with the model saved in ``models``."""
+    """Score the terms that have yet to end and have no renewal, by the model in ``models``."""
     terms = term_outcomes(Tables.open(spark, source), history=True)
     undecided = terms.where(ends_after("end_ts", settings.now)).where("NOT renewed")
     return scored(undecided, Versions(Folder(spark, models))).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from lapsewatch.operators.copies import counted
 from lapsewatch.operators.joins import skew_join
 from lapsewatch.operators.scans import SlicedScan
 from lapsewatch.plans.register import KINDS, counts_by_kind, only_customers, party_items
+from lapsewatch.session import side_by_side
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.scratch import materialized, materialized_with_count
 from lapsewatch.sources.tables import Source, Tables
 
 _COUNTS = [f"{kind}_count" for kind in KINDS]
-_SEEDS = range(20)
+_STARTS_AT_ONCE, _MOST_STARTS = 3, 30
 
 
 def customer_expiry_segments(
@@ -53,10 +54,21 @@ def customer_expiry_segments(
 
 
 def _clustered(mixes: DataFrame, segments: int) -> DataFrame:
-    """Add ``segment``, trying another start in the rare case that one leaves a segment empty."""
-    points = mixes.withColumn("features", array_to_vector(F.array(*map(F.log1p, _COUNTS))))
-    for seed in _SEEDS:
+    """Add ``segment`` by the best of several starts that leave no segment empty.
+
+    MLlib chooses its starting centres without regard to weight, so a single start can spend a
+    whole segment on one outsized customer.
+    """
+    features = array_to_vector(F.array(*map(F.log1p, _COUNTS)))
+    points = mixes.withColumn("features", features)
+
+    def fit(seed: int) -> KMeansModel | None:
         model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=1e-3).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            return model.transform(points).selectExpr(*mixes.columns, "prediction + 1 AS segment")
+        return model if sum(size > 0 for size in model.summary.clusterSizes) == segments else None
+
+    for first_seed in range(0, _MOST_STARTS, _STARTS_AT_ONCE):
+        seeds = range(first_seed, first_seed + _STARTS_AT_ONCE)
+        if fits := list(filter(None, side_by_side(mixes.sparkSession, fit, seeds))):
+            best = min(fits, key=lambda model: model.summary.trainingCost)
+            return best.transform(points).selectExpr(*mixes.columns, "prediction + 1 AS segment")
     raise RuntimeError(f"k-means found no way to fill {segments} segments")

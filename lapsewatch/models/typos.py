@@ -37,7 +37,7 @@ def suspect_end_dates(spark: SparkSession, source: Source) -> DataFrame:
     shape = ["service", "term_months", "end_year"]
     shapes = counted(terms.select("subscription_id", *shape).distinct().select(*shape), "terms")
     suspects = (
-        terms.join(_odd_shapes(materialized(shapes)), shape)
+        terms.join(materialized(_odd_shapes(materialized(shapes))), shape)
         .where("term_months > 0 OR end_ts <= begin_ts")
         .distinct()
         .withColumn("suggested_end_ts", F.expr("end_ts + make_ym_interval(slip)"))
@@ -72,7 +72,7 @@ def suspect_end_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _odd_shapes(shapes: DataFrame) -> DataFrame:
-    """The implausible lengths per service and end year, with ``oddness`` and the likeliest ``slip``.
+    """Implausible lengths per service and end year, with ``oddness`` and the likeliest ``slip``.
 
     The usual length is the 95th percentile, held to three times the median so that the mistakes of
     a small service cannot set it. The calendar bounds the number of lengths that a service has.

@@ -1,7 +1,8 @@
 """Repeated rows held as one row and a number.
 
 Where repeats multiply through joins, jobs multiply the ``copies`` column instead and write the
-repeats out at the very end, if at all.
+repeats out at the very end, if at all. Repeats are counted before any join: they compress so well
+that adaptive execution, which goes by bytes, would not see that they overload a task.
 """
 
 from __future__ import annotations
@@ -20,6 +21,16 @@ def counted(rows: DataFrame, name: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
+def counted_by_id(rows: DataFrame, key: str, name: str, among: DataFrame | None) -> DataFrame:
+    """As :func:`counted` where equal ids mean equal rows, keeping only the ids in ``among``.
+
+    Counting and selecting share one shuffle, and need none if ``among`` is small enough.
+    """
+    values = (F.expr(f"max({column}) AS {column}") for column in rows.columns if column != key)
+    once = rows.groupBy(key).agg(*values, F.expr(f"count(*) AS {name}"))
+    return once if among is None else once.join(among.select(key).distinct(), key, "left_semi")
+
+
 def expanded(rows: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:
     """Each row ``copies`` times, told apart by ``copy_no`` from 0.
 

@@ -29,6 +29,7 @@ def one_edit_pairs(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     probes = deletions.selectExpr(
         "id AS other_id", "explode(array(rest, xxhash64(rest, gap))) AS signature"
     )
+    # Spark sizes exploded rows like their source, and might broadcast far more than it thinks.
     candidates = (
         entries.hint("shuffle_merge")
         .join(probes, "signature")

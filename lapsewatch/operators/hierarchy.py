@@ -83,7 +83,8 @@ def _extended(walks: DataFrame, onward: DataFrame, lowest: Sequence[str]) -> Dat
 
     If that finishes the walk, it is also kept as the struct ``last_leg``.
     """
-    longer = {"top": "up.top", "steps": "steps + 1 + up.steps", "next": "up.next", "open": "up.open"}
+    longer = {name: f"up.{name}" for name in ("top", "next", "open")}
+    longer["steps"] = "steps + 1 + up.steps"
     for own in (f"lowest_{name}" for name in lowest):
         beyond = _finding(f"up.{own}.value", f"steps + 1 + up.{own}.steps", f"up.{own}.node")
         longer[own] = f"least({own}, {beyond})"

@@ -103,9 +103,9 @@ class SlicedScan(Scan):
     def along(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
         # Range bounds come from a sample. Storing the slices makes both readers see the same ones.
         ranged = rows.repartitionByRange(*self.keys, *order)
-        slices = materialized(ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _group"))
+        ranged = ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _group")
         # As fields of a struct, null keys are equal to each other, and there may be no keys at all.
-        slices = slices.withColumn("_group", F.struct("_group", *self.keys))
+        slices = materialized(ranged).withColumn("_group", F.struct("_group", *self.keys))
         piece = ["_group", "_slice"]
 
         place = F.struct(*order)
@@ -115,7 +115,8 @@ class SlicedScan(Scan):
         # A group has at most one row per slice here, and only those that cross a bound are kept.
         group = Window.partitionBy("_group")
         from_others = (
-            each.per_row(name, group.orderBy("_slice")).alias(name) for name, each in columns.items()
+            each.per_row(name, group.orderBy("_slice")).alias(name)
+            for name, each in columns.items()
         )
         carried = summaries.select(
             *piece, F.struct(*from_others).alias("_far"), F.count("*").over(group).alias("_slices")

@@ -42,14 +42,15 @@ def expiry_calendar(
         .select("kind", each_day(settings.today, last_day).alias("due_date"))
         .withColumn("item_count", F.lit(0))
     )
+    day_by_day = Window.partitionBy("kind").orderBy("due_date")
     return (
         only_customers(per_party, tables)
         .unionByName(every_day, allowMissingColumns=True)
         .groupBy("kind", "due_date")
-        .agg(F.sum("item_count").alias("item_count"), F.count("customer_id").alias("customer_count"))
-        .withColumn(
-            "running_count", F.sum("item_count").over(Window.partitionBy("kind").orderBy("due_date"))
+        .agg(
+            F.sum("item_count").alias("item_count"), F.count("customer_id").alias("customer_count")
         )
+        .withColumn("running_count", F.sum("item_count").over(day_by_day))
     )
 
 
@@ -64,7 +65,7 @@ def reminder_ladder(
     All look-aheads are served by a single pass over the tables.
     """
     tables = Tables.open(spark, source)
-    first_day, last_day = settings.days_ahead(min(look_aheads)), settings.days_ahead(max(look_aheads))
+    first_day, last_day = map(settings.days_ahead, (min(look_aheads), max(look_aheads)))
     reminders = (
         party_items(tables, settings, lambda end: due_between(end, first_day, last_day))
         .withColumn("days_left", days_left("end_ts", settings.today))
@@ -73,5 +74,11 @@ def reminder_ladder(
         .agg(F.count("*").alias("item_count"), F.min("end_ts").alias("first_end_ts"))
     )
     return with_customer(reminders, tables, settings.codes).select(
-        "days_left", "customer_id", "kind", "legal_name", "item_count", "first_end_ts", "group_emails"
+        "days_left",
+        "customer_id",
+        "kind",
+        "legal_name",
+        "item_count",
+        "first_end_ts",
+        "group_emails",
     )

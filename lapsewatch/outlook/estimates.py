@@ -97,9 +97,8 @@ def approx_days_left_quantiles(
     return (
         ending_subscriptions(Tables.open(spark, source), settings, any_time)
         .where("service_name IS NOT NULL")
-        .select(
-            "subscription_id", "service_name", days_left("end_ts", settings.today).alias("days_left")
-        )
+        .withColumn("days_left", days_left("end_ts", settings.today))
+        .select("subscription_id", "service_name", "days_left")
         .distinct()
         .groupBy("service_name")
         .agg(F.count("*").alias("subscription_count"), quantiles.alias("days_left"))

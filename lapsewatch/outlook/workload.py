@@ -34,6 +34,7 @@ def group_workload_totals(
         .selectExpr("customer_id", "explode(array(group_id, NULL)) AS group_id")
         .distinct()
     )
+    shares = only_customers(months, tables).join(groups, "customer_id")
     grand_total_even_if_empty = spark.sql("SELECT 0L AS item_count")
     grain = """CASE
         WHEN group_id IS NULL AND due_month IS NULL THEN 'all'
@@ -41,9 +42,11 @@ def group_workload_totals(
         WHEN due_month IS NULL THEN 'group'
         ELSE 'group_month' END AS grain"""
     return (
-        stacked([only_customers(months, tables).join(groups, "customer_id"), grand_total_even_if_empty])
+        stacked([shares, grand_total_even_if_empty])
         .groupBy("group_id", "due_month")
-        .agg(F.sum("item_count").alias("item_count"), F.count("customer_id").alias("customer_count"))
+        .agg(
+            F.sum("item_count").alias("item_count"), F.count("customer_id").alias("customer_count")
+        )
         .selectExpr(grain, "*")
     )
 

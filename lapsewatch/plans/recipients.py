@@ -1,7 +1,7 @@
 """Which staff groups answer for a customer, and under which addresses.
 
-A job that concerns few customers passes ``among``, any cheap frame that has their ``customer_id``.
-Other customers are then dropped before anything is counted or listed for them.
+A job that concerns few customers passes ``among``, a stored table that has their ``customer_id``.
+No lists are then built for the others.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.text import LIST_SEPARATOR, extends_prefix
-from lapsewatch.operators.copies import counted
+from lapsewatch.operators.copies import counted, counted_by_id
 from lapsewatch.operators.joins import keep_known, skew_join
 from lapsewatch.settings import BillingCodes
 from lapsewatch.sources.tables import Tables
@@ -24,8 +24,8 @@ def staff_memberships(
     tables: Tables, codes: BillingCodes, among: DataFrame | None = None
 ) -> DataFrame:
     """One row per customer and staff group, with the group's columns and ``copies``."""
-    members = keep_known(tables["group_members"], among, "customer_id")
-    return skew_join(counted(members), staff_groups(tables, codes), "group_id")
+    members = keep_known(counted(tables["group_members"]), among, "customer_id")
+    return skew_join(members, staff_groups(tables, codes), "group_id")
 
 
 def _descending_list(value: str) -> Column:
@@ -55,7 +55,7 @@ def customer_directory(
     tables: Tables, codes: BillingCodes, among: DataFrame | None = None
 ) -> DataFrame:
     """One row per customer: name, account code, recipient lists and ``customer_copies``."""
-    customers = counted(keep_known(tables["customers"], among, "customer_id"), "customer_copies")
+    customers = counted_by_id(tables["customers"], "customer_id", "customer_copies", among)
     return customers.join(recipient_lists(tables, codes, among), "customer_id", "left")
 
 

@@ -28,17 +28,20 @@ def party_items(tables: Tables, settings: Settings, due: Due = any_time) -> Data
 
     Jobs that aggregate per customer start here and check the customer afterwards, on fewer rows.
     """
+    undated = watched.distinct_documents(tables, settings.codes)
+    attr_ends = watched.due_attr_ends(tables, settings, due)
     documents = _items(
         "doc_id",
         "contract_id",
         contract=watched.documents_by_own_end(tables, settings, due),
-        contract_attr=watched.documents_by_attr_end(tables, settings, due),
+        contract_attr=skew_join(undated, attr_ends, "contract_id"),
     )
     documents = watched.with_parties(documents, tables, settings.codes)
 
     ending = watched.ending_subscriptions(tables, settings, due)
+    ending = ending.select("subscription_id", "customer_id", "doc_id", "end_ts").distinct()
     billed = keep_known(ending, tables["billing_docs"], "doc_id")
-    subscriptions = _items("subscription_id", "customer_id", subscription=billed).distinct()
+    subscriptions = _items("subscription_id", "customer_id", subscription=billed)
 
     devices = _items(
         "device_id",

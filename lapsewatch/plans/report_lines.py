@@ -1,4 +1,9 @@
-"""The lines of the five expiry reports, each distinct line once with its number of ``copies``."""
+"""The lines of the five expiry reports, each distinct line once with its number of ``copies``.
+
+What is due is a sliver of the tables. Each report therefore stores that first, and then fetches
+only the documents, customers and groups that it names. Knowing the sliver's true size, Spark
+filters the large tables in place if it is small enough, and shuffles them if it is not.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import ends_after
 from lapsewatch.functions.text import or_absent
-from lapsewatch.operators.copies import counted
+from lapsewatch.operators.copies import counted, counted_by_id
 from lapsewatch.operators.joins import keep_known, skew_join, stacked
 from lapsewatch.plans import watched
 from lapsewatch.plans.recipients import with_customer
@@ -16,28 +21,45 @@ from lapsewatch.settings import Settings
 from lapsewatch.sinks.scratch import materialized
 from lapsewatch.sources.tables import Tables
 
+_DOCUMENT_TEXTS = ("doc_code", "remark")
+
 
 def contract_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
-    documents = watched.documents_by_own_end(tables, settings, due, "doc_code", "remark")
-    return _document_lines(documents, documents, tables, settings)
+    documents = materialized(watched.documents_by_own_end(tables, settings, due, *_DOCUMENT_TEXTS))
+    return _document_lines(with_signatories(documents, documents, tables, settings), settings)
 
 
 def contract_attr_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
-    documents = watched.documents_by_attr_end(tables, settings, due, "doc_code", "remark")
-    contracts = watched.due_attr_ends(tables, settings, due)
-    return _document_lines(documents, contracts, tables, settings)
+    ends = materialized(watched.due_attr_ends(tables, settings, due))
+    documents = documents_under(ends, tables, settings)
+    return _document_lines(with_signatories(documents, ends, tables, settings), settings)
 
 
-def _document_lines(
-    documents: DataFrame, contracts: DataFrame, tables: Tables, settings: Settings
-) -> DataFrame:
-    signed = watched.with_parties(documents, tables, settings.codes, among=contracts)
-    parties = watched.contract_parties(tables, among=contracts)
+def _document_lines(documents: DataFrame, settings: Settings) -> DataFrame:
     shown = {"remark": or_absent("remark"), "copies": F.lit(1)}
     if not settings.corrections.fix_addendum_account:
         # By custom, an addendum shows the number of its contract in the account column.
         shown["account_code"] = F.expr("IF(doc_id = contract_id, account_code, contract_code)")
-    return with_customer(signed, tables, settings.codes, among=parties).withColumns(shown)
+    return documents.withColumns(shown)
+
+
+def documents_under(ends: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """Active documents, once for each of the stored ``ends`` of their ``contract_id``."""
+    documents = watched.distinct_documents(tables, settings.codes, *_DOCUMENT_TEXTS)
+    return skew_join(keep_known(documents, ends, "contract_id"), ends, "contract_id")
+
+
+def with_signatories(
+    documents: DataFrame, among: DataFrame, tables: Tables, settings: Settings
+) -> DataFrame:
+    """Documents of the contracts in ``among``, once per customer, with its columns."""
+    signed = materialized(watched.with_parties(documents, tables, settings.codes, among))
+    return with_customer(signed, tables, settings.codes, among=signed)
+
+
+def document_texts(tables: Tables, among: DataFrame) -> DataFrame:
+    texts = tables["billing_docs"].select("doc_id", *_DOCUMENT_TEXTS)
+    return counted_by_id(texts, "doc_id", "doc_copies", among)
 
 
 def subscription_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
@@ -49,13 +71,10 @@ def subscription_lines(tables: Tables, settings: Settings, due: Due) -> DataFram
         "service_name",
         "end_ts",
     )
-    billed = counted(skew_join(ending, _document_texts(tables), "doc_id"))
+    ending = materialized(counted(ending))
+    billed = skew_join(ending, document_texts(tables, among=ending), "doc_id")
     lines = with_customer(billed, tables, settings.codes, among=ending)
-    return lines.withColumn("copies", F.expr("copies * customer_copies"))
-
-
-def _document_texts(tables: Tables) -> DataFrame:
-    return tables["billing_docs"].select("doc_id", "doc_code", "remark")
+    return lines.withColumn("copies", F.expr("copies * doc_copies * customer_copies"))
 
 
 def device_address_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
@@ -74,20 +93,18 @@ def _device_lines(ends: DataFrame, tables: Tables, settings: Settings, due: Due)
     subscriptions are all inactive. These products can be large, so they are worked out on counts
     and no join ever forms them.
     """
+    due_ends = materialized(counted(ends.where(due("end_ts")), "end_copies"))
+    held = materialized(_holdings(due_ends, tables, settings))
     devices = (
         ends.groupBy("device_id")
         .agg(F.count("*").alias("live_ends"), F.count_if(due("end_ts")).alias("due_ends"))
-        .where("due_ends > 0")
-        .join(tables["devices"], "device_id", "left")
+        .join(due_ends.select("device_id").distinct(), "device_id", "left_semi")
+        .join(keep_known(tables["devices"], due_ends, "device_id"), "device_id", "left")
     )
-    due_ends = ends.where(due("end_ts"))
-    # Stored, because it is small and tells which few documents and customers are needed.
-    held = materialized(skew_join(_holdings(due_ends, tables, settings), devices, "device_id"))
 
-    documents = counted(keep_known(_document_texts(tables), held, "doc_id"), "doc_copies")
-    lines = skew_join(held, documents, "doc_id", "left")
+    lines = skew_join(held, document_texts(tables, among=held), "doc_id", "left")
     lines = with_customer(lines, tables, settings.codes, among=held)
-    lines = skew_join(lines, counted(due_ends, "end_copies"), "device_id")
+    lines = skew_join(skew_join(lines, devices, "device_id"), due_ends, "device_id")
     lines = lines.withColumn("live_rows", F.expr("owner_copies * customer_copies * live_ends"))
     copies = """owner_copies * customer_copies * end_copies * CASE
         WHEN active_subscriptions > 0 THEN live_rows * doc_subscriptions * coalesce(doc_copies, 1)

@@ -65,8 +65,8 @@ def term_outcomes(tables: Tables, grace_days: int = GRACE_DAYS, history: bool =
         past = {"terms": sum_before(F.lit(1)), "reach": max_before("end_ts")} if history else {}
         terms = scan.along(terms.distinct(), order, prior_begin=max_before("begin_ts"), **past)
         # Of terms that begin together, the first stands for all: only it can be a successor.
-        leads = "NOT begin_ts <=> prior_begin"
-        terms = terms.selectExpr("*", f"IF({leads}, struct({', '.join([*order, *past])}), NULL) AS head")
+        leads = F.expr("NOT begin_ts <=> prior_begin")
+        terms = terms.withColumn("head", F.when(leads, F.struct(*order, *past)))
         earlier = {"earlier_head": last_before("head")} if history else {}
         terms = scan.along(terms, order, successor=first_after("head"), **earlier)
         if history:

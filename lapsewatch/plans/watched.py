@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import due_on_day, due_within, ends_after, ends_at_or_after
+from lapsewatch.operators.copies import counted_by_id
 from lapsewatch.operators.joins import keep_known, skew_join
 from lapsewatch.settings import BillingCodes, Settings
 from lapsewatch.sources.tables import Tables
@@ -57,23 +58,12 @@ def documents_by_own_end(tables: Tables, settings: Settings, due: Due, *shown: s
 
 def due_attr_ends(tables: Tables, settings: Settings, due: Due) -> DataFrame:
     ends = contract_attr_ends(tables, settings.codes)
-    return ends.where(ends_after("end_ts", settings.now) & due("end_ts"))
+    return ends.where(ends_after("end_ts", settings.now) & due("end_ts")).distinct()
 
 
-def documents_by_attr_end(tables: Tables, settings: Settings, due: Due, *shown: str) -> DataFrame:
-    """As by their own end, but ending at each due end-date attribute of their ``contract_id``."""
-    ends = due_attr_ends(tables, settings, due)
-    documents = active_documents(tables, settings.codes).select("contract_id", "doc_id", *shown)
-    # Copies go before they can multiply one another, but only after most documents have gone.
-    concerned = keep_known(documents, None if due is any_time else ends, "contract_id")
-    return concerned.distinct().join(ends.distinct(), "contract_id")
-
-
-def contract_parties(tables: Tables, among: DataFrame | None = None) -> DataFrame:
-    """Distinct ``contract_id`` and ``customer_id`` of all parties, or of the contracts given."""
-    parties = tables["doc_parties"].selectExpr("doc_id AS contract_id", "customer_id")
-    named = parties.where("contract_id IS NOT NULL AND customer_id IS NOT NULL")
-    return keep_known(named, among, "contract_id").distinct()
+def distinct_documents(tables: Tables, codes: BillingCodes, *shown: str) -> DataFrame:
+    """Active documents without their own end, ready to take the ends of their ``contract_id``."""
+    return active_documents(tables, codes).select("contract_id", "doc_id", *shown).distinct()
 
 
 def with_parties(
@@ -83,13 +73,14 @@ def with_parties(
 
     Documents whose ``contract_id`` is not an active contract drop out, deeper addenda among them.
     The contract's own end does not matter: an addendum can outlast it. If the documents are few,
-    ``among`` should be a cheap frame that has their ``contract_id``.
+    ``among`` should be a stored table that has their ``contract_id``.
     """
     contracts = active_contracts(tables, codes)
     contracts = contracts.selectExpr("contract_id", "doc_code AS contract_code")
-    contracts = keep_known(contracts, among, "contract_id").distinct()
-    signed = skew_join(contract_parties(tables, among), contracts, "contract_id")
-    return skew_join(documents, signed, "contract_id")
+    contracts = counted_by_id(contracts, "contract_id", "copies", among).drop("copies")
+    parties = tables["doc_parties"].selectExpr("doc_id AS contract_id", "customer_id").distinct()
+    covered = skew_join(documents, contracts, "contract_id")
+    return skew_join(covered, keep_known(parties, among, "contract_id"), "contract_id")
 
 
 def top_level_subscriptions(tables: Tables) -> DataFrame:

@@ -12,6 +12,7 @@ from lapsewatch.functions.text import or_absent
 from lapsewatch.operators.joins import keep_known, skew_join, stacked
 from lapsewatch.plans import watched
 from lapsewatch.plans.recipients import with_customer
+from lapsewatch.plans.report_lines import document_texts, documents_under, with_signatories
 from lapsewatch.reports.layout import DEVICES_BY_ATTR
 from lapsewatch.settings import DEFAULTS, Corrections, Settings
 from lapsewatch.sinks.scratch import materialized
@@ -28,15 +29,14 @@ def expiring_contracts_corrected(
     tables = Tables.open(spark, source)
     due = watched.on_due_day(settings)
     by_own_end = watched.documents_by_own_end(tables, settings, due, "doc_code")
-    by_attr_end = watched.documents_by_attr_end(tables, settings, due, "doc_code")
+    attr_ends = materialized(watched.due_attr_ends(tables, settings, due))
+    by_attr_end = documents_under(attr_ends, tables, settings)
     documents = materialized(
         stacked([by_own_end.withColumnRenamed("end_ts", "own_end_ts"), by_attr_end])
         .groupBy("contract_id", "doc_id", "doc_code")
         .agg(F.min("own_end_ts").alias("own_end_ts"), F.min("end_ts").alias("attr_end_ts"))
     )
-    signed = watched.with_parties(documents, tables, settings.codes, among=documents)
-    parties = watched.contract_parties(tables, among=documents)
-    return with_customer(signed, tables, settings.codes, among=parties).select(
+    return with_signatories(documents, documents, tables, settings).select(
         "customer_id",
         "doc_id",
         "contract_id",
@@ -55,16 +55,18 @@ def expiring_devices_corrected(
     tables = Tables.open(spark, source)
     pair = ["customer_id", "device_id"]
     ends = watched.device_address_ends(tables, settings, watched.on_due_day(settings))
-    owners = keep_known(tables["device_owners"].dropna(), ends, "device_id").distinct()
+    ends = materialized(ends.distinct())
+    owners = materialized(keep_known(tables["device_owners"].distinct(), ends, "device_id"))
 
     running = tables["subscriptions"].where(F.isnull("end_ts") | ends_after("end_ts", settings.now))
-    billed = skew_join(running.select(*pair, "doc_id"), owners, pair, "left_semi").distinct()
-    documents = tables["billing_docs"].select("doc_id", "doc_code", "remark")
-    documented = materialized(skew_join(billed, documents, "doc_id").distinct())
+    billed = running.select(*pair, "doc_id").distinct()
+    billed = materialized(skew_join(billed, owners, pair, "left_semi"))
+    documented = skew_join(billed, document_texts(tables, among=billed), "doc_id")
     undocumented = owners.join(documented.select(*pair).distinct(), pair, "left_anti")
 
     lines = with_customer(stacked([documented, undocumented]), tables, settings.codes, among=owners)
-    named_ends = skew_join(ends.distinct(), tables["devices"], "device_id", "left")
+    names = keep_known(tables["devices"], ends, "device_id")
+    named_ends = skew_join(ends, names, "device_id", "left")
     return lines.join(named_ends, "device_id").select(
         *pair,
         "end_ts",

@@ -15,6 +15,7 @@ class BillingCodes:
 
     active_state: int = 1
     physical_address_type: int = 1
+    # The attributes that hold an end date: one code for contracts, two type ids for devices.
     contract_end_attr: str = "END_DATE_OF_CONTRACT"
     device_end_attr_types: tuple[int, ...] = (4849932501, 4849932601)
     # Cyrillic abbreviations that start the names of staff groups.

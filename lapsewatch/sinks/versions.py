@@ -74,11 +74,11 @@ class Versions:
         if self.latest() is None:
             return []
         live = self.live()
-        overtaken = (each.folder.path for each in self._attempts() if each.number <= live[-1].number)
-        return sorted(set(overtaken) - {version.folder.path for version in live})
+        settled = {each.folder.path for each in self._attempts() if each.number <= live[-1].number}
+        return sorted(settled - {version.folder.path for version in live})
 
     @contextmanager
-    def draft(self, number: int | None = None, kind: str = FULL) -> Iterator[Folder]:
+    def draft(self, number: int | None = None, kind: str = FULL) -> Iterator[OwnFolder]:
         """A new folder that is published if the ``with`` block ends well, and dropped if not."""
         if number is None:
             latest = self.latest()

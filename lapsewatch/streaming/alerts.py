@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import date_of, due_date
 from lapsewatch.functions.text import empty_as_null
 from lapsewatch.operators.intervals import merged_intervals
+from lapsewatch.operators.joins import skew_join
 from lapsewatch.operators.scans import Scan, scan_groups
 from lapsewatch.plans.recipients import customer_directory
-from lapsewatch.operators.joins import skew_join
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.keyed import KeyedTable
 from lapsewatch.sinks.scratch import Target, materialized, output_folder
@@ -36,9 +36,8 @@ def stream_due_alerts(
     tables = Tables.open(spark, source)
     home = output_folder(spark, target, "due-alerts")
     outbox = KeyedTable(home / "alerts", ["change_id"])
-    directory = materialized(
-        customer_directory(tables, settings.codes).select("customer_id", "legal_name", "group_emails")
-    )
+    directory = customer_directory(tables, settings.codes)
+    directory = materialized(directory.select("customer_id", "legal_name", "group_emails"))
 
     def urgent(changes: DataFrame) -> DataFrame:
         return (

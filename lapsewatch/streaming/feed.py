@@ -1,6 +1,6 @@
 """Reading the change feed as a stream, and running a streaming job from its checkpoint.
 
-No job sets a watermark: changes come up to weeks late, and none may be dropped for that. State
+No job sets a watermark: a change may be any amount late, and none may be dropped for that. State
 therefore grows with the feed, and is kept in RocksDB on the executors' disks, not on their heaps.
 """
 
@@ -47,9 +47,9 @@ def read_feed(spark: SparkSession, source: FeedFolder, pace: Pace) -> DataFrame:
     """The changes as they are stored, redeliveries included."""
     # As a pattern, the path may name a single file as well as a folder that files are added to.
     pattern = f"{source}/{{{CHANGE_FEED}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[CHANGE_FEED])
     # By default Spark would skip a file that is a week older than the newest one it has seen.
-    return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d").parquet(pattern)
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[CHANGE_FEED]).options(**options).parquet(pattern)
 
 
 def run_stream(writer: DataStreamWriter, home: Folder, pace: Pace) -> None:

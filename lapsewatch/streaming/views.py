@@ -27,11 +27,8 @@ def stream_subscription_mirror(
     home = output_folder(spark, target, "mirror")
     mirror = Mirror(home / "subscriptions")
     mirror.start_from(Tables.open(spark, source).raw("subscriptions"))
-
-    def apply(batch: DataFrame, number: int) -> None:
-        mirror.store(mirror.news(batch), number)
-
-    run_batches(read_feed(spark, source, pace).writeStream, home, pace, mirror.table.versions, apply)
+    changes = read_feed(spark, source, pace)
+    run_batches(changes.writeStream, home, pace, mirror.table.versions, mirror.merge)
     return mirror.rows()
 
 
@@ -50,33 +47,36 @@ def stream_expiry_calendar(
     home = output_folder(spark, target, "expiry-calendar")
     calendar = Versions(home / "calendar")
     mirror = Mirror(home / "ends", ["parent_subscription_id", "end_ts"])
-    mirror.start_from(Tables.open(spark, source).raw("subscriptions"))
 
-    def counted_on(row: str = "") -> Column:
-        top_level = ~F.col(f"{row}deleted") & F.isnull(f"{row}parent_subscription_id")
-        coming = top_level & ends_after(f"{row}end_ts", settings.now)
-        return F.when(coming, due_date(f"{row}end_ts")).alias("due_date")
+    def coming(row: str = "") -> Column:
+        return F.isnull(f"{row}parent_subscription_id") & ends_after(f"{row}end_ts", settings.now)
 
-    def publish_sums(counts: DataFrame, number: int) -> None:
+    def counts(rows: DataFrame, start: int, current: int, row: str = "") -> DataFrame:
+        return rows.where(coming(row) & ~F.col(f"{row}deleted")).select(
+            due_date(f"{row}end_ts").alias("due_date"),
+            F.lit(start).alias("start_count"),
+            F.lit(current).alias("current_count"),
+        )
+
+    def publish_sums(parts: list[DataFrame], number: int) -> None:
         sums = (F.sum(name).alias(name) for name in ("start_count", "current_count"))
-        days = counts.where("due_date IS NOT NULL").groupBy("due_date").agg(*sums)
+        days = stacked(parts).groupBy("due_date").agg(*sums)
         calendar.publish(days.where("start_count > 0 OR current_count > 0"), number)
 
-    def counts(rows: DataFrame, day: Column, start: int, current: int) -> DataFrame:
-        return rows.select(day, F.lit(start).alias("start_count"), F.lit(current).alias("current_count"))
-
     def apply(batch: DataFrame, number: int) -> None:
         news = materialized(mirror.news(batch))
         # The mirror is written last. After a stop between the two writes, the replayed batch works
         # out the same news from it and finds the calendar already done.
         if not calendar.reached(number):
-            moves = [counts(news, counted_on("old."), 0, -1), counts(news, counted_on(), 0, 1)]
-            publish_sums(stacked([calendar.current().read(), *moves]), number)
+            moves = [counts(news, 0, -1, row="old."), counts(news, 0, 1)]
+            publish_sums([calendar.current().read(), *moves], number)
         mirror.store(news, number)
 
+    mirror.start_from(Tables.open(spark, source).raw("subscriptions").where(coming()))
     if not calendar.reached(0):
-        publish_sums(counts(mirror.table.read(), counted_on(), 1, 1), 0)
-    run_batches(read_feed(spark, source, pace).writeStream, home, pace, mirror.table.versions, apply)
+        publish_sums([counts(mirror.table.read(), 1, 1)], 0)
+    changes = read_feed(spark, source, pace)
+    run_batches(changes.writeStream, home, pace, mirror.table.versions, apply)
     return calendar.current().read()
 
 

@@ -37,6 +37,7 @@ def service_survival(
     """
     now = instant(settings.now)
     length = F.datediff(F.least("period_end", now).cast("date"), date_of("period_begin"))
+    staying = F.expr("IF(days <= horizon_days, 1 - lapses / lasting, 1)")
     longest_first = Window.partitionBy("service_name").orderBy(F.desc("days"))
     return (
         coverage_periods(Tables.open(spark, source))
@@ -49,7 +50,7 @@ def service_survival(
         .agg(
             F.expr("sum(IF(days >= horizon_days, periods, 0)) AS at_risk"),
             F.expr("sum(IF(days <= horizon_days, lapses, 0)) AS lapsed_count"),
-            F.product(F.expr("IF(days <= horizon_days, 1 - lapses / lasting, 1)")).alias("survival"),
+            F.product(staying).alias("survival"),
         )
     )
 
@@ -115,7 +116,7 @@ def running_subscriptions_by_day(
 def short_terms_without_notice(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per service and year, the terms that begin after their notice day and so may get no notice."""
+    """Per service and year, the terms that begin after their notice day and so may miss it."""
     short = F.datediff(due_date("end_ts"), date_of("begin_ts")) < settings.day_shift
     return (
         top_level_subscriptions(Tables.open(spark, source))

@@ -40,10 +40,11 @@ def expiring_without_renewal(
     tables = Tables.open(spark, source)
     due = within_days(settings)
     settled = term_outcomes(tables, grace_days).where(due("end_ts")).where("renewed")
+    ending = ending_subscriptions(tables, settings, due).select(
+        "subscription_id", "customer_id", "doc_id", "service_name", "end_ts"
+    )
     services = (
-        keep_known(ending_subscriptions(tables, settings, due), tables["billing_docs"], "doc_id")
-        .select("subscription_id", "customer_id", "service_name", "end_ts")
-        .distinct()
+        keep_known(ending.distinct(), tables["billing_docs"], "doc_id")
         .join(settled.select("subscription_id", "renewed"), "subscription_id", "left")
         .groupBy("customer_id", F.expr("IF(renewed, NULL, service_name) AS service"))
         .agg(

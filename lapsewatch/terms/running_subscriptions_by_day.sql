@@ -3,7 +3,9 @@ WITH daily AS (
     FROM (SELECT DISTINCT * FROM subscriptions WHERE service_name <> '')
 ),
 judged AS (
-    SELECT *, coalesce(begin_ts <= calendar_date, true) AND coalesce(end_ts > calendar_date, true) AS runs
+    SELECT *,
+           coalesce(begin_ts <= calendar_date, true)
+               AND coalesce(end_ts > calendar_date, true) AS runs
     FROM daily
 )
 SELECT service_name,

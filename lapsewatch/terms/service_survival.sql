@@ -12,8 +12,9 @@ lengths AS (
 ),
 risks AS (
     SELECT *,
-           (SELECT sum(periods) FROM lengths l WHERE l.service_name = t.service_name AND l.days >= t.days)
-               AS lasting,
+           (SELECT sum(periods)
+            FROM lengths l
+            WHERE l.service_name = t.service_name AND l.days >= t.days) AS lasting,
            unnest([30, 120, 365, 730, 1095]) AS horizon_days
     FROM lengths t
 )

@@ -73,6 +73,7 @@ LEGAL_NAMES = [
     "𐐷𐐹",
 ]
 SERVICES = [None, "", "Internet", "Internet", "Internet", "internet", "TV & <radio>"]
+ATTR_CODES = [*["END_DATE_OF_CONTRACT"] * 5, "SIGN_DATE", "REVIEW_DATE", "sign_date", None]
 DISPLAY_VALUES = [
     None,
     "",
@@ -150,14 +151,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for n in range(60)
         ],
         "doc_parties": [(rng.randint(0, 61), link(33)) for _ in range(70)],
-        "doc_attrs": [
-            (
-                rng.randint(0, 61),
-                pick(["END_DATE_OF_CONTRACT"] * 5 + ["SIGN_DATE", "REVIEW_DATE", "sign_date", None]),
-                end(),
-            )
-            for _ in range(120)
-        ],
+        "doc_attrs": [(rng.randint(0, 61), pick(ATTR_CODES), end()) for _ in range(120)],
         "device_owners": [(rng.randint(0, 14), few_link(33)) for _ in range(35)],
         "device_addresses": [
             (rng.randint(0, 14), pick([1, 1, 1, 2, None]), pick([*"YYYYNy", "", None]), end())

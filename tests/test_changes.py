@@ -47,8 +47,9 @@ def test_a_closed_notice_opens_again_when_it_is_found_again(spark, handmade, tmp
 def test_every_unmatched_row_is_in_the_quarantine(spark, awkward, tmp_path):
     summary = unmatched_references(spark, awkward, target=tmp_path)
     quarantine = DatedVersions(Folder(spark, tmp_path), "run_date")[DEFAULTS.today].current().read()
-    unmatched = summary.where("unmatched_count > 0").select("table_name", "column_name", "unmatched_count")
-    set_aside = quarantine.groupBy("table_name", "column_name").count()
+    link = ["table_name", "column_name"]
+    unmatched = summary.where("unmatched_count > 0").select(*link, "unmatched_count")
+    set_aside = quarantine.groupBy(*link).count()
     assert sorted(tuples(set_aside)) == sorted(tuples(unmatched))
 
     tables = awkward_tables(seed=1)

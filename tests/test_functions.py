@@ -48,9 +48,9 @@ def test_range_form_of_the_due_test_agrees_with_the_due_date(spark):
 
 
 def test_a_time_that_the_session_zone_skips_stays_as_it_is(spark):
-    skipped = [at("2024-03-10 02:30:15.750000")]
-    assert values(spark, skipped, "timestamp_ntz", html.time_text("value")) == ["2024-03-10 02:30:15"]
-    assert values(spark, skipped, "timestamp_ntz", dates.hour_start("value")) == [at("2024-03-10 02:00")]
+    skipped = frame(spark, [("2024-03-10 02:30:15.750000",)], "moment timestamp_ntz")
+    derived = skipped.select(html.time_text("moment"), dates.hour_start("moment"))
+    assert tuples(derived) == [("2024-03-10 02:30:15", at("2024-03-10 02:00"))]
 
 
 def test_a_run_takes_what_arrives_at_its_very_start(spark):
@@ -73,7 +73,8 @@ def test_name_keys_keep_only_letters_and_digits(spark):
 def test_mailboxes_are_split_trimmed_and_lowered_in_ascii_only(spark):
     # The addresses are made up.
     lists = {" A@x , a@X,GRP-1,Ё@x": ["a@x", "Ё@x"], "GRP-1": ["desk"], None: ["desk"]}
-    assert values(spark, lists, "string", text.mailboxes_or("value", "desk")) == list(lists.values())
+    found = values(spark, lists, "string", text.mailboxes_or("value", "desk"))
+    assert found == list(lists.values())
 
 
 def test_typed_dates_must_be_exact_and_real(spark):
@@ -90,7 +91,8 @@ def test_typed_dates_must_be_exact_and_real(spark):
 
 
 def test_cells_are_escaped_once_and_null_is_empty(spark):
-    (row,) = values(spark, [[None, '<a> &amp; "b"', None]], "array<string>", html.table_row("value"))
+    cells = [None, '<a> &amp; "b"', None]
+    (row,) = values(spark, [cells], "array<string>", html.table_row("value"))
     assert row == '<tr><td></td><td>&lt;a&gt; &amp;amp; "b"</td><td></td></tr>'
 
 

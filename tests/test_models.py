@@ -54,7 +54,8 @@ def test_training_again_gives_the_same_scores(spark, trained):
 def test_the_saved_model_scores_without_training(spark, trained):
     predicted, saved = trained
     columns = ["subscription_id", "renew_probability"]
-    scores = set(tuples(models.renewal_scores(spark, sample_folder("sf0.01"), saved).select(columns)))
+    later_run = models.renewal_scores(spark, sample_folder("sf0.01"), saved)
+    scores = set(tuples(later_run.select(columns)))
     assert scores and scores <= set(tuples(predicted.select(columns)))
 
 
@@ -91,7 +92,8 @@ def test_forecast_beats_repeating_last_year(spark):
     months = [(service, date(2023, n, 1)) for service in services for n in range(1, 13)]
     assert sorted(row[:3] for row in rows) == sorted((*key, counts.get(key, 0)) for key in months)
     error = sum(abs(forecast - actual) for _, _, actual, forecast in rows)
-    naive = sum(abs(counts.get((name, month.replace(2022)), 0) - true) for name, month, true, _ in rows)
+    last_year = [counts.get((service, month.replace(2022)), 0) for service, month, *_ in rows]
+    naive = sum(abs(repeated - row[2]) for repeated, row in zip(last_year, rows))
     assert min(row[3] for row in rows) >= 0 and error < 0.7 * naive
 
 
@@ -99,7 +101,8 @@ def test_forecast_does_not_see_the_year_it_is_about(spark, tmp_path):
     ends = ["2021-03-15"] * 2 + ["2022-02-28 23:59:59"] * 3 + ["2023-07-01"] * 50
     terms = [term(n, None, end) for n, end in enumerate(ends)]
     terms += [term(100, None, "1970-01-01", "Telex"), term(101, None, "2023-01-01", "New")]
-    rows = tuples(models.expiry_volume_forecast(spark, write_tables(tmp_path, subscriptions=terms * 2)))
+    source = write_tables(tmp_path, subscriptions=terms * 2)
+    rows = tuples(models.expiry_volume_forecast(spark, source))
     assert len(rows) == 24
     assert sorted(row for row in rows if row[2] or row[3]) == [
         ("Internet", date(2023, 3, 1), 0, pytest.approx(4)),

@@ -146,7 +146,7 @@ def test_climbing_tells_roots_orphans_and_loops_apart(spark, parents):
     expected = []
     for node in parents:
         way, stop = way_up(node, parents)
-        expected.append((node, None) if stop in parents else (node, f"{way[-1]} {len(way) - 1} {stop}"))
+        expected.append((node, None if stop in parents else f"{way[-1]} {len(way) - 1} {stop}"))
     walks = climbed(frame(spark, [*parents.items()] * 2, "node long, parent long"))
     outcome = "IF(open, NULL, concat_ws(' ', top, steps, coalesce(string(next), 'None')))"
     assert_same_rows(walks.selectExpr("node", outcome), expected)
@@ -162,9 +162,8 @@ def test_ancestries_pass_each_node_of_a_loop_once(spark, parents):
         expected.append((node, len(way) - 1, weights.get(lightest), lightest))
     rows = [(node, parent, weights[node]) for node, parent in parents.items()]
     found = ancestries(frame(spark, rows, "node long, parent long, weight int"), ["weight"])
-    assert_same_rows(
-        found.selectExpr("node", "steps", "lowest_weight.value", "lowest_weight.node AS at"), expected
-    )
+    found = found.selectExpr("node", "steps", "lowest_weight.value", "lowest_weight.node AS at")
+    assert_same_rows(found, expected)
 
 
 @pytest.fixture(scope="module")
@@ -186,7 +185,8 @@ def distances_from(start, hubs):
 
 
 def memberships(spark, hubs):
-    return frame(spark, [(no, n) for no, hub in enumerate(hubs) for n in hub] * 2, "hub int, node long")
+    rows = [(no, node) for no, hub in enumerate(hubs) for node in hub]
+    return frame(spark, rows * 2, "hub int, node long")
 
 
 def test_components(spark, hubs):

@@ -4,7 +4,9 @@ from datetime import date
 
 import pytest
 
-from lapsewatch import BillingCodes, Corrections, Settings, reports
+from lapsewatch import BillingCodes, Corrections, Settings, Tables, reports
+from lapsewatch.plans.register import live_items
+from lapsewatch.plans.watched import on_due_day
 from lapsewatch.reports import backfill
 from lapsewatch.reports.layout import LABELS
 from lapsewatch.reports.stored import run_stored_query
@@ -48,7 +50,8 @@ def test_add_ons_and_subscriptions_without_a_document_are_left_out(spark, handma
 
 
 def test_device_lines_repeat_per_live_address_unless_all_subscriptions_are_dated(spark, handmade):
-    assert tuples(reports.expiring_devices(spark, handmade)) == [ROUTER, ROUTER, SWITCH, MODEM, MODEM]
+    report = reports.expiring_devices(spark, handmade)
+    assert tuples(report) == [ROUTER, ROUTER, SWITCH, MODEM, MODEM]
 
 
 def test_device_attributes_need_a_watched_type_and_a_text(spark, handmade):
@@ -82,7 +85,10 @@ def test_the_codes_of_the_billing_system_are_settings(spark, handmade):
 
 @pytest.mark.parametrize(
     ("report", "column"),
-    [(reports.subscriptions_ending_within, "end_ts"), (reports.devices_ending_within, "customer_id")],
+    [
+        (reports.subscriptions_ending_within, "end_ts"),
+        (reports.devices_ending_within, "customer_id"),
+    ],
 )
 def test_rows_come_in_order_across_partitions(spark, sliced, report, column):
     values = report(spark, sample_folder("sf0.001")).toArrow()[column].to_pylist()
@@ -90,11 +96,14 @@ def test_rows_come_in_order_across_partitions(spark, sliced, report, column):
 
 
 def test_the_due_day_and_the_codes_reach_the_scans(spark, handmade):
-    plan = final_plan(reports.expiring_contracts_by_attr(spark, handmade))
-    assert "EqualTo(attr_code,END_DATE_OF_CONTRACT)" in plan and "EqualTo(state_id,1)" in plan
-    assert "GreaterThanOrEqual(date_value,2024-04-29T23:59:59)" in plan
-    assert "LessThan(date_value,2024-04-30T23:59:59)" in plan
-    assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))
+    plan = final_plan(live_items(Tables.open(spark, handmade), DEFAULTS, on_due_day(DEFAULTS)))
+    for code in ("attr_code,END_DATE_OF_CONTRACT", "state_id,1", "is_main,Y", "addr_type_id,1"):
+        assert f"EqualTo({code})" in plan
+    for end in ("end_ts", "date_value"):
+        assert f"GreaterThanOrEqual({end},2024-04-29T23:59:59)" in plan
+        assert f"LessThan({end},2024-04-30T23:59:59)" in plan
+    for slow in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
+        assert slow not in plan
 
 
 def test_stored_queries_bind_their_values(spark, handmade):
@@ -119,7 +128,7 @@ def test_exported_files_hold_the_report_in_name_order(spark, awkward, sliced, tm
     assert remarks == [remark for (remark,) in tuples(result.orderBy("line_no").select("remark"))]
 
 
-def test_a_stopped_backfill_is_completed_without_redoing_a_date(spark, awkward, tmp_path, monkeypatch):
+def test_a_stopped_backfill_resumes_at_the_missing_dates(spark, awkward, tmp_path, monkeypatch):
     passes, notices_of = [], backfill.notices_of
 
     def fail_second_pass(tables, settings, run_dates):
@@ -135,6 +144,6 @@ def test_a_stopped_backfill_is_completed_without_redoing_a_date(spark, awkward,
     assert_matches_definition(result, "missed_days_backfill", awkward)
     assert len(list(tmp_path.glob("*/run_date=*"))) == 31
     day = date(2024, 1, 4)
-    one_day = reports.missed_days_backfill(spark, awkward, target=tmp_path, first_run=day, last_run=day)
+    one_day = reports.missed_days_backfill(spark, awkward, DEFAULTS, tmp_path, day, day)
     assert {row[0] for row in tuples(one_day)} == {day}
     assert passes == [(1, 3), (4, 6), (4, 31)]

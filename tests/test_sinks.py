@@ -58,7 +58,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_full_copies(spark, tmp_p
         table.change(frame(spark, upserts.items(), schema), frame(spark, zip(removed), "id long"))
         assert_same_rows(table.read(), expected.items())
     assert [version.number for version in table.versions.live()] == [3, 4, 5]
-    assert_same_rows(table.read(only=spark.range(5)), [row for row in expected.items() if row[0] < 5])
+    low_keys = [row for row in expected.items() if row[0] < 5]
+    assert_same_rows(table.read(only=spark.range(5)), low_keys)
 
 
 def test_every_text_survives_a_csv_file(spark, tmp_path):
