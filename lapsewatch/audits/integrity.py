@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.copies import counted
-from lapsewatch.operators.joins import stacked
+from lapsewatch.operators.joins import skew_join, stacked
+from lapsewatch.session import side_by_side
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.scratch import Target, materialized, output_folder
 from lapsewatch.sinks.versions import DatedVersions
@@ -40,7 +41,6 @@ LINKS = (
     Link("subscriptions", "doc_id", "billing_docs"),
     Link("subscriptions", "parent_subscription_id", "subscriptions"),
 )
-_TARGETS = sorted({link.target for link in LINKS})
 
 
 def unmatched_references(
@@ -48,78 +48,81 @@ def unmatched_references(
 ) -> DataFrame:
     """Check every link between the billing tables, and set the rows with a broken one aside.
 
-    The quarantine is partitioned by ``table_name``. It has each such row whole, with the failed
-    ``column_name`` and the ``id`` that was not found. The result has the counts for each link.
+    The quarantine has a folder for each table. It holds each such row whole, with ``table_name``
+    and the ``column_name`` that failed. The result has the counts for each link.
 
-    All links are checked by one aggregation of bare ids. Whole rows are touched only to fetch
-    those with an id that turned out to be missing.
+    The links are checked on bare ids, with one aggregation for all links to the same table. Whole
+    rows are touched only to fetch those with an id that turned out to be missing.
     """
     tables = Tables.open(spark, source)
-    uses = stacked(_uses(tables, table) for table in dict.fromkeys(link.table for link in LINKS))
-    findings = materialized(_findings(uses, tables))
-    links = spark.range(len(LINKS), numPartitions=1).select(
-        F.col("id").cast("int").alias("link_no"),
-        F.lit([link.table for link in LINKS])[F.col("id")].alias("table_name"),
-        F.lit([link.column for link in LINKS])[F.col("id")].alias("column_name"),
-    )
-    missing = findings.join(links, "link_no").select("link_no", "id", "table_name", "column_name")
-    broken = uses.join(missing, ["link_no", "id"]).drop("link_no", "target_no")
+    targets = list(dict.fromkeys(link.target for link in LINKS))
+    checked = side_by_side(spark, lambda name: materialized(_findings(tables, name)), targets)
+    findings = dict(zip(targets, checked))
+
     quarantine = DatedVersions(output_folder(spark, target, "quarantine"), "run_date")
     with quarantine[settings.today].draft() as folder:
-        broken.write.mode("append").partitionBy("table_name").parquet(folder.path)
+        side_by_side(
+            spark,
+            lambda name: _broken_rows(tables, name, findings).write.parquet((folder / name).path),
+            dict.fromkeys(link.table for link in LINKS),
+        )
 
+    every_link = ", ".join(f"('{link.table}', '{link.column}', 0L)" for link in LINKS)
+    zeros = spark.sql(f"VALUES {every_link} AS links (table_name, column_name, uses)")
     return (
-        stacked([findings, links.selectExpr("link_no", "0L AS row_count")])
-        .groupBy("link_no")
+        stacked([*checked, zeros])
+        .groupBy("table_name", "column_name")
         .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(IF(NOT found AND id IS NULL, row_count, 0)) AS null_count"),
-            F.expr("sum(IF(id IS NULL, 0, row_count)) AS unmatched_count"),
-            F.expr("count(id) AS unmatched_id_count"),
-        )
-        .join(links, "link_no")
-        .select(
-            "table_name",
-            "column_name",
-            "row_count",
-            "null_count",
-            "unmatched_count",
-            "unmatched_id_count",
+            F.expr("sum(uses) AS row_count"),
+            F.expr("sum(IF(NOT found AND missing_id IS NULL, uses, 0)) AS null_count"),
+            F.expr("sum(IF(missing_id IS NULL, 0, uses)) AS unmatched_count"),
+            F.expr("count(missing_id) AS unmatched_id_count"),
         )
     )
 
 
-def _findings(uses: DataFrame, tables: Tables) -> DataFrame:
-    """Per ``link_no``, the ``row_count`` of each missing ``id``, of nulls, and of all ``found``."""
-    known = (
-        tables[name].selectExpr(f"{no} AS target_no", f"{BILLING_TABLES[name].names[0]} AS id")
-        for no, name in enumerate(_TARGETS)
+def _findings(tables: Tables, target: str) -> DataFrame:
+    """Per link to ``target``: the ``uses`` of each ``missing_id``, of null and of ``found`` ids."""
+    links = dict(enumerate(link for link in LINKS if link.target == target))
+    known = tables[target].selectExpr(f"{BILLING_TABLES[target].names[0]} AS id")
+    used = (
+        tables[link.table].selectExpr(f"{link.column} AS id", f"{no} AS link_no")
+        for no, link in links.items()
     )
-    numbers = range(len(LINKS))
-    per_link = ", ".join(f"{no}, uses_{no}" for no in numbers)
+    per_link = ", ".join(f"'{one.table}', '{one.column}', uses_{no}" for no, one in links.items())
     return (
-        stacked([uses.select("link_no", "target_no", "id"), *known])
-        .groupBy("target_no", "id")
+        stacked([*used, known])
+        .groupBy("id")
         .agg(
             F.expr("bool_or(link_no IS NULL) AS found"),
-            *(F.expr(f"count_if(link_no = {no}) AS uses_{no}") for no in numbers),
+            *(F.expr(f"count_if(link_no = {no}) AS uses_{no}") for no in links),
+        )
+        .groupBy("found", F.expr("IF(found, NULL, id) AS missing_id"))
+        .agg(*(F.expr(f"sum(uses_{no}) AS uses_{no}") for no in links))
+        .selectExpr(
+            f"stack({len(links)}, {per_link}) AS (table_name, column_name, uses)",
+            "found",
+            "missing_id",
         )
-        .groupBy("found", F.expr("IF(found, NULL, id) AS id"))
-        .agg(*(F.expr(f"sum(uses_{no}) AS uses_{no}") for no in numbers))
-        .selectExpr("found", "id", f"stack({len(LINKS)}, {per_link}) AS (link_no, row_count)")
-        .where("row_count > 0")
+        .where("uses > 0")
     )
 
 
-def _uses(tables: Tables, table: str) -> DataFrame:
-    """Each row of a table once per link that it has, with ``link_no``, ``target_no``, ``id``."""
-    values = [
-        f"{no}, {_TARGETS.index(link.target)}, {link.column}"
-        for no, link in enumerate(LINKS)
-        if link.table == table
-    ]
-    return tables.raw(table).selectExpr(
-        f"stack({len(values)}, {', '.join(values)}) AS (link_no, target_no, id)", "*"
+def _broken_rows(tables: Tables, table: str, findings: dict[str, DataFrame]) -> DataFrame:
+    """The rows of a table, once for each of their links that is broken."""
+    rows, failures = tables.raw(table), []
+    for _, column, target in (link for link in LINKS if link.table == table):
+        missing = (
+            findings[target]
+            .where(f"table_name = '{table}' AND column_name = '{column}'")
+            .selectExpr(f"missing_id AS {column}", f"column_name AS failed_{column}")
+        )
+        rows = skew_join(rows, missing, column, "left")
+        failures.append(f"failed_{column}")
+    return rows.where(F.coalesce(*failures).isNotNull()).select(
+        F.lit(table).alias("table_name"),
+        F.explode(F.array_compact(F.array(*failures))).alias("column_name"),
+        *BILLING_TABLES[table].names,
     )
 
 

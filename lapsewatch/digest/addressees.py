@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.digest.rendering import per_section
+from lapsewatch.digest.rendering import section_lines
 from lapsewatch.digest.sections import ALL_SECTIONS, Section
 from lapsewatch.functions.text import mailboxes_or
 from lapsewatch.plans.recipients import recipient_lists
@@ -53,16 +53,12 @@ def report_mailboxes(
 
     Rows without a usable address count for the desk.
     """
-    tables = Tables.open(spark, source)
-
-    def per_mailbox(report: Report) -> DataFrame:
-        return (
-            report.lines(tables, settings)
-            .groupBy("customer_id", "group_emails")
-            .agg(F.sum("copies").alias("row_count"))
-            .withColumn("mailbox", F.explode(mailboxes_or("group_emails", mail.desk)))
-            .groupBy("mailbox")
-            .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("customer_count"))
-        )
-
-    return per_section(spark, sections, per_mailbox)
+    return (
+        section_lines(spark, source, settings, sections)
+        .groupBy("section_no", "customer_id", "group_emails")
+        .agg(F.sum("copies").alias("row_count"))
+        .where("row_count > 0")
+        .withColumn("mailbox", F.explode(mailboxes_or("group_emails", mail.desk)))
+        .groupBy("section_no", "mailbox")
+        .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("customer_count"))
+    )

@@ -15,7 +15,7 @@ from lapsewatch.operators.joins import stacked
 from lapsewatch.operators.scans import SlicedScan
 from lapsewatch.settings import DEFAULTS, Mail, Settings
 from lapsewatch.sinks.outbox import Outbox
-from lapsewatch.sinks.scratch import Target
+from lapsewatch.sinks.scratch import Target, materialized
 from lapsewatch.sources.tables import Source
 
 RECIPIENT_CHANNEL, MAILBOX_CHANNEL = "recipients", "mailboxes"
@@ -40,7 +40,7 @@ def recipient_digests(
     Rows without recipients make up the desk's digest. The outbox gets the tables ``envelope``, one
     row per recipient, and ``lines``.
     """
-    rows = (
+    rows = materialized(
         section_rows(spark, source, settings, sections)
         .withColumnRenamed("group_emails", "recipient")
         .fillna({"recipient": mail.desk})
@@ -87,7 +87,7 @@ def mailbox_digest_pages(
     """
     share = ["mailbox", "section_no"]
     rows = (
-        section_rows(spark, source, settings, sections)
+        materialized(section_rows(spark, source, settings, sections))
         .withColumn("mailbox", F.explode(mailboxes_or("group_emails", mail.desk)))
         .drop("group_emails")
     )

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import second_after
+from lapsewatch.operators.copies import counted_by_id
 from lapsewatch.operators.hierarchy import ancestries, climbed
 from lapsewatch.operators.joins import skew_join
 from lapsewatch.plans.watched import active_documents, within_days
 from lapsewatch.settings import DEFAULTS, Settings
+from lapsewatch.sinks.scratch import materialized
 from lapsewatch.sources.tables import Source, Tables
 
 
@@ -60,14 +62,15 @@ def subscription_effective_ends(spark: SparkSession, source: Source) -> DataFram
     ``ended_by_id`` is the subscription that has this end; of several, the nearest.
     """
     nodes = Tables.open(spark, source)["subscriptions"].selectExpr(
-        "subscription_id AS node",
-        "parent_subscription_id AS parent",
-        "parent_subscription_id IS NOT NULL AS add_on",
-        "end_ts",
+        "subscription_id AS node", "parent_subscription_id AS parent", "end_ts"
     )
+    # Most subscriptions have no add-on, and need take no part in the climb.
+    add_ons = nodes.where("parent IS NOT NULL")
+    concerned = add_ons.selectExpr("explode(array(node, parent)) AS node")
+    nodes = materialized(counted_by_id(nodes, "node", "copies", concerned).drop("copies"))
     return (
         ancestries(nodes, lowest=["end_ts"])
-        .where("add_on")
+        .where("parent IS NOT NULL")
         .selectExpr(
             "node AS subscription_id",
             "int(steps) AS ancestor_count",

@@ -12,6 +12,8 @@ from lapsewatch.operators.scans import SlicedScan
 from lapsewatch.sinks.scratch import materialized
 from lapsewatch.sources.tables import Source, Tables
 
+_DAYS_PER_MONTH = 365.25 / 12
+
 # The years to add to ``end_year`` to put any other digit in its units, tens or hundreds.
 _SLIPS = """flatten(transform(array(1, 10, 100), place ->
     transform(sequence(0, 9), digit -> int((digit - end_year div place % 10) * place))))"""
@@ -26,7 +28,8 @@ def suspect_end_dates(spark: SparkSession, source: Source) -> DataFrame:
     many terms of the service have; and highest if that also brings it nearer to its document's end.
     """
     tables = Tables.open(spark, source)
-    months = F.round(F.datediff(due_date("end_ts"), date_of("begin_ts")) / 30.4375).cast("int")
+    days = F.datediff(due_date("end_ts"), date_of("begin_ts"))
+    months = F.floor(days / _DAYS_PER_MONTH + 0.5).cast("int")
     terms = (
         tables["subscriptions"]
         .where("begin_ts IS NOT NULL AND end_ts IS NOT NULL")

@@ -28,7 +28,7 @@ def party_items(tables: Tables, settings: Settings, due: Due = any_time) -> Data
 
     Jobs that aggregate per customer start here and check the customer afterwards, on fewer rows.
     """
-    undated = watched.distinct_documents(tables, settings.codes)
+    undated = watched.undated_documents(tables, settings.codes)
     attr_ends = watched.due_attr_ends(tables, settings, due)
     documents = _items(
         "doc_id",

@@ -1,13 +1,16 @@
 """The lines of the five expiry reports, each distinct line once with its number of ``copies``.
 
-What is due is a sliver of the tables. Each report therefore stores that first, and then fetches
-only the documents, customers and groups that it names. Knowing the sliver's true size, Spark
-filters the large tables in place if it is small enough, and shuffles them if it is not.
+What is due is a sliver of the tables, so a report is made in two steps. It first finds and stores
+the ids of what is due. Then it fetches only the documents, customers and groups that those name,
+which several reports can do together. Knowing the sliver's true size, Spark filters the large
+tables in place if it is small enough, and shuffles them if it is not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import ends_after
@@ -17,52 +20,52 @@ from lapsewatch.operators.joins import keep_known, skew_join, stacked
 from lapsewatch.plans import watched
 from lapsewatch.plans.recipients import with_customer
 from lapsewatch.plans.watched import Due
-from lapsewatch.settings import Settings
+from lapsewatch.settings import BillingCodes, Settings
 from lapsewatch.sinks.scratch import materialized
 from lapsewatch.sources.tables import Tables
 
-_DOCUMENT_TEXTS = ("doc_code", "remark")
 
+class Findings(NamedTuple):
+    """What one report has found due."""
 
-def contract_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
-    documents = materialized(watched.documents_by_own_end(tables, settings, due, *_DOCUMENT_TEXTS))
-    return _document_lines(with_signatories(documents, documents, tables, settings), settings)
+    # A stored table with ``customer_id`` and ``doc_id``, for :func:`with_details`.
+    rows: DataFrame
+    # Columns to set once the details are there: ``copies``, and cells shown in a way of their own.
+    shown: dict[str, Column]
 
 
-def contract_attr_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
-    ends = materialized(watched.due_attr_ends(tables, settings, due))
-    documents = documents_under(ends, tables, settings)
-    return _document_lines(with_signatories(documents, ends, tables, settings), settings)
+def document_texts(tables: Tables, among: DataFrame) -> DataFrame:
+    texts = tables["billing_docs"].select("doc_id", "doc_code", "remark")
+    return counted_by_id(texts, "doc_id", "doc_copies", among)
 
 
-def _document_lines(documents: DataFrame, settings: Settings) -> DataFrame:
-    shown = {"remark": or_absent("remark"), "copies": F.lit(1)}
-    if not settings.corrections.fix_addendum_account:
-        # By custom, an addendum shows the number of its contract in the account column.
-        shown["account_code"] = F.expr("IF(doc_id = contract_id, account_code, contract_code)")
-    return documents.withColumns(shown)
+def with_details(rows: DataFrame, tables: Tables, codes: BillingCodes) -> DataFrame:
+    """Add the document's columns, if it exists, and the customer's; non-customers drop out."""
+    documented = skew_join(rows, document_texts(tables, among=rows), "doc_id", "left")
+    return with_customer(documented, tables, codes, among=rows)
 
 
-def documents_under(ends: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    """Active documents, once for each of the stored ``ends`` of their ``contract_id``."""
-    documents = watched.distinct_documents(tables, settings.codes, *_DOCUMENT_TEXTS)
-    return skew_join(keep_known(documents, ends, "contract_id"), ends, "contract_id")
+def due_contracts(tables: Tables, settings: Settings, due: Due) -> Findings:
+    documents = materialized(watched.documents_by_own_end(tables, settings, due))
+    return _signed(documents, documents, tables, settings)
 
 
-def with_signatories(
-    documents: DataFrame, among: DataFrame, tables: Tables, settings: Settings
-) -> DataFrame:
-    """Documents of the contracts in ``among``, once per customer, with its columns."""
-    signed = materialized(watched.with_parties(documents, tables, settings.codes, among))
-    return with_customer(signed, tables, settings.codes, among=signed)
+def due_contracts_by_attr(tables: Tables, settings: Settings, due: Due) -> Findings:
+    ends = materialized(watched.due_attr_ends(tables, settings, due))
+    documents = keep_known(watched.undated_documents(tables, settings.codes), ends, "contract_id")
+    return _signed(skew_join(documents, ends, "contract_id"), ends, tables, settings)
 
 
-def document_texts(tables: Tables, among: DataFrame) -> DataFrame:
-    texts = tables["billing_docs"].select("doc_id", *_DOCUMENT_TEXTS)
-    return counted_by_id(texts, "doc_id", "doc_copies", among)
+def _signed(documents: DataFrame, among: DataFrame, tables: Tables, settings: Settings) -> Findings:
+    shown = {"remark": or_absent("remark"), "copies": F.lit(1)}
+    if not settings.corrections.fix_addendum_account:
+        # By custom, an addendum shows the number of its contract in the account column.
+        shown["account_code"] = F.expr("IF(doc_id = contract_id, account_code, contract_code)")
+    signed = watched.with_parties(documents, tables, settings.codes, among)
+    return Findings(materialized(signed), shown)
 
 
-def subscription_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
+def due_subscriptions(tables: Tables, settings: Settings, due: Due) -> Findings:
     ending = watched.ending_subscriptions(tables, settings, due).selectExpr(
         "customer_id",
         "subscription_id",
@@ -71,21 +74,19 @@ def subscription_lines(tables: Tables, settings: Settings, due: Due) -> DataFram
         "service_name",
         "end_ts",
     )
-    ending = materialized(counted(ending))
-    billed = skew_join(ending, document_texts(tables, among=ending), "doc_id")
-    lines = with_customer(billed, tables, settings.codes, among=ending)
-    return lines.withColumn("copies", F.expr("copies * doc_copies * customer_copies"))
+    copies = F.expr("subscription_copies * coalesce(doc_copies, 0) * customer_copies")
+    return Findings(materialized(counted(ending, "subscription_copies")), {"copies": copies})
 
 
-def device_address_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
-    return _device_lines(watched.device_address_ends(tables, settings), tables, settings, due)
+def due_devices(tables: Tables, settings: Settings, due: Due) -> Findings:
+    return _held(watched.device_address_ends(tables, settings), tables, settings, due)
 
 
-def device_attr_lines(tables: Tables, settings: Settings, due: Due) -> DataFrame:
-    return _device_lines(watched.device_attr_ends(tables, settings), tables, settings, due)
+def due_devices_by_attr(tables: Tables, settings: Settings, due: Due) -> Findings:
+    return _held(watched.device_attr_ends(tables, settings), tables, settings, due)
 
 
-def _device_lines(ends: DataFrame, tables: Tables, settings: Settings, due: Due) -> DataFrame:
+def _held(ends: DataFrame, tables: Tables, settings: Settings, due: Due) -> Findings:
     """One line per owner, device, due end and document of the owner's active subscriptions on it.
 
     A line repeats for every *live row* of its owner and device: every combination of an owner row,
@@ -94,25 +95,26 @@ def _device_lines(ends: DataFrame, tables: Tables, settings: Settings, due: Due)
     and no join ever forms them.
     """
     due_ends = materialized(counted(ends.where(due("end_ts")), "end_copies"))
-    held = materialized(_holdings(due_ends, tables, settings))
     devices = (
         ends.groupBy("device_id")
         .agg(F.count("*").alias("live_ends"), F.count_if(due("end_ts")).alias("due_ends"))
         .join(due_ends.select("device_id").distinct(), "device_id", "left_semi")
         .join(keep_known(tables["devices"], due_ends, "device_id"), "device_id", "left")
     )
+    held = skew_join(_holdings(due_ends, tables, settings), devices, "device_id")
 
-    lines = skew_join(held, document_texts(tables, among=held), "doc_id", "left")
-    lines = with_customer(lines, tables, settings.codes, among=held)
-    lines = skew_join(skew_join(lines, devices, "device_id"), due_ends, "device_id")
-    lines = lines.withColumn("live_rows", F.expr("owner_copies * customer_copies * live_ends"))
-    copies = """owner_copies * customer_copies * end_copies * CASE
-        WHEN active_subscriptions > 0 THEN live_rows * doc_subscriptions * coalesce(doc_copies, 1)
+    live_rows = "owner_copies * customer_copies * live_ends"
+    copies = f"""owner_copies * customer_copies * end_copies * CASE
+        WHEN active_subscriptions > 0 THEN {live_rows} * doc_subscriptions * coalesce(doc_copies, 1)
         WHEN inactive_subscriptions > 0 THEN 1
-        ELSE live_rows END"""
-    return lines.withColumns(
-        {"doc_code": or_absent("doc_code"), "remark": or_absent("remark"), "copies": F.expr(copies)}
-    )
+        ELSE {live_rows} END"""
+    shown = {
+        "doc_code": or_absent("doc_code"),
+        "remark": or_absent("remark"),
+        "live_rows": F.expr(live_rows),
+        "copies": F.expr(copies),
+    }
+    return Findings(materialized(skew_join(held, due_ends, "device_id")), shown)
 
 
 def _holdings(devices: DataFrame, tables: Tables, settings: Settings) -> DataFrame:

@@ -49,11 +49,11 @@ def contract_attr_ends(tables: Tables, codes: BillingCodes) -> DataFrame:
     return attrs.selectExpr("doc_id AS contract_id", "date_value AS end_ts").dropna()
 
 
-def documents_by_own_end(tables: Tables, settings: Settings, due: Due, *shown: str) -> DataFrame:
-    """Distinct ``contract_id``, ``doc_id``, ``shown`` columns and due ``end_ts`` of documents."""
+def documents_by_own_end(tables: Tables, settings: Settings, due: Due) -> DataFrame:
+    """Distinct ``contract_id``, ``doc_id`` and due ``end_ts`` of active documents."""
     documents = active_documents(tables, settings.codes)
     documents = documents.where(ends_after("end_ts", settings.now) & due("end_ts"))
-    return documents.select("contract_id", "doc_id", *shown, "end_ts").distinct()
+    return documents.select("contract_id", "doc_id", "end_ts").distinct()
 
 
 def due_attr_ends(tables: Tables, settings: Settings, due: Due) -> DataFrame:
@@ -61,9 +61,9 @@ def due_attr_ends(tables: Tables, settings: Settings, due: Due) -> DataFrame:
     return ends.where(ends_after("end_ts", settings.now) & due("end_ts")).distinct()
 
 
-def distinct_documents(tables: Tables, codes: BillingCodes, *shown: str) -> DataFrame:
+def undated_documents(tables: Tables, codes: BillingCodes) -> DataFrame:
     """Active documents without their own end, ready to take the ends of their ``contract_id``."""
-    return active_documents(tables, codes).select("contract_id", "doc_id", *shown).distinct()
+    return active_documents(tables, codes).select("contract_id", "doc_id").distinct()
 
 
 def with_parties(

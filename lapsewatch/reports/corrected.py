@@ -12,8 +12,9 @@ from lapsewatch.functions.text import or_absent
 from lapsewatch.operators.joins import keep_known, skew_join, stacked
 from lapsewatch.plans import watched
 from lapsewatch.plans.recipients import with_customer
-from lapsewatch.plans.report_lines import document_texts, documents_under, with_signatories
-from lapsewatch.reports.layout import DEVICES_BY_ATTR
+from lapsewatch.plans.report_lines import document_texts, with_details
+from lapsewatch.reports.layout import CONTRACTS, CONTRACTS_BY_ATTR, DEVICES_BY_ATTR
+from lapsewatch.session import side_by_side
 from lapsewatch.settings import DEFAULTS, Corrections, Settings
 from lapsewatch.sinks.scratch import materialized
 from lapsewatch.sources.tables import Source, Tables
@@ -27,16 +28,15 @@ def expiring_contracts_corrected(
     ``own_end_ts`` and ``attr_end_ts`` show which of the two dates made the document due.
     """
     tables = Tables.open(spark, source)
-    due = watched.on_due_day(settings)
-    by_own_end = watched.documents_by_own_end(tables, settings, due, "doc_code")
-    attr_ends = materialized(watched.due_attr_ends(tables, settings, due))
-    by_attr_end = documents_under(attr_ends, tables, settings)
-    documents = materialized(
+    by_own_end, by_attr_end = side_by_side(
+        spark, lambda report: report.findings(tables, settings).rows, [CONTRACTS, CONTRACTS_BY_ATTR]
+    )
+    signed = (
         stacked([by_own_end.withColumnRenamed("end_ts", "own_end_ts"), by_attr_end])
-        .groupBy("contract_id", "doc_id", "doc_code")
+        .groupBy("customer_id", "doc_id", "contract_id")
         .agg(F.min("own_end_ts").alias("own_end_ts"), F.min("end_ts").alias("attr_end_ts"))
     )
-    return with_signatories(documents, documents, tables, settings).select(
+    return with_details(signed, tables, settings.codes).select(
         "customer_id",
         "doc_id",
         "contract_id",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.copies import expanded
 from lapsewatch.plans import report_lines
+from lapsewatch.plans.report_lines import Findings, with_details
 from lapsewatch.plans.watched import Due, on_due_day
 from lapsewatch.settings import Settings
 from lapsewatch.sources.tables import Tables
@@ -30,7 +31,7 @@ LABELS = {
 
 @dataclass(frozen=True)
 class Report:
-    plan: Callable[[Tables, Settings, Due], DataFrame]
+    finder: Callable[[Tables, Settings, Due], Findings]
     item_id: str
     sort_by: str
     hidden: tuple[str, ...] = ()
@@ -43,10 +44,17 @@ class Report:
     def labels(self) -> list[str]:
         return [LABELS[column] for column in self.cells]
 
+    def findings(self, tables: Tables, settings: Settings, due: Due | None = None) -> Findings:
+        """What is due; by default, what is due on today's due day."""
+        found = self.finder(tables, settings, due or on_due_day(settings))
+        if settings.corrections.dedupe:
+            found.shown["copies"] = F.least(found.shown["copies"], F.lit(1))
+        return found
+
     def lines(self, tables: Tables, settings: Settings, due: Due | None = None) -> DataFrame:
-        """Unordered lines with their ``copies``; by default those of today's due day."""
-        lines = self.plan(tables, settings, due or on_due_day(settings))
-        return lines.withColumn("copies", F.lit(1)) if settings.corrections.dedupe else lines
+        """The unordered lines, each with its number of ``copies``."""
+        rows, shown = self.findings(tables, settings, due)
+        return with_details(rows, tables, settings.codes).withColumns(shown).where("copies > 0")
 
     def rows(self, tables: Tables, settings: Settings, due: Due | None = None) -> DataFrame:
         """The finished report, repeats written out, in order.
@@ -62,8 +70,8 @@ class Report:
 _NO_DEVICE = ("device_name", "service_name")
 _NO_SERVICE = ("service_name",)
 
-CONTRACTS = Report(report_lines.contract_lines, "doc_id", "end_ts", _NO_DEVICE)
-CONTRACTS_BY_ATTR = Report(report_lines.contract_attr_lines, "doc_id", "customer_id", _NO_DEVICE)
-SUBSCRIPTIONS = Report(report_lines.subscription_lines, "subscription_id", "end_ts")
-DEVICES = Report(report_lines.device_address_lines, "device_id", "customer_id", _NO_SERVICE)
-DEVICES_BY_ATTR = Report(report_lines.device_attr_lines, "device_id", "customer_id", _NO_SERVICE)
+CONTRACTS = Report(report_lines.due_contracts, "doc_id", "end_ts", _NO_DEVICE)
+CONTRACTS_BY_ATTR = Report(report_lines.due_contracts_by_attr, "doc_id", "customer_id", _NO_DEVICE)
+SUBSCRIPTIONS = Report(report_lines.due_subscriptions, "subscription_id", "end_ts")
+DEVICES = Report(report_lines.due_devices, "device_id", "customer_id", _NO_SERVICE)
+DEVICES_BY_ATTR = Report(report_lines.due_devices_by_attr, "device_id", "customer_id", _NO_SERVICE)

@@ -6,6 +6,7 @@ from lapsewatch import Tables
 from lapsewatch.audits import unmatched_references
 from lapsewatch.changes import notice_ledger_merge, subscription_upsert
 from lapsewatch.changes.notices import merge_run
+from lapsewatch.operators.joins import stacked
 from lapsewatch.settings import DEFAULTS
 from lapsewatch.sinks.folders import Folder
 from lapsewatch.sinks.versions import DatedVersions, Versions
@@ -46,7 +47,8 @@ def test_a_closed_notice_opens_again_when_it_is_found_again(spark, handmade, tmp
 
 def test_every_unmatched_row_is_in_the_quarantine(spark, awkward, tmp_path):
     summary = unmatched_references(spark, awkward, target=tmp_path)
-    quarantine = DatedVersions(Folder(spark, tmp_path), "run_date")[DEFAULTS.today].current().read()
+    written = DatedVersions(Folder(spark, tmp_path), "run_date")[DEFAULTS.today].current()
+    quarantine = stacked(written.read(table) for table in written.folder.names(folders_only=True))
     link = ["table_name", "column_name"]
     unmatched = summary.where("unmatched_count > 0").select(*link, "unmatched_count")
     set_aside = quarantine.groupBy(*link).count()
