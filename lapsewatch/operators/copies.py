@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.session import core_count
+from lapsewatch.session import task_count
 
 # The most copies of one row that a task writes out in one go.
 RUN_LENGTH = 10_000
@@ -40,7 +40,7 @@ def expanded(rows: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:
     runs = (
         rows.where("copies > 0")
         .withColumn("_first", F.expr(f"explode(sequence(0L, copies - 1, {run_length}))"))
-        .repartition(core_count(rows.sparkSession), *rows.columns, "_first")
+        .repartition(task_count(rows.sparkSession), *rows.columns, "_first")
     )
     copy_no = F.expr(f"explode(sequence(_first, least(_first + {run_length}, copies) - 1))")
     return runs.withColumn("copy_no", copy_no).drop("_first", "copies")

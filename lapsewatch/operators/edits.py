@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.session import core_count
+from lapsewatch.session import task_count
 
 
 def one_edit_pairs(texts: DataFrame, text_id: str, text: str) -> DataFrame:
@@ -19,7 +19,7 @@ def one_edit_pairs(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     """
     deletions = (
         texts.selectExpr(f"{text_id} AS id", f"{text} AS text")
-        .repartition(core_count(texts.sparkSession), "id")
+        .repartition(task_count(texts.sparkSession), "id")
         .selectExpr("*", "explode(sequence(1, length(text))) AS gap")
         .selectExpr("id", "gap", "xxhash64(overlay(text PLACING '' FROM gap FOR 1)) AS rest")
     )

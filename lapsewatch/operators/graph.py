@@ -6,14 +6,21 @@ never turned into pairs of its members, so one with a million members costs a mi
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.joins import skew_join, stacked
 from lapsewatch.sinks.scratch import materialized, materialized_with_count
 
+# A search that is still going after this many hops is following long chains.
+SHALLOW_HOPS = 10
+# The most memberships that one task searches through on its own.
+TASK_SIZED_ROWS = 1_000_000
+
 
 def shared_hubs(members: DataFrame, hub: Sequence[str]) -> DataFrame:
     """The distinct memberships of hubs that link anything, with the hub's lowest node ``first``."""
@@ -50,29 +57,90 @@ def components(members: DataFrame, hub: Sequence[str]) -> DataFrame:
     return edges.selectExpr("high AS node", "low AS component")
 
 
-def nearest_sources(members: DataFrame, hub: Sequence[str], sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    members: DataFrame,
+    hub: Sequence[str],
+    sources: DataFrame,
+    shallow_hops: int = SHALLOW_HOPS,
+    task_sized_rows: int = TASK_SIZED_ROWS,
+) -> DataFrame:
     """For each other ``node`` that can reach one of the distinct ``sources``: ``hops``, ``source``.
 
     Of several sources at the same distance the lowest wins. This is a breadth-first search from all
     sources at once, one pass per hop; after the first, a pass reads only non-source memberships.
+    So that a long chain does not cost a pass per link, what is left after ``shallow_hops`` is split
+    into components. Those measured to be small are finished in one step; the search goes on in the
+    rest.
     """
-    marked = sources.selectExpr("node", "node AS source")
+    marked = sources.selectExpr("node", "0 AS hops", "node AS source")
     linked = materialized(skew_join(shared_hubs(members, hub), marked, "node", "left"))
-    others = linked.where("source IS NULL").select(*hub, "node")
+    waiting = linked.where("source IS NULL").select(*hub, "node")
+    frontier = linked.where("source IS NOT NULL")
 
     levels: list[DataFrame] = []
-    frontier = linked.where("source IS NOT NULL")
+    chains: list[DataFrame] = []
     while True:
-        offers = frontier.groupBy(*hub).agg(F.min("source").alias("source"))
-        offered = skew_join(others, offers, hub).withColumn("hops", F.lit(len(levels) + 1))
-        # Links go both ways, so a node seen before is in one of the last two levels.
-        level, reached = materialized_with_count(
-            stacked([offered, *levels[-2:]])
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            .where(F.col("hops") > len(levels))
-        )
+        # Links go both ways, so a node that is offered again is in one of the last two levels.
+        level, reached = materialized_with_count(_next_level(frontier, waiting, hub, levels[-2:]))
         levels.append(level)
         if not reached:
-            return stacked(levels)
-        frontier = skew_join(others, level, "node")
+            return stacked([*levels, *chains])
+        if len(levels) == shallow_hops:
+            rest = skew_join(waiting, stacked(levels), "node", "left")
+            rest = _with_component_size(rest.where(f"hops IS NULL OR hops = {shallow_hops}"), hub)
+            small = F.col("component_rows") <= task_sized_rows
+            chains.append(_searched_per_component(rest.where(small), hub))
+            waiting = rest.where(~small).select(*hub, "node")
+        frontier = skew_join(waiting, level, "node")
+
+
+def _next_level(
+    frontier: DataFrame, waiting: DataFrame, hub: Sequence[str], seen: Sequence[DataFrame]
+) -> DataFrame:
+    nearest = F.expr("min(source) AS source")
+    offers = frontier.groupBy(*hub).agg(F.expr("min(hops) + 1 AS hops"), nearest)
+    return (
+        stacked([skew_join(waiting, offers, hub).withColumn("offered", F.lit(True)), *seen])
+        .groupBy("node")
+        .agg(F.expr("min(hops) AS hops"), nearest, F.expr("count(offered) = count(*) AS new"))
+        .where("new")
+        .drop("new")
+    )
+
+
+def _with_component_size(members: DataFrame, hub: Sequence[str]) -> DataFrame:
+    """Add ``component`` and ``component_rows``, keeping the components that have a ``source``."""
+    members = materialized(members)
+    labelled = skew_join(members, components(members, hub), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    sizes = (
+        labelled.groupBy("component")
+        .agg(F.count("*").alias("component_rows"), F.count("source").alias("entrances"))
+        .where("entrances > 0")
+    )
+    return materialized(skew_join(labelled, sizes, "component"))
+
+
+def _searched_per_component(members: DataFrame, hub: Sequence[str]) -> DataFrame:
+    """Carry the search to its end within each component, from the nodes that have a ``source``."""
+
+    def search(component: pa.Table) -> pa.Table:
+        nodes_of, hubs_of, frontier = defaultdict(list), defaultdict(list), {}
+        for row in component.to_pylist():
+            key = tuple(row[column] for column in hub)
+            hubs_of[row["node"]].append(key)
+            if row["source"] is None:
+                nodes_of[key].append(row["node"])
+            else:
+                frontier[row["node"]] = row["source"], row["hops"]
+        # The queue starts in order of source and stays so, hence the first offer is the best.
+        queue, found = sorted(frontier.items(), key=lambda entry: entry[1]), {}
+        for node, (source, hops) in queue:
+            for other in (each for key in hubs_of[node] for each in nodes_of.pop(key, ())):
+                if other not in found:
+                    found[other] = {"node": other, "hops": hops + 1, "source": source}
+                    queue.append((other, (source, hops + 1)))
+        schema = component.select(["node", "hops", "source"]).schema
+        return pa.Table.from_pylist(list(found.values()), schema)
+
+    return members.groupBy("component").applyInArrow(search, "node long, hops int, source long")

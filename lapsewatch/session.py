@@ -36,15 +36,23 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
-def core_count(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """Tasks for work whose size Spark cannot judge from the bytes that go into it.
+
+    One machine needs no more than its cores. A cluster may grow, so its cores are only the minimum.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+
+
 @contextmanager
 def overridden(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.session import is_local
 from lapsewatch.sinks.folders import Folder, OwnFolder
 
 # Where a job writes; None stands for a new folder in the shared checkpoint folder.
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not named:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsewatch-"))
         named = context.getCheckpointDir()

@@ -13,7 +13,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from lapsewatch.session import core_count, overridden
+from lapsewatch.session import overridden, task_count
 from lapsewatch.sinks.folders import Folder
 from lapsewatch.sinks.scratch import materialized, scratch_scope
 from lapsewatch.sinks.versions import Versions
@@ -34,8 +34,8 @@ class Pace:
     """How a streaming job takes in the feed.
 
     Without an ``interval``, such as ``"1 minute"``, it works off what has arrived and returns; with
-    one it runs until it is stopped. ``state_partitions``, by default the cluster's cores, is fixed
-    by a job's first run.
+    one it runs until it is stopped. ``state_partitions`` is fixed by a job's first run; by default
+    it follows the size of the cluster.
     """
 
     interval: str | None = None
@@ -55,7 +55,7 @@ def read_feed(spark: SparkSession, source: FeedFolder, pace: Pace) -> DataFrame:
 def run_stream(writer: DataStreamWriter, home: Folder, pace: Pace) -> None:
     """Start or resume the query whose checkpoint is in ``home``, and wait for it to end."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    partitions = str(pace.state_partitions or core_count(home.spark))
+    partitions = str(pace.state_partitions or task_count(home.spark))
     writer = writer.trigger(**trigger).option("checkpointLocation", (home / "checkpoint").path)
     with overridden(home.spark, {**_STATE_CONF, "spark.sql.shuffle.partitions": partitions}):
         query = writer.start()

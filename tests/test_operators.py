@@ -195,15 +195,20 @@ def test_components(spark, hubs):
     assert_same_rows(components(memberships(spark, hubs), ["hub"]), expected)
 
 
-def test_nearest_sources_prefer_the_lowest_of_equally_near_ones(spark, hubs):
-    sources = [hub[0] for hub in hubs[:119:10]] + [230, 240, 310, 320, 330, 999]
+@pytest.mark.parametrize(
+    ("spacing", "limits"),
+    [(10, {}), (10, {"shallow_hops": 1, "task_sized_rows": 20}), (70, {"shallow_hops": 2})],
+    ids=["pass by pass", "small components in tasks", "long chains"],
+)
+def test_nearest_sources_prefer_the_lowest_of_equally_near_ones(spark, hubs, spacing, limits):
+    sources = [hub[0] for hub in hubs[:119:spacing]] + [230, 240, 310, 320, 330, 999]
     offers = {}
     for source in sources:
         for node, hops in distances_from(source, hubs).items():
             offers.setdefault(node, []).append((hops, source))
     expected = [(node, *min(offered)) for node, offered in offers.items() if node not in sources]
     starts = frame(spark, [(node,) for node in sources], "node long")
-    assert_same_rows(nearest_sources(memberships(spark, hubs), ["hub"], starts), expected)
+    assert_same_rows(nearest_sources(memberships(spark, hubs), ["hub"], starts, **limits), expected)
 
 
 def test_texts_one_edit_apart(spark):

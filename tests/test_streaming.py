@@ -1,6 +1,9 @@
 """The final results must not depend on the order of arrival, on batching or on restarts."""
 
 import random
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -29,7 +32,9 @@ class Feed:
         random.Random(0).shuffle(self.changes)
 
     def deliver(self, changes):
-        write_table(self.files / f"{len(list(self.files.iterdir()))}.parquet", CHANGE_FEED, changes)
+        # A running stream must never see half a file.
+        write_table(self.source / "arriving", CHANGE_FEED, changes)
+        (self.source / "arriving").rename(self.files / f"{len(list(self.files.iterdir()))}.parquet")
 
     def run(self, spark, job):
         return job(spark, self.source, target=self.target, pace=FILE_BY_FILE)
@@ -84,3 +89,29 @@ def test_a_stream_leaves_the_session_as_it_found_it(spark, feed):
     before = spark.conf.getAll
     feed.run(spark, streaming.stream_hourly_changes)
     assert spark.conf.getAll == before and not spark.streams.active
+
+
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, feed):
+    job, pace = streaming.stream_subscription_mirror, Pace(interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(job, spark, feed.source, feed.target, pace)
+        while not (spark.streams.active or run.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for changes in (feed.changes[:100], feed.changes[100:]):
+                taken = sum(progress.numInputRows for progress in query.recentProgress)
+                feed.deliver(changes)
+                while sum(progress.numInputRows for progress in query.recentProgress) == taken:
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_definition(run.result(), "stream_subscription_mirror", feed.source)
+
+
+def test_results_without_their_checkpoint_are_not_built_upon(spark, feed, tmp_path):
+    feed.deliver(feed.changes)
+    feed.run(spark, streaming.stream_hourly_changes)
+    shutil.copytree(feed.target / "hours", tmp_path / "elsewhere" / "hours")
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        streaming.stream_hourly_changes(spark, feed.source, target=tmp_path / "elsewhere")
