@@ -5,11 +5,8 @@ from lapsewatch.digest.addressees import (
     report_counts_by_recipients,
     report_mailboxes,
 )
-from lapsewatch.digest.daily import (
-    daily_digest_run,
-    full_digest_to_mailing_list,
-    outbox_rerun_after_stop,
-)
+from lapsewatch.digest.daily import daily_digest_run, full_digest_to_mailing_list
+from lapsewatch.digest.drill import outbox_rerun_after_stop
 from lapsewatch.digest.personal import mailbox_digest_pages, recipient_digests
 from lapsewatch.digest.rendering import report_html_rows
 

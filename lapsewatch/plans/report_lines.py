@@ -152,6 +152,8 @@ def _holdings(devices: DataFrame, tables: Tables, settings: Settings) -> DataFra
         .where("owner_copies > 0")
     )
     holdings = skew_join(by_document, by_pair, pair)
+    # The last test excludes nothing. It makes both readers of by_document need the same columns,
+    # so that Spark shares one scan and shuffle of the subscriptions between them.
     return holdings.where(
         "doc_subscriptions > 0 OR (active_subscriptions = 0 AND owner_rows + inactive_rows > 0)"
     )

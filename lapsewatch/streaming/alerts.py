@@ -16,9 +16,16 @@ from lapsewatch.plans.recipients import customer_directory
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.keyed import KeyedTable
 from lapsewatch.sinks.scratch import Target, materialized, output_folder
-from lapsewatch.sources.schemas import CHANGE_FEED
 from lapsewatch.sources.tables import Tables
-from lapsewatch.streaming.feed import FeedFolder, Pace, read_feed, run_batches, run_stream
+from lapsewatch.streaming.feed import (
+    FeedFolder,
+    Pace,
+    first_deliveries,
+    no_changes,
+    read_feed,
+    run_batches,
+    run_stream,
+)
 
 
 def stream_due_alerts(
@@ -40,20 +47,22 @@ def stream_due_alerts(
     directory = materialized(directory.select("customer_id", "legal_name", "group_emails"))
 
     def urgent(changes: DataFrame) -> DataFrame:
-        return (
+        ending_soon = (
             changes.where("change_type <> 'D' AND parent_subscription_id IS NULL")
             .where("end_ts > changed_ts")
-            .select("change_id", "subscription_id", "customer_id", "changed_ts", "end_ts")
             .withColumn("days_left", F.datediff(due_date("end_ts"), date_of("changed_ts")))
             .where(F.col("days_left") <= settings.day_shift)
         )
+        return first_deliveries(ending_soon, pace).select(
+            "change_id", "subscription_id", "customer_id", "changed_ts", "end_ts", "days_left"
+        )
 
     def append(batch: DataFrame, number: int) -> None:
         outbox.change(skew_join(batch, directory, "customer_id"), number=number)
 
-    outbox.start_from(skew_join(urgent(tables.raw(CHANGE_FEED).limit(0)), directory, "customer_id"))
-    first_deliveries = urgent(read_feed(spark, source, pace)).dropDuplicates(["change_id"])
-    run_batches(first_deliveries.writeStream, home, pace, outbox.versions, append)
+    outbox.start_from(skew_join(urgent(no_changes(spark)), directory, "customer_id"))
+    arrivals = urgent(read_feed(spark, source, pace))
+    run_batches(arrivals.writeStream, home, pace, outbox.versions, append)
     return outbox.read()
 
 
@@ -74,18 +83,13 @@ def stream_customer_change_bursts(
     bursts = KeyedTable(home / "bursts", ["customer_id", "first_ts"])
 
     def bursts_of_one(changes: DataFrame) -> DataFrame:
-        return (
-            changes.where("customer_id IS NOT NULL")
-            .select("change_id", "customer_id", "changed_ts", "change_type", "end_ts")
-            .dropDuplicates(["change_id"])
-            .selectExpr(
-                "customer_id",
-                "changed_ts AS first_ts",
-                "changed_ts AS last_ts",
-                "1L AS change_count",
-                "bigint(change_type = 'D') AS delete_count",
-                "IF(change_type = 'D', NULL, end_ts) AS earliest_end_ts",
-            )
+        return first_deliveries(changes.where("customer_id IS NOT NULL"), pace).selectExpr(
+            "customer_id",
+            "changed_ts AS first_ts",
+            "changed_ts AS last_ts",
+            "1L AS change_count",
+            "bigint(change_type = 'D') AS delete_count",
+            "IF(change_type = 'D', NULL, end_ts) AS earliest_end_ts",
         )
 
     def merge(rows: DataFrame, scan: Scan) -> DataFrame:
@@ -97,7 +101,7 @@ def stream_customer_change_bursts(
         merged = scan_groups(stored.unionByName(batch), ["customer_id"], merge)
         bursts.change(merged, removals=stored, number=number)
 
-    bursts.start_from(bursts_of_one(Tables.open(spark, source).raw(CHANGE_FEED).limit(0)))
+    bursts.start_from(bursts_of_one(no_changes(spark)))
     arrivals = bursts_of_one(read_feed(spark, source, pace))
     run_batches(arrivals.writeStream, home, pace, bursts.versions, absorb)
     return bursts.read()
@@ -120,17 +124,13 @@ def stream_replaced_subscriptions(
     changes = read_feed(spark, source, pace).dropna(subset=["customer_id", "device_id"])
 
     def of_type(change_type: str, change_id: str, moment: str, age: str) -> DataFrame:
-        return (
-            changes.where(F.col("change_type") == change_type)
-            .select(
-                "customer_id",
-                "device_id",
-                F.col("change_id").alias(change_id),
-                F.col("changed_ts").alias(moment),
-                F.col("subscription_id").alias(f"{age}_id"),
-                empty_as_null("service_name").alias(f"{age}_service"),
-            )
-            .dropDuplicates([change_id])
+        return first_deliveries(changes.where(F.col("change_type") == change_type), pace).select(
+            "customer_id",
+            "device_id",
+            F.col("change_id").alias(change_id),
+            F.col("changed_ts").alias(moment),
+            F.col("subscription_id").alias(f"{age}_id"),
+            empty_as_null("service_name").alias(f"{age}_service"),
         )
 
     deadline = F.col("deleted_ts") + F.lit(within)

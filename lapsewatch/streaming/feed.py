@@ -1,7 +1,7 @@
 """Reading the change feed as a stream, and running a streaming job from its checkpoint.
 
-No job sets a watermark: a change may be any amount late, and none may be dropped for that. State
-therefore grows with the feed, and is kept in RocksDB on the executors' disks, not on their heaps.
+By default no job sets a watermark: a change may be any amount late, and none is dropped for that.
+State then grows with the feed, so it is kept in RocksDB on the executors' disks.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lapsewatch.session import overridden, task_count
@@ -36,11 +37,16 @@ class Pace:
     Without an ``interval``, such as ``"1 minute"``, it works off what has arrived and returns; with
     one it runs until it is stopped. ``state_partitions`` is fixed by a job's first run; by default
     it follows the size of the cluster.
+
+    ``horizon``, such as ``"30 days"``, is a promise that no change reaches the feed folder that far
+    behind the newest ``received_ts``. Older rows can then only be redeliveries, so they are dropped
+    and their ids need not be remembered. It too is fixed by the first run.
     """
 
     interval: str | None = None
     files_per_batch: int = 1000
     state_partitions: int | None = None
+    horizon: str | None = None
 
 
 def read_feed(spark: SparkSession, source: FeedFolder, pace: Pace) -> DataFrame:
@@ -52,6 +58,20 @@ def read_feed(spark: SparkSession, source: FeedFolder, pace: Pace) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[CHANGE_FEED]).options(**options).parquet(pattern)
 
 
+def no_changes(spark: SparkSession) -> DataFrame:
+    """An empty feed, from which a job derives the empty table that it starts with."""
+    return spark.createDataFrame([], SCHEMAS[CHANGE_FEED]).limit(0)
+
+
+def first_deliveries(changes: DataFrame, pace: Pace) -> DataFrame:
+    """Each change once."""
+    if pace.horizon is None:
+        return changes.dropDuplicates(["change_id"])
+    timed = changes.withColumn("arrival", F.col("received_ts").cast("timestamp"))
+    once = timed.withWatermark("arrival", pace.horizon).dropDuplicates(["change_id", "arrival"])
+    return once.drop("arrival")
+
+
 def run_stream(writer: DataStreamWriter, home: Folder, pace: Pace) -> None:
     """Start or resume the query whose checkpoint is in ``home``, and wait for it to end."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -12,9 +12,15 @@ from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.keyed import KeyedTable
 from lapsewatch.sinks.scratch import Target, materialized, output_folder
 from lapsewatch.sinks.versions import Versions
-from lapsewatch.sources.schemas import CHANGE_FEED
 from lapsewatch.sources.tables import Tables
-from lapsewatch.streaming.feed import FeedFolder, Pace, read_feed, run_batches
+from lapsewatch.streaming.feed import (
+    FeedFolder,
+    Pace,
+    first_deliveries,
+    no_changes,
+    read_feed,
+    run_batches,
+)
 
 
 def stream_subscription_mirror(
@@ -98,8 +104,7 @@ def stream_hourly_changes(
 
     def per_hour(changes: DataFrame) -> DataFrame:
         return (
-            changes.select("change_id", "change_type", "changed_ts", "received_ts")
-            .dropDuplicates(["change_id"])
+            first_deliveries(changes, pace)
             .groupBy(hour_start("changed_ts").alias("hour_start"), "change_type")
             .agg(
                 F.count("*").alias("change_count"),
@@ -111,7 +116,7 @@ def stream_hourly_changes(
     def apply(updated: DataFrame, number: int) -> None:
         hours.change(updated, number=number)
 
-    hours.start_from(per_hour(Tables.open(spark, source).raw(CHANGE_FEED).limit(0)))
+    hours.start_from(per_hour(no_changes(spark)))
     updates = per_hour(read_feed(spark, source, pace)).writeStream.outputMode("update")
     run_batches(updates, home, pace, hours.versions, apply)
     return hours.read()

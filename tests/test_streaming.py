@@ -4,6 +4,7 @@ import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
@@ -36,8 +37,8 @@ class Feed:
         write_table(self.source / "arriving", CHANGE_FEED, changes)
         (self.source / "arriving").rename(self.files / f"{len(list(self.files.iterdir()))}.parquet")
 
-    def run(self, spark, job):
-        return job(spark, self.source, target=self.target, pace=FILE_BY_FILE)
+    def run(self, spark, job, pace=FILE_BY_FILE):
+        return job(spark, self.source, target=self.target, pace=pace)
 
     def forget_commit(self, batch_id):
         """Leave the checkpoint as a crash just before Spark noted the batch as done would."""
@@ -60,6 +61,15 @@ def test_shuffled_repeated_and_replayed_batches(spark, feed, name):
     assert assert_matches_definition(feed.run(spark, JOBS[name]), name, feed.source) > 0
 
 
+@pytest.mark.parametrize("name", ["stream_hourly_changes", "stream_replaced_subscriptions"])
+def test_a_horizon_loses_nothing_and_still_ignores_old_redeliveries(spark, feed, name):
+    in_order_of_arrival = sorted(feed.changes, key=lambda change: change[3])
+    for changes in (in_order_of_arrival[:150], in_order_of_arrival):
+        feed.deliver(changes)
+        result = feed.run(spark, JOBS[name], replace(FILE_BY_FILE, horizon="1 day"))
+    assert assert_matches_definition(result, name, feed.source) > 0
+
+
 def test_a_stop_between_calendar_and_mirror_counts_nothing_twice(spark, feed, monkeypatch):
     def crash(*arguments):
         raise OSError("lost the executor")
