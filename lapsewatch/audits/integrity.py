@@ -13,7 +13,7 @@ from lapsewatch.session import side_by_side
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.scratch import Target, materialized, output_folder
 from lapsewatch.sinks.versions import DatedVersions
-from lapsewatch.sources.schemas import BILLING_TABLES, text_columns
+from lapsewatch.sources.schemas import BILLING_TABLES
 from lapsewatch.sources.tables import Source, Tables, without_empty_text
 
 
@@ -130,7 +130,7 @@ def repeated_rows_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Exact counts of the repeated rows in each billing table. Empty text equals null."""
     tables = Tables.open(spark, source)
     return stacked(
-        counted(without_empty_text(tables.raw(table), text_columns(table))).selectExpr(
+        counted(without_empty_text(tables.raw(table), table)).selectExpr(
             f"'{table}' AS table_name",
             "coalesce(sum(copies), 0) AS row_count",
             "count(*) AS distinct_count",

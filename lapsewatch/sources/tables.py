@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.functions.text import empty_as_null
 from lapsewatch.sources.schemas import SCHEMAS, text_columns
 
 # Text that jobs only compare with fixed codes. Left as stored, the comparison reaches the scan.
@@ -18,8 +17,12 @@ def table_path(folder: str | PathLike[str], table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
-def without_empty_text(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return rows.withColumns({column: empty_as_null(column) for column in columns})
+def without_empty_text(rows: DataFrame, table: str, but: Collection[str] = ()) -> DataFrame:
+    """The table's declared columns, with empty text as null."""
+    texts = set(text_columns(table)).difference(but)
+    return rows.selectExpr(
+        *(f"nullif({c}, '') AS {c}" if c in texts else c for c in SCHEMAS[table].names)
+    )
 
 
 class Tables:
@@ -30,6 +33,7 @@ class Tables:
     """
 
     def __init__(self, read: Callable[[str], DataFrame]):
+        """``read`` takes a table's name and returns exactly its declared columns."""
         self._read = read
         self._raw: dict[str, DataFrame] = {}
         self._cleaned: dict[str, DataFrame] = {}
@@ -43,13 +47,12 @@ class Tables:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = self._read(name).selectExpr(*SCHEMAS[name].names)
+            self._raw[name] = self._read(name)
         return self._raw[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cleaned:
-            columns = [column for column in text_columns(name) if column not in _CODE_COLUMNS]
-            self._cleaned[name] = without_empty_text(self.raw(name), columns)
+            self._cleaned[name] = without_empty_text(self.raw(name), name, but=_CODE_COLUMNS)
         return self._cleaned[name]
 
 

@@ -1,6 +1,8 @@
 import csv
+from collections import Counter
 from dataclasses import replace
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -11,7 +13,14 @@ from lapsewatch.reports import backfill
 from lapsewatch.reports.layout import LABELS
 from lapsewatch.reports.stored import run_stored_query
 from lapsewatch.settings import DEFAULTS
-from tests.support import assert_matches_definition, at, final_plan, sample_folder, tuples
+from tests.support import (
+    assert_matches_definition,
+    at,
+    final_plan,
+    sample_folder,
+    tuples,
+    write_tables,
+)
 
 DUE, NOON = at("2024-04-30"), at("2024-04-30 12:00")
 EVE, LAST = at("2024-04-29 23:59:59"), at("2024-04-30 23:59:58")
@@ -54,6 +63,28 @@ def test_device_lines_repeat_per_live_address_unless_all_subscriptions_are_dated
     assert tuples(report) == [ROUTER, ROUTER, SWITCH, MODEM, MODEM]
 
 
+def test_device_rows_follow_the_formula_for_every_mix_of_repeats(spark, tmp_path):
+    owners, addresses, subscriptions, expected = [], [], [], Counter()
+    mixes = product((1, 2), (1, 2), (0, 1, 2), (0, 3), (0, 1, 3), (0, 2))
+    for device, (customer, owner_rows, due, later, open_ended, dated) in enumerate(mixes):
+        owners += [(device, customer)] * owner_rows
+        addresses += [(device, 1, "Y", end) for end in [DUE] * due + [at("2025-01-01")] * later]
+        for end in [None] * open_ended + [DUE] * dated:
+            subscriptions.append((len(subscriptions), customer, device, *[None] * 5, end))
+        # Customer 2 is in the table twice.
+        due_rows, live_rows = (owner_rows * customer * ends for ends in (due, due + later))
+        per_due_row = live_rows * open_ended if open_ended else 1 if dated else live_rows
+        expected[device] = due_rows * per_due_row
+    source = write_tables(
+        tmp_path,
+        customers=[(1, None, None), (2, None, None), (2, None, None)],
+        device_owners=owners,
+        device_addresses=addresses,
+        subscriptions=subscriptions,
+    )
+    assert Counter(row[1] for row in tuples(reports.expiring_devices(spark, source))) == expected
+
+
 def test_device_attributes_need_a_watched_type_and_a_text(spark, handmade):
     modem = (*MODEM[:7], EVE, *NOBODY)
     assert tuples(reports.expiring_devices_by_attr(spark, handmade)) == [ROUTER, modem]
