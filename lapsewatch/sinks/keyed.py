@@ -25,11 +25,6 @@ class KeyedTable:
         self.key = list(key)
         self.most_patches = most_patches
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Store ``rows`` as version 0, unless the table has been started before."""
-        if not self.versions.reached(0):
-            self.versions.publish(rows)
-
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those that have the distinct ids in ``only``."""
         layers = [version.read() for version in self.versions.live()]

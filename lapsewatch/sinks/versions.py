@@ -95,6 +95,11 @@ class Versions:
         with self.draft(number, kind) as folder:
             rows.write.mode("append").parquet(folder.path)
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Publish ``rows`` as version 0, unless the table has been started before."""
+        if not self.reached(0):
+            self.publish(rows)
+
 
 class DatedVersions:
     """Separate versions for each date, so that a rerun replaces its own date and no other."""

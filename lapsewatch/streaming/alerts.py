@@ -16,6 +16,7 @@ from lapsewatch.plans.recipients import customer_directory
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.keyed import KeyedTable
 from lapsewatch.sinks.scratch import Target, materialized, output_folder
+from lapsewatch.sinks.versions import PATCH, Versions
 from lapsewatch.sources.tables import Tables
 from lapsewatch.streaming.feed import (
     FeedFolder,
@@ -37,12 +38,13 @@ def stream_due_alerts(
 ) -> DataFrame:
     """Alert staff to changes that make a subscription end too soon for a daily run to announce it.
 
-    Each change is judged alone and raises at most one alert, however often it is delivered. Alerts
-    are added to the table ``alerts`` in ``target``, which is returned.
+    Each change is judged alone and raises at most one alert, however often it is delivered. Every
+    batch adds a numbered folder to the table ``alerts`` in ``target``, so a mailer need only
+    remember the last number it has sent. The result is the whole table.
     """
     tables = Tables.open(spark, source)
     home = output_folder(spark, target, "due-alerts")
-    outbox = KeyedTable(home / "alerts", ["change_id"])
+    outbox = Versions(home / "alerts")
     directory = customer_directory(tables, settings.codes)
     directory = materialized(directory.select("customer_id", "legal_name", "group_emails"))
 
@@ -58,12 +60,12 @@ def stream_due_alerts(
         )
 
     def append(batch: DataFrame, number: int) -> None:
-        outbox.change(skew_join(batch, directory, "customer_id"), number=number)
+        outbox.publish(skew_join(batch, directory, "customer_id"), number, PATCH)
 
     outbox.start_from(skew_join(urgent(no_changes(spark)), directory, "customer_id"))
     arrivals = urgent(read_feed(spark, source, pace))
-    run_batches(arrivals.writeStream, home, pace, outbox.versions, append)
-    return outbox.read()
+    run_batches(arrivals.writeStream, home, pace, outbox, append)
+    return spark.read.parquet(*(batch.folder.path for batch in outbox.live()))
 
 
 def stream_customer_change_bursts(
@@ -101,7 +103,7 @@ def stream_customer_change_bursts(
         merged = scan_groups(stored.unionByName(batch), ["customer_id"], merge)
         bursts.change(merged, removals=stored, number=number)
 
-    bursts.start_from(bursts_of_one(no_changes(spark)))
+    bursts.versions.start_from(bursts_of_one(no_changes(spark)))
     arrivals = bursts_of_one(read_feed(spark, source, pace))
     run_batches(arrivals.writeStream, home, pace, bursts.versions, absorb)
     return bursts.read()

@@ -116,7 +116,7 @@ def stream_hourly_changes(
     def apply(updated: DataFrame, number: int) -> None:
         hours.change(updated, number=number)
 
-    hours.start_from(per_hour(no_changes(spark)))
+    hours.versions.start_from(per_hour(no_changes(spark)))
     updates = per_hour(read_feed(spark, source, pace)).writeStream.outputMode("update")
     run_batches(updates, home, pace, hours.versions, apply)
     return hours.read()

@@ -50,7 +50,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_full_copies(spark, tmp_p
     rng, schema = random.Random(0), "id long, value int"
     expected = dict.fromkeys(range(8), -1)
     table = KeyedTable(Folder(spark, tmp_path), ["id"], most_patches=2)
-    table.start_from(frame(spark, expected.items(), schema))
+    table.versions.start_from(frame(spark, expected.items(), schema))
     for step in range(5):
         removed = rng.sample(range(12), 3)
         upserts = dict.fromkeys(rng.sample(range(12), 4), step)
