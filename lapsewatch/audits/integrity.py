@@ -7,11 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.copies import counted
+from lapsewatch.operators.copies import counted, expanded
 from lapsewatch.operators.joins import skew_join, stacked
 from lapsewatch.session import side_by_side
 from lapsewatch.settings import DEFAULTS, Settings
-from lapsewatch.sinks.scratch import Target, materialized, output_folder
+from lapsewatch.sinks.scratch import Target, materialized_with_count, output_folder
 from lapsewatch.sinks.versions import DatedVersions
 from lapsewatch.sources.schemas import BILLING_TABLES
 from lapsewatch.sources.tables import Source, Tables, without_empty_text
@@ -42,9 +42,16 @@ LINKS = (
     Link("subscriptions", "parent_subscription_id", "subscriptions"),
 )
 
+# Up to this many missing ids of one table, some 100 MB as a hash table, are sent to every executor.
+BROADCAST_IDS = 2_000_000
+
 
 def unmatched_references(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    target: Target = None,
+    broadcast_ids: int = BROADCAST_IDS,
 ) -> DataFrame:
     """Check every link between the billing tables, and set the rows with a broken one aside.
 
@@ -52,25 +59,29 @@ def unmatched_references(
     and the ``column_name`` that failed. The result has the counts for each link.
 
     The links are checked on bare ids, with one aggregation for all links to the same table. Whole
-    rows are touched only to fetch those with an id that turned out to be missing.
+    rows are touched only to fetch those with an id that turned out to be missing: in place
+    if there are at most ``broadcast_ids`` of these, and else by shuffling.
     """
     tables = Tables.open(spark, source)
     targets = list(dict.fromkeys(link.target for link in LINKS))
-    checked = side_by_side(spark, lambda name: materialized(_findings(tables, name)), targets)
-    findings = dict(zip(targets, checked))
+    checked = side_by_side(
+        spark, lambda name: materialized_with_count(_findings(tables, name)), targets
+    )
+    findings = {name: rows for name, (rows, _) in zip(targets, checked)}
+    crowded = {name for name, (_, count) in zip(targets, checked) if count > broadcast_ids}
 
     quarantine = DatedVersions(output_folder(spark, target, "quarantine"), "run_date")
     with quarantine[settings.today].draft() as folder:
-        side_by_side(
-            spark,
-            lambda name: _broken_rows(tables, name, findings).write.parquet((folder / name).path),
-            dict.fromkeys(link.table for link in LINKS),
-        )
+
+        def set_aside(table: str) -> None:
+            _broken_rows(tables, table, findings, crowded).write.parquet((folder / table).path)
+
+        side_by_side(spark, set_aside, dict.fromkeys(link.table for link in LINKS))
 
     every_link = ", ".join(f"('{link.table}', '{link.column}', 0L)" for link in LINKS)
     zeros = spark.sql(f"VALUES {every_link} AS links (table_name, column_name, uses)")
     return (
-        stacked([*checked, zeros])
+        stacked([*findings.values(), zeros])
         .groupBy("table_name", "column_name")
         .agg(
             F.expr("sum(uses) AS row_count"),
@@ -108,18 +119,29 @@ def _findings(tables: Tables, target: str) -> DataFrame:
     )
 
 
-def _broken_rows(tables: Tables, table: str, findings: dict[str, DataFrame]) -> DataFrame:
-    """The rows of a table, once for each of their links that is broken."""
-    rows, failures = tables.raw(table), []
-    for _, column, target in (link for link in LINKS if link.table == table):
+def _broken_rows(
+    tables: Tables, table: str, findings: dict[str, DataFrame], crowded: set[str]
+) -> DataFrame:
+    """The rows of a table, once for each of their links that is broken.
+
+    The ``crowded`` targets have too many missing ids to broadcast.
+    """
+    links = [link for link in LINKS if link.table == table]
+    shuffled = any(link.target in crowded for link in links)
+    rows = counted(tables.raw(table)) if shuffled else tables.raw(table)
+    for _, column, target in links:
         missing = (
             findings[target]
             .where(f"table_name = '{table}' AND column_name = '{column}'")
             .selectExpr(f"missing_id AS {column}", f"column_name AS failed_{column}")
         )
+        if target not in crowded:
+            missing = F.broadcast(missing)
         rows = skew_join(rows, missing, column, "left")
-        failures.append(f"failed_{column}")
-    return rows.where(F.coalesce(*failures).isNotNull()).select(
+
+    failures = [f"failed_{link.column}" for link in links]
+    broken = rows.where(F.coalesce(*failures).isNotNull())
+    return (expanded(broken) if shuffled else broken).select(
         F.lit(table).alias("table_name"),
         F.explode(F.array_compact(F.array(*failures))).alias("column_name"),
         *BILLING_TABLES[table].names,

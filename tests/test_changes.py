@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+import pytest
+
 from lapsewatch import Tables
 from lapsewatch.audits import unmatched_references
 from lapsewatch.changes import notice_ledger_merge, subscription_upsert
@@ -45,8 +47,9 @@ def test_a_closed_notice_opens_again_when_it_is_found_again(spark, handmade, tmp
     assert states == [(1, 1, "open"), (1, 1, "closed"), (1, 3, "open")]
 
 
-def test_every_unmatched_row_is_in_the_quarantine(spark, awkward, tmp_path):
-    summary = unmatched_references(spark, awkward, target=tmp_path)
+@pytest.mark.parametrize("broadcast_ids", [0, 1000])
+def test_every_unmatched_row_is_in_the_quarantine(spark, awkward, tmp_path, broadcast_ids):
+    summary = unmatched_references(spark, awkward, target=tmp_path, broadcast_ids=broadcast_ids)
     written = DatedVersions(Folder(spark, tmp_path), "run_date")[DEFAULTS.today].current()
     quarantine = stacked(written.read(table) for table in written.folder.names(folders_only=True))
     link = ["table_name", "column_name"]
