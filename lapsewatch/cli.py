@@ -75,7 +75,7 @@ def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None
         command.add_argument("--interval", help="keep running at this interval, such as '1 minute'")
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         command.add_argument("--state-partitions", type=int)
-        command.add_argument("--horizon", help="forget change ids after this time: '30 days'")
+        command.add_argument("--horizon", help="keep state only this long, such as '30 days'")
     else:
         source.add_argument("--snapshots", help="folder of snapshots, of which today's is read")
         source.add_argument("--database", type=Path, help="JSON file with the fields of a Database")

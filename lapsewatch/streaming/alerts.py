@@ -131,6 +131,7 @@ def stream_replaced_subscriptions(
             "device_id",
             F.col("change_id").alias(change_id),
             F.col("changed_ts").alias(moment),
+            F.col("event_time").alias(f"{age}_time"),
             F.col("subscription_id").alias(f"{age}_id"),
             empty_as_null("service_name").alias(f"{age}_service"),
         )
@@ -142,10 +143,13 @@ def stream_replaced_subscriptions(
     inserts = of_type("I", "insert_change_id", "inserted_ts", "new").withColumn(
         "day", date_of("inserted_ts")
     )
+    slack = f"INTERVAL {within.days + 2} DAYS"
     pairs = (
         deletes.join(inserts, ["customer_id", "device_id", "day"])
         .where(F.col("inserted_ts").between(F.col("deleted_ts"), deadline))
         .where("old_id <> new_id")
+        # Looser than the test above, and only there to tell Spark when it may drop state.
+        .where(f"new_time >= old_time - {slack} AND new_time <= old_time + {slack}")
         .select(
             "delete_change_id",
             "insert_change_id",

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lapsewatch.functions.dates import as_utc
 from lapsewatch.session import overridden, task_count
 from lapsewatch.sinks.folders import Folder
 from lapsewatch.sinks.scratch import materialized, scratch_scope
@@ -22,7 +22,7 @@ from lapsewatch.sources.schemas import CHANGE_FEED, SCHEMAS
 
 FeedFolder = str | PathLike[str]
 
-_STATE_CONF = {
+STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,8 +39,8 @@ class Pace:
     it follows the size of the cluster.
 
     ``horizon``, such as ``"30 days"``, is a promise that no change reaches the feed folder that far
-    behind the newest ``received_ts``. Older rows can then only be redeliveries, so they are dropped
-    and their ids need not be remembered. It too is fixed by the first run.
+    behind the newest ``changed_ts``. Older rows can then only be redeliveries, so they are dropped,
+    and no state is kept for longer. It too is fixed by the first run.
     """
 
     interval: str | None = None
@@ -64,12 +64,12 @@ def no_changes(spark: SparkSession) -> DataFrame:
 
 
 def first_deliveries(changes: DataFrame, pace: Pace) -> DataFrame:
-    """Each change once."""
+    """Each change once, with ``event_time``, which carries the watermark if there is a horizon."""
+    timed = changes.withColumn("event_time", as_utc("changed_ts"))
     if pace.horizon is None:
-        return changes.dropDuplicates(["change_id"])
-    timed = changes.withColumn("arrival", F.col("received_ts").cast("timestamp"))
-    once = timed.withWatermark("arrival", pace.horizon).dropDuplicates(["change_id", "arrival"])
-    return once.drop("arrival")
+        return timed.dropDuplicates(["change_id"])
+    watermarked = timed.withWatermark("event_time", pace.horizon)
+    return watermarked.dropDuplicates(["change_id", "event_time"])
 
 
 def run_stream(writer: DataStreamWriter, home: Folder, pace: Pace) -> None:
@@ -77,7 +77,7 @@ def run_stream(writer: DataStreamWriter, home: Folder, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     partitions = str(pace.state_partitions or task_count(home.spark))
     writer = writer.trigger(**trigger).option("checkpointLocation", (home / "checkpoint").path)
-    with overridden(home.spark, {**_STATE_CONF, "spark.sql.shuffle.partitions": partitions}):
+    with overridden(home.spark, {**STATE_CONF, "spark.sql.shuffle.partitions": partitions}):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -11,8 +11,9 @@ import pytest
 from lapsewatch import streaming
 from lapsewatch.catalog import JOBS
 from lapsewatch.changes.mirror import Mirror
+from lapsewatch.session import overridden
 from lapsewatch.sources.schemas import BILLING_TABLES, CHANGE_FEED
-from lapsewatch.streaming.feed import Pace
+from lapsewatch.streaming.feed import STATE_CONF, Pace
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, at, tuples, write_table
 
@@ -61,14 +62,24 @@ def test_shuffled_repeated_and_replayed_batches(spark, feed, name):
     assert assert_matches_definition(feed.run(spark, JOBS[name]), name, feed.source) > 0
 
 
-@pytest.mark.parametrize("name", ["stream_hourly_changes", "stream_replaced_subscriptions"])
-def test_a_horizon_loses_nothing_and_still_ignores_old_redeliveries(spark, feed, name):
-    in_order_of_arrival = sorted(feed.changes, key=lambda change: change[3])
-    for changes in (in_order_of_arrival[:150], in_order_of_arrival):
+@pytest.mark.parametrize(
+    ("name", "store"),
+    [
+        ("stream_hourly_changes", {"operatorId": 1}),
+        ("stream_replaced_subscriptions", {"joinSide": "left"}),
+    ],
+)
+def test_a_horizon_drops_old_state_but_no_change(spark, feed, name, store):
+    in_order = sorted(feed.changes, key=lambda change: change[2])
+    for changes in (in_order[:100], in_order, in_order):
         feed.deliver(changes)
         result = feed.run(spark, JOBS[name], replace(FILE_BY_FILE, horizon="1 day"))
     assert assert_matches_definition(result, name, feed.source) > 0
 
+    with overridden(spark, STATE_CONF):
+        state = spark.read.format("statestore").load(str(feed.target / "checkpoint"), **store)
+        assert state.count() <= sum(change[2] == in_order[-1][2] for change in in_order)
+
 
 def test_a_stop_between_calendar_and_mirror_counts_nothing_twice(spark, feed, monkeypatch):
     def crash(*arguments):
