@@ -19,6 +19,7 @@ from lapsewatch.sinks.folders import Folder
 from lapsewatch.sinks.scratch import materialized, scratch_scope
 from lapsewatch.sinks.versions import Versions
 from lapsewatch.sources.schemas import CHANGE_FEED, SCHEMAS
+from lapsewatch.sources.tables import table_path
 
 FeedFolder = str | PathLike[str]
 
@@ -51,6 +52,9 @@ class Pace:
 
 def read_feed(spark: SparkSession, source: FeedFolder, pace: Pace) -> DataFrame:
     """The changes as they are stored, redeliveries included."""
+    feed = Folder(spark, table_path(source, CHANGE_FEED))
+    if not feed.exists():
+        raise FileNotFoundError(f"there is no change feed at {feed.path}")
     # As a pattern, the path may name a single file as well as a folder that files are added to.
     pattern = f"{source}/{{{CHANGE_FEED}.parquet}}"
     # By default Spark would skip a file that is a week older than the newest one it has seen.

@@ -136,3 +136,8 @@ def test_results_without_their_checkpoint_are_not_built_upon(spark, feed, tmp_pa
     shutil.copytree(feed.target / "hours", tmp_path / "elsewhere" / "hours")
     with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
         streaming.stream_hourly_changes(spark, feed.source, target=tmp_path / "elsewhere")
+
+
+def test_a_missing_feed_is_an_error_and_not_a_quiet_day(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no change feed"):
+        streaming.stream_hourly_changes(spark, tmp_path / "mistyped")
