@@ -33,7 +33,13 @@ def shared_hubs(members: DataFrame, hub: Sequence[str]) -> DataFrame:
 
 
 def components(members: DataFrame, hub: Sequence[str]) -> DataFrame:
-    """``component``, the lowest node connected with ``node``, wherever that is another node.
+    """``component``, the lowest node connected with ``node``, wherever that is another node."""
+    stars = shared_hubs(members, hub).where("node > first")
+    return components_of_links(stars.selectExpr("node AS high", "first AS low"))
+
+
+def components_of_links(links: DataFrame) -> DataFrame:
+    """As :func:`components`, for links between a node ``high`` and a lower node ``low``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected components in
     MapReduce and beyond" (2014). They never add edges, and they halve long paths.
@@ -42,8 +48,7 @@ def components(members: DataFrame, hub: Sequence[str]) -> DataFrame:
     def lowest_neighbours(edges: DataFrame, of: str) -> DataFrame:
         return edges.groupBy(F.col("high").alias(of)).agg(F.min("low").alias("lowest"))
 
-    stars = shared_hubs(members, hub).where("node > first")
-    edges, moved = materialized_with_count(stars.selectExpr("node AS high", "first AS low"))
+    edges, moved = materialized_with_count(links.select("high", "low"))
     while moved:
         large = skew_join(edges, lowest_neighbours(edges, "low"), "low", "left").selectExpr(
             "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"

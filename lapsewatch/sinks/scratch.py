@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from os import PathLike
 from uuid import uuid4
 
@@ -65,7 +65,7 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> DataFra
         folder.discard_on_exit()
     else:
         scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").parquet(folder.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -75,3 +75,10 @@ def materialized_with_count(rows: DataFrame, where: Column | None = None) -> tup
     count = F.count("*") if where is None else F.count_if(where)
     stored = materialized(rows.observe(seen, count.alias("rows")))
     return stored, seen.get["rows"]
+
+
+def distilled(work: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``work`` and drop the working tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialized, work())
