@@ -53,6 +53,16 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+def working_folder(spark: SparkSession) -> Folder:
+    """A new shared folder that lasts until its scope or the application ends."""
+    folder = OwnFolder(shared_folder(spark), f"scratch-{uuid4().hex}")
+    if (scope := _scope.get()) is None:
+        folder.discard_on_exit()
+    else:
+        scope.append(folder)
+    return folder
+
+
 def materialized(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now, into a table that lasts until its scope or the application ends.
 
@@ -60,11 +70,7 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> DataFra
     of the rows, by which it decides whether they are small enough to broadcast.
     """
     spark = reader or rows.sparkSession
-    folder = OwnFolder(shared_folder(spark), f"scratch-{uuid4().hex}")
-    if (scope := _scope.get()) is None:
-        folder.discard_on_exit()
-    else:
-        scope.append(folder)
+    folder = working_folder(spark)
     rows.write.mode("append").parquet(folder.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
