@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and from the root, as it holds on any machine."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
