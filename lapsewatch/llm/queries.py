@@ -6,13 +6,22 @@ import os
 from os import PathLike
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.byte_network import ByteNetwork
+from lapsewatch.llm.decontamination import flag_contaminated
 from lapsewatch.llm.exact_dedup import find_copies
+from lapsewatch.llm.language_id import fit_language_model, identify_languages
 from lapsewatch.llm.mixing import Recipe, plan_mix
+from lapsewatch.llm.pii import BASE_KINDS, find_personal_data, spelled
+from lapsewatch.llm.quality import fit_quality_model, score_quality
 from lapsewatch.llm.simhash import find_near_copies
 from lapsewatch.llm.token_counts import count_tokens
+from lapsewatch.llm.toxicity import fit_toxicity_model, score_toxicity
+from lapsewatch.llm.training import Fold, labelled
+from lapsewatch.llm.warc import read_archive, write_archive
+from lapsewatch.sinks.scratch import Target, working_folder
 from lapsewatch.sources.tables import table_path
 
 Corpus = str | PathLike[str]
@@ -20,6 +29,9 @@ Corpus = str | PathLike[str]
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 SOURCE_RECIPE = Recipe(weights=(1, 2, 3), volume=1.0, max_repeats=3)
+LANGUAGE_TEST_FOLD = Fold(remainder=0, of=5)
+QUALITY_TEST_FOLD = Fold(remainder=1, of=3)
+TOXICITY_TEST_FOLD = Fold(remainder=0, of=5)
 
 
 def read_table(spark: SparkSession, corpus: Corpus, name: str) -> DataFrame:
@@ -48,3 +60,65 @@ def source_mix(spark: SparkSession, corpus: Corpus) -> DataFrame:
 def near_copies(spark: SparkSession, corpus: Corpus) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its cluster at up to two bits apart."""
     return find_near_copies(read_table(spark, corpus, "documents")).drop("identity")
+
+
+def languages(spark: SparkSession, corpus: Corpus) -> DataFrame:
+    """Each document's language, by a model that has not seen the ``held_out`` fifth."""
+    docs = read_table(spark, corpus, "documents")
+    examples = docs.where(~LANGUAGE_TEST_FOLD.holds()).selectExpr("doc_id", "text", "lang AS label")
+    return _with_fold(identify_languages(docs, fit_language_model(examples)), LANGUAGE_TEST_FOLD)
+
+
+def archived_pages(spark: SparkSession, corpus: Corpus, target: Target = None) -> DataFrame:
+    """Write the pages as WARC archives, and list the records that are read back from them."""
+    pages = read_table(spark, corpus, "pages")
+    archive = write_archive(pages, target or working_folder(spark).path)
+    return read_archive(spark, archive).drop("url", "payload", "file")
+
+
+def quality_model(spark: SparkSession, corpus: Corpus) -> ByteNetwork:
+    """The quality classifier, fitted on the labelled documents outside its test fold."""
+    return fit_quality_model(_examples(spark, corpus, "quality", QUALITY_TEST_FOLD))
+
+
+def quality_scores(spark: SparkSession, corpus: Corpus) -> DataFrame:
+    """How likely each document is good, by a model that has not seen the ``held_out`` third."""
+    scores = score_quality(read_table(spark, corpus, "documents"), quality_model(spark, corpus))
+    return _with_fold(scores, QUALITY_TEST_FOLD)
+
+
+def toxicity_scores(spark: SparkSession, corpus: Corpus) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the ``held_out`` fifth."""
+    model = fit_toxicity_model(_examples(spark, corpus, "toxic", TOXICITY_TEST_FOLD))
+    scores = score_toxicity(read_table(spark, corpus, "documents"), model)
+    return _with_fold(scores, TOXICITY_TEST_FOLD)
+
+
+def personal_data(spark: SparkSession, corpus: Corpus) -> DataFrame:
+    """Per document: the numbers and a digest of the spans of the base kinds, and all spans."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    base = [kind.name for kind in BASE_KINDS]
+    return find_personal_data(read_table(spark, corpus, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in base),
+        F.sha2(spelled(of_kinds(*base)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, corpus: Corpus) -> DataFrame:
+    """For each document, whether it holds an item of the benchmark, and which."""
+    docs, benchmark = read_table(spark, corpus, "documents"), read_table(spark, corpus, "benchmark")
+    return flag_contaminated(docs, benchmark)
+
+
+def _examples(spark: SparkSession, corpus: Corpus, label: str, test_fold: Fold) -> DataFrame:
+    labels = read_table(spark, corpus, "labels").where(~test_fold.holds())
+    return labelled(read_table(spark, corpus, "documents"), labels, label)
+
+
+def _with_fold(scores: DataFrame, test_fold: Fold) -> DataFrame:
+    return scores.select("doc_id", test_fold.holds().alias("held_out"), *scores.columns[1:])
