@@ -72,9 +72,10 @@ def passes_luhn(number: str) -> bool:
 
 def email(text: str, start: int, end: int, floor: int) -> Reading:
     """A local part before the anchor, and a domain of two labels or more after it."""
-    left = _backward(text, start, _LOCAL_PART, floor)
     labels, right = _parts(text, end, _DOMAIN_LABEL, ".")
-    return _reading(left, right, True) if left < start and len(labels) > 1 else Reading(end)
+    if len(labels) > 1 and (left := _backward(text, start, _LOCAL_PART, floor)) < start:
+        return _reading(left, right, True)
+    return Reading(floor)
 
 
 def ip(text: str, start: int, end: int, floor: int) -> Reading:
@@ -102,7 +103,8 @@ def login(text: str, start: int, end: int, floor: int) -> Reading:
     """The ``user:password`` between a URL's scheme and its host."""
     right = _forward(text, end, _URL_USER)
     user, _, password = text[end:right].partition(":")
-    return _reading(end, right, True) if user and password and text.startswith("@", right) else Reading(end)
+    is_login = user and password and text.startswith("@", right)
+    return _reading(end, right, True) if is_login else Reading(end)
 
 
 def ipv6(text: str, start: int, end: int, floor: int) -> Reading:
