@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, also where they are quoted in part or reworded.
 
 *Retrieval.* Each item is cut into short probes. Every passage of every document is projected into
-a latent semantic space and compared with all probes by cosine, one matrix product per batch.
+a latent semantic space and compared with all probes by cosine, one matrix product per batch. The
+few pairs that are near there have their cosine confirmed on the full TF-IDF vectors.
 
 *Verification.* Around each candidate, the task that holds the document checks the words in order:
 
@@ -34,6 +35,8 @@ from lapsewatch.llm.latent_space import (
     LatentSpace,
     Passages,
     terms_of,
+    tf_idf_norms,
+    tf_idf_products,
 )
 from lapsewatch.llm.rows import IDENTITY_TYPE, identity, leave_out, named_texts, whole_text
 from lapsewatch.llm.words import Words
@@ -54,7 +57,7 @@ _LEAKS = (
     f"identity {IDENTITY_TYPE}, item_id long, match string, overlap double, cosine double, word_no long"
 )
 # The most cosines that a task holds at once.
-_COSINES_AT_ONCE = 1 << 19
+_COSINES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -64,8 +67,9 @@ class Search:
     rank: int = 128
     # The space is fitted on the benchmark and on about this many passages of the corpus at most.
     sample_passages: int = 30_000
-    # A candidate's cosine with a probe, as a share of the probe's own cosine with its projection.
-    min_cosine: float = 0.35
+    # A passage that quotes a whole probe has a cosine of about 0.7 with it, so this lets through
+    # those that keep a third of it.
+    min_cosine: float = 0.25
     # Items with fewer words are in too many clean documents to be looked for.
     min_item_words: int = 5
     # The shares of an item's words that make a copy, and a paraphrase. Either needs
@@ -123,17 +127,25 @@ class BenchmarkIndex:
             self.directions = np.ascontiguousarray(projected.T / own_cosine)
             # A short probe fills less of a passage, which lowers its cosine with it.
             fill = np.sqrt((self.terms > 0).mean(axis=1, dtype=np.float32))
-            self.thresholds = search.min_cosine * fill * own_cosine
+            self.thresholds = search.min_cosine * fill
+            # Projection shortens a probe, and so all its cosines, by a factor that is known.
+            self.latent_thresholds = self.thresholds * own_cosine
+            self.norms = tf_idf_norms(self.terms, corpus.idf)
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """Passage, probe and cosine of all pairs that reach the probe's threshold."""
-        vectors = self.space.embed_passages(passages)
-        step = max(64, _COSINES_AT_ONCE // len(self.probes))
+        """Passage, probe and cosine of the pairs that are near in the latent and the full space."""
+        terms, idf = passages.terms(), self.space.idf
+        norms = tf_idf_norms(terms, idf)
+        vectors = self.space.project(passages) / norms[:, None]
+        step = max(16, _COSINES_AT_ONCE // len(self.probes))
         for first in range(0, len(vectors), step):
-            cosines = vectors[first : first + step] @ self.directions
-            hits = np.flatnonzero(cosines >= self.thresholds)
-            passage, probe = np.divmod(hits, len(self.probes))
-            yield from zip((passage + first).tolist(), probe.tolist(), cosines.flat[hits].tolist())
+            is_near = vectors[first : first + step] @ self.directions >= self.latent_thresholds
+            passage, probe = np.divmod(np.flatnonzero(is_near), len(self.probes))
+            passage += first
+            products = tf_idf_products(terms.take(passage, 0), self.terms.take(probe, 0), idf)
+            cosines = products / (norms[passage] * self.norms[probe])
+            holds = cosines >= self.thresholds[probe]
+            yield from zip(passage[holds].tolist(), probe[holds].tolist(), cosines[holds].tolist())
 
     def verify(self, words: np.ndarray, start: int, probe: int) -> tuple[str | None, float]:
         """How the passage at ``start`` matches the probe's item, if at all, and the item's share."""

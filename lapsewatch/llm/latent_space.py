@@ -71,6 +71,14 @@ def tf_idf_norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return np.sqrt(np.bincount(starts // terms.shape[1], weights**2, len(terms))).astype(np.float32)
 
 
+def tf_idf_products(passages: np.ndarray, others: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The inner product of each passage's vector with that of the other in the same row."""
+    columns, products = np.ascontiguousarray(passages.T), np.zeros(len(passages), np.float32)
+    for term in np.ascontiguousarray(others.T):
+        products += (columns == term).view(np.uint8).sum(axis=0, dtype=np.uint8) * idf.take(term) ** 2
+    return products
+
+
 def summed_rows(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """For each passage, the sum of its terms' rows: a sparse matrix times a dense one."""
     total = np.zeros((len(terms), table.shape[1]), table.dtype)
@@ -147,11 +155,10 @@ class LatentSpace:
         """The projections of passages of unit length."""
         return summed_rows(self.term_vectors, terms) / tf_idf_norms(terms, self.idf)[:, None]
 
-    def embed_passages(self, passages: Passages) -> np.ndarray:
-        """As :meth:`embed`, projecting each block once for the two passages that share it."""
+    def project(self, passages: Passages) -> np.ndarray:
+        """The projections of passages as they are. A block is projected once for both that have it."""
         blocks = summed_rows(self.term_vectors, passages.blocks)
-        sums = blocks[passages.first_block] + blocks[passages.first_block + 1]
-        return sums / tf_idf_norms(passages.terms(), self.idf)[:, None]
+        return blocks[passages.first_block] + blocks[passages.first_block + 1]
 
 
 def _passages_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
