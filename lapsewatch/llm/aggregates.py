@@ -41,10 +41,12 @@ def summed_arrays(
     def sum_of_block(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(part.as_buffer(), dtype) for each in batches for part in each["values"])
+        values = (value for batch in batches for value in batch["values"])
+        parts = (np.frombuffer(value.as_buffer(), dtype) for value in values)
         yield as_batch([key[0].as_py()], [sum(parts)])
 
-    sums = rows.mapInArrow(sum_in_task, _BLOCKS).groupBy("block").applyInArrow(sum_of_block, _BLOCKS)
+    per_task = rows.mapInArrow(sum_in_task, _BLOCKS)
+    sums = per_task.groupBy("block").applyInArrow(sum_of_block, _BLOCKS)
     total = np.zeros(prod(shape), dtype)
     for block, values in sums.collect():
         total[block * _BLOCK_VALUES :][:_BLOCK_VALUES] = np.frombuffer(values, dtype)

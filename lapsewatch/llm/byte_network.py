@@ -25,6 +25,7 @@ FILTER_WIDTH = 12
 _CHANNELS = 4
 _FILTERS = 32
 _HIDDEN = 16
+_FIRST_RATE = 0.01
 _ECHO_BYTES = 4
 _ECHO_REACH = 24
 # No UTF-8 text holds this byte.
@@ -99,7 +100,7 @@ class ByteNetwork:
         return self._head(pooled)[-1]
 
     def gradient(self, symbols: np.ndarray, labels: np.ndarray) -> ByteNetwork:
-        """The gradient of the mean logistic loss. It flows only through each filter's best window."""
+        """The gradient of the mean logistic loss, which flows through each filter's best window."""
         windows = self._windows(symbols)
         responses = self._responses(windows)
         best, chunk = responses.argmax(axis=0), np.arange(len(symbols))[:, None]
@@ -140,15 +141,16 @@ class ByteNetwork:
 
 
 def trained(
-    network: ByteNetwork, chunks: np.ndarray, labels: np.ndarray, draws: np.ndarray, rate: float = 0.01
+    network: ByteNetwork, chunks: np.ndarray, labels: np.ndarray, draws: np.ndarray
 ) -> ByteNetwork:
-    """Take a step of Adam for each row of chunk numbers in ``draws``, at a falling ``rate``."""
+    """Take a step of Adam for each row of chunk numbers in ``draws``, at a falling rate."""
     network = ByteNetwork(*astuple(network))
     weights = list(vars(network).values())
     means, squares = ([np.zeros_like(each) for each in weights] for _ in range(2))
     for step, drawn in enumerate(draws, start=1):
         gradient = network.gradient(symbols_of(chunks[drawn]), labels[drawn])
-        pace = rate * (1 - (step - 1) / len(draws)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        rate = _FIRST_RATE * (1 - (step - 1) / len(draws))
+        pace = rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for weight, slope, mean, square in zip(weights, vars(gradient).values(), means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)

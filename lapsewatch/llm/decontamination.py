@@ -54,7 +54,8 @@ _EVIDENCE = pa.schema(
     }
 )
 _LEAKS = (
-    f"identity {IDENTITY_TYPE}, item_id long, match string, overlap double, cosine double, word_no long"
+    f"identity {IDENTITY_TYPE}, "
+    "item_id long, match string, overlap double, cosine double, word_no long"
 )
 # The most cosines that a task holds at once.
 _COSINES_AT_ONCE = 1 << 20
@@ -148,7 +149,7 @@ class BenchmarkIndex:
             yield from zip(passage[holds].tolist(), probe[holds].tolist(), cosines[holds].tolist())
 
     def verify(self, words: np.ndarray, start: int, probe: int) -> tuple[str | None, float]:
-        """How the passage at ``start`` matches the probe's item, if at all, and the item's share."""
+        """How the passage at ``start`` matches the probe's item, if at all, and with what share."""
         search, (item, offset) = self.search, self.probes[probe]
         sought, answer = self.words[item].tolist(), self.answers[item]
         # Where the whole item would lie, with room for words put in and for an answer after it.
@@ -162,7 +163,8 @@ class BenchmarkIndex:
         if share >= search.copy_share:
             return "copy", share
         passage = words[start : start + PASSAGE_WORDS].tolist()
-        if common_subsequence(sought[offset : offset + BLOCK_WORDS], passage) >= search.excerpt_words:
+        quoted = common_subsequence(sought[offset : offset + BLOCK_WORDS], passage)
+        if quoted >= search.excerpt_words:
             return "excerpt", share
         if share >= search.paraphrase_share:
             weights = self.space.idf[terms_of(answer)]
@@ -171,16 +173,18 @@ class BenchmarkIndex:
         return None, share
 
     def leaks(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float, str, int]]:
-        """By text and item, its best match: the item's share, the cosine, the kind and the place."""
+        """By text and item, the best match: its share, cosine, kind and place."""
         found = Words.of(texts)
         hashes = found.hashes()
-        passages, words = Passages.of(hashes, found.counts), np.split(hashes, np.cumsum(found.counts))
+        passages = Passages.of(hashes, found.counts)
+        words = np.split(hashes, np.cumsum(found.counts))
         best: dict = {}
         for passage, probe, cosine in self.candidates(passages):
             text, start = int(passages.text[passage]), int(passages.start[passage])
             match, share = self.verify(words[text], start, probe)
             if match:
-                pair, evidence = (text, self.probes[probe][0]), (share, round(cosine, 3), match, start)
+                pair = text, self.probes[probe][0]
+                evidence = share, round(cosine, 3), match, start
                 best[pair] = max(best.get(pair, evidence), evidence)
         return best
 
@@ -188,7 +192,7 @@ class BenchmarkIndex:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """One row for each document and each benchmark item that it holds.
 
-    ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. Returns ``doc_id``, ``identity``,
+    ``benchmark`` has ``item_id``, ``text`` and maybe ``answer``. Returns ``doc_id``, ``identity``,
     ``item_id``, the kind of ``match``, the ``overlap`` as a share of the item's words, the
     ``cosine``, and the ``word_no`` at which the best passage starts.
 
@@ -213,7 +217,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     return distilled(work)
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """For every row: ``doc_id``, whether it is ``contaminated``, and by how many items.
 
     ``item_id``, ``match`` and ``overlap`` are those of its leak in :func:`find_leaks` with the
@@ -236,7 +242,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns."""
     return leave_out(docs, find_leaks(docs, benchmark, search))
 

@@ -98,13 +98,16 @@ class CopyIndex:
 
 
 def find_copies(
-    docs: DataFrame, index: Target = None, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS
+    docs: DataFrame,
+    index: Target = None,
+    bucket_bytes: int = BUCKET_BYTES,
+    key_bits: int = KEY_BITS,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``identity``.
+    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``identity``.
 
     Of equal texts the one with the most code points stays, then the one with the smallest id; a
     null id comes last. Null, empty and blank texts are equal, and long texts are compared whole. A
-    repeated row counts each time, and its repeats get the same answer. An empty table gives no rows.
+    repeated row counts each time, and its repeats get the same answer. An empty table gives none.
 
     The index is left in the new folder ``index``, if one is named. Fewer ``key_bits`` make longer
     chains and the same result.
@@ -118,7 +121,8 @@ def find_copies(
         folder = working_folder(spark) if index is None else Folder(spark, index)
         stored = CopyIndex(folder, _directory_for(entries, bucket_bytes), key_bits)
         stored.write(entries)
-        return _verdicts(entries.drop("content").join(stored.rows().select("entry", "place"), "entry"))
+        places = stored.rows().select("entry", "place")
+        return _verdicts(entries.drop("content").join(places, "entry"))
 
     return distilled(work)
 
@@ -132,6 +136,10 @@ def _entries(docs: DataFrame, key_bits: int) -> DataFrame:
     return named_texts(docs).mapInArrow(partial(_folded, key_bits=key_bits), _ENTRIES)
 
 
+def _key_of(digest: str, key_bits: int) -> int:
+    return int(digest, 16) >> (256 - key_bits) << (KEY_BITS - key_bits)
+
+
 def _folded(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[pa.RecordBatch]:
     """One entry for each distinct content of each batch."""
     for batch in slices(batches, _BATCH_BYTES):
@@ -144,7 +152,7 @@ def _folded(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[pa.Rec
         rows = pa.array(rows_of.values(), pa.list_(pa.int32()))
         yield pa.record_batch(
             {
-                "key": [int(each, 16) >> (256 - key_bits) << (KEY_BITS - key_bits) for each in digests],
+                "key": [_key_of(digest, key_bits) for digest in digests],
                 "text_sha256": digests,
                 "content": pa.array(rows_of, pa.binary()),
                 "size": [len(content) for content in rows_of],

@@ -80,7 +80,9 @@ class _Order:
     freed: _Table
 
     @classmethod
-    def estimate(cls, listed: Counts, below: np.ndarray, may_differ: np.ndarray | bool = True) -> _Order:
+    def estimate(
+        cls, listed: Counts, below: np.ndarray, may_differ: np.ndarray | bool = True
+    ) -> _Order:
         ngrams, counts, totals = listed
         pooled, total = counts.sum(axis=1, keepdims=True), totals.sum(axis=1, keepdims=True)
         shared = pooled * below / (totals * below).sum(axis=1, keepdims=True)
@@ -138,7 +140,8 @@ class ClassModels:
         return self._words.probabilities(words, self._by_stem(words)).take(word, axis=0)
 
     def _by_stem(self, words: np.ndarray) -> np.ndarray:
-        return self._stems.probabilities(words >> FORM_BITS, self._uniform(words)) / (1 << FORM_BITS)
+        of_stem = self._stems.probabilities(words >> FORM_BITS, self._uniform(words))
+        return of_stem / (1 << FORM_BITS)
 
     @staticmethod
     def _uniform(stems: np.ndarray) -> np.ndarray:

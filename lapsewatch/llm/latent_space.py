@@ -52,7 +52,8 @@ class Passages:
         blocks[np.repeat(first_blocks * BLOCK_WORDS, counts) + places(counts)] = terms_of(hashes)
         passage_counts = np.maximum(block_counts - 1, 0)
         text, place = np.repeat(np.arange(len(counts)), passage_counts), places(passage_counts)
-        return cls(blocks.reshape(-1, BLOCK_WORDS), first_blocks[text] + place, text, place * BLOCK_WORDS)
+        blocks = blocks.reshape(-1, BLOCK_WORDS)
+        return cls(blocks, first_blocks[text] + place, text, place * BLOCK_WORDS)
 
     @classmethod
     def of_texts(cls, texts: pa.Array) -> Passages:
@@ -75,7 +76,8 @@ def tf_idf_products(passages: np.ndarray, others: np.ndarray, idf: np.ndarray) -
     """The inner product of each passage's vector with that of the other in the same row."""
     columns, products = np.ascontiguousarray(passages.T), np.zeros(len(passages), np.float32)
     for term in np.ascontiguousarray(others.T):
-        products += (columns == term).view(np.uint8).sum(axis=0, dtype=np.uint8) * idf.take(term) ** 2
+        times = (columns == term).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        products += times * idf.take(term) ** 2
     return products
 
 
@@ -111,7 +113,7 @@ class CorpusProfile:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``term_vectors`` are the leading right singular vectors, each row times its term's ``idf``."""
+    """``term_vectors`` are the leading right singular vectors, each row times its ``idf``."""
 
     idf: np.ndarray
     term_vectors: np.ndarray
@@ -146,7 +148,8 @@ class LatentSpace:
             shared.destroy()
             return total
 
-        basis = np.random.default_rng(seed).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
+        random = np.random.default_rng(seed)
+        basis = random.standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
         basis = np.linalg.qr(over_rows(basis, _back_to_terms, basis.shape) * idf[:, None]).Q
         _, rotation = np.linalg.eigh(over_rows(basis, _gram, (basis.shape[1],) * 2))
         return cls(idf, basis @ rotation[:, : -rank - 1 : -1] * idf[:, None])
@@ -156,7 +159,7 @@ class LatentSpace:
         return summed_rows(self.term_vectors, terms) / tf_idf_norms(terms, self.idf)[:, None]
 
     def project(self, passages: Passages) -> np.ndarray:
-        """The projections of passages as they are. A block is projected once for both that have it."""
+        """The projections of passages as they are. Each block is projected only once."""
         blocks = summed_rows(self.term_vectors, passages.blocks)
         return blocks[passages.first_block] + blocks[passages.first_block + 1]
 

@@ -90,7 +90,8 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     rows = wrapped(docs).select("identity", _origin("doc.source"), "doc")
     once = rows.groupBy(*document).agg(F.first("doc").alias("doc"))
     copies = once.join(wanted, document).withColumn("no", F.explode(F.sequence(F.lit(1), "copies")))
-    return copies.select(F.col("doc").withField("copy_no", F.col("no")).alias("doc")).select("doc.*")
+    numbered = F.col("doc").withField("copy_no", F.col("no"))
+    return copies.select(numbered.alias("doc")).select("doc.*")
 
 
 def _origin(source: str = "source") -> Column:

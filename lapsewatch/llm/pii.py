@@ -37,7 +37,7 @@ BASE_KINDS = (
 KINDS = (
     *BASE_KINDS,
     Kind("masked_email", ["[at]", "(at)", " [at] ", " (at) ", "%40"], parsers.email),
-    Kind("dial_link", [f"{to}:{digit}" for to in ("tel", "sms") for digit in digits], parsers.phone),
+    Kind("dial_link", [to + digit for to in ("tel:", "sms:") for digit in digits], parsers.phone),
     Kind("login", ["://"], parsers.login),
     Kind("ipv6", [":"], parsers.ipv6),
     Kind("street", [" street", " avenue", " road", " lane", " boulevard"], parsers.street),
@@ -108,7 +108,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
 def spelled(spans: Column) -> Column:
     """An array of spans as ``kind:start:end``, joined by commas."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in _SPAN.names)))
     return F.array_join(each, ",")
 
 

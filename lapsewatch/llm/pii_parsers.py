@@ -65,11 +65,15 @@ def _value_after_cue(text: str, start: int, end: int) -> int | None:
     return at if _starts_word(text, start) and at > end else None
 
 
-def passes_luhn(number: str) -> bool:
+def _passes_luhn(number: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in number[-2::-2])
     return (sum(map(int, number[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _passes_mod_97(number: str) -> bool:
+    return int("".join(str(int(character, 36)) for character in number)) % 97 == 1
+
+
 def email(text: str, start: int, end: int, floor: int) -> Reading:
     """A local part before the anchor, and a domain of two labels or more after it."""
     labels, right = _parts(text, end, _DOMAIN_LABEL, ".")
@@ -90,7 +94,7 @@ def card(text: str, start: int, end: int, floor: int) -> Reading:
     """13 to 19 digits with a right check digit, perhaps grouped by single spaces or hyphens."""
     groups, right = _parts(text, start, digits, " -")
     number = "".join(groups)
-    return _reading(start, right, 13 <= len(number) <= 19 and passes_luhn(number))
+    return _reading(start, right, 13 <= len(number) <= 19 and _passes_luhn(number))
 
 
 def phone(text: str, start: int, end: int, floor: int) -> Reading:
@@ -141,7 +145,7 @@ def iban(text: str, start: int, end: int, floor: int) -> Reading:
         for count in range(len(groups), 0, -1):
             number = "".join(groups[:count])
             is_shaped = 15 <= len(number) <= 34 and number[:2].isalpha() and number[2:4].isdigit()
-            if is_shaped and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+            if is_shaped and _passes_mod_97(number[4:] + number[:4]):
                 return _reading(at, at + len(number) + count - 1, True)
     return Reading(end)
 

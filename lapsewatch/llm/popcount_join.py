@@ -49,8 +49,10 @@ class Resolution:
             ones = F.call_function("shiftleft", F.lit(1).cast("long"), F.bit_count(segment)) - 1
             return F.shiftleft(ones, shift)
 
+        if self.segment_bits == 1:
+            return fingerprint
         counts = map(unary_count, range(0, BITS, self.segment_bits))
-        return fingerprint if self.segment_bits == 1 else reduce(lambda a, b: a.bitwiseOR(b), counts)
+        return reduce(lambda point, count: point.bitwiseOR(count), counts)
 
     def grids(self, distance: int) -> Iterator[int]:
         """Each grid as the signed mask of the lines that it keeps."""
@@ -64,7 +66,9 @@ class Resolution:
 RESOLUTIONS = (Resolution(2, 4), Resolution(2, 8), Resolution(1, 16))
 
 
-def close_pairs(fingerprints: DataFrame, distance: int, cell_points: int = CELL_POINTS) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, distance: int, cell_points: int = CELL_POINTS
+) -> DataFrame:
     """Each pair ``low`` < ``high`` of the distinct values ``fingerprint`` within ``distance`` bits.
 
     ``cell_points`` says how full a cell may be. It changes the cost and not the result.
@@ -74,7 +78,8 @@ def close_pairs(fingerprints: DataFrame, distance: int, cell_points: int = CELL_
     waiting, found = fingerprints, []
     for resolution in (each for each in RESOLUTIONS if each.bands > distance):
         crowded = (F.col("points") > cell_points) & F.lit(resolution != RESOLUTIONS[-1])
-        shared, left = materialized_with_count(_shared_cells(waiting, resolution, distance), crowded)
+        cells = _shared_cells(waiting, resolution, distance)
+        shared, left = materialized_with_count(cells, crowded)
         found.append(_pairs_within_cells(shared.where(~crowded), distance))
         if not left:
             break

@@ -11,7 +11,6 @@ from math import log
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lapsewatch.llm.batches import flat_bytes, owners, per_text
 from lapsewatch.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunked, symbols_of, trained

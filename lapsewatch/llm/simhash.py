@@ -88,7 +88,7 @@ def drop_near_copies(
 
 
 def _keepers(distinct: DataFrame, links: DataFrame) -> DataFrame:
-    """For each fingerprint, the ``keeper``: the first of the ``first`` documents it is linked to."""
+    """For each fingerprint, the ``keeper``: the first document of all that it is linked to."""
     roots = components_of_links(links).withColumnRenamed("node", "fingerprint")
     placed = skew_join(distinct, roots, "fingerprint", "left")
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))

@@ -28,7 +28,8 @@ SELECT page_id,
        strlen(payload) AS payload_bytes,
        array_to_string(
            [substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
-                   1 + ((('0x' || substr(digest, n // 4 * 5 + 1, 5))::BIGINT >> (15 - n % 4 * 5)) & 31),
+                   1 + ((('0x' || substr(digest, n // 4 * 5 + 1, 5))::BIGINT
+                         >> (15 - n % 4 * 5)) & 31),
                    1)
             FOR n IN range(32)],
            ''

@@ -67,7 +67,8 @@ class LandmarkKernel:
         is_dense = row >= 0
         present = np.zeros((len(sizes), len(self._dense)), np.float32)
         present[text[is_dense], row[is_dense]] = 1
-        shared = present @ self._dense + self._sparse_product(text[~is_dense], gram[~is_dense], sizes)
+        rare = self._sparse_product(text[~is_dense], gram[~is_dense], sizes)
+        shared = present @ self._dense + rare
         return shared * self._scales / np.sqrt(sizes)[:, None]
 
     def _sparse_product(self, text: np.ndarray, gram: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -144,7 +144,8 @@ def _join_common(
     for batch in slices(batches, _SLICE_BYTES):
         pre_tokens, lengths = _loaded(model.value).pre_tokens(batch["text"])
         coded = pre_tokens.dictionary_encode()
-        pairs, times = np.unique(owners(lengths) << 32 | coded.indices.to_numpy(), return_counts=True)
+        occurrences = owners(lengths) << 32 | coded.indices.to_numpy()
+        pairs, times = np.unique(occurrences, return_counts=True)
         row, code = pairs >> 32, pairs & 0xFFFFFFFF
 
         entry = pc.index_in(coded.dictionary, known.value["pre_token"])

@@ -122,7 +122,7 @@ def _class_models(examples: DataFrame, most: int) -> ClassModels:
     ngram, pooled, toxic = F.col("ngram"), F.col("pooled"), F.col("toxic")
     tallies = F.array(
         tally("context", F.shiftright(ngram, WORD_BITS), pooled, toxic),
-        # A distinct bigram is one continuation of its word, divided between the classes that use it.
+        # A distinct bigram is one continuation of its word, shared by the classes that use it.
         tally("word", ngram.bitwiseAND(WORD_MASK), F.lit(1), toxic / pooled),
         tally("bigram", ngram, pooled, toxic),
     )

@@ -33,11 +33,12 @@ class Fold:
 
 
 def labelled(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the documents that ``labels`` marks 0 or 1 in ``column``.
+    """``doc_id``, ``text`` and ``label`` of the documents that have 0 or 1 in ``labels[column]``.
 
     Null labels are no labels, and neither are ones that contradict each other.
     """
-    marks = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("label IN (0, 1)")
+    label = F.col(column).cast("int")
+    marks = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
     agreed = marks.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
     known, count = materialized_with_count(agreed.where("label = top").drop("top"))
     known = F.broadcast(known) if count <= _BROADCAST_LABELS else known

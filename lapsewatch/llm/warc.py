@@ -142,7 +142,9 @@ def _manifest_name(folder: Folder) -> str | None:
 def _revisits(sizes: DataFrame, layout: Layout) -> DataFrame:
     """The ``original`` of each distinct row whose payload occurs more than once."""
     eligible = sizes.where(F.col("size") >= layout.revisit_from_bytes)
-    shared = eligible.groupBy("content").agg(F.max("page").alias("original"), F.count("*").alias("n"))
+    shared = eligible.groupBy("content").agg(
+        F.max("page").alias("original"), F.count("*").alias("n")
+    )
     # Stored, so that the join has a shuffle of its own, in which a hot payload can be split.
     originals = materialized(shared.where("n > 1").drop("n"))
     return eligible.select("page", "position", "content").distinct().join(originals, "content")
@@ -157,7 +159,8 @@ def _shard_of_position(sizes: DataFrame, layout: Layout) -> Column:
     step = max(wanted, ceil(total / _MOST_SHARDS))
     summed = SlicedScan([]).along(weights, ["position"], before=sum_before("weight"))
     firsts = summed.groupBy(F.expr(f"before DIV {step}")).agg(F.min("position").alias("first"))
-    bounds = sizes.sparkSession.sparkContext.broadcast(np.sort(firsts.toArrow()["first"].to_numpy()))
+    starts = np.sort(firsts.toArrow()["first"].to_numpy())
+    bounds = sizes.sparkSession.sparkContext.broadcast(starts)
 
     @F.arrow_udf("long")
     def shard(positions: pa.Array) -> pa.Array:
@@ -167,7 +170,7 @@ def _shard_of_position(sizes: DataFrame, layout: Layout) -> Column:
 
 
 def _in_shards(rows: DataFrame, revisits: DataFrame, shard: Column) -> DataFrame:
-    """The rows sorted within their shards. Revisits ride in the same shuffle and meet them there."""
+    """The rows sorted within their shards. Revisits ride in the same shuffle to meet them."""
     key = ["shard", "position", "page", "content"]
     same_row = Window.partitionBy(*key).orderBy(F.isnotnull("payload"))
     so_far = same_row.rowsBetween(Window.unboundedPreceding, 0)
@@ -206,7 +209,9 @@ def _write_shards(
         yield pa.RecordBatch.from_pylist(files, _MANIFEST)
 
 
-def _rolled_files(members: Iterator[bytes], folder: str, stem: str, layout: Layout) -> Iterator[dict]:
+def _rolled_files(
+    members: Iterator[bytes], folder: str, stem: str, layout: Layout
+) -> Iterator[dict]:
     """Write the members to as many files as they need, and yield a manifest entry for each."""
     files, root = _file_system(folder)
     member, number = next(members), 0

@@ -92,7 +92,8 @@ def records_in(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             name, _, value = line.decode().partition(": ")
             headers[name] = value
         block = stream.read(int(headers["Content-Length"]))
-        if stream.read(len(_BLANK_LINE)) != _BLANK_LINE or digest(block) != headers["WARC-Block-Digest"]:
+        ending = stream.read(len(_BLANK_LINE))
+        if ending != _BLANK_LINE or digest(block) != headers["WARC-Block-Digest"]:
             raise ValueError(f"record {headers['WARC-Record-ID']} is damaged")
         yield headers, block
 

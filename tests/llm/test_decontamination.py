@@ -94,7 +94,9 @@ def test_kinds_of_match_across_blocks_of_the_benchmark(spark):
         "two words",
     ]
     docs = documents(spark, [(n, buried(rng, text)) for n, text in enumerate(texts)])
-    leaks = find_leaks(docs, benchmark(spark, items, ", answer string"), Search(24, block_bytes=2000))
+    leaks = find_leaks(
+        docs, benchmark(spark, items, ", answer string"), Search(24, block_bytes=2000)
+    )
     expected = [(0, 0, "copy"), (1, 1, "excerpt"), (2, 2, "copy"), (3, 3, "paraphrase")]
     assert_same_rows(leaks.select("doc_id", "item_id", "match"), expected)
 

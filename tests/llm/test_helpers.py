@@ -16,7 +16,8 @@ def test_slices_keep_every_row_and_stay_small():
     texts = ["x" * size for size in (0, 9000, 10, 10, 3000, 0, 3000)]
     batch = pa.record_batch({"text": texts})
     parts = [part["text"].to_pylist() for part in slices([batch.slice(0, 0), batch], size=4000)]
-    assert sum(parts, []) == texts and all(part and len("".join(part[:-1])) < 4000 for part in parts)
+    assert sum(parts, []) == texts
+    assert all(part and len("".join(part[:-1])) < 4000 for part in parts)
 
 
 def test_equal_words_have_equal_hashes_wherever_they_stand():

@@ -24,7 +24,9 @@ def model(spark):
 
 def test_a_spectrum_is_the_set_of_short_byte_strings():
     data = " ab é ab    ".encode()
-    expected = {data[start : start + size] for size in range(1, 5) for start in range(len(data) - 3)}
+    expected = {
+        data[start : start + size] for size in range(1, 5) for start in range(len(data) - 3)
+    }
     assert spectrum("Ab, É 12 ab!").tolist() == sorted(int.from_bytes(g, "big") for g in expected)
 
 

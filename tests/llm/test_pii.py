@@ -70,7 +70,9 @@ def test_parsers_find_the_boundaries(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in spans_in(text)] == [*expected.items()]
 
 
-@pytest.mark.parametrize("piece", ["1", "1.", "+1", "a@", "a%40", ":", "://", "acct-", "token=", "iban "])
+@pytest.mark.parametrize(
+    "piece", ["1", "1.", "+1", "a@", "a%40", ":", "://", "acct-", "token=", "iban "]
+)
 def test_hostile_text_takes_linear_time(piece):
     start = time.process_time()
     spans_in(piece * 30_000)

@@ -28,7 +28,16 @@ def apart(a, b):
 
 @pytest.mark.parametrize(
     "text",
-    ["", " \n", "One", "one\x0bTWO", "a b c", "a b c d", "É é\x1cx\xa0y z", prose(random.Random(1), 40_000)],
+    [
+        "",
+        " \n",
+        "One",
+        "one\x0bTWO",
+        "a b c",
+        "a b c d",
+        "É é\x1cx\xa0y z",
+        prose(random.Random(1), 40_000),
+    ],
     ids=len,
 )
 def test_fingerprints_follow_their_definition(text):
@@ -80,7 +89,9 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept, {row for row in tuples(docs) if (row[1] or "").strip() or row[0] == 9001})
+    assert_same_rows(
+        kept, {row for row in tuples(docs) if (row[1] or "").strip() or row[0] == 9001}
+    )
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -20,5 +20,7 @@ def test_on_the_sample(spark, query, statement, table):
     with duckdb.connect() as database:
         database.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
         answer = database.execute(statement)
-        assert result.dtypes == [(each[0], SPARK_TYPE_OF[str(each[1])]) for each in answer.description]
+        assert result.dtypes == [
+            (each[0], SPARK_TYPE_OF[str(each[1])]) for each in answer.description
+        ]
         assert_same_rows(result, answer.fetchall())

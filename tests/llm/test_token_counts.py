@@ -40,7 +40,9 @@ def test_pre_tokens_have_as_many_pieces_as_their_text(model, encode, text):
 
 
 @pytest.mark.parametrize("common", [0, 50])
-def test_counts_are_the_same_however_few_pre_tokens_are_broadcast(spark, model_file, encode, common):
+def test_counts_are_the_same_however_few_pre_tokens_are_broadcast(
+    spark, model_file, encode, common
+):
     rng = random.Random(0)
     rows = [(n, prose(rng, n)) for n in range(60)] + ODD_ROWS
     expected = [(n, len((text or "").encode()), len(encode(text or ""))) for n, text in rows]

@@ -20,7 +20,11 @@ PAGES = [
     *((n, "https://example.org/same", "<p>a third of all pages</p>") for n in range(100, 150)),
     (200, None, None),
     (201, "", ""),
-    (202, "https://example.org/a b\r\nWARC-Type: forged", "\r\n\r\nWARC/1.1\r\nContent-Length: 0 📡"),
+    (
+        202,
+        "https://example.org/a b\r\nWARC-Type: forged",
+        "\r\n\r\nWARC/1.1\r\nContent-Length: 0 📡",
+    ),
     (-5, "https://example.org/long", LONG_TEXT),
     (None, "https://example.org/nameless", "only here"),
     (None, None, "<p>a third of all pages</p>"),
@@ -63,7 +67,8 @@ def test_files_roll_by_compressed_size_and_match_the_manifest(spark, archive):
     files, listed = files_of(archive), []
     for name, data in files.items():
         info, *records = members_of(data)
-        assert b"WARC-Type: warcinfo" in info and all(r.startswith(b"WARC/1.1\r\n") for r in records)
+        assert b"WARC-Type: warcinfo" in info
+        assert all(record.startswith(b"WARC/1.1\r\n") for record in records)
         assert len(data) <= LAYOUT.file_bytes or len(records) == 1
         listed.append((name, len(records), len(data), hashlib.sha256(data).hexdigest()))
     assert 1 < len({name.split("-")[1] for name in files}) < len(files)
@@ -101,7 +106,12 @@ def test_a_committed_archive_is_not_written_over(spark, archive):
 
 
 def test_repeated_rows_small_payloads_and_damage(spark, tmp_path):
-    rows = [(1, "u", "repeated row"), (1, "u", "repeated row"), (2, "u", "small"), (3, "u", "small")]
+    rows = [
+        (1, "u", "repeated row"),
+        (1, "u", "repeated row"),
+        (2, "u", "small"),
+        (3, "u", "small"),
+    ]
     write_archive(pages(spark, rows), tmp_path, Layout(revisit_from_bytes=6))
     records = read_archive(spark, tmp_path).select("page_id", "record_type", "refers_to")
     assert_same_rows(records, [(1, "revisit", 1), *((n, "response", None) for n in (1, 2, 3))])
