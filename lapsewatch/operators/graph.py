@@ -6,20 +6,13 @@ never turned into pairs of its members, so one with a million members costs a mi
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.joins import skew_join, stacked
-from lapsewatch.sinks.scratch import materialized, materialized_with_count
-
-# A search that is still going after this many hops is following long chains.
-SHALLOW_HOPS = 10
-# The most memberships that one task searches through on its own.
-TASK_SIZED_ROWS = 1_000_000
+from lapsewatch.sinks.scratch import materialized_with_count
 
 
 def shared_hubs(members: DataFrame, hub: Sequence[str]) -> DataFrame:
@@ -62,90 +55,78 @@ def components_of_links(links: DataFrame) -> DataFrame:
     return edges.selectExpr("high AS node", "low AS component")
 
 
-def nearest_sources(
-    members: DataFrame,
-    hub: Sequence[str],
-    sources: DataFrame,
-    shallow_hops: int = SHALLOW_HOPS,
-    task_sized_rows: int = TASK_SIZED_ROWS,
-) -> DataFrame:
+def nearest_sources(members: DataFrame, hub: Sequence[str], sources: DataFrame) -> DataFrame:
     """For each other ``node`` that can reach one of the distinct ``sources``: ``hops``, ``source``.
 
-    Of several sources at the same distance the lowest wins. This is a breadth-first search from all
-    sources at once, one pass per hop; after the first, a pass reads only non-source memberships.
-    So that a long chain does not cost a pass per link, what is left after ``shallow_hops`` is split
-    into components. Those measured to be small are finished in one step; the search goes on in the
-    rest.
+    Of several sources at the same distance the lowest wins. Each node holds the best *route* found
+    so far. In a pass, the routes that have just improved are offered through their hubs, and along
+    *jumps*: walks through plain chains whose length doubles with every pass. So a chain costs as
+    many passes as the logarithm of its length. A node leaves once its route cannot improve.
+    """
+    origins = sources.selectExpr("node", "struct(0 AS hops, node AS source) AS route")
+    linked = skew_join(shared_hubs(members, hub), origins, "node", "left")
+    waiting, improved = materialized_with_count(
+        linked.select(*hub, "node", "route", F.isnotnull("route").alias("fresh")), F.col("fresh")
+    )
+    jumps, growing = materialized_with_count(_chain_links(waiting, hub), F.isnotnull("onward"))
+
+    found: list[DataFrame] = []
+    while improved:
+        # A route of no more hops than there have been passes is already the best one.
+        unsettled = waiting.where(f"route IS NULL OR route.hops > {len(found)}")
+        at_hubs = waiting.where("fresh").groupBy(*hub).agg(F.min("route").alias("route"))
+        offers = skew_join(unsettled.drop("route"), at_hubs.withColumn("length", F.lit(1)), hub)
+        if found:
+            far_ends = _best_routes(found).withColumnRenamed("node", "far")
+            offers = stacked([offers, skew_join(jumps, far_ends, "far")])
+        longer = F.expr("min(struct(route.hops + length AS hops, route.source)) AS offer")
+        offered = skew_join(unsettled, offers.groupBy("node").agg(longer), "node", "left")
+        best = F.least("route", "offer")
+        fresh = ~best.eqNullSafe(F.col("route"))
+        updated = offered.select(*hub, "node", best.alias("route"), fresh.alias("fresh"))
+        waiting, improved = materialized_with_count(updated, F.col("fresh"))
+        found.append(waiting.where("fresh"))
+        if improved and growing:
+            jumps, growing = materialized_with_count(_doubled(jumps), F.isnotnull("onward"))
+    return _best_routes(found or [waiting.where("fresh")]).select("node", "route.*")
+
+
+def _best_routes(found: Sequence[DataFrame]) -> DataFrame:
+    return stacked(found).groupBy("node").agg(F.min("route").alias("route"))
+
+
+def _chain_links(members: DataFrame, hub: Sequence[str]) -> DataFrame:
+    """The jumps of ``length`` 1 that start or end inside a chain.
+
+    A node is inside a chain if it is no source and has just two neighbours, each through hubs of
+    two. A jump leaves ``node`` by its neighbour ``step`` and ends at ``far``. If that is inside a
+    chain, the jump can be continued by the neighbour ``onward``.
     """
-    marked = sources.selectExpr("node", "0 AS hops", "node AS source")
-    linked = materialized(skew_join(shared_hubs(members, hub), marked, "node", "left"))
-    waiting = linked.where("source IS NULL").select(*hub, "node")
-    frontier = linked.where("source IS NOT NULL")
-
-    levels: list[DataFrame] = []
-    chains: list[DataFrame] = []
-    while True:
-        # Links go both ways, so a node that is offered again is in one of the last two levels.
-        level, reached = materialized_with_count(_next_level(frontier, waiting, hub, levels[-2:]))
-        levels.append(level)
-        if not reached:
-            return stacked([*levels, *chains])
-        if len(levels) == shallow_hops:
-            rest = skew_join(waiting, stacked(levels), "node", "left")
-            rest = _with_component_size(rest.where(f"hops IS NULL OR hops = {shallow_hops}"), hub)
-            small = F.col("component_rows") <= task_sized_rows
-            chains.append(_searched_per_component(rest.where(small), hub))
-            waiting = rest.where(~small).select(*hub, "node")
-        frontier = skew_join(waiting, level, "node")
-
-
-def _next_level(
-    frontier: DataFrame, waiting: DataFrame, hub: Sequence[str], seen: Sequence[DataFrame]
-) -> DataFrame:
-    nearest = F.expr("min(source) AS source")
-    offers = frontier.groupBy(*hub).agg(F.expr("min(hops) + 1 AS hops"), nearest)
-    return (
-        stacked([skew_join(waiting, offers, hub).withColumn("offered", F.lit(True)), *seen])
-        .groupBy("node")
-        .agg(F.expr("min(hops) AS hops"), nearest, F.expr("count(offered) = count(*) AS new"))
-        .where("new")
-        .drop("new")
+    both_ends = F.expr("IF(count(*) = 2, min(node) ^ max(node), NULL) AS both")
+    ends = members.groupBy(*hub).agg(both_ends)
+    links = skew_join(members.where("route IS NULL"), ends, hub)
+    links = links.selectExpr("node", "node ^ both AS step").distinct()
+    inside = (
+        links.groupBy("node")
+        .agg(F.expr("IF(count(*) = 2, min(step), NULL) AS a"), F.max("step").alias("b"))
+        .where("a < b")
+    )
+    around = inside.selectExpr(
+        "stack(4, a, node, b, b, node, a, node, a, NULL, node, b, NULL) AS (node, step, onward)"
+    )
+    return around.groupBy("node", "step").agg(
+        F.col("step").alias("far"), F.lit(1).alias("length"), F.max("onward").alias("onward")
     )
 
 
-def _with_component_size(members: DataFrame, hub: Sequence[str]) -> DataFrame:
-    """Add ``component`` and ``component_rows``, keeping the components that have a ``source``."""
-    members = materialized(members)
-    labelled = skew_join(members, components(members, hub), "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    sizes = (
-        labelled.groupBy("component")
-        .agg(F.count("*").alias("component_rows"), F.count("source").alias("entrances"))
-        .where("entrances > 0")
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Each jump followed by the one that continues it. In a ring they stop short of overflow."""
+    rest = jumps.selectExpr("node AS far", "step AS onward", "struct(far, length, onward) AS rest")
+    longer = skew_join(jumps, rest, ["far", "onward"]).selectExpr(
+        "node",
+        "step",
+        "rest.far",
+        "length + rest.length AS length",
+        f"IF(length < {1 << 28}, rest.onward, NULL) AS onward",
     )
-    return materialized(skew_join(labelled, sizes, "component"))
-
-
-def _searched_per_component(members: DataFrame, hub: Sequence[str]) -> DataFrame:
-    """Carry the search to its end within each component, from the nodes that have a ``source``."""
-
-    def search(component: pa.Table) -> pa.Table:
-        nodes_of, hubs_of, frontier = defaultdict(list), defaultdict(list), {}
-        for row in component.to_pylist():
-            key = tuple(row[column] for column in hub)
-            hubs_of[row["node"]].append(key)
-            if row["source"] is None:
-                nodes_of[key].append(row["node"])
-            else:
-                frontier[row["node"]] = row["source"], row["hops"]
-        # The queue starts in order of source and stays so, hence the first offer is the best.
-        queue, found = sorted(frontier.items(), key=lambda entry: entry[1]), {}
-        for node, (source, hops) in queue:
-            for other in (each for key in hubs_of[node] for each in nodes_of.pop(key, ())):
-                if other not in found:
-                    found[other] = {"node": other, "hops": hops + 1, "source": source}
-                    queue.append((other, (source, hops + 1)))
-        schema = component.select(["node", "hops", "source"]).schema
-        return pa.Table.from_pylist(list(found.values()), schema)
-
-    return members.groupBy("component").applyInArrow(search, "node long, hops int, source long")
+    return longer.unionByName(jumps.where("onward IS NULL"))

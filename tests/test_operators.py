@@ -24,6 +24,7 @@ from lapsewatch.operators.scans import (
     sum_before,
 )
 from lapsewatch.session import overridden
+from lapsewatch.sinks.scratch import shared_folder
 from tests.support import assert_same_rows, at, final_plan, frame, tuples
 
 
@@ -195,12 +196,8 @@ def test_components(spark, hubs):
     assert_same_rows(components(memberships(spark, hubs), ["hub"]), expected)
 
 
-@pytest.mark.parametrize(
-    ("spacing", "limits"),
-    [(10, {}), (10, {"shallow_hops": 1, "task_sized_rows": 20}), (70, {"shallow_hops": 2})],
-    ids=["pass by pass", "small components in tasks", "long chains"],
-)
-def test_nearest_sources_prefer_the_lowest_of_equally_near_ones(spark, hubs, spacing, limits):
+@pytest.mark.parametrize("spacing", [10, 70])
+def test_nearest_sources_prefer_the_lowest_of_equally_near_ones(spark, hubs, spacing):
     sources = [hub[0] for hub in hubs[:119:spacing]] + [230, 240, 310, 320, 330, 999]
     offers = {}
     for source in sources:
@@ -208,7 +205,18 @@ def test_nearest_sources_prefer_the_lowest_of_equally_near_ones(spark, hubs, spa
             offers.setdefault(node, []).append((hops, source))
     expected = [(node, *min(offered)) for node, offered in offers.items() if node not in sources]
     starts = frame(spark, [(node,) for node in sources], "node long")
-    assert_same_rows(nearest_sources(memberships(spark, hubs), ["hub"], starts, **limits), expected)
+    assert_same_rows(nearest_sources(memberships(spark, hubs), ["hub"], starts), expected)
+
+
+def test_a_long_chain_takes_few_passes(spark):
+    # The chain has double links and a branch, and ends in a ring. Another ring is out of reach.
+    chain = [(n, n + 1) for n in range(200)] + [(n, n + 1) for n in range(0, 200, 7)]
+    hubs = [*chain, (100, 300), (200, 190), (400, 401), (401, 402), (402, 400)]
+    expected = [(node, hops, 0) for node, hops in distances_from(0, hubs).items() if node]
+    before = len(shared_folder(spark).names())
+    found = nearest_sources(memberships(spark, hubs), ["hub"], frame(spark, [(0,)], "node long"))
+    assert_same_rows(found, expected)
+    assert len(shared_folder(spark).names()) - before < 30
 
 
 def test_texts_one_edit_apart(spark):
