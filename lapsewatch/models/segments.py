@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.copies import counted
 from lapsewatch.operators.joins import skew_join
+from lapsewatch.operators.kmeans import exact_sum, k_means, nearest
 from lapsewatch.operators.scans import SlicedScan
 from lapsewatch.plans.register import KINDS, counts_by_kind, only_customers, party_items
-from lapsewatch.session import side_by_side
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.scratch import materialized, materialized_with_count
 from lapsewatch.sources.tables import Source, Tables
 
 _COUNTS = [f"{kind}_count" for kind in KINDS]
-_STARTS_AT_ONCE, _MOST_STARTS = 3, 30
 
 
 def customer_expiry_segments(
@@ -27,48 +24,25 @@ def customer_expiry_segments(
 
     A customer's point is ``ln(1 + items)`` for each kind of item, and ``distance`` is how far that
     lies from the mean of its segment. Customers with the same counts are clustered as one weighted
-    point, so the iterations do not grow with the number of customers.
+    point, so the iterations do not grow with the number of customers. The same tables give the
+    same segments, however they are partitioned.
     """
     tables = Tables.open(spark, source)
     per_party = party_items(tables, settings).groupBy("customer_id").agg(*counts_by_kind())
     customers = materialized(only_customers(per_party, tables))
-    # A fixed order of points makes the seeded start, and so the result, the same on every run.
-    mixes, mix_count = materialized_with_count(
-        counted(customers.select(*_COUNTS), "weight").orderBy(*_COUNTS)
-    )
+    mixes, mix_count = materialized_with_count(counted(customers.select(*_COUNTS), "weight"))
     if mix_count <= segments:
         mixes = SlicedScan([]).numbered(mixes, _COUNTS, "segment")
     else:
-        mixes = _clustered(mixes, segments)
+        points = mixes.withColumn("point", F.array(*map(F.log1p, _COUNTS)))
+        mixes = points.withColumn("segment", nearest(k_means(points, segments))["cluster"] + 1)
 
-    centres = mixes.groupBy("segment").agg(
-        *(F.expr(f"sum(weight * log1p({name})) / sum(weight) AS mean_{name}") for name in _COUNTS)
-    )
-    squares = " + ".join(f"pow(log1p({name}) - mean_{name}, 2)" for name in _COUNTS)
+    means = (exact_sum(F.log1p(name)).cast("double") / F.sum("weight") for name in _COUNTS)
+    centres = mixes.groupBy("segment").agg(F.array(*means).alias("centre"))
+    squares = " + ".join(f"pow(log1p({name}) - centre[{n}], 2)" for n, name in enumerate(_COUNTS))
     placed = mixes.join(centres, "segment").selectExpr(
-        *_COUNTS, "int(segment) AS segment", f"sqrt({squares}) AS distance"
+        *_COUNTS, "int(segment) AS segment", f"round(sqrt({squares}), 10) AS distance"
     )
     return skew_join(customers, placed, _COUNTS).selectExpr(
         "customer_id", f"{' + '.join(_COUNTS)} AS item_count", "segment", "distance"
     )
-
-
-def _clustered(mixes: DataFrame, segments: int) -> DataFrame:
-    """Add ``segment`` by the best of several starts that leave no segment empty.
-
-    MLlib chooses its starting centres without regard to weight, so a single start can spend a
-    whole segment on one outsized customer.
-    """
-    features = array_to_vector(F.array(*map(F.log1p, _COUNTS)))
-    points = mixes.withColumn("features", features)
-
-    def fit(seed: int) -> KMeansModel | None:
-        model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=1e-3).fit(points)
-        return model if sum(size > 0 for size in model.summary.clusterSizes) == segments else None
-
-    for first_seed in range(0, _MOST_STARTS, _STARTS_AT_ONCE):
-        seeds = range(first_seed, first_seed + _STARTS_AT_ONCE)
-        if fits := list(filter(None, side_by_side(mixes.sparkSession, fit, seeds))):
-            best = min(fits, key=lambda model: model.summary.trainingCost)
-            return best.transform(points).selectExpr(*mixes.columns, "prediction + 1 AS segment")
-    raise RuntimeError(f"k-means found no way to fill {segments} segments")
