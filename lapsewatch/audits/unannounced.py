@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import ends_after
-from lapsewatch.operators.joins import keep_known, skew_join, stacked
+from lapsewatch.functions.dates import ends_after, ends_at_or_after
+from lapsewatch.operators.hierarchy import climbed
+from lapsewatch.operators.joins import skew_join, stacked
 from lapsewatch.plans import watched
 from lapsewatch.plans.register import by_due_day, live_items
 from lapsewatch.settings import DEFAULTS, BillingCodes, Settings
@@ -19,16 +20,20 @@ def unannounced_expiries(
     """Items that end by the due day but appear in no report, each with the reason.
 
     An addendum can have a ``missing_contract`` or an ``inactive_contract``, or be a
-    ``deep_addendum`` under another addendum. A subscription can have a ``missing_document``. An
-    attribute code or a main-address flag can be a ``misspelled_code``, and a device attribute can
-    be ``hidden`` for lack of a text. An item with none of these faults has ``no_customer``.
+    ``deep_addendum`` under another addendum. That hides its own end, and also the end-date
+    attribute of the contract at the top of its chain. A subscription can have a
+    ``missing_document``. An attribute code or a main-address flag can be a ``misspelled_code``, and
+    a device attribute can be ``hidden`` for lack of a text. An item with none of these faults has
+    ``no_customer``. The first fault in this order is the one given.
     """
     tables = Tables.open(spark, source)
     due = by_due_day(settings)
     expected = _expected_items(tables, settings.codes)
     announced = live_items(tables, settings, due)
+    coming = F.when(F.col("kind").startswith("device"), ends_at_or_after("end_ts", settings.now))
+    coming = coming.otherwise(ends_after("end_ts", settings.now))
     return (
-        stacked([expected.where(ends_after("end_ts", settings.now) & due("end_ts")), announced])
+        stacked([expected.where(coming & due("end_ts")), announced])
         .groupBy("kind", "item_id", "end_ts")
         .agg(
             F.expr("count(customer_id) AS customers"),
@@ -64,8 +69,9 @@ def _expected_items(tables: Tables, codes: BillingCodes) -> DataFrame:
         .when(~F.col("doc.state_id").eqNullSafe(codes.active_state), "inactive_contract")
     )
     attrs = tables["doc_attrs"].where(meant_as("attr_code", codes.contract_end_attr))
-    attrs = keep_known(attrs.distinct(), watched.active_contracts(tables, codes), "doc_id")
-    attr_fault = misspelled("attr_code", codes.contract_end_attr)
+    attrs = attrs.distinct().withColumnRenamed("doc_id", "top_id")
+    inherited = skew_join(skew_join(active, _chain_tops(tables), "doc_id"), attrs, "top_id")
+    attr_fault = F.coalesce(contract_fault, misspelled("attr_code", codes.contract_end_attr))
     billed = watched.top_level_subscriptions(tables).select("subscription_id", "doc_id", "end_ts")
     billed = skew_join(billed.distinct(), documents, "doc_id", "left")
     unbilled = F.when(F.isnull("doc"), "missing_document")
@@ -76,9 +82,15 @@ def _expected_items(tables: Tables, codes: BillingCodes) -> DataFrame:
     return stacked(
         [
             items("contract", active, "doc_id", "end_ts", contract_fault),
-            items("contract_attr", attrs, "doc_id", "date_value", attr_fault),
+            items("contract_attr", inherited, "doc_id", "date_value", attr_fault),
             items("subscription", billed, "subscription_id", "end_ts", unbilled),
             items("device", addresses, "device_id", "end_ts", misspelled("is_main", "Y")),
             items("device_attr", device_attrs, "device_id", "date_value", hidden),
         ]
     )
+
+
+def _chain_tops(tables: Tables) -> DataFrame:
+    """For each ``doc_id`` outside loops, the ``top_id`` of its chain, even if that is missing."""
+    walks = climbed(tables["billing_docs"].selectExpr("doc_id AS node", "parent_doc_id AS parent"))
+    return walks.where("NOT open").selectExpr("node AS doc_id", "coalesce(next, top) AS top_id")
