@@ -7,25 +7,31 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import date_of, due_date
 from lapsewatch.operators.copies import counted
-from lapsewatch.operators.joins import skew_join
+from lapsewatch.operators.joins import keep_known, skew_join
 from lapsewatch.operators.scans import SlicedScan
 from lapsewatch.sinks.scratch import materialized
 from lapsewatch.sources.tables import Source, Tables
 
 _DAYS_PER_MONTH = 365.25 / 12
+_PLACEHOLDER_SHARE = 1 / 50
 
 # The years to add to ``end_year`` to put any other digit in its units, tens or hundreds.
 _SLIPS = """flatten(transform(array(1, 10, 100), place ->
     transform(sequence(0, 9), digit -> int((digit - end_year div place % 10) * place))))"""
 
 
-def suspect_end_dates(spark: SparkSession, source: Source) -> DataFrame:
+def suspect_end_dates(
+    spark: SparkSession, source: Source, placeholder_terms: int = 5
+) -> DataFrame:
     """Rank the subscriptions whose end date is probably mistyped, and suggest the date meant.
 
     A term is suspect if it ends before it begins, or runs more than twice as long as is usual for
     its service, unless its document ends on that very day. Its ``score`` is higher the further it
     lies from the usual lengths; higher still if changing one digit of the year gives a length that
     many terms of the service have; and highest if that also brings it nearer to its document's end.
+
+    An end that at least ``placeholder_terms`` suspect terms share, and a fiftieth of them all, is a
+    ``placeholder`` rather than a slip. Such terms rank last, and no date is suggested for them.
     """
     tables = Tables.open(spark, source)
     days = F.datediff(due_date("end_ts"), date_of("begin_ts"))
@@ -39,21 +45,29 @@ def suspect_end_dates(spark: SparkSession, source: Source) -> DataFrame:
     )
     shape = ["service", "term_months", "end_year"]
     shapes = counted(terms.select("subscription_id", *shape).distinct().select(*shape), "terms")
-    suspects = (
+    suspects = materialized(
         terms.join(materialized(_odd_shapes(materialized(shapes))), shape)
         .where("term_months > 0 OR end_ts <= begin_ts")
         .distinct()
         .withColumn("suggested_end_ts", F.expr("end_ts + make_ym_interval(slip)"))
     )
-    documents = tables["billing_docs"].groupBy("doc_id").agg(F.max("end_ts").alias("doc_end_ts"))
+    widely = max(placeholder_terms, suspects.count() * _PLACEHOLDER_SHARE)
+    shared_ends = counted(suspects.select("end_ts"), "sharers").where(F.col("sharers") >= widely)
+    documents = keep_known(tables["billing_docs"].select("doc_id", "end_ts"), suspects, "doc_id")
+    documents = documents.groupBy("doc_id").agg(F.max("end_ts").alias("doc_end_ts"))
 
     def days_from_document(end: str) -> Column:
         return F.abs(F.datediff(due_date(end), due_date("doc_end_ts")))
 
     confirmed = days_from_document("end_ts").eqNullSafe(0) & (F.col("term_months") > 0)
     backed = days_from_document("suggested_end_ts") < days_from_document("end_ts")
+    is_slip = F.isnull("sharers")
+    fault = F.expr("IF(end_ts <= begin_ts, 'ends_before_begin', 'too_long')")
+    score = F.round(F.col("oddness") * F.when(backed, 1.5).otherwise(1), 6)
     scored = (
         skew_join(suspects, documents, "doc_id", "left")
+        # At most fifty ends can each have a fiftieth of the terms.
+        .join(F.broadcast(shared_ends), "end_ts", "left")
         .where(~confirmed)
         .select(
             "subscription_id",
@@ -61,12 +75,12 @@ def suspect_end_dates(spark: SparkSession, source: Source) -> DataFrame:
             "service_name",
             "begin_ts",
             "end_ts",
-            F.expr("IF(end_ts <= begin_ts, 'ends_before_begin', 'too_long') AS reason"),
+            F.when(is_slip, fault).otherwise("placeholder").alias("reason"),
             "term_months",
             "usual_months",
             "doc_end_ts",
-            "suggested_end_ts",
-            F.round(F.col("oddness") * F.when(backed, 1.5).otherwise(1), 6).alias("score"),
+            F.when(is_slip, F.col("suggested_end_ts")).alias("suggested_end_ts"),
+            F.when(is_slip, score).otherwise(0.0).alias("score"),
         )
     )
     by_score = scored.withColumn("trust", -F.col("score"))
