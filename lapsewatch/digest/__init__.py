@@ -5,7 +5,7 @@ from lapsewatch.digest.addressees import (
     report_counts_by_recipients,
     report_mailboxes,
 )
-from lapsewatch.digest.daily import daily_digest_run, full_digest_to_mailing_list
+from lapsewatch.digest.daily import daily_digest_run, full_digest_to_mailing_list, range_digest_run
 from lapsewatch.digest.drill import outbox_rerun_after_stop
 from lapsewatch.digest.personal import mailbox_digest_pages, recipient_digests
 from lapsewatch.digest.rendering import report_html_rows
@@ -16,6 +16,7 @@ __all__ = [
     "full_digest_to_mailing_list",
     "mailbox_digest_pages",
     "outbox_rerun_after_stop",
+    "range_digest_run",
     "recipient_digests",
     "report_counts_by_recipients",
     "report_html_rows",

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import timedelta
+from functools import partial
+from uuid import uuid4
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsewatch.digest.daily import compose_digest, digest_summary
-from lapsewatch.digest.sections import DAILY_SECTIONS
+from lapsewatch.digest.daily import DAILY_CHANNEL, daily_digest_run
+from lapsewatch.digest.message import digest_summary
 from lapsewatch.session import side_by_side
 from lapsewatch.settings import DEFAULTS, Mail, Settings
-from lapsewatch.sinks.outbox import Messages, Outbox
-from lapsewatch.sinks.scratch import Target, scratch_scope
-from lapsewatch.sources.tables import Source, Tables
+from lapsewatch.sinks.outbox import Outbox
+from lapsewatch.sinks.scratch import Target, output_folder
+from lapsewatch.sources.tables import Source
 
-DRILL_CHANNEL = "drill"
+_STOP = "stopped on purpose by the outbox drill"
 
 
 def outbox_rerun_after_stop(
@@ -29,37 +32,28 @@ def outbox_rerun_after_stop(
 ) -> DataFrame:
     """A recovery drill, to prove on a given file system that stops and reruns do no harm.
 
-    Today's digest is published with a wrong look-ahead, then tomorrow's with the right one. Today's
-    is then redone: once stopped while it is being written, and once to the end. The result is what
-    the drill's own channel of the outbox holds afterwards.
+    The daily job runs for today with a wrong look-ahead, and for tomorrow with the right one.
+    Today's run is then redone: once stopped while it writes, and once to the end. All this happens
+    in a new outbox under ``target``, and the result is what that holds afterwards.
     """
-    tables = Tables.open(spark, source)
-    outbox = Outbox(spark, target, DRILL_CHANNEL)
+    folder = output_folder(spark, target, "outbox") / f"drill-{uuid4().hex}"
+    run = partial(daily_digest_run, spark, source, target=folder.path, mail=mail)
+    outbox = Outbox(spark, folder.path, DAILY_CHANNEL)
     tomorrow = replace(settings, now=settings.now + timedelta(days=1))
-    with scratch_scope():
-        mistaken, next_day, corrected = side_by_side(
-            spark,
-            lambda run: compose_digest(spark, tables, run, mail, DAILY_SECTIONS),
-            [replace(settings, day_shift=mistaken_day_shift), tomorrow, settings],
-        )
-        outbox.publish(settings.today, mistaken)
-        outbox.publish(tomorrow.today, next_day)
-        _stop_before_the_body(outbox, settings.today, corrected)
-        outbox.publish(settings.today, corrected)
+    side_by_side(spark, run, [replace(settings, day_shift=mistaken_day_shift), tomorrow])
+
+    today = outbox.dates[settings.today]
+    in_force = today.current().folder.name
+    try:
+        # Nothing reads the subject until the envelope is written, beside the rest of the message.
+        run(settings, mail=replace(mail, subject=F.raise_error(_STOP).cast("string")))
+    except SparkRuntimeException as error:
+        if _STOP not in str(error):
+            raise
+    if today.current().folder.name != in_force:
+        raise RuntimeError(f"a stopped run replaced the message of {settings.today}")
+
+    run(settings)
     return digest_summary(outbox).select(
         "run_date", "section_no", "day_shift", "heading", "row_count", "mailing_list"
     )
-
-
-class _DrillStop(Exception):
-    """Breaks off a run on purpose."""
-
-
-def _stop_before_the_body(outbox: Outbox, run_date: date, message: Messages) -> None:
-    """Write all of a message but its lines, and check that the earlier message still stands."""
-    in_force = outbox.dates[run_date].current().folder.path
-    with suppress(_DrillStop), outbox.draft(run_date) as add:
-        add({name: rows for name, rows in message.items() if name != "lines"})
-        raise _DrillStop
-    if outbox.dates[run_date].current().folder.path != in_force:
-        raise RuntimeError(f"a stopped run replaced the message of {run_date}")

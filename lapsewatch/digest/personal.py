@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.digest.rendering import ROW_ORDER, section_rows
+from lapsewatch.digest.rendering import ROW_ORDER, section_lines
 from lapsewatch.digest.sections import ALL_SECTIONS, INTRO, NO_DATA, Section, of_section
 from lapsewatch.functions.html import escaped
 from lapsewatch.functions.text import mailboxes_or
+from lapsewatch.operators.copies import numbered_copies
 from lapsewatch.operators.joins import stacked
-from lapsewatch.operators.scans import SlicedScan
 from lapsewatch.settings import DEFAULTS, Mail, Settings
 from lapsewatch.sinks.outbox import Outbox
 from lapsewatch.sinks.scratch import Target, materialized
@@ -41,7 +41,8 @@ def recipient_digests(
     row per recipient, and ``lines``.
     """
     rows = materialized(
-        section_rows(spark, source, settings, sections)
+        section_lines(spark, source, settings, sections)
+        .drop("customer_id")
         .withColumnRenamed("group_emails", "recipient")
         .fillna({"recipient": mail.desk})
     )
@@ -62,7 +63,7 @@ def recipient_digests(
         .where("html IS NOT NULL")
     )
     lines = stacked([frames, rows.withColumn("part", F.lit(len(above_rows)))])
-    lines = SlicedScan(["recipient"]).numbered(lines, ["section_no", "part", *ROW_ORDER], "line_no")
+    lines = numbered_copies(lines, ["recipient"], ["section_no", "part", *ROW_ORDER])
     lines = lines.select("recipient", "line_no", "html")
 
     envelope = recipients.select("recipient").withColumns(_headers(mail, settings))
@@ -87,7 +88,7 @@ def mailbox_digest_pages(
     """
     share = ["mailbox", "section_no"]
     rows = (
-        materialized(section_rows(spark, source, settings, sections))
+        materialized(section_lines(spark, source, settings, sections).drop("customer_id"))
         .withColumn("mailbox", F.explode(mailboxes_or("group_emails", mail.desk)))
         .drop("group_emails")
     )
@@ -95,15 +96,14 @@ def mailbox_digest_pages(
     def page_of(line_no: str) -> Column:
         return F.expr(f"int(({line_no} - 1) div {rows_per_page} + 1)")
 
-    page_counts = rows.groupBy(*share).agg(page_of("count(*)").alias("page_count"))
+    page_counts = rows.groupBy(*share).agg(page_of("sum(copies)").alias("page_count"))
     table_html = F.concat(
         of_section(f"<table>{section.table_header}" for section in sections),
         F.expr("listagg(html) WITHIN GROUP (ORDER BY line_no)"),
         F.lit("</table>"),
     )
     pages = (
-        SlicedScan(share)
-        .numbered(rows, ROW_ORDER, "line_no")
+        numbered_copies(rows, share, ROW_ORDER)
         .groupBy(*share, page_of("line_no").alias("page_no"))
         .agg(F.count("*").cast("int").alias("row_count"), table_html.alias("table_html"))
         .join(page_counts, share)

@@ -7,13 +7,17 @@ that adaptive execution, which goes by bytes, would not see that they overload a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.scans import SlicedScan, sum_before
 from lapsewatch.session import task_count
 
 # The most copies of one row that a task writes out in one go.
 RUN_LENGTH = 10_000
+_COPIES_IN_PLACE = 100
 
 
 def counted(rows: DataFrame, name: str = "copies") -> DataFrame:
@@ -44,3 +48,20 @@ def expanded(rows: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:
     )
     copy_no = F.expr(f"explode(sequence(_first, least(_first + {run_length}, copies) - 1))")
     return runs.withColumn("copy_no", copy_no).drop("_first", "copies")
+
+
+def expanded_in_place(stored: DataFrame) -> DataFrame:
+    """As :func:`expanded` for a stored table, of which only rows with many copies are shuffled."""
+    few = stored.where(F.col("copies").between(1, _COPIES_IN_PLACE))
+    few = few.withColumn("copy_no", F.expr("explode(sequence(0L, copies - 1))")).drop("copies")
+    return few.unionByName(expanded(stored.where(F.col("copies") > _COPIES_IN_PLACE)))
+
+
+def numbered_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each row ``copies`` times, or once if that is null, with ``line_no`` from 1 in each group.
+
+    Rows are sorted while they are still counted: a running sum says where their copies belong.
+    """
+    rows = rows.withColumn("copies", F.coalesce("copies", F.lit(1)))
+    placed = SlicedScan(keys).along(rows, order, line_no=sum_before("copies"))
+    return expanded(placed).withColumn("line_no", F.expr("line_no + copy_no + 1")).drop("copy_no")

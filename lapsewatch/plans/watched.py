@@ -33,6 +33,10 @@ def within_days(settings: Settings, days: int | None = None) -> Due:
     return lambda end: due_within(end, settings.now, settings.day_shift if days is None else days)
 
 
+def on_day_or_within(settings: Settings, days: int | None) -> Due:
+    return on_due_day(settings) if days is None else within_days(settings, days)
+
+
 def active_documents(tables: Tables, codes: BillingCodes) -> DataFrame:
     """Active documents. ``contract_id`` is the direct parent, or the document itself if none."""
     active = tables["billing_docs"].where(F.col("state_id") == codes.active_state)
@@ -78,9 +82,9 @@ def with_parties(
     contracts = active_contracts(tables, codes)
     contracts = contracts.selectExpr("contract_id", "doc_code AS contract_code")
     contracts = counted_by_id(contracts, "contract_id", "copies", among).drop("copies")
-    parties = tables["doc_parties"].selectExpr("doc_id AS contract_id", "customer_id").distinct()
+    parties = tables["doc_parties"].selectExpr("doc_id AS contract_id", "customer_id")
     covered = skew_join(documents, contracts, "contract_id")
-    return skew_join(covered, keep_known(parties, among, "contract_id"), "contract_id")
+    return skew_join(covered, keep_known(parties, among, "contract_id").distinct(), "contract_id")
 
 
 def top_level_subscriptions(tables: Tables) -> DataFrame:

@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The path with its scheme and from the root, as it holds on any machine."""

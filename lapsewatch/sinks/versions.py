@@ -1,8 +1,9 @@
 """All-or-nothing writes: each attempt gets its own folder and counts once it has a marker.
 
-Nothing is overwritten or renamed, so this holds on object stores too, and a reader is never cut
-off by a writer. A table takes one writer at a time. What earlier runs left behind is invisible to
-readers but is never deleted here; :meth:`Versions.stale` lists it for a retention job.
+Nothing is overwritten or renamed, so this holds on object stores too. A table takes one writer at a
+time. Once a version is published, those that it replaces are *retired*: removed if this very
+application wrote them, and otherwise marked as superseded and listed by :meth:`Versions.stale` for
+a retention job.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql import DataFrame
 
 from lapsewatch.sinks.folders import Folder, OwnFolder
 
-PUBLISHED = "_PUBLISHED"
+PUBLISHED, SUPERSEDED = "_PUBLISHED", "_SUPERSEDED"
 FULL, PATCH = "full", "patch"
 _VERSION_NAME = re.compile(rf"v(\d{{10}})-({FULL}|{PATCH})-[0-9a-f]+")
 
+# The versions that this application has published and not yet retired, by their unique names.
+_own_versions: dict[str, OwnFolder] = {}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -33,6 +37,15 @@ class Version:
         """The rows of the version, or of one of its tables if it has several."""
         return self.folder.spark.read.parquet(f"{self.folder.path}/{table}")
 
+    def in_force(self) -> bool:
+        return (self.folder / PUBLISHED).exists() and not (self.folder / SUPERSEDED).exists()
+
+    def retire(self) -> None:
+        # The marker comes first, since removing a folder can stop halfway.
+        self.folder.mark(SUPERSEDED)
+        if own := _own_versions.pop(self.folder.name, None):
+            own.discard()
+
 
 class Versions:
     """The numbered versions of one table, or of a set of tables that change together."""
@@ -46,8 +59,8 @@ class Versions:
                 yield Version(int(parts[1]), parts[2], self.root / name)
 
     def published(self) -> Iterator[Version]:
-        """Finished versions, newest first."""
-        return (version for version in self._attempts() if (version.folder / PUBLISHED).exists())
+        """The versions in force, newest first."""
+        return filter(Version.in_force, self._attempts())
 
     def latest(self) -> Version | None:
         return next(self.published(), None)
@@ -64,6 +77,10 @@ class Versions:
     def current(self) -> Version:
         return self.live()[-1]
 
+    def read_all(self) -> DataFrame:
+        """The rows of a table whose patches only add to it."""
+        return self.root.spark.read.parquet(*(version.folder.path for version in self.live()))
+
     def reached(self, number: int) -> bool:
         """Whether version ``number`` is already part of the table, so that a replay can skip it."""
         latest = self.latest()
@@ -79,7 +96,10 @@ class Versions:
 
     @contextmanager
     def draft(self, number: int | None = None, kind: str = FULL) -> Iterator[OwnFolder]:
-        """A new folder that is published if the ``with`` block ends well, and dropped if not."""
+        """A new folder that is published if the ``with`` block ends well, and dropped if not.
+
+        A full version retires all that were in force before it.
+        """
         if number is None:
             latest = self.latest()
             number = 0 if latest is None else latest.number + 1
@@ -89,7 +109,11 @@ class Versions:
         except BaseException:
             folder.discard()
             raise
+        replaced = list(self.published()) if kind == FULL else []
         folder.mark(PUBLISHED)
+        _own_versions[folder.name] = folder
+        for version in replaced:
+            version.retire()
 
     def publish(self, rows: DataFrame, number: int | None = None, kind: str = FULL) -> None:
         with self.draft(number, kind) as folder:
