@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.catalog import JOBS
+from lapsewatch.digest.sections import SECTIONS_BY_NAME, Section
 from lapsewatch.session import build_session
 from lapsewatch.settings import DEFAULTS, BillingCodes, Corrections, Mail, Settings
 from lapsewatch.sinks.folders import Folder
@@ -23,15 +24,32 @@ from lapsewatch.sources.tables import Source
 from lapsewatch.streaming.feed import Pace
 
 STALE_FOLDERS = "stale_folders"
+_DESK = "desk"
+_REPORT_NAMES = ", ".join(SECTIONS_BY_NAME)
+
+
+def _section(name: str) -> Section:
+    if name not in SECTIONS_BY_NAME:
+        raise ArgumentTypeError(f"{name!r} is none of {_REPORT_NAMES}")
+    return SECTIONS_BY_NAME[name]
+
 
 # How a job's own parameters are read from the command line, by their annotation.
 _OPTION_FORMS = {
     "int": {"type": int},
     "int | None": {"type": int},
     "float": {"type": float},
-    "date | None": {"type": date.fromisoformat},
+    "date": {"type": date.fromisoformat, "required": True},
+    "datetime": {"type": datetime.fromisoformat, "required": True, "help": "local time"},
     "Sequence[int]": {"type": int, "nargs": "+"},
     "str | PathLike[str]": {"required": True},
+    "Source | None": {"help": "folder of tables (default: the *_later tables of the source)"},
+    "Report": {"type": lambda name: _section(name).report, "help": f"one of {_REPORT_NAMES}"},
+    "Sequence[Section]": {"type": _section, "nargs": "+", "help": f"some of {_REPORT_NAMES}"},
+    "Section | None": {
+        "type": lambda name: None if name == _DESK else _section(name),
+        "help": f"the section whose list gets the message, or '{_DESK}' for --recipient",
+    },
 }
 
 
@@ -75,7 +93,6 @@ def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None
         command.add_argument("--interval", help="keep running at this interval, such as '1 minute'")
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         command.add_argument("--state-partitions", type=int)
-        command.add_argument("--horizon", help="keep state only this long, such as '30 days'")
     else:
         source.add_argument("--snapshots", help="folder of snapshots, of which today's is read")
         source.add_argument("--database", type=Path, help="JSON file with the fields of a Database")

@@ -23,10 +23,9 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def as_utc(moment: str) -> Column:
-    """A local time read as UTC, for watermarks. A cast would go by the session's zone."""
-    seconds = f"CAST({moment} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(19, 6))"
-    return F.expr(f"timestamp_seconds({seconds})")
+def day_number(moment: Column | str) -> Column:
+    """The date as an integer, by which Parquet can skip rows. It cannot by a local time."""
+    return F.unix_date(F.to_date(moment))
 
 
 def date_of(moment: str) -> Column:

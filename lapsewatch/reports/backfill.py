@@ -40,17 +40,16 @@ def missed_days_backfill(
     source: Source,
     settings: Settings = DEFAULTS,
     target: Target = None,
-    first_run: date | None = None,
-    last_run: date | None = None,
+    first_run: date = DEFAULTS.today,
+    last_run: date = DEFAULTS.days_ahead(DAYS_PER_PASS - 1),
     days_per_pass: int = DAYS_PER_PASS,
 ) -> DataFrame:
     """Write the notices of every run from ``first_run`` to ``last_run``, a folder for each date.
 
-    By default these are the 31 runs from today on. One pass over the tables serves many dates, and
-    its dates are published together. A restart works only on the dates that are still missing.
+    One pass over the tables serves many dates, and its dates are published together. A restart
+    works only on the dates that are still missing. As a date is done for good, the two bounds never
+    follow the clock, and the command line insists on both.
     """
-    first_run = first_run or settings.today
-    last_run = last_run or first_run + timedelta(days=DAYS_PER_PASS - 1)
     if last_run < first_run:
         raise ValueError(f"last_run {last_run} is before first_run {first_run}")
     tables = Tables.open(spark, source)

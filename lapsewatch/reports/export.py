@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators.copies import expanded
+from lapsewatch.plans.watched import on_day_or_within
 from lapsewatch.reports.layout import SUBSCRIPTIONS, Report
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.csv_files import ROWS_PER_FILE, read_csv, write_csv
@@ -20,13 +21,15 @@ def labelled_report_export(
     target: Target = None,
     report: Report = SUBSCRIPTIONS,
     rows_per_file: int = ROWS_PER_FILE,
+    days: int | None = None,
 ) -> DataFrame:
     """Export a report as CSV files under its Russian labels, and return what the files hold.
 
     Rows ascend by end time and then by their other cells. The result is read from the files, with
-    ``line_no`` for each row's place in them.
+    ``line_no`` for each row's place in them. With ``days``, the report lists what ends within that
+    many days, and not what ends on the due day.
     """
-    lines = report.lines(Tables.open(spark, source), settings)
+    lines = report.lines(Tables.open(spark, source), settings, on_day_or_within(settings, days))
     rows = expanded(lines.select(report.item_id, *report.cells, "copies"))
     order = dict.fromkeys(["end_ts", *report.cells, report.item_id, "copy_no"])
     ordered = rows.orderBy(*order).select(*report.cells)

@@ -1,55 +1,92 @@
-"""A stored table that takes updates and deletes by key."""
+"""A stored table that takes updates and deletes by key, at a cost that follows their number."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.joins import skew_join, stacked
+from lapsewatch.operators.joins import stacked
 from lapsewatch.sinks.folders import Folder
-from lapsewatch.sinks.versions import PATCH, Versions
+from lapsewatch.sinks.versions import FULL, PATCH, Versions
 
-MOST_PATCHES = 16
+FOLD_EVERY = 8
+_PAGE_ROWS = 1000
+_MOST_RANGES = 128
+
+
+def covering(rows: DataFrame, column: str) -> Column:
+    """A test that all values of an integer ``column`` of a stored table pass, and few others.
+
+    It is a bounded number of ranges, which Parquet checks against the least and greatest value of
+    each file and page. So it skips nearly all of a table that is sorted by that column.
+    """
+    for ignored_bits in range(0, 64, 6):
+        block = F.shiftright(F.col(column).cast("long"), ignored_bits)
+        blocks = rows.dropna(subset=column).groupBy(block)
+        ranges = blocks.agg(F.min(column), F.max(column)).take(_MOST_RANGES + 1)
+        if len(ranges) <= _MOST_RANGES:
+            break
+    tests = [f"({column} >= {low} AND {column} <= {high})" for _, low, high in ranges]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 class KeyedTable:
-    """A full copy plus patches, so that a small change to a large table is a small write.
+    """A starting copy that is never rewritten, plus patches; all sorted by ``order``.
 
-    After ``most_patches`` patches, the next change writes a new full copy.
+    Every eighth patch takes in the seven before it, every 64th the 63 before it, and so on. So both
+    the number of patches and the times that a row is rewritten grow with the logarithm of the
+    number of changes.
     """
 
-    def __init__(self, root: Folder, key: Sequence[str], most_patches: int = MOST_PATCHES):
+    def __init__(
+        self, root: Folder, key: Sequence[str], order: Sequence[str] = (), fold: int = FOLD_EVERY
+    ):
         self.versions = Versions(root)
-        self.key = list(key)
-        self.most_patches = most_patches
+        self.key, self.order, self.fold = list(key), list(order or key), fold
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Store the starting copy, unless the table has been started before."""
+        if not self.versions.reached(0):
+            self._publish(rows, 0, FULL)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those that have the distinct ids in ``only``."""
-        layers = [version.read() for version in self.versions.live()]
-        if only is not None:
-            layers = [skew_join(layer, only, only.columns, "left_semi") for layer in layers]
-        return self._overlaid(*layers)
+    def read(self, narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``narrowed`` filters each layer before the layers are put together.
+
+        If it keeps a row, it has to keep whatever has replaced that row since.
+        """
+        start, *patches = (narrowed(version.read()) for version in self.versions.live())
+        if not patches:
+            return start
+        changed = self._newest(patches)
+        untouched = start.join(stacked(patches).select(*self.key), self.key, "left_anti")
+        return changed.where("_kept").select(*start.columns).unionByName(untouched)
 
     def change(
         self, upserts: DataFrame, removals: DataFrame | None = None, number: int | None = None
     ) -> None:
-        """Remove the keys in ``removals``, then add or replace ``upserts``, as one new version."""
+        """Remove the rows ``removals``, then add or replace ``upserts``, as one new version."""
         patch = upserts.withColumn("_kept", F.lit(True))
         if removals is not None:
-            patch = stacked([patch, removals.select(*self.key, F.lit(False).alias("_kept"))])
+            patch = stacked([patch, removals.withColumn("_kept", F.lit(False))])
         live = self.versions.live()
-        if len(live) <= self.most_patches:
-            self.versions.publish(patch, number, PATCH)
-        else:
-            self.versions.publish(self._overlaid(*(each.read() for each in live), patch), number)
+        number, span = number or live[-1].number + 1, 1
+        while number % (span * self.fold) == 0:
+            span *= self.fold
+        folded = [version for version in live if version.number > number - span]
+        if folded:
+            patch = self._newest([*(version.read() for version in folded), patch])
+        self._publish(patch, number, PATCH)
+        for version in folded:
+            version.retire()
 
-    def _overlaid(self, full: DataFrame, *patches: DataFrame) -> DataFrame:
-        if not patches:
-            return full
-        changes = stacked(patch.withColumn("_layer", F.lit(n)) for n, patch in enumerate(patches))
-        newest = F.max_by(F.struct(*full.columns, "_kept"), F.struct("_layer", "_kept"))
-        changed = changes.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
-        untouched = full.join(changes.select(*self.key), self.key, "left_anti")
-        return changed.where("_kept").drop("_kept").unionByName(untouched)
+    def _newest(self, patches: Sequence[DataFrame]) -> DataFrame:
+        layers = stacked(patch.withColumn("_layer", F.lit(n)) for n, patch in enumerate(patches))
+        newest = F.max_by(F.struct(*patches[0].columns), F.struct("_layer", "_kept"))
+        return layers.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
+
+    def _publish(self, rows: DataFrame, number: int, kind: str) -> None:
+        writer = rows.orderBy(*self.order).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        with self.versions.draft(number, kind) as folder:
+            writer.mode("append").parquet(folder.path)

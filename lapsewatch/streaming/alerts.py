@@ -7,14 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import date_of, due_date
+from lapsewatch.functions.dates import date_of, day_number, due_date
 from lapsewatch.functions.text import empty_as_null
 from lapsewatch.operators.intervals import merged_intervals
 from lapsewatch.operators.joins import skew_join
 from lapsewatch.operators.scans import Scan, scan_groups
 from lapsewatch.plans.recipients import customer_directory
 from lapsewatch.settings import DEFAULTS, Settings
-from lapsewatch.sinks.keyed import KeyedTable
+from lapsewatch.sinks.keyed import KeyedTable, covering
 from lapsewatch.sinks.scratch import Target, materialized, output_folder
 from lapsewatch.sinks.versions import PATCH, Versions
 from lapsewatch.sources.tables import Tables
@@ -25,7 +25,6 @@ from lapsewatch.streaming.feed import (
     no_changes,
     read_feed,
     run_batches,
-    run_stream,
 )
 
 
@@ -55,7 +54,7 @@ def stream_due_alerts(
             .withColumn("days_left", F.datediff(due_date("end_ts"), date_of("changed_ts")))
             .where(F.col("days_left") <= settings.day_shift)
         )
-        return first_deliveries(ending_soon, pace).select(
+        return ending_soon.select(
             "change_id", "subscription_id", "customer_id", "changed_ts", "end_ts", "days_left"
         )
 
@@ -63,9 +62,9 @@ def stream_due_alerts(
         outbox.publish(skew_join(batch, directory, "customer_id"), number, PATCH)
 
     outbox.start_from(skew_join(urgent(no_changes(spark)), directory, "customer_id"))
-    arrivals = urgent(read_feed(spark, source, pace))
-    run_batches(arrivals.writeStream, home, pace, outbox, append)
-    return spark.read.parquet(*(batch.folder.path for batch in outbox.live()))
+    arrivals = first_deliveries(urgent(read_feed(spark, source, pace)))
+    run_batches(arrivals, home, pace, outbox, append)
+    return outbox.read_all()
 
 
 def stream_customer_change_bursts(
@@ -77,15 +76,16 @@ def stream_customer_change_bursts(
 ) -> DataFrame:
     """Bundle each customer's changes into bursts, ended by a break of more than ``pause``.
 
-    A new change is a burst of one. Each batch is merged with the stored bursts of its customers, so
+    A new change is a burst of one. Each batch is merged with the stored bursts that it reaches, so
     a change of any lateness can lengthen a burst or unite two. Spark's session windows would have
     to drop late changes or emit everything each time, and would keep a customer in one task.
     """
     home = output_folder(spark, target, "change-bursts")
     bursts = KeyedTable(home / "bursts", ["customer_id", "first_ts"])
 
-    def bursts_of_one(changes: DataFrame) -> DataFrame:
-        return first_deliveries(changes.where("customer_id IS NOT NULL"), pace).selectExpr(
+    def counted_once(changes: DataFrame) -> DataFrame:
+        return changes.where("customer_id IS NOT NULL").selectExpr(
+            "change_id",
             "customer_id",
             "changed_ts AS first_ts",
             "changed_ts AS last_ts",
@@ -94,19 +94,30 @@ def stream_customer_change_bursts(
             "IF(change_type = 'D', NULL, end_ts) AS earliest_end_ts",
         )
 
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("open_until_day", day_number(F.col("last_ts") + F.lit(pause)))
+
     def merge(rows: DataFrame, scan: Scan) -> DataFrame:
         measures = {"change_count": F.sum, "delete_count": F.sum, "earliest_end_ts": F.min}
         return merged_intervals(rows, scan, "first_ts", "last_ts", pause, **measures)
 
     def absorb(batch: DataFrame, number: int) -> None:
-        stored = materialized(bursts.read(only=batch.select("customer_id").distinct()))
-        merged = scan_groups(stored.unionByName(batch), ["customer_id"], merge)
-        bursts.change(merged, removals=stored, number=number)
+        first_day = batch.agg(F.min(day_number("first_ts"))).first()[0]
+        near = covering(batch, "customer_id") & (F.col("open_until_day") >= first_day)
+        spans = batch.groupBy("customer_id").agg(
+            (F.min("first_ts") - F.lit(pause)).alias("since"),
+            (F.max("last_ts") + F.lit(pause)).alias("until"),
+        )
+        reached = skew_join(bursts.read(lambda rows: rows.where(near)), spans, "customer_id")
+        reached = reached.where("last_ts >= since AND first_ts <= until").select(*batch.columns)
+        reached = materialized(reached)
+        merged = scan_groups(reached.unionByName(batch), ["customer_id"], merge)
+        bursts.change(dated(merged), removals=dated(reached), number=number)
 
-    bursts.versions.start_from(bursts_of_one(no_changes(spark)))
-    arrivals = bursts_of_one(read_feed(spark, source, pace))
-    run_batches(arrivals.writeStream, home, pace, bursts.versions, absorb)
-    return bursts.read()
+    bursts.start_from(dated(counted_once(no_changes(spark)).drop("change_id")))
+    arrivals = first_deliveries(counted_once(read_feed(spark, source, pace))).drop("change_id")
+    run_batches(arrivals, home, pace, bursts.versions, absorb)
+    return bursts.read().drop("open_until_day")
 
 
 def stream_replaced_subscriptions(
@@ -118,49 +129,65 @@ def stream_replaced_subscriptions(
 ) -> DataFrame:
     """Pair each deleted subscription with the new ones entered on its device soon after.
 
-    Such a pair is a change of service, not a loss. Either change may arrive first. The date is part
-    of the join key, so a busy device is spread out and only neighbouring days are compared. Pairs
-    are appended to the table ``pairs`` in ``target``, which is returned.
+    Such a pair is a change of service, not a loss. Either change may arrive first, so each batch is
+    joined with itself and with the stored changes of its devices on neighbouring days. That is an
+    ordinary join, in which a busy device can be split over tasks. Every batch adds a numbered
+    folder to the table ``pairs`` in ``target``. The result is the whole table.
     """
     home = output_folder(spark, target, "replacements")
-    changes = read_feed(spark, source, pace).dropna(subset=["customer_id", "device_id"])
-
-    def of_type(change_type: str, change_id: str, moment: str, age: str) -> DataFrame:
-        return first_deliveries(changes.where(F.col("change_type") == change_type), pace).select(
-            "customer_id",
-            "device_id",
-            F.col("change_id").alias(change_id),
-            F.col("changed_ts").alias(moment),
-            F.col("event_time").alias(f"{age}_time"),
-            F.col("subscription_id").alias(f"{age}_id"),
-            empty_as_null("service_name").alias(f"{age}_service"),
-        )
-
-    deadline = F.col("deleted_ts") + F.lit(within)
-    deletes = of_type("D", "delete_change_id", "deleted_ts", "old").withColumn(
-        "day", F.explode(F.sequence(date_of("deleted_ts"), deadline.cast("date")))
-    )
-    inserts = of_type("I", "insert_change_id", "inserted_ts", "new").withColumn(
-        "day", date_of("inserted_ts")
-    )
-    slack = f"INTERVAL {within.days + 2} DAYS"
-    pairs = (
-        deletes.join(inserts, ["customer_id", "device_id", "day"])
-        .where(F.col("inserted_ts").between(F.col("deleted_ts"), deadline))
-        .where("old_id <> new_id")
-        # Looser than the test above, and only there to tell Spark when it may drop state.
-        .where(f"new_time >= old_time - {slack} AND new_time <= old_time + {slack}")
-        .select(
-            "delete_change_id",
-            "insert_change_id",
+    pairs = Versions(home / "pairs")
+    seen = KeyedTable(home / "changes", ["change_id", "day"], ["day", "device_id", "change_id"])
+
+    def pair_up(batch: DataFrame, number: int) -> None:
+        # The changes are stored last. After a stop between the two writes, the replayed batch
+        # finds its pairs already there.
+        if not pairs.reached(number):
+            near = covering(batch, "day") & covering(batch, "device_id")
+            earlier = seen.read(lambda rows: rows.where(near))
+            new_deletes = replacements(batch, batch.unionByName(earlier), within)
+            pairs.publish(new_deletes.union(replacements(earlier, batch, within)), number, PATCH)
+        seen.change(batch, number=number)
+
+    nothing = _on_each_day(_deletes_and_inserts(no_changes(spark)), within)
+    seen.start_from(nothing)
+    pairs.start_from(replacements(nothing, nothing, within))
+    arrivals = first_deliveries(_deletes_and_inserts(read_feed(spark, source, pace)))
+    run_batches(_on_each_day(arrivals, within), home, pace, seen.versions, pair_up)
+    return pairs.read_all()
+
+
+def _deletes_and_inserts(changes: DataFrame) -> DataFrame:
+    placed = changes.where("change_type IN ('D', 'I')").dropna(subset=["customer_id", "device_id"])
+    service = empty_as_null("service_name").alias("service")
+    ids = ["change_id", "customer_id", "device_id", "subscription_id"]
+    return placed.select(*ids, "change_type", "changed_ts", service)
+
+
+def _on_each_day(changes: DataFrame, within: timedelta) -> DataFrame:
+    """An insert under its own ``day``, and a delete under each on which it can be replaced."""
+    last = F.when(F.col("change_type") == "D", F.col("changed_ts") + F.lit(within))
+    days = F.sequence(day_number("changed_ts"), day_number(F.coalesce(last, "changed_ts")))
+    return changes.withColumn("day", F.explode(days))
+
+
+def replacements(deletes: DataFrame, inserts: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs of a delete among the first changes and an insert among the second."""
+    place = ["customer_id", "device_id", "day"]
+    old = deletes.where("change_type = 'D'").selectExpr(*place, "struct(*) AS old")
+    new = inserts.where("change_type = 'I'").selectExpr(*place, "struct(*) AS new")
+    deleted = F.col("old.changed_ts")
+    return (
+        skew_join(old, new, place)
+        .where(F.col("new.changed_ts").between(deleted, deleted + F.lit(within)))
+        .where("old.subscription_id <> new.subscription_id")
+        .selectExpr(
+            "old.change_id AS delete_change_id",
+            "new.change_id AS insert_change_id",
             "customer_id",
             "device_id",
-            "deleted_ts",
-            "inserted_ts",
-            "old_service",
-            "new_service",
+            "old.changed_ts AS deleted_ts",
+            "new.changed_ts AS inserted_ts",
+            "old.service AS old_service",
+            "new.service AS new_service",
         )
     )
-    path = (home / "pairs").path
-    run_stream(pairs.writeStream.format("parquet").option("path", path), home, pace)
-    return spark.read.schema(pairs.schema).parquet(path)

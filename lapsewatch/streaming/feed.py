@@ -1,7 +1,7 @@
 """Reading the change feed as a stream, and running a streaming job from its checkpoint.
 
-By default no job sets a watermark: a change may be any amount late, and none is dropped for that.
-State then grows with the feed, so it is kept in RocksDB on the executors' disks.
+No job sets a watermark: a change may be any amount late, and none is dropped for that. State
+therefore grows with the feed, so it is kept in RocksDB, backed by the checkpoint.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lapsewatch.functions.dates import as_utc
 from lapsewatch.session import overridden, task_count
 from lapsewatch.sinks.folders import Folder
 from lapsewatch.sinks.scratch import materialized, scratch_scope
@@ -38,16 +38,11 @@ class Pace:
     Without an ``interval``, such as ``"1 minute"``, it works off what has arrived and returns; with
     one it runs until it is stopped. ``state_partitions`` is fixed by a job's first run; by default
     it follows the size of the cluster.
-
-    ``horizon``, such as ``"30 days"``, is a promise that no change reaches the feed folder that far
-    behind the newest ``changed_ts``. Older rows can then only be redeliveries, so they are dropped,
-    and no state is kept for longer. It too is fixed by the first run.
     """
 
     interval: str | None = None
     files_per_batch: int = 1000
     state_partitions: int | None = None
-    horizon: str | None = None
 
 
 def read_feed(spark: SparkSession, source: FeedFolder, pace: Pace) -> DataFrame:
@@ -67,16 +62,24 @@ def no_changes(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[CHANGE_FEED]).limit(0)
 
 
-def first_deliveries(changes: DataFrame, pace: Pace) -> DataFrame:
-    """Each change once, with ``event_time``, which carries the watermark if there is a horizon."""
-    timed = changes.withColumn("event_time", as_utc("changed_ts"))
-    if pace.horizon is None:
-        return timed.dropDuplicates(["change_id"])
-    watermarked = timed.withWatermark("event_time", pace.horizon)
-    return watermarked.dropDuplicates(["change_id", "event_time"])
+def first_deliveries(changes: DataFrame) -> DataFrame:
+    """Each ``change_id`` once, in the first batch that brings it, however late that is.
+
+    Unlike ``dropDuplicates``, an aggregate folds redeliveries before the shuffle, so a change that
+    is delivered a billion times does not overload a task. All rows of a batch have the same current
+    time, hence a change is new if its first and last time are one.
+    """
+    values = (F.max(name).alias(name) for name in changes.columns if name != "change_id")
+    return (
+        changes.withColumn("batch_time", F.current_timestamp())
+        .groupBy("change_id")
+        .agg(*values, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
-def run_stream(writer: DataStreamWriter, home: Folder, pace: Pace) -> None:
+def _run_stream(writer: DataStreamWriter, home: Folder, pace: Pace) -> None:
     """Start or resume the query whose checkpoint is in ``home``, and wait for it to end."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     partitions = str(pace.state_partitions or task_count(home.spark))
@@ -90,7 +93,7 @@ def run_stream(writer: DataStreamWriter, home: Folder, pace: Pace) -> None:
 
 
 def run_batches(
-    writer: DataStreamWriter,
+    updates: DataFrame,
     home: Folder,
     pace: Pace,
     result: Versions,
@@ -112,4 +115,4 @@ def run_batches(
 
     if result.reached(1) and not (home / "checkpoint").exists():
         raise FileNotFoundError(f"{home.path} has results but has lost its checkpoint")
-    run_stream(writer.foreachBatch(once), home, pace)
+    _run_stream(updates.writeStream.outputMode("update").foreachBatch(once), home, pace)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.changes.mirror import Mirror
-from lapsewatch.functions.dates import due_date, ends_after, first_run_date, hour_start
+from lapsewatch.changes.mirror import Mirror, latest_changes
+from lapsewatch.functions.dates import day_number, due_date, ends_after, first_run_date, hour_start
 from lapsewatch.operators.joins import stacked
 from lapsewatch.settings import DEFAULTS, Settings
-from lapsewatch.sinks.keyed import KeyedTable
+from lapsewatch.sinks.keyed import KeyedTable, covering
 from lapsewatch.sinks.scratch import Target, materialized, output_folder
 from lapsewatch.sinks.versions import Versions
 from lapsewatch.sources.tables import Tables
@@ -28,13 +28,14 @@ def stream_subscription_mirror(
 ) -> DataFrame:
     """Keep a live copy of the subscriptions, whatever the order in which changes arrive.
 
-    The copy starts from the extract and is its own state: a batch writes only the rows it alters.
+    The copy starts from the extract. Spark's state has the deciding change of each subscription, so
+    a batch reads nothing of the copy and writes only the subscriptions that it names.
     """
     home = output_folder(spark, target, "mirror")
     mirror = Mirror(home / "subscriptions")
     mirror.start_from(Tables.open(spark, source).raw("subscriptions"))
-    changes = read_feed(spark, source, pace)
-    run_batches(changes.writeStream, home, pace, mirror.table.versions, mirror.merge)
+    deciding = latest_changes(read_feed(spark, source, pace))
+    run_batches(deciding, home, pace, mirror.table.versions, mirror.store)
     return mirror.rows()
 
 
@@ -47,8 +48,8 @@ def stream_expiry_calendar(
 ) -> DataFrame:
     """Keep the number of subscriptions per due date current, beside the number in the extract.
 
-    A narrow mirror remembers each subscription's end. When a batch moves one, the calendar takes it
-    off the old date and puts it on the new one; nothing is counted again from the start.
+    A narrow mirror remembers each subscription's end, and a batch reads only the ranges of it that
+    it names. When it moves an end, the calendar takes it off the old date and puts it on the new.
     """
     home = output_folder(spark, target, "expiry-calendar")
     calendar = Versions(home / "calendar")
@@ -81,8 +82,10 @@ def stream_expiry_calendar(
     mirror.start_from(Tables.open(spark, source).raw("subscriptions").where(coming()))
     if not calendar.reached(0):
         publish_sums([counts(mirror.table.read(), 1, 1)], 0)
-    changes = read_feed(spark, source, pace)
-    run_batches(changes.writeStream, home, pace, mirror.table.versions, apply)
+    changes = read_feed(spark, source, pace).select(
+        "subscription_id", "change_id", "change_type", "changed_ts", *mirror.values
+    )
+    run_batches(changes, home, pace, mirror.table.versions, apply)
     return calendar.current().read()
 
 
@@ -98,25 +101,34 @@ def stream_hourly_changes(
     Daily runs start at the time of day of ``settings.now``.
     """
     home = output_folder(spark, target, "hourly-changes")
-    hours = KeyedTable(home / "hours", ["hour_start", "change_type"])
+    key = ["hour_start", "change_type"]
+    hours = KeyedTable(home / "hours", key)
     run_time = settings.now.time()
     missed = first_run_date("received_ts", run_time) > first_run_date("changed_ts", run_time)
 
-    def per_hour(changes: DataFrame) -> DataFrame:
-        return (
-            first_deliveries(changes, pace)
-            .groupBy(hour_start("changed_ts").alias("hour_start"), "change_type")
-            .agg(
-                F.count("*").alias("change_count"),
-                F.count_if(missed).alias("missed_run_count"),
-                F.max("received_ts").alias("last_received_ts"),
-            )
+    def counts_of_one(changes: DataFrame) -> DataFrame:
+        return changes.select(
+            hour_start("changed_ts").alias("hour_start"),
+            "change_type",
+            day_number("changed_ts").alias("day"),
+            F.lit(1).cast("long").alias("change_count"),
+            missed.cast("long").alias("missed_run_count"),
+            F.col("received_ts").alias("last_received_ts"),
         )
 
-    def apply(updated: DataFrame, number: int) -> None:
-        hours.change(updated, number=number)
+    def add(batch: DataFrame, number: int) -> None:
+        near = covering(batch, "day")
+        stored = hours.read(lambda rows: rows.where(near))
+        touched = stored.join(batch.select(*key).distinct(), key, "left_semi")
+        sums = batch.unionByName(touched).groupBy(*key, "day").agg(
+            F.sum("change_count").alias("change_count"),
+            F.sum("missed_run_count").alias("missed_run_count"),
+            F.max("last_received_ts").alias("last_received_ts"),
+        )
+        hours.change(sums, number=number)
 
-    hours.versions.start_from(per_hour(no_changes(spark)))
-    updates = per_hour(read_feed(spark, source, pace)).writeStream.outputMode("update")
-    run_batches(updates, home, pace, hours.versions, apply)
-    return hours.read()
+    hours.start_from(counts_of_one(no_changes(spark)))
+    feed = read_feed(spark, source, pace)
+    stamps = feed.select("change_id", "change_type", "changed_ts", "received_ts")
+    run_batches(counts_of_one(first_deliveries(stamps)), home, pace, hours.versions, add)
+    return hours.read().drop("day")

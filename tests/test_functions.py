@@ -51,8 +51,7 @@ def test_a_time_that_the_session_zone_skips_stays_as_it_is(spark):
     skipped = frame(spark, [("2024-03-10 02:30:15.750000",)], "moment timestamp_ntz")
     derived = skipped.select(html.time_text("moment"), dates.hour_start("moment"))
     assert tuples(derived) == [("2024-03-10 02:30:15", at("2024-03-10 02:00"))]
-    in_utc = at("2024-03-10 02:30:15.750+00:00")
-    assert tuples(skipped.select(dates.as_utc("moment"))) == [(in_utc,)]
+    assert tuples(skipped.select(dates.day_number("moment"))) == [(19_792,)]
 
 
 def test_a_run_takes_what_arrives_at_its_very_start(spark):

@@ -7,9 +7,9 @@ import pytest
 
 from lapsewatch.sinks.csv_files import read_csv, write_csv
 from lapsewatch.sinks.folders import Folder, OwnFolder
-from lapsewatch.sinks.keyed import KeyedTable
+from lapsewatch.sinks.keyed import KeyedTable, covering
 from lapsewatch.sinks.scratch import materialized, scratch_scope, shared_folder
-from lapsewatch.sinks.versions import PUBLISHED, Versions, stale_folders
+from lapsewatch.sinks.versions import PUBLISHED, SUPERSEDED, Versions, stale_folders
 from tests.awkward import TEXTS
 from tests.support import assert_same_rows, at, frame, tuples
 
@@ -24,20 +24,27 @@ def test_a_failed_draft_is_dropped_and_the_earlier_version_stays(spark, tmp_path
     assert len(list(tmp_path.iterdir())) == 1
 
 
-def test_what_a_killed_run_left_is_ignored_then_listed_but_not_deleted(spark, tmp_path):
+def test_what_other_runs_left_is_superseded_and_listed_but_not_deleted(spark, tmp_path):
     versions = Versions(Folder(spark, tmp_path / "table"))
-    versions.publish(spark.range(1))
-    first = versions.current().folder.path
-    versions.publish(spark.range(5))
-    killed = versions.current().folder.path
-    Path(killed, PUBLISHED).unlink()
+    first, killed = (f"{versions.root.path}/v{number:010d}-full-0a" for number in (0, 1))
+    spark.range(1).write.parquet(first)
+    Path(first, PUBLISHED).touch()
+    spark.range(5).write.parquet(killed)
 
     assert versions.current().read().count() == 1
     assert versions.stale() == []
     versions.publish(spark.range(2))
     assert versions.current().read().count() == 2
     assert list(stale_folders(Folder(spark, tmp_path))) == [first, killed]
-    assert Path(first).exists() and Path(killed).exists()
+    assert Path(first, SUPERSEDED).exists() and Path(killed).exists()
+    assert len(list(versions.published())) == 1
+
+
+def test_a_version_that_this_application_wrote_goes_when_it_is_replaced(spark, tmp_path):
+    for rows in (1, 2):
+        Versions(Folder(spark, tmp_path)).publish(spark.range(rows))
+    (only,) = tmp_path.iterdir()
+    assert spark.read.parquet(str(only)).count() == 2
 
 
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
@@ -46,20 +53,27 @@ def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
         OwnFolder(Folder(spark, tmp_path), "theirs")
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_full_copies(spark, tmp_path):
+def test_a_keyed_table_behaves_like_a_dictionary_while_patches_are_folded(spark, tmp_path):
     rng, schema = random.Random(0), "id long, value int"
     expected = dict.fromkeys(range(8), -1)
-    table = KeyedTable(Folder(spark, tmp_path), ["id"], most_patches=2)
-    table.versions.start_from(frame(spark, expected.items(), schema))
+    table = KeyedTable(Folder(spark, tmp_path), ["id"], fold=2)
+    table.start_from(frame(spark, expected.items(), schema))
     for step in range(5):
         removed = rng.sample(range(12), 3)
         upserts = dict.fromkeys(rng.sample(range(12), 4), step)
         expected = {key: value for key, value in expected.items() if key not in removed} | upserts
         table.change(frame(spark, upserts.items(), schema), frame(spark, zip(removed), "id long"))
         assert_same_rows(table.read(), expected.items())
-    assert [version.number for version in table.versions.live()] == [3, 4, 5]
+    assert [version.number for version in table.versions.live()] == [0, 4, 5]
     low_keys = [row for row in expected.items() if row[0] < 5]
-    assert_same_rows(table.read(only=spark.range(5)), low_keys)
+    assert_same_rows(table.read(lambda rows: rows.where("id < 5")), low_keys)
+
+
+def test_covering_ranges_are_few_and_miss_no_value(spark):
+    wanted = [-(2**63), 2**63 - 1, None, *range(0, 3000, 3), 10**6]
+    others = frame(spark, zip([*wanted, -1, 5000, 10**6 + 1]), "id long")
+    near = covering(frame(spark, zip(wanted), "id long"), "id")
+    assert_same_rows(others.where(near), [(n,) for n in wanted if n is not None])
 
 
 def test_every_text_survives_a_csv_file(spark, tmp_path):

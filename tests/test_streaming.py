@@ -4,7 +4,7 @@ import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
@@ -12,10 +12,19 @@ from lapsewatch import streaming
 from lapsewatch.catalog import JOBS
 from lapsewatch.changes.mirror import Mirror
 from lapsewatch.session import overridden
+from lapsewatch.sinks.keyed import KeyedTable
 from lapsewatch.sources.schemas import BILLING_TABLES, CHANGE_FEED
-from lapsewatch.streaming.feed import STATE_CONF, Pace
+from lapsewatch.streaming.alerts import replacements
+from lapsewatch.streaming.feed import Pace
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_definition, at, tuples, write_table
+from tests.support import (
+    assert_matches_definition,
+    at,
+    final_plan,
+    rows_read_and_written,
+    tuples,
+    write_table,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1, state_partitions=2)
 
@@ -53,8 +62,9 @@ def feed(tmp_path):
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_shuffled_repeated_and_replayed_batches(spark, feed, name):
-    feed.deliver(feed.changes[:90])
+def test_shuffled_repeated_replayed_and_very_late_batches(spark, feed, name):
+    half_a_year_on = (900, "I", "2024-07-01", "2024-07-01", 900, 1, 1, *[None] * 5, "2024-07-02")
+    feed.deliver([half_a_year_on, *feed.changes[:90]])
     assert not feed.run(spark, JOBS[name]).isEmpty()
     feed.forget_commit(0)
     feed.deliver(feed.changes[60:170])
@@ -63,22 +73,54 @@ def test_shuffled_repeated_and_replayed_batches(spark, feed, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "store"),
+    "name",
     [
-        ("stream_hourly_changes", {"operatorId": 1}),
-        ("stream_replaced_subscriptions", {"joinSide": "left"}),
+        "stream_customer_change_bursts",
+        "stream_expiry_calendar",
+        "stream_replaced_subscriptions",
+        "stream_subscription_mirror",
     ],
 )
-def test_a_horizon_drops_old_state_but_no_change(spark, feed, name, store):
-    in_order = sorted(feed.changes, key=lambda change: change[2])
-    for changes in (in_order[:100], in_order, in_order):
-        feed.deliver(changes)
-        result = feed.run(spark, JOBS[name], replace(FILE_BY_FILE, horizon="1 day"))
-    assert assert_matches_definition(result, name, feed.source) > 0
-
-    with overridden(spark, STATE_CONF):
-        state = spark.read.format("statestore").load(str(feed.target / "checkpoint"), **store)
-        assert state.count() <= sum(change[2] == in_order[-1][2] for change in in_order)
+def test_one_change_costs_the_same_on_a_table_ten_times_larger(spark, tmp_path, name):
+    def subscription(n):
+        return n, n, n, None, None, None, "Internet", None, "2024-06-01"
+
+    def rows_moved_by_one_change(size):
+        feed = Feed(tmp_path / str(size))
+        write_table(
+            feed.source / "subscriptions.parquet", "subscriptions", map(subscription, range(size))
+        )
+        feed.deliver([(n, "I", "2024-01-05", "2024-01-05", *subscription(n)) for n in range(size)])
+        feed.run(spark, JOBS[name])
+        feed.deliver([(size, "D", "2024-01-05 00:10", "2024-01-06", *subscription(1500))])
+        with rows_read_and_written(spark) as moved:
+            feed.run(spark, JOBS[name])
+        return moved
+
+    small, large = rows_moved_by_one_change(3000), rows_moved_by_one_change(30_000)
+    assert 0 < large["written"] == small["written"] < 10
+    assert 0 < large["read"] <= 1.5 * small["read"]
+
+
+def test_a_busy_device_is_spread_over_tasks(spark):
+    changes = spark.range(30_000, numPartitions=8).selectExpr(
+        "id AS change_id",
+        "IF(id < 30, 'D', 'I') AS change_type",
+        "TIMESTAMP_NTZ '2024-01-05 00:00:00' AS changed_ts",
+        "1L AS customer_id",
+        "IF(id % 3 = 0, 0, id) AS device_id",
+        "xxhash64(id) AS subscription_id",
+        "'Internet' AS service",
+        "0 AS day",
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with overridden(spark, as_if_large):
+        assert "skew=true" in final_plan(replacements(changes, changes, timedelta(hours=24)))
 
 
 def test_a_stop_between_calendar_and_mirror_counts_nothing_twice(spark, feed, monkeypatch):
@@ -93,6 +135,19 @@ def test_a_stop_between_calendar_and_mirror_counts_nothing_twice(spark, feed, mo
     assert_matches_definition(calendar, "stream_expiry_calendar", feed.source)
 
 
+def test_a_batch_that_stopped_halfway_is_not_taken_for_a_redelivery(spark, feed, monkeypatch):
+    def crash(*arguments, **options):
+        raise OSError("lost the executor")
+
+    job = streaming.stream_replaced_subscriptions
+    feed.deliver(feed.changes[:120])
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="lost the executor"):
+        patched.setattr(KeyedTable, "change", crash)
+        feed.run(spark, job)
+    feed.deliver(feed.changes[100:])
+    assert assert_matches_definition(feed.run(spark, job), job.__name__, feed.source) > 0
+
+
 def test_a_late_change_unites_two_bursts(spark, feed):
     def change(change_id, clock):
         return (change_id, "U", f"2024-01-05 {clock}", "2024-03-01", 7, 1, *[None] * 7)
