@@ -6,10 +6,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lapsewatch import audits, changes, digest, links, models, outlook, reports, streaming, terms
+from lapsewatch import (
+    audits,
+    changes,
+    digest,
+    extracts,
+    links,
+    models,
+    outlook,
+    reports,
+    streaming,
+    terms,
+)
 from lapsewatch.sources.snapshot import billing_snapshot_load
 
-_PACKAGES = (digest, reports, outlook, audits, terms, changes, streaming, links, models)
+_PACKAGES = (digest, reports, outlook, audits, terms, changes, extracts, streaming, links, models)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "billing_snapshot_load": billing_snapshot_load,

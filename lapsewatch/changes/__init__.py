@@ -6,13 +6,14 @@ from lapsewatch.changes.history import (
     subscription_end_history,
 )
 from lapsewatch.changes.mirror import subscription_upsert
-from lapsewatch.changes.notices import notice_corrections, notice_ledger_merge
+from lapsewatch.changes.notices import notice_corrections, notice_ledger_merge, notice_ledger_run
 
 __all__ = [
     "change_feed_conflicts",
     "due_subscriptions_as_known",
     "notice_corrections",
     "notice_ledger_merge",
+    "notice_ledger_run",
     "subscription_end_history",
     "subscription_upsert",
 ]

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.changes.mirror import latest_changes
+from lapsewatch.changes.mirror import latest_changes, with_changes
 from lapsewatch.functions.dates import due_date, due_on_day, due_within
-from lapsewatch.operators.joins import stacked
-from lapsewatch.settings import DEFAULTS, Settings
-from lapsewatch.sinks.scratch import Target, output_folder
+from lapsewatch.operators.copies import counted_by_id
+from lapsewatch.operators.joins import keep_known, stacked
+from lapsewatch.settings import DEFAULTS, LATER_NOW, Settings
+from lapsewatch.sinks.scratch import Target, materialized, output_folder
 from lapsewatch.sinks.versions import Versions
 from lapsewatch.sources.schemas import CHANGE_FEED
 from lapsewatch.sources.tables import Source, Tables
@@ -32,13 +32,13 @@ def notice_corrections(
     tables = Tables.open(spark, source)
     due = F.isnull("parent_subscription_id") & due_on_day("end_ts", settings.due_day)
     state = F.struct(due.eqNullSafe(True).alias("due"), "customer_id", "end_ts")
-    old = (
-        tables["subscriptions"]
-        .groupBy("subscription_id")
-        .agg(*(F.max(column).alias(column) for column in _NOTICE_VALUES))
-        .select("subscription_id", state.alias("old"))
-    )
-    new = latest_changes(tables[CHANGE_FEED], _NOTICE_VALUES).select(
+    extract = tables["subscriptions"].select("subscription_id", *_NOTICE_VALUES)
+    ever_due = stacked([extract, tables[CHANGE_FEED]]).where(due).select("subscription_id")
+    ever_due = materialized(ever_due.distinct())
+    old = counted_by_id(extract, "subscription_id", "copies", ever_due)
+    old = old.select("subscription_id", state.alias("old"))
+    changes = keep_known(tables[CHANGE_FEED], ever_due, "subscription_id")
+    new = latest_changes(changes, _NOTICE_VALUES).select(
         "subscription_id", F.when(~F.col("deleted"), state).alias("new")
     )
     correction = (
@@ -90,25 +90,32 @@ def merge_run(ledger: Versions, subscriptions: DataFrame, run: Settings) -> None
     )
 
 
+def notice_ledger_run(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+) -> DataFrame:
+    """Merge today's run into the notice ledger. This is the job for a daily schedule.
+
+    The ledger remembers every notice, so that none is given twice and those that no longer hold are
+    ``closed``. The result is the stored ledger.
+    """
+    ledger = Versions(output_folder(spark, target, "ledger"))
+    merge_run(ledger, Tables.open(spark, source)["subscriptions"], settings)
+    return ledger.current().read()
+
+
 def notice_ledger_merge(
     spark: SparkSession,
     source: Source,
     settings: Settings = DEFAULTS,
     target: Target = None,
-    days_between: int = 31,
+    later_now: datetime = LATER_NOW,
 ) -> DataFrame:
-    """Merge two runs into the notice ledger: one now on the extract, one later on the changed data.
+    """Start a notice ledger from two runs: one on the extract, and one after its change feed.
 
-    The ledger remembers every notice, so that none is given twice and those that no longer hold are
-    ``closed``. The result is the stored ledger.
+    The first is dated ``now`` and the second ``later_now``. The result is the stored ledger.
     """
-    tables = Tables.open(spark, source)
-    extract = tables["subscriptions"].select("subscription_id", *_NOTICE_VALUES)
-    latest = latest_changes(tables[CHANGE_FEED], _NOTICE_VALUES)
-    unchanged = extract.distinct().join(latest, "subscription_id", "left_anti")
-    later = replace(settings, now=settings.now + timedelta(days=days_between))
-
+    tables, later = Tables.open(spark, source), settings.on_later_day(later_now)
     ledger = Versions(output_folder(spark, target, "ledger"))
-    merge_run(ledger, extract, settings)
-    merge_run(ledger, stacked([unchanged, latest.where("NOT deleted")]), later)
+    merge_run(ledger, tables["subscriptions"], settings)
+    merge_run(ledger, with_changes(tables, _NOTICE_VALUES), later)
     return ledger.current().read()

@@ -2,7 +2,8 @@
 
 Beside each job lies ``<job>.sql``: its result under the default settings, written for DuckDB in
 the most direct way and with no thought for scale. The files serve as a readable specification,
-and the tests compare the jobs with them. ``{{name}}`` in a file stands for another definition.
+and the tests compare the jobs with them. ``{{name}}`` in a file stands for another definition
+in brackets, and ``{{>name}}`` for its bare text.
 """
 
 from __future__ import annotations
@@ -24,4 +25,5 @@ def has_definition(name: str) -> bool:
 def definition(name: str) -> str:
     """A self-contained statement over views named like the billing tables."""
     text = _files()[name].read_text(encoding="utf-8")
+    text = re.sub(r"\{\{>(\w+)\}\}", lambda used: f"\n{definition(used[1])}", text)
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{definition(used[1])})", text)

@@ -1,7 +1,7 @@
 """Jobs that learn from the billing history."""
 
 from lapsewatch.models.forecast import expiry_volume_forecast
-from lapsewatch.models.renewal import renewal_prediction, renewal_scores
+from lapsewatch.models.renewal import renewal_prediction, renewal_scores, renewals_at_risk
 from lapsewatch.models.segments import customer_expiry_segments
 from lapsewatch.models.typos import suspect_end_dates
 
@@ -10,5 +10,6 @@ __all__ = [
     "expiry_volume_forecast",
     "renewal_prediction",
     "renewal_scores",
+    "renewals_at_risk",
     "suspect_end_dates",
 ]

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import date_of, due_date, ends_after, instant, midnight
 from lapsewatch.operators.copies import counted
 from lapsewatch.operators.joins import stacked
-from lapsewatch.plans.terms import GRACE_DAYS, term_outcomes
+from lapsewatch.operators.scans import SlicedScan
+from lapsewatch.plans.recipients import staff_memberships
+from lapsewatch.plans.register import only_customers
+from lapsewatch.plans.terms import GRACE_DAYS, billed_terms_ending, term_outcomes
+from lapsewatch.plans.watched import within_days
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sinks.folders import Folder
 from lapsewatch.sinks.scratch import Target, materialized, output_folder
@@ -63,6 +67,15 @@ def train(terms: DataFrame) -> LogisticRegressionModel:
     return regression.fit(_with_features(cases).withColumn("label", F.expr("double(renewed)")))
 
 
+def _is_for_training(settings: Settings) -> Column:
+    return F.col("end_ts") < instant(datetime(settings.today.year - 1, 1, 1))
+
+
+def _train_and_save(terms: DataFrame, settings: Settings, models: Versions) -> None:
+    with models.draft() as folder:
+        train(terms.where(_is_for_training(settings))).save((folder / "model").path)
+
+
 def scored(terms: DataFrame, models: Versions) -> DataFrame:
     """The terms with ``renew_probability`` by the newest saved model."""
     model = LogisticRegressionModel.load((models.current().folder / "model").path)
@@ -79,16 +92,14 @@ def renewal_prediction(
     Terms that ended before last year train it. Later ones are ``test`` rows, with their outcome, if
     their days of grace are over, and else ``score`` rows.
     """
-    train_before = instant(datetime(settings.today.year - 1, 1, 1))
     test_before = instant(midnight(settings.today) - timedelta(days=GRACE_DAYS + 1))
     terms = materialized(term_outcomes(Tables.open(spark, source), history=True))
 
     models = Versions(output_folder(spark, target, "renewal-model"))
-    with models.draft() as folder:
-        train(terms.where(F.col("end_ts") < train_before)).save((folder / "model").path)
+    _train_and_save(terms, settings, models)
 
     decided = F.col("end_ts") < test_before
-    return scored(terms.where(F.col("end_ts") >= train_before), models).select(
+    return scored(terms.where(~_is_for_training(settings)), models).select(
         "subscription_id",
         F.when(decided, "test").otherwise("score").alias("split"),
         F.when(decided, F.col("renewed")).alias("renewed"),
@@ -105,3 +116,41 @@ def renewal_scores(
     return scored(undecided, Versions(Folder(spark, models))).select(
         "subscription_id", "customer_id", "service_name", "end_ts", "renew_probability"
     )
+
+
+def renewals_at_risk(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: Target = None
+) -> DataFrame:
+    """Order each staff group's call list by the lapses to expect from each customer.
+
+    A customer's subscriptions that end in the look-ahead and have no renewal are *open*. Their
+    chances of lapsing, by the model saved in ``target``, add up to ``expected_lapses``; those that
+    are no term of a line cannot be scored and are counted apart. If ``target`` holds no model, one
+    is trained and saved first. Customers without a staff group make one list, under a null id.
+    """
+    tables = Tables.open(spark, source)
+    models = Versions(output_folder(spark, target, "renewal-model"))
+    if models.latest() is None:
+        _train_and_save(term_outcomes(tables, history=True), settings, models)
+
+    ending = billed_terms_ending(tables, settings)
+    terms = term_outcomes(tables, history=True, among=ending).where(within_days(settings)("end_ts"))
+    chances = scored(terms, models).select("subscription_id", "renewed", "renew_probability")
+    # Probabilities have six places, so as decimals they add up to the same sum in any order.
+    lapses = F.zeroifnull(F.sum(1 - F.col("renew_probability").cast("decimal(7, 6)")))
+    per_party = (
+        ending.join(chances, "subscription_id", "left")
+        .where("renewed IS NOT TRUE")
+        .groupBy("customer_id")
+        .agg(
+            F.expr("count(*) AS open_count"),
+            F.expr("count_if(renewed IS NULL) AS unscored_count"),
+            F.expr("min(end_ts) AS first_end_ts"),
+            lapses.cast("double").alias("expected_lapses"),
+        )
+    )
+    risks = materialized(only_customers(per_party, tables))
+    groups = staff_memberships(tables, settings.codes, risks).select("customer_id", "group_id")
+    lists = risks.join(groups, "customer_id", "left").withColumn("calm", -F.col("expected_lapses"))
+    ranked = SlicedScan(["group_id"]).numbered(lists, ["calm", "customer_id"], "place")
+    return ranked.select("group_id", "customer_id", "place", *risks.columns[1:])

@@ -24,7 +24,7 @@ def staff_memberships(
     tables: Tables, codes: BillingCodes, among: DataFrame | None = None
 ) -> DataFrame:
     """One row per customer and staff group, with the group's columns and ``copies``."""
-    members = keep_known(counted(tables["group_members"]), among, "customer_id")
+    members = counted(keep_known(tables["group_members"], among, "customer_id"))
     return skew_join(members, staff_groups(tables, codes), "group_id")
 
 

@@ -133,7 +133,7 @@ def _holdings(devices: DataFrame, tables: Tables, settings: Settings) -> DataFra
     )
     owners = tables["device_owners"].withColumn("owned", F.lit(True))
     by_document = (
-        stacked([owners, subscriptions])
+        keep_known(stacked([owners, subscriptions]), devices, "device_id")
         .groupBy(*pair, "doc_id")
         .agg(
             F.expr("count_if(owned) AS owner_rows"),
@@ -141,7 +141,6 @@ def _holdings(devices: DataFrame, tables: Tables, settings: Settings) -> DataFra
             F.expr("count_if(NOT active) AS inactive_rows"),
         )
     )
-    by_document = keep_known(by_document, devices, "device_id")
     by_pair = (
         by_document.groupBy(*pair)
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import SECOND, date_of, due_date
 from lapsewatch.operators.intervals import merged_intervals
+from lapsewatch.operators.joins import keep_known
 from lapsewatch.operators.scans import (
     Scan,
     first_after,
@@ -15,7 +16,9 @@ from lapsewatch.operators.scans import (
     scan_groups,
     sum_before,
 )
-from lapsewatch.plans.watched import top_level_subscriptions
+from lapsewatch.plans.watched import ending_subscriptions, top_level_subscriptions, within_days
+from lapsewatch.settings import Settings
+from lapsewatch.sinks.scratch import materialized
 from lapsewatch.sources.tables import Tables
 
 # A line is the succession of terms of one service that a customer takes on one device.
@@ -52,12 +55,18 @@ def coverage_periods(tables: Tables) -> DataFrame:
     )
 
 
-def term_outcomes(tables: Tables, grace_days: int = GRACE_DAYS, history: bool = False) -> DataFrame:
+def term_outcomes(
+    tables: Tables,
+    grace_days: int = GRACE_DAYS,
+    history: bool = False,
+    among: DataFrame | None = None,
+) -> DataFrame:
     """Dated terms with ``successor_id``, ``gap_days`` and ``renewed``.
 
     The successor is the first term of the line to begin strictly later. With ``history``, a term
     also gets ``earlier_terms`` and ``earlier_end_ts``, the number and the latest end of the terms
-    that began strictly before it.
+    that began strictly before it. Given a stored table ``among``, only lines on the devices that it
+    names are followed.
     """
 
     def follow(terms: DataFrame, scan: Scan) -> DataFrame:
@@ -74,10 +83,20 @@ def term_outcomes(tables: Tables, grace_days: int = GRACE_DAYS, history: bool =
             terms = terms.withColumns({"earlier_terms": head.terms, "earlier_end_ts": head.reach})
         return terms.where("end_ts IS NOT NULL").drop("prior_begin", "head", *past, *earlier)
 
+    terms = line_terms(tables)
+    if among is not None:
+        terms = materialized(keep_known(terms, among, "device_id"))
     return (
-        scan_groups(line_terms(tables), LINE, follow)
+        scan_groups(terms, LINE, follow)
         .withColumn("successor_id", F.col("successor.subscription_id"))
         .withColumn("gap_days", F.datediff(date_of("successor.begin_ts"), due_date("end_ts")))
         .withColumn("renewed", F.coalesce(F.col("gap_days") <= grace_days, F.lit(False)))
         .drop("successor")
     )
+
+
+def billed_terms_ending(tables: Tables, settings: Settings) -> DataFrame:
+    """A stored table of the distinct subscriptions with a document that end in the look-ahead."""
+    ending = ending_subscriptions(tables, settings, within_days(settings))
+    ending = ending.select(*LINE, "subscription_id", "doc_id", "end_ts").distinct()
+    return materialized(keep_known(ending, tables["billing_docs"], "doc_id").drop("doc_id"))

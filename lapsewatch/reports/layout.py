@@ -35,6 +35,8 @@ class Report:
     item_id: str
     sort_by: str
     hidden: tuple[str, ...] = ()
+    # Whether a line can occur more than once.
+    repeats: bool = True
 
     @property
     def cells(self) -> list[str]:
@@ -62,16 +64,20 @@ class Report:
         The tie-breakers also let the sort cut through a crowded end time or a large customer.
         """
         columns = ["customer_id", self.item_id, *self.cells]
-        ties = ["customer_id", self.item_id, "end_ts", "doc_code", "copy_no"]
-        rows = expanded(self.lines(tables, settings, due).select(*columns, "copies"))
-        return rows.orderBy(*dict.fromkeys([self.sort_by, *ties])).drop("copy_no")
+        order = dict.fromkeys([self.sort_by, "customer_id", self.item_id, "end_ts", "doc_code"])
+        lines = self.lines(tables, settings, due)
+        if not self.repeats:
+            return lines.select(*columns).orderBy(*order)
+        return expanded(lines.select(*columns, "copies")).orderBy(*order, "copy_no").drop("copy_no")
 
 
 _NO_DEVICE = ("device_name", "service_name")
 _NO_SERVICE = ("service_name",)
 
-CONTRACTS = Report(report_lines.due_contracts, "doc_id", "end_ts", _NO_DEVICE)
-CONTRACTS_BY_ATTR = Report(report_lines.due_contracts_by_attr, "doc_id", "customer_id", _NO_DEVICE)
+CONTRACTS = Report(report_lines.due_contracts, "doc_id", "end_ts", _NO_DEVICE, repeats=False)
+CONTRACTS_BY_ATTR = Report(
+    report_lines.due_contracts_by_attr, "doc_id", "customer_id", _NO_DEVICE, repeats=False
+)
 SUBSCRIPTIONS = Report(report_lines.due_subscriptions, "subscription_id", "end_ts")
 DEVICES = Report(report_lines.due_devices, "device_id", "customer_id", _NO_SERVICE)
 DEVICES_BY_ATTR = Report(report_lines.due_devices_by_attr, "device_id", "customer_id", _NO_SERVICE)

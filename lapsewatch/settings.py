@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
 # How many days ahead the calendars and the planning of equipment look.
@@ -67,6 +67,12 @@ class Settings:
     def days_ahead(self, days: int) -> date:
         return self.today + timedelta(days=days)
 
+    def on_later_day(self, now: datetime) -> Settings:
+        """The same rules for a run on a later day."""
+        if now.date() <= self.today:
+            raise ValueError(f"{now.date()} is not after {self.today}")
+        return replace(self, now=now)
+
 
 @dataclass(frozen=True)
 class Mail:
@@ -80,3 +86,5 @@ class Mail:
 # A call without settings uses this fixed clock, so that it gives the same answer on any day.
 # Scheduled runs pass their own time; the command line takes it from the wall clock.
 DEFAULTS = Settings(now=datetime(2024, 1, 1, 9))
+# Likewise, the clock of the later of two runs or extracts.
+LATER_NOW = datetime(2024, 2, 1, 9)

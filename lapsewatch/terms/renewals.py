@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.intervals import overlapping_intervals
-from lapsewatch.operators.joins import keep_known
 from lapsewatch.plans.recipients import customer_directory
-from lapsewatch.plans.terms import GRACE_DAYS, LINE, line_terms, term_outcomes
-from lapsewatch.plans.watched import ending_subscriptions, within_days
+from lapsewatch.plans.terms import GRACE_DAYS, LINE, billed_terms_ending, line_terms, term_outcomes
+from lapsewatch.plans.watched import within_days
 from lapsewatch.settings import DEFAULTS, Settings
 from lapsewatch.sources.tables import Source, Tables
 
@@ -38,14 +37,11 @@ def expiring_without_renewal(
 ) -> DataFrame:
     """The call list: customers with subscriptions ending in the look-ahead and no next term yet."""
     tables = Tables.open(spark, source)
-    due = within_days(settings)
-    settled = term_outcomes(tables, grace_days).where(due("end_ts")).where("renewed")
-    ending = ending_subscriptions(tables, settings, due).select(
-        "subscription_id", "customer_id", "doc_id", "service_name", "end_ts"
-    )
+    ending = billed_terms_ending(tables, settings)
+    outcomes = term_outcomes(tables, grace_days, among=ending)
+    settled = outcomes.where(within_days(settings)("end_ts")).where("renewed")
     services = (
-        keep_known(ending.distinct(), tables["billing_docs"], "doc_id")
-        .join(settled.select("subscription_id", "renewed"), "subscription_id", "left")
+        ending.join(settled.select("subscription_id", "renewed"), "subscription_id", "left")
         .groupBy("customer_id", F.expr("IF(renewed, NULL, service_name) AS service"))
         .agg(
             F.expr("count_if(renewed IS NULL) AS open_count"),
@@ -61,7 +57,7 @@ def expiring_without_renewal(
     )
     return (
         calls.where("open_count > 0")
-        .join(customer_directory(tables, settings.codes), "customer_id")
+        .join(customer_directory(tables, settings.codes, among=ending), "customer_id")
         .select("customer_id", "legal_name", *calls.columns[1:], "group_emails")
     )
 

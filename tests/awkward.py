@@ -169,3 +169,14 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "devices": [(n, pick(TEXTS)) for n in range(12)],
         **{table: with_copies(rows) for table, rows in repeatable.items()},
     }
+
+
+def changed_tables(seed: int) -> dict[str, list[tuple]]:
+    """The same tables some time later: the rows of a third of the ids are others, or are gone."""
+    before, others = awkward_tables(seed), awkward_tables(seed + 100)
+    return {
+        table: [row for row in rows if row[0] % 3]
+        + [row for row in others[table] if row[0] % 3 == 0 and row[0] % 4]
+        + [(1000, *rows[0][1:])]
+        for table, rows in before.items()
+    }

@@ -4,9 +4,9 @@ import pytest
 
 from lapsewatch.operators.heavy import SMALL_GROUP_ROWS
 from lapsewatch.session import build_session, overridden
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, changed_tables
 from tests.handmade import HANDMADE_TABLES
-from tests.support import write_tables
+from tests.support import write_later_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +36,8 @@ def sliced(spark):
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    folder = write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return write_later_tables(folder, **changed_tables(seed=1))
 
 
 @pytest.fixture(scope="session")
@@ -46,4 +47,4 @@ def handmade(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    return write_later_tables(write_tables(tmp_path_factory.mktemp("empty")))

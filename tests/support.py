@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapsewatch.definitions import definition
+from lapsewatch.extracts.later import DETAIL_TABLES, WHOLE_TABLES
 from lapsewatch.session import overridden
 from lapsewatch.sources.schemas import SCHEMAS, TIME
 
@@ -67,12 +69,25 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> Path:
     return folder
 
 
+def write_later_tables(folder: Path, **rows: Iterable[Sequence]) -> Path:
+    """Put a later extract beside the tables in ``folder``; tables that are not given are empty."""
+    for table in WHOLE_TABLES:
+        write_table(folder / f"{table}_later.parquet", table, rows.get(table, []))
+    details = {table: arrow_table(rows.get(table, []), SCHEMAS[table]) for table in DETAIL_TABLES}
+    named = (
+        own.append_column("table_name", pa.repeat(name, len(own))) for name, own in details.items()
+    )
+    pq.write_table(
+        pa.concat_tables(named, promote_options="default"), folder / "details_later.parquet"
+    )
+    return folder
+
+
 def sql_database(folder: Path) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder) / f"{table}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 
@@ -96,6 +111,20 @@ def final_plan(result: DataFrame) -> str:
         return result._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+@contextmanager
+def rows_read_and_written(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the tasks of a ``with`` block take from files and put into them."""
+    context, rows = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield rows
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        attempt = context.statusStore().lastStageAttempt(stage)
+        rows.update(read=attempt.inputRecords(), written=attempt.outputRecords())
+
+
 def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     found, wanted = bag(tuples(result)), bag(expected)
     surplus, lacking = list((found - wanted).items()), list((wanted - found).items())

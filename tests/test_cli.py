@@ -4,8 +4,9 @@ import pytest
 
 from lapsewatch.catalog import JOBS
 from lapsewatch.cli import command_line, main
-from lapsewatch.digest.daily import DAILY_CHANNEL
+from lapsewatch.digest.daily import DAILY_CHANNEL, RANGE_CHANNEL
 from lapsewatch.sinks.outbox import Outbox
+from lapsewatch.sinks.versions import PUBLISHED
 from tests.support import at, tuples
 
 
@@ -49,14 +50,55 @@ def test_codes_corrections_and_the_options_of_a_job(spark, handmade, tmp_path):
     assert set(tuples(report)) == {("ACC-1", None), ("ACC-2", None), ("ACC-3", "l@example.org")}
 
 
-def test_replaced_output_is_listed(spark, handmade, tmp_path, capsys):
-    run("notice_ledger_merge", source=handmade, target=tmp_path)
-    capsys.readouterr()
+def test_sections_and_addressee_of_a_range_digest(spark, handmade, tmp_path):
+    def addressees(*flags):
+        where = [f"--source={handmade}", f"--target={tmp_path}", "--now=2024-01-01 09:00"]
+        main(["range_digest_run", *where, "--day-shift=121", "--device-days=7", *flags])
+        envelope = Outbox(spark, tmp_path, RANGE_CHANNEL).read("envelope")
+        return sorted(row.recipient for row in envelope.collect())
+
+    lists = ["a@example.org", "z@example.org, a@example.org"]
+    assert addressees("--sections", "devices", "contracts", "--addressee=contracts") == lists
+    contents = Outbox(spark, tmp_path, RANGE_CHANNEL).read("sections").orderBy("section_no")
+    assert tuples(contents.select("heading", "row_count")) == [
+        ("По Оборудованию", 0),
+        ("По Договорам", 4),
+    ]
+    fixed = ["--sections", "contracts", "--addressee=desk", "--recipient=to@example.org"]
+    assert addressees(*fixed) == ["to@example.org"]
+
+
+def test_any_report_can_be_exported_over_a_range(spark, handmade, tmp_path):
+    paths = {"source": handmade, "target": tmp_path / "files", "output": tmp_path / "rows"}
+    run("labelled_report_export", now="2024-01-01", report="contracts", days=120, **paths)
+    exported = spark.read.parquet(str(paths["output"])).orderBy("line_no")
+    assert tuples(exported.select("doc_code")) == [("C10",), ("A20",)]
+
+
+def test_the_ledger_job_records_only_the_run_that_took_place(spark, handmade, tmp_path):
+    paths = {"source": handmade, "target": tmp_path / "ledger", "output": tmp_path / "rows"}
+    run("notice_ledger_run", now="2024-01-05", **paths)
+    ledger = spark.read.parquet(str(paths["output"])).select("subscription_id", "last_run")
+    assert sorted(tuples(ledger)) == [(7, at("2024-01-05").date()), (9, at("2024-01-05").date())]
+
+
+def test_replaced_output_is_listed(spark, tmp_path, capsys):
+    for number in (0, 1):
+        (tmp_path / f"v{number:010d}-full-0a").mkdir()
+        (tmp_path / f"v{number:010d}-full-0a" / PUBLISHED).touch()
     main(["stale_folders", str(tmp_path)])
     assert capsys.readouterr().out.splitlines() == [str(min(tmp_path.iterdir()))]
 
 
-def test_a_job_that_writes_must_be_told_where(capsys):
+@pytest.mark.parametrize(
+    ("command", "flags"),
+    [
+        ("daily_digest_run", "--target"),
+        ("missed_days_backfill", "--first-run, --last-run"),
+        ("notice_ledger_merge", "--later-now"),
+    ],
+)
+def test_a_job_must_be_told_where_to_write_and_for_which_dates(capsys, command, flags):
     with pytest.raises(SystemExit):
-        run("daily_digest_run", source="somewhere")
-    assert "--target" in capsys.readouterr().err
+        run(command, source="somewhere")
+    assert capsys.readouterr().err.endswith(f"{flags}\n")

@@ -1,6 +1,7 @@
 """Learned results, judged on data that they have not seen."""
 
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -10,6 +11,7 @@ from lapsewatch import Tables, models
 from lapsewatch.definitions import definition
 from lapsewatch.plans.register import KINDS
 from lapsewatch.plans.terms import line_terms, term_outcomes
+from lapsewatch.session import overridden
 from tests.support import assert_same_rows, at, sample_folder, sql_database, tuples, write_tables
 
 
@@ -59,6 +61,40 @@ def test_the_saved_model_scores_without_training(spark, trained):
     assert scores and scores <= set(tuples(predicted.select(columns)))
 
 
+def test_the_call_lists_add_up_the_saved_models_chances(spark, trained):
+    folder, (predicted, saved) = sample_folder("sf0.01"), trained
+    chances = dict(tuples(predicted.select("subscription_id", "renew_probability")))
+    with sql_database(folder) as database:
+        open_terms = database.execute(
+            f"""SELECT customer_id, list(DISTINCT subscription_id), min(end_ts)
+                FROM ({definition("subscriptions_ending_within")})
+                ANTI JOIN (FROM ({definition("subscription_renewals")}) WHERE renewed)
+                    USING (subscription_id)
+                GROUP BY ALL"""
+        ).fetchall()
+        staff = f"FROM group_members SEMI JOIN ({definition('staff_groups')}) USING (group_id)"
+        memberships = set(database.execute(staff).fetchall())
+    lists = defaultdict(list)
+    for customer, ids, first_end in open_terms:
+        lapses = round(sum(1 - chances[n] for n in ids if n in chances), 6)
+        row = len(ids), sum(n not in chances for n in ids), first_end, float(lapses)
+        for group in [group for member, group in memberships if member == customer] or [None]:
+            lists[group].append((-lapses, customer, row))
+    expected = [
+        (group, customer, place, *row)
+        for group, entries in lists.items()
+        for place, (_, customer, row) in enumerate(sorted(entries), 1)
+    ]
+    model_before = list(saved.iterdir())
+    assert_same_rows(models.renewals_at_risk(spark, folder, target=saved), expected)
+    assert list(saved.iterdir()) == model_before
+
+
+def test_a_model_is_trained_for_the_call_lists_if_none_is_saved(spark, handmade):
+    unscored = (902, 2, 1, 1, 1, at("2024-04-30"), 0.0)
+    assert tuples(models.renewals_at_risk(spark, handmade)) == [unscored]
+
+
 def test_a_model_without_training_terms_knows_nothing(spark, tmp_path):
     source = write_tables(tmp_path, subscriptions=[term(1, "2023-06-01", "2024-06-01")])
     assert tuples(models.renewal_prediction(spark, source)) == [(1, "score", None, 0.5)]
@@ -110,9 +146,10 @@ def test_forecast_does_not_see_the_year_it_is_about(spark, tmp_path):
     ]
 
 
-def test_segments_are_tight_settled_and_repeatable(spark):
-    folder = sample_folder("sf0.01")
-    result = models.customer_expiry_segments(spark, folder)
+def test_segments_are_tight_settled_and_the_same_for_any_partitions(spark, sliced):
+    folder = sample_folder("sf0.1")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "4"}):
+        result = models.customer_expiry_segments(spark, folder)
     found = result.toPandas().set_index("customer_id").sort_index()
     counts = defined(folder, "customer_next_expiry").dropna().set_index("customer_id").sort_index()
     counts = counts[[f"{kind}_count" for kind in KINDS]]
@@ -124,7 +161,9 @@ def test_segments_are_tight_settled_and_repeatable(spark):
     assert np.allclose(found.distance, distances[np.arange(len(points)), found.segment - 1])
     assert (distances.argmin(axis=1) + 1 == found.segment).mean() >= 0.99
     assert (found.distance**2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
-    assert_same_rows(models.customer_expiry_segments(spark, folder), tuples(result))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "16"}):
+        again = models.customer_expiry_segments(spark, folder)
+        assert sorted(tuples(again)) == sorted(tuples(result))
 
 
 def test_fewer_mixes_than_segments_get_one_segment_each(spark, handmade):
@@ -143,11 +182,12 @@ def test_planted_year_slips_rank_first_and_are_repaired(spark, tmp_path):
         if n < 12:
             meant[n], end = end, end.replace(year=end.year + rng.choice([-20, -10, 10, 20]))
         terms.append(term(n, begin, end, rng.choice(["Internet", None])))
-    placeholder = term(700, "2021-01-01", "2099-12-31 23:59:59")
+    no_real_end = ["1970-01-01", "2099-12-31 23:59:59"]
+    placeholders = [term(n, "2019-01-01", no_real_end[n % 2]) for n in range(800, 812)]
     as_contracted = term(701, "2021-01-01", "2032-01-01", doc_id=1)
     source = write_tables(
         tmp_path,
-        subscriptions=[*terms, *terms[:5], placeholder, as_contracted, term(702, None, None)],
+        subscriptions=[*terms, *terms[:5], *placeholders, as_contracted, term(702, None, None)],
         billing_docs=[(1, None, "C1", None, 1, "2031-12-31 23:59:59")],
     )
 
@@ -155,4 +195,5 @@ def test_planted_year_slips_rank_first_and_are_repaired(spark, tmp_path):
     ranked = tuples(ranking.select("place", "subscription_id", "suggested_end_ts"))
     assert [row[0] for row in ranked] == list(range(1, len(ranked) + 1))
     assert dict(row[1:] for row in ranked[:12]) == meant
-    assert {row[1] for row in ranked[12:]} <= {700}
+    assert [row[1:] for row in ranked[12:]] == [(row[0], None) for row in placeholders]
+    assert ranking.where("reason = 'placeholder'").count() == len(placeholders)
