@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from os import PathLike
 
 from pyspark.sql import SparkSession
@@ -44,7 +45,12 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Add an empty file. It appears at once or not at all, also on object stores."""
-        self._files.create((self / name)._location, False).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Add a small file, which must not exist yet."""
+        with closing(self._files.create((self / name)._location, False)) as stream:
+            stream.write(content)
 
 
 class OwnFolder(Folder):
