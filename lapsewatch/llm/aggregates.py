@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.shipping import ship_library
+
 _BLOCK_VALUES = 1 << 13
 _BLOCKS = "block int, values binary"
 
@@ -45,6 +47,7 @@ def summed_arrays(
         parts = (np.frombuffer(value.as_buffer(), dtype) for value in values)
         yield as_batch([key[0].as_py()], [sum(parts)])
 
+    ship_library(rows.sparkSession)
     per_task = rows.mapInArrow(sum_in_task, _BLOCKS)
     sums = per_task.groupBy("block").applyInArrow(sum_of_block, _BLOCKS)
     total = np.zeros(prod(shape), dtype)

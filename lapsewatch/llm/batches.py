@@ -17,6 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.rows import whole_text
+from lapsewatch.llm.shipping import ship_library
 
 Model = TypeVar("Model")
 
@@ -42,6 +43,7 @@ def per_text(
     spark: SparkSession, model: Model, method: Callable[[Model, pa.Array], pa.Array], returns: str
 ) -> Column:
     """``method(model, texts)`` over the column ``text``. The model's size must be bounded."""
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(returns)

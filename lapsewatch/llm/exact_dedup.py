@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.batches import slices
 from lapsewatch.llm.hash_directory import KEY_BITS, MAX_DEPTH, Directory
 from lapsewatch.llm.rows import IDENTITY_TYPE, keep_once, named_texts
+from lapsewatch.llm.shipping import ship_library
 from lapsewatch.operators.joins import skew_join
 from lapsewatch.session import shuffle_partitions
 from lapsewatch.sinks.folders import Folder
@@ -133,6 +134,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 
 def _entries(docs: DataFrame, key_bits: int) -> DataFrame:
+    ship_library(docs.sparkSession)
     return named_texts(docs).mapInArrow(partial(_folded, key_bits=key_bits), _ENTRIES)
 
 

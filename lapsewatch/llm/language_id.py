@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.aggregates import summed_arrays
 from lapsewatch.llm.batches import per_text, slices
+from lapsewatch.llm.shipping import ship_library
 from lapsewatch.llm.string_kernel import LandmarkKernel, spectrum
 from lapsewatch.llm.training import balanced_sample, class_sizes, usable
 from lapsewatch.sinks.scratch import scratch_scope
@@ -68,6 +69,7 @@ def fit_language_model(
     examples = usable(examples, seed).where(F.col("text").rlike(_LETTER))
     if not (sizes := class_sizes(examples)):
         return LanguageModel()
+    ship_library(examples.sparkSession)
     languages = tuple(sizes)
     with scratch_scope():
         sample = balanced_sample(examples, sizes, max_rows)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import pii_parsers as parsers
 from lapsewatch.llm.rows import whole_text
+from lapsewatch.llm.shipping import ship_library
 
 
 class Kind(NamedTuple):
@@ -90,6 +91,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array([spans_in(text.as_py()) for text in texts], pa.list_(_SPAN))
 
+    ship_library(docs.sparkSession)
     return docs.select("doc_id", spans(whole_text()).alias("spans"))
 
 
@@ -103,6 +105,7 @@ def redact(docs: DataFrame) -> DataFrame:
     def redacted(texts: pa.Array) -> pa.Array:
         return pa.array([_without_spans(text.as_py()) for text in texts], pa.string())
 
+    ship_library(docs.sparkSession)
     return docs.withColumn("text", F.when(F.isnotnull("text"), redacted(whole_text())))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.popcount_join import BITS, CELL_POINTS, close_pairs
 from lapsewatch.llm.rows import keep_once, named_texts
+from lapsewatch.llm.shipping import ship_library
 from lapsewatch.operators.graph import components_of_links
 from lapsewatch.operators.joins import skew_join
 from lapsewatch.sinks.scratch import distilled, materialized
@@ -77,6 +78,7 @@ def find_near_copies(
             "identity",
         )
 
+    ship_library(docs.sparkSession)
     return distilled(work)
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.aggregates import heaviest
 from lapsewatch.llm.batches import flat_bytes, owners, slices
 from lapsewatch.llm.rows import IDENTITY_TYPE, named_texts
+from lapsewatch.llm.shipping import ship_library
 from lapsewatch.sinks.scratch import materialized, scratch_scope
 
 COMMON_PRE_TOKENS = 1 << 19
@@ -93,6 +94,7 @@ def count_tokens(
     that share or lack an id, each get their own row; an empty table gives none. ``common`` bounds
     the number of pre-tokens that are broadcast.
     """
+    ship_library(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     proto = Path(model_file).read_bytes()
     _loaded(proto)  # An unfit model fails here, before any task starts.

@@ -29,6 +29,7 @@ from lapsewatch.llm.kneser_ney import (
     Counts,
     bigrams_of,
 )
+from lapsewatch.llm.shipping import ship_library
 from lapsewatch.llm.training import balanced_sample, class_sizes, sigmoid, usable, with_prediction
 from lapsewatch.operators.joins import skew_join
 from lapsewatch.sinks.scratch import materialized, scratch_scope
@@ -66,6 +67,7 @@ def fit_toxicity_model(
     most. Rows without a label or a text teach nothing. Unless both classes occur, all texts get
     the smoothed share of toxic rows, which is one third if there are no rows at all.
     """
+    ship_library(examples.sparkSession)
     examples = usable(examples, seed)
     sizes = class_sizes(examples)
     with scratch_scope():

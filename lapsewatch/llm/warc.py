@@ -16,7 +16,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lapsewatch.llm.rows import whole_text
+from lapsewatch.llm.shipping import ship_library
 from lapsewatch.llm.warc_records import (
     Capture,
     digest,
@@ -95,6 +96,7 @@ def write_archive(pages: DataFrame, target: Target = None, layout: Layout = Layo
     if _manifest_name(folder):
         raise FileExistsError(f"{folder.path} already holds an archive")
     folder.create()
+    ship_library(pages.sparkSession)
     payload = whole_text("html").cast("binary")
     rows = pages.select(
         F.struct(F.col("page_id").cast("long").alias("page_id"), "url").alias("page"),
@@ -129,6 +131,7 @@ def read_archive(spark: SparkSession, archive: str | os.PathLike[str]) -> DataFr
     ``record_type``, the page that a revisit ``refers_to``, ``url``, the ``payload`` of a response,
     and ``file``.
     """
+    ship_library(spark)
     files = read_manifest(spark, archive).repartition(shuffle_partitions(spark), "file")
     read = partial(_read_files, folder=Folder(spark, archive).uri)
     return files.mapInArrow(read, from_arrow_schema(_RECORDS))
@@ -192,7 +195,7 @@ def _in_shards(rows: DataFrame, revisits: DataFrame, shard: Column) -> DataFrame
 def _file_system(folder: str) -> tuple[FileSystem, str]:
     if folder.startswith("file:"):
         return LocalFileSystem(), os.path.normpath(folder.removeprefix("file:"))
-    return FileSystem.from_uri(folder)
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
 def _write_shards(
@@ -243,7 +246,7 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _pages_in_file(folder: str, entry: dict) -> Iterable[dict]:
+def _pages_in_file(folder: str, entry: dict) -> Iterator[dict]:
     files, root = _file_system(folder)
     found = 0
     with files.open_input_stream(f"{root}/{entry['file']}", compression=None) as stream:
