@@ -16,7 +16,14 @@ from lapsewatch.functions.dates import due_between
 from lapsewatch.functions.text import mailboxes_or
 from lapsewatch.operators.joins import skew_join, stacked
 from lapsewatch.plans.recipients import recipient_lists
-from lapsewatch.plans.register import KINDS, live_items
+from lapsewatch.plans.register import (
+    KINDS,
+    device_items,
+    document_items,
+    live_items,
+    only_customers,
+    party_items,
+)
 from lapsewatch.session import side_by_side
 from lapsewatch.settings import DEFAULTS, LATER_NOW, Mail, Settings
 from lapsewatch.sinks.outbox import Outbox
@@ -43,7 +50,8 @@ def snapshot_differences(
     extracts = Tables.open(spark, source), open_later(spark, source, later)
 
     def register(tables: Tables) -> DataFrame:
-        items = live_items(tables, settings).where("kind <> 'subscription'").drop("end_ts")
+        items = party_items(tables, settings, finders=(document_items, device_items))
+        items = only_customers(items.drop("end_ts"), tables)
         kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind"))
         return items.withColumns({"kind_no": kind_no, "due_day": F.unix_date("due_date")})
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from lapsewatch.sources.tables import Tables
 
 KINDS = ("contract", "contract_attr", "subscription", "device", "device_attr")
 
+# Finds the due items of some kinds, each with its parties.
+Finder = Callable[[Tables, Settings, Due], DataFrame]
+
 
 def _items(item_id: str, link: str, **ends_by_kind: DataFrame) -> DataFrame:
     """``kind``, ``item_id`` and ``end_ts``, with the column that leads to customers."""
@@ -23,11 +28,7 @@ def _items(item_id: str, link: str, **ends_by_kind: DataFrame) -> DataFrame:
     )
 
 
-def party_items(tables: Tables, settings: Settings, due: Due = any_time) -> DataFrame:
-    """The register before parties and owners that are not customers are taken out.
-
-    Jobs that aggregate per customer start here and check the customer afterwards, on fewer rows.
-    """
+def document_items(tables: Tables, settings: Settings, due: Due) -> DataFrame:
     undated = watched.undated_documents(tables, settings.codes)
     attr_ends = watched.due_attr_ends(tables, settings, due)
     documents = _items(
@@ -36,22 +37,37 @@ def party_items(tables: Tables, settings: Settings, due: Due = any_time) -> Data
         contract=watched.documents_by_own_end(tables, settings, due),
         contract_attr=skew_join(undated, attr_ends, "contract_id"),
     )
-    documents = watched.with_parties(documents, tables, settings.codes)
+    return watched.with_parties(documents, tables, settings.codes)
+
 
+def subscription_items(tables: Tables, settings: Settings, due: Due) -> DataFrame:
     ending = watched.ending_subscriptions(tables, settings, due)
     ending = ending.select("subscription_id", "customer_id", "doc_id", "end_ts").distinct()
     billed = keep_known(ending, tables["billing_docs"], "doc_id")
-    subscriptions = _items("subscription_id", "customer_id", subscription=billed)
+    return _items("subscription_id", "customer_id", subscription=billed)
 
+
+def device_items(tables: Tables, settings: Settings, due: Due) -> DataFrame:
     devices = _items(
         "device_id",
         "device_id",
         device=watched.device_address_ends(tables, settings, due),
         device_attr=watched.device_attr_ends(tables, settings, due),
     )
-    devices = skew_join(devices.distinct(), tables["device_owners"].distinct(), "device_id")
+    return skew_join(devices.distinct(), tables["device_owners"].distinct(), "device_id")
+
+
+def party_items(
+    tables: Tables,
+    settings: Settings,
+    due: Due = any_time,
+    finders: Sequence[Finder] = (document_items, subscription_items, device_items),
+) -> DataFrame:
+    """The register before parties and owners that are not customers are taken out.
 
-    return stacked([documents, subscriptions, devices]).select(
+    Jobs that aggregate per customer start here and check the customer afterwards, on fewer rows.
+    """
+    return stacked(find(tables, settings, due) for find in finders).select(
         "kind", "customer_id", "item_id", "end_ts", due_date("end_ts").alias("due_date")
     )
 
