@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.shipping import ship_library
+from lapsewatch.session import shuffle_partitions
 
-_BLOCK_VALUES = 1 << 13
+_FEWEST_BLOCK_VALUES, _MOST_BLOCK_VALUES = 16, 1 << 13
 _BLOCKS = "block int, values binary"
 
 
@@ -25,8 +26,10 @@ def summed_arrays(
     """The sum of the arrays that ``terms`` makes of the batches of each partition.
 
     Each task adds up its own arrays and cuts the sum into blocks. Blocks are added up in a shuffle,
-    so only one array is ever collected, however many tasks there are.
+    which they spread over, so only one array is ever collected, however many tasks there are.
     """
+    per_partition = prod(shape) // shuffle_partitions(rows.sparkSession)
+    size = min(max(per_partition, _FEWEST_BLOCK_VALUES), _MOST_BLOCK_VALUES)
 
     def as_batch(numbers: list[int], blocks: list[np.ndarray]) -> pa.RecordBatch:
         values = pa.array([block.tobytes() for block in blocks], pa.binary())
@@ -36,7 +39,7 @@ def summed_arrays(
         total = np.zeros(shape, dtype)
         for term in terms(batches):
             total += term
-        blocks = np.split(total.ravel(), range(_BLOCK_VALUES, total.size, _BLOCK_VALUES))
+        blocks = np.split(total.ravel(), range(size, total.size, size))
         used = [number for number, block in enumerate(blocks) if block.any()]
         yield as_batch(used, [blocks[number] for number in used])
 
@@ -52,19 +55,20 @@ def summed_arrays(
     sums = per_task.groupBy("block").applyInArrow(sum_of_block, _BLOCKS)
     total = np.zeros(prod(shape), dtype)
     for block, values in sums.collect():
-        total[block * _BLOCK_VALUES :][:_BLOCK_VALUES] = np.frombuffer(values, dtype)
+        total[block * size :][:size] = np.frombuffer(values, dtype)
     return total.reshape(shape)
 
 
-def heaviest(rows: DataFrame, weight: str, most: int) -> DataFrame:
+def heaviest(rows: DataFrame, weight: str, most: int, slots: str | None = None) -> DataFrame:
     """Up to ``most`` rows of a stored table: those above a cut-off in the positive ``weight``.
 
-    The cut-off comes from a histogram with eight bins per doubling, so nothing is sorted and rows
-    of equal weight are treated alike.
+    If there is a column ``slots``, a row counts as that many. The cut-off comes from a histogram
+    with eight bins per doubling, so nothing is sorted and rows of equal weight are treated alike.
     """
     level = F.floor(F.log2(weight) * 8)
+    bins = rows.groupBy(level).agg(F.sum(slots or F.lit(1))).collect()
     taken = 0
-    for bin_no, count in sorted(rows.groupBy(level).count().collect(), reverse=True):
+    for bin_no, count in sorted(bins, reverse=True):
         taken += count
         if taken > most:
             return rows.where(level > bin_no)

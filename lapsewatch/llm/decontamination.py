@@ -7,7 +7,7 @@ few pairs that are near there have their cosine confirmed on the full TF-IDF vec
 *Verification.* Around each candidate, the task that holds the document checks the words in order:
 
 * ``copy``: the longest common subsequence has most words of the item;
-* ``excerpt``: it has nearly all words of one probe, within one passage;
+* ``excerpt``: it has nearly all words of one probe, or as many other words in a row;
 * ``paraphrase``: it has a fair share of the item, and the item's answer stands there too.
 
 So no text is shuffled, and only leaks leave a task. A large benchmark is searched for in blocks of
@@ -98,6 +98,13 @@ def common_subsequence(pattern: Sequence[int], words: Sequence[int]) -> int:
     return len(pattern) - unmatched.bit_count()
 
 
+def _share_a_run(first: list[int], second: list[int], length: int) -> bool:
+    def runs(words: list[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(words[start:] for start in range(length)))
+
+    return not set(runs(first)).isdisjoint(runs(second))
+
+
 class BenchmarkIndex:
     """The probes of one block of items, as directions in a latent space fitted for them."""
 
@@ -156,7 +163,8 @@ class BenchmarkIndex:
         slack = len(sought) // 4
         end = start - offset + len(sought) + BLOCK_WORDS + slack + len(answer)
         around = words[max(0, start - offset - slack) : end]
-        common = common_subsequence(sought, around.tolist())
+        nearby = around.tolist()
+        common = common_subsequence(sought, nearby)
         share = common / len(sought)
         if common < min(search.min_common_words, len(sought)):
             return None, share
@@ -164,7 +172,7 @@ class BenchmarkIndex:
             return "copy", share
         passage = words[start : start + PASSAGE_WORDS].tolist()
         quoted = common_subsequence(sought[offset : offset + BLOCK_WORDS], passage)
-        if quoted >= search.excerpt_words:
+        if quoted >= search.excerpt_words or _share_a_run(sought, nearby, search.excerpt_words):
             return "excerpt", share
         if share >= search.paraphrase_share:
             weights = self.space.idf[terms_of(answer)]

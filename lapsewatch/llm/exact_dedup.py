@@ -123,7 +123,7 @@ def find_copies(
         stored = CopyIndex(folder, _directory_for(entries, bucket_bytes), key_bits)
         stored.write(entries)
         places = stored.rows().select("entry", "place")
-        return _verdicts(entries.drop("content").join(places, "entry"))
+        return _decisions(entries.drop("content").join(places, "entry"))
 
     return distilled(work)
 
@@ -165,8 +165,8 @@ def _folded(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[pa.Rec
 
 def _directory_for(entries: DataFrame, bucket_bytes: int) -> Directory:
     """A directory grown from the bytes under each key prefix, in which copies count once."""
-    sizes = entries.groupBy("key").agg((F.max("size") + 1).alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 1
+    sizes = entries.groupBy("key").agg(F.max("size").alias("size"))
+    total = entries.agg(F.sum("size")).first()[0] or 1
     # Several buckets per owner even out the owners' shares.
     capacity = min(bucket_bytes, total / (4 * shuffle_partitions(entries.sparkSession)))
     depth = min(MAX_DEPTH, ceil(total / capacity).bit_length() + 2)
@@ -200,7 +200,7 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _verdicts(entries: DataFrame) -> DataFrame:
+def _decisions(entries: DataFrame) -> DataFrame:
     group = ["key", "place"]
     members = entries.select(*group, "text_sha256", F.inline("members"))
     precedence = F.struct(-F.col("n_chars"), F.isnull("identity.doc_id"), "identity")

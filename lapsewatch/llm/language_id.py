@@ -63,7 +63,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``doc_id``, ``text`` and the language in ``label``.
 
-    About ``max_rows`` rows are used at most, shared equally between the languages. Rows without a
+    At most ``max_rows`` rows are used, shared equally between the languages. Rows without a
     label or a letter teach nothing; if there are no others, the model knows no language.
     """
     examples = usable(examples, seed).where(F.col("text").rlike(_LETTER))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.aggregates import summed_arrays
 from lapsewatch.llm.batches import flat_bytes, places, run_starts, slices
-from lapsewatch.llm.rows import whole_text
+from lapsewatch.llm.rows import lot, whole_text
 from lapsewatch.llm.words import Words
 from lapsewatch.sinks.scratch import materialized_with_count
 
@@ -106,9 +106,9 @@ class CorpusProfile:
         idf = (np.log((1 + passages) / (1 + holding)) + 1).astype(np.float32)
         idf[0] = 0
 
-        lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-        drawn = texts.where(lot * passages < sample_passages).mapInArrow(_encoded, "terms binary")
-        return cls(idf, *materialized_with_count(drawn.distinct()))
+        drawn = texts.where(lot(F.lit(seed), "doc_id", "text") * passages < sample_passages)
+        sample = drawn.mapInArrow(_encoded, "terms binary").distinct()
+        return cls(idf, *materialized_with_count(sample))
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.rows import identity, whole_text, wrapped
+from lapsewatch.llm.rows import identity, lot, whole_text, wrapped
 from lapsewatch.operators.scans import SlicedScan, sum_before
 from lapsewatch.sinks.scratch import materialized
 
@@ -59,12 +59,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     expected = F.zeroifnull(F.try_divide("target", "source_size")).cast(_EXACT)
     lined_up = sizes.join(targets, "origin").withColumns(
-        {"expected": expected, "lot": F.xxhash64(F.lit(recipe.seed), "identity")}
+        {"expected": expected, "lot": lot(F.lit(recipe.seed), "identity")}
     )
     laid = SlicedScan(["origin"]).along(
         lined_up, ["size", "lot", "identity"], before=sum_before("expected")
     )
-    offset = F.pmod(F.xxhash64(F.lit(recipe.seed), "origin"), F.lit(10**9)) / 10**9
+    offset = lot(F.lit(recipe.seed), "origin")
     start = F.col("before") + offset.cast(_EXACT)
     copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int")
     return laid.select(

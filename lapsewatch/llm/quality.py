@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 
 from lapsewatch.llm.batches import flat_bytes, owners, per_text
 from lapsewatch.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunked, symbols_of, trained
-from lapsewatch.llm.training import balanced_sample, class_sizes, sigmoid, usable, with_prediction
+from lapsewatch.llm.training import (
+    balanced_sample,
+    class_sizes,
+    class_weights,
+    sigmoid,
+    usable,
+    with_prediction,
+)
 from lapsewatch.sinks.scratch import scratch_scope
 
 TRAINING_ROWS = 8000
@@ -32,8 +39,8 @@ def fit_quality_model(
 ) -> ByteNetwork:
     """Learn from ``doc_id``, ``text`` and a ``label`` that is 1 for good documents and 0 for junk.
 
-    The network is fitted on a sample of about ``max_rows`` rows at most, half from each class, and
-    on up to ``chunks_per_row`` chunks spread evenly over each: 18 MB by default. Rows without a
+    The network is fitted on a sample of at most ``max_rows`` rows, half from each class, and on
+    up to ``chunks_per_row`` chunks spread evenly over each: 18 MB by default. Rows without a
     label or a text teach nothing. Unless both classes occur, all texts get the smoothed share of
     good rows, which is one half if there are no rows at all.
     """
@@ -52,8 +59,7 @@ def fit_quality_model(
     counts, labels = np.diff(offsets) // CHUNK_BYTES, sample["label"].to_numpy()
 
     # Each class is drawn as often as it occurs among all examples, and its rows equally often.
-    stands_for = np.array([sizes[0], sizes[1]]) / np.maximum(np.bincount(labels, minlength=2), 1)
-    odds = np.repeat(stands_for[labels] / counts, counts)
+    odds = np.repeat(class_weights(labels, sizes) / counts, counts)
     draws = random.choice(len(odds), (steps, _BATCH_CHUNKS), p=odds / odds.sum())
     return trained(network, data.reshape(-1, CHUNK_BYTES), np.repeat(labels, counts), draws)
 

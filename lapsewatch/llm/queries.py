@@ -78,7 +78,7 @@ def archived_pages(spark: SparkSession, corpus: Corpus, target: Target = None) -
 
 def quality_model(spark: SparkSession, corpus: Corpus) -> ByteNetwork:
     """The quality classifier, fitted on the labelled documents outside its test fold."""
-    return fit_quality_model(_examples(spark, corpus, "quality", QUALITY_TEST_FOLD))
+    return fit_quality_model(_examples(spark, corpus, "quality", QUALITY_TEST_FOLD, thinned=True))
 
 
 def quality_scores(spark: SparkSession, corpus: Corpus) -> DataFrame:
@@ -115,9 +115,11 @@ def benchmark_leaks(spark: SparkSession, corpus: Corpus) -> DataFrame:
     return flag_contaminated(docs, benchmark)
 
 
-def _examples(spark: SparkSession, corpus: Corpus, label: str, test_fold: Fold) -> DataFrame:
+def _examples(
+    spark: SparkSession, corpus: Corpus, label: str, test_fold: Fold, thinned: bool = False
+) -> DataFrame:
     labels = read_table(spark, corpus, "labels").where(~test_fold.holds())
-    return labelled(read_table(spark, corpus, "documents"), labels, label)
+    return labelled(read_table(spark, corpus, "documents"), labels, label, thinned)
 
 
 def _with_fold(scores: DataFrame, test_fold: Fold) -> DataFrame:

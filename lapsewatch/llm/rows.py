@@ -23,6 +23,11 @@ def identity() -> Column:
     return F.struct(doc_id, F.xxhash64("text").alias("text_hash"))
 
 
+def lot(*columns: Column | str) -> Column:
+    """A number that is uniform in [0, 1) and depends only on the columns, for repeatable draws."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
+
+
 def named_texts(docs: DataFrame) -> DataFrame:
     """``identity`` and the whole ``text`` of every row."""
     return docs.select(identity().alias("identity"), whole_text().alias("text"))

@@ -30,11 +30,12 @@ from lapsewatch.llm.aggregates import heaviest
 from lapsewatch.llm.batches import flat_bytes, owners, slices
 from lapsewatch.llm.rows import IDENTITY_TYPE, named_texts
 from lapsewatch.llm.shipping import ship_library
+from lapsewatch.operators.copies import expanded
 from lapsewatch.sinks.scratch import materialized, scratch_scope
 
 COMMON_PRE_TOKENS = 1 << 19
-# With the number above, this bounds the broadcast table to 20 MB.
-_COMMON_PRE_TOKEN_BYTES = 32
+# A longer pre-token counts as several, which bounds the broadcast table to 20 MB by default.
+_SLOT_BYTES = 32
 _SLICE_BYTES = 4 << 20
 
 # Appended to a model file, this protocol buffer field switches off the two normaliser options that
@@ -114,8 +115,8 @@ def count_tokens(
         F.sum("amount").alias("tokens"),
         F.count("n_bytes").alias("copies"),
     )
-    each_copy = sums.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
-    return each_copy.selectExpr("identity.doc_id", "n_bytes", "tokens DIV copies AS n_tokens")
+    once = sums.selectExpr("identity.doc_id", "n_bytes", "tokens DIV copies AS n_tokens", "copies")
+    return expanded(once).drop("copy_no")
 
 
 def _common_pre_tokens(texts: DataFrame, model: Broadcast, most: int) -> pa.Table:
@@ -132,10 +133,10 @@ def _common_pre_tokens(texts: DataFrame, model: Broadcast, most: int) -> pa.Tabl
         return pa.array(_loaded(model.value).pieces(pre_tokens))
 
     seen = texts.select("text").mapInArrow(recurring, "pre_token string, times long")
-    short = seen.where(F.octet_length("pre_token") <= _COMMON_PRE_TOKEN_BYTES)
+    slots = F.ceil(F.octet_length("pre_token") / _SLOT_BYTES)
     with scratch_scope():
-        totals = materialized(short.groupBy("pre_token").agg(F.sum("times").alias("times")))
-        chosen = heaviest(totals, "times", most)
+        totals = materialized(seen.groupBy("pre_token").agg((F.sum("times") / slots).alias("use")))
+        chosen = heaviest(totals.withColumn("slots", slots), "use", most, "slots")
         return chosen.select("pre_token", pieces("pre_token").alias("pieces")).toArrow()
 
 

@@ -30,7 +30,14 @@ from lapsewatch.llm.kneser_ney import (
     bigrams_of,
 )
 from lapsewatch.llm.shipping import ship_library
-from lapsewatch.llm.training import balanced_sample, class_sizes, sigmoid, usable, with_prediction
+from lapsewatch.llm.training import (
+    balanced_sample,
+    class_sizes,
+    class_weights,
+    sigmoid,
+    usable,
+    with_prediction,
+)
 from lapsewatch.operators.joins import skew_join
 from lapsewatch.sinks.scratch import materialized, scratch_scope
 
@@ -42,12 +49,12 @@ CALIBRATION_ROWS = 4000
 class ToxicityModel:
     """The probability of a text is the logistic function of ``slope * margin + intercept``."""
 
-    languages: ClassModels
+    classes: ClassModels
     slope: float = 0.0
     intercept: float = 0.0
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
-        ordinary, toxic = self.languages.log_likelihoods(texts).T
+        ordinary, toxic = self.classes.log_likelihoods(texts).T
         margins = toxic - ordinary
         has_words = ordinary < 0
         scores = np.where(has_words, sigmoid(self.slope * margins + self.intercept), 0.0)
@@ -63,8 +70,8 @@ def fit_toxicity_model(
     """Learn from ``doc_id``, ``text`` and a ``label`` that is 1 for toxic documents, else 0.
 
     The counts cover all examples. The model holds up to ``ngrams_per_order`` n-grams of each order,
-    26 MB at most by default, and its logistic curve is fitted on about ``calibration_rows`` rows at
-    most. Rows without a label or a text teach nothing. Unless both classes occur, all texts get
+    26 MB at most by default, and its logistic curve is fitted on at most ``calibration_rows``
+    rows. Rows without a label or a text teach nothing. Unless both classes occur, all texts get
     the smoothed share of toxic rows, which is one third if there are no rows at all.
     """
     ship_library(examples.sparkSession)
@@ -77,9 +84,8 @@ def fit_toxicity_model(
         drawn = balanced_sample(examples, sizes, calibration_rows)
         sample = _assessed(drawn, model, "label").toArrow()
     sample = sample.sort_by([("label", "ascending"), ("margin", "ascending")])
-    labels = sample["label"].to_numpy()
-    stands_for = np.array([sizes[0], sizes[1]]) / np.maximum(np.bincount(labels, minlength=2), 1)
-    slope, intercept = _logistic_fit(sample["margin"].to_numpy(), labels, stands_for[labels])
+    labels, margins = sample["label"].to_numpy(), sample["margin"].to_numpy()
+    slope, intercept = _logistic_fit(margins, labels, class_weights(labels, sizes))
     return replace(model, slope=slope, intercept=intercept)
 
 

@@ -7,16 +7,16 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.rows import whole_text
+from lapsewatch.llm.rows import lot, whole_text
 from lapsewatch.operators.joins import skew_join
 from lapsewatch.sinks.scratch import materialized, materialized_with_count
 
 MAX_CLASSES = 1000
 # Up to this many labels, about 30 MB in memory, are broadcast. More are joined by a shuffle.
-_BROADCAST_LABELS = 500_000
+BROADCAST_LABELS = 500_000
 
 
 @dataclass(frozen=True)
@@ -32,25 +32,27 @@ class Fold:
         return remainder.eqNullSafe(self.remainder)
 
 
-def labelled(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+def labelled(docs: DataFrame, labels: DataFrame, column: str, thinned: bool = False) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of the documents that have 0 or 1 in ``labels[column]``.
 
-    Null labels are no labels, and neither are ones that contradict each other.
+    Null labels are no labels, and neither are ones that contradict each other. If there are too
+    many to broadcast, the documents are shuffled once and the result is stored. A model that only
+    wants a sample spares that with ``thinned``, which takes a random part of such labels.
     """
     label = F.col(column).cast("int")
     marks = labels.where(label.isin(0, 1)).select("doc_id", label.alias("label"))
     agreed = marks.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
     known, count = materialized_with_count(agreed.where("label = top").drop("top"))
-    known = F.broadcast(known) if count <= _BROADCAST_LABELS else known
-    return skew_join(docs.select("doc_id", "text"), known, "doc_id")
+    texts = docs.select("doc_id", "text")
+    if count > BROADCAST_LABELS and not thinned:
+        return materialized(skew_join(texts, known, "doc_id"))
+    return texts.join(F.broadcast(known.where(lot("doc_id") * count < BROADCAST_LABELS)), "doc_id")
 
 
 def usable(examples: DataFrame, seed: int) -> DataFrame:
-    """``text`` and ``label`` where both are there, with a ``lot`` that is uniform in [0, 1)."""
-    hashed = F.xxhash64(F.lit(seed), "doc_id", "text")
-    lot = F.shiftrightunsigned(hashed, 11) / float(1 << 53)
+    """``text``, ``label`` and a ``lot`` for the rows that have a text and a label."""
     return examples.where("label IS NOT NULL AND text <> ''").select(
-        whole_text().alias("text"), "label", lot.alias("lot")
+        whole_text().alias("text"), "label", lot(F.lit(seed), "doc_id", "text").alias("lot")
     )
 
 
@@ -63,16 +65,29 @@ def class_sizes(examples: DataFrame) -> dict:
 
 
 def balanced_sample(examples: DataFrame, sizes: Mapping, most: int) -> DataFrame:
-    """A stored sample of :func:`usable` rows: of each class, an equal share of about ``most`` rows.
+    """At most ``most`` :func:`usable` rows: of each class, an equal share with the lowest lots.
 
-    A class with fewer rows is taken whole. A row's ``lot`` decides, so the sample does not depend
-    on partitioning; afterwards the lot is again uniform within each class.
+    A class with fewer rows is taken whole, and every class gets a row. The sample does not depend
+    on partitioning. Only rows whose lot has a real chance are stored and ranked.
     """
-    rates = ((label, min(1.0, most / len(sizes) / size)) for label, size in sizes.items())
-    rate = F.create_map(*map(F.lit, chain.from_iterable(rates)))[F.col("label")]
-    drawn = examples.withColumn("lot", F.col("lot") / rate).where("lot < 1")
+    quota = max(most // len(sizes), 1)
+    with_spare = quota + 5 * quota**0.5 + 10
+    promising = F.col("lot") < _by_label({label: with_spare / n for label, n in sizes.items()})
     # All repeats of a row have the same lot, and would be drawn together.
-    return materialized(drawn.distinct())
+    drawn = materialized(examples.where(promising).distinct())
+    place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
+    chosen = drawn.select("label", "lot", place.alias("place")).where(F.col("place") <= quota)
+    last_lots = dict(chosen.groupBy("label").max("lot").collect())
+    return drawn.where(F.col("lot") <= _by_label(last_lots))
+
+
+def class_weights(labels: np.ndarray, sizes: Mapping) -> np.ndarray:
+    """For each row of a sample of the classes 0 and 1, how many examples it stands for."""
+    return np.array([sizes[0], sizes[1]])[labels] / np.bincount(labels)[labels]
+
+
+def _by_label(values: Mapping) -> Column:
+    return F.create_map(*map(F.lit, chain.from_iterable(values.items())))[F.col("label")]
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -83,22 +83,23 @@ def test_kinds_of_match_across_blocks_of_the_benchmark(spark):
     rng = random.Random(2)
     items = [(n, prose(rng, size), None) for n, size in enumerate([30, 400, 6])]
     items += [(3, prose(rng, 40), "zyx wvu"), (4, items[0][1], None), (5, "two words", None)]
-    halved = " ".join(word if n % 2 else "other" for n, word in enumerate(items[3][1].split()))
+    halved = " ".join(word if n % 2 else "{}" for n, word in enumerate(items[3][1].split()))
     texts = [
         ",\n".join(items[0][1].upper().split()),
         " ".join(items[1][1].split()[100:135]),
         items[2][1],
-        halved.replace("other", "{}").format(*words(rng, 20)) + " wvu zyx",
-        halved.replace("other", "{}").format(*words(rng, 20)) + " wrong answer",
+        halved.format(*words(rng, 20)) + " wvu zyx",
+        halved.format(*words(rng, 20)) + " wrong answer",
         " ".join(sorted(items[0][1].split())),
         "two words",
+        " ".join(items[1][1].split()[198:218]),
     ]
     docs = documents(spark, [(n, buried(rng, text)) for n, text in enumerate(texts)])
     leaks = find_leaks(
         docs, benchmark(spark, items, ", answer string"), Search(24, block_bytes=2000)
     )
     expected = [(0, 0, "copy"), (1, 1, "excerpt"), (2, 2, "copy"), (3, 3, "paraphrase")]
-    assert_same_rows(leaks.select("doc_id", "item_id", "match"), expected)
+    assert_same_rows(leaks.select("doc_id", "item_id", "match"), [*expected, (7, 1, "excerpt")])
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):

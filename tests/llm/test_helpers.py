@@ -3,6 +3,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from lapsewatch.llm import training
 from lapsewatch.llm.aggregates import heaviest, summed_arrays
 from lapsewatch.llm.batches import slices
 from lapsewatch.llm.rows import whole_text
@@ -46,6 +47,7 @@ def test_arrays_are_summed_over_all_partitions(spark):
 def test_the_heaviest_rows_never_exceed_their_bound(spark):
     rows = frame(spark, zip([100, 50, 7, 7, 7, 1]), "weight long")
     assert [heaviest(rows, "weight", most).count() for most in (0, 4, 5, 9)] == [0, 2, 5, 6]
+    assert heaviest(rows, "weight", 160, slots="weight").count() == 2
 
 
 def test_missing_and_contradicting_labels_are_no_labels(spark):
@@ -55,8 +57,15 @@ def test_missing_and_contradicting_labels_are_no_labels(spark):
     assert_same_rows(labelled(docs, labels, "toxic"), [(1, "text", 1)])
 
 
+def test_many_labels_are_all_joined_unless_a_part_will_do(spark, monkeypatch):
+    monkeypatch.setattr(training, "BROADCAST_LABELS", 100)
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'text' AS text", "id % 2 AS toxic")
+    assert labelled(docs, docs, "toxic").count() == 1000
+    assert 70 < labelled(docs, docs, "toxic", thinned=True).count() < 130
+
+
 def test_a_sample_is_bounded_and_keeps_a_rare_class_whole(spark):
     rows = [(n, f"text {n}", "rare" if n < 20 else "common") for n in range(3000)]
     examples = usable(documents(spark, rows, "label string"), seed=0)
     drawn = class_sizes(balanced_sample(examples, class_sizes(examples), most=200))
-    assert drawn["rare"] == 20 and 70 < drawn["common"] < 130
+    assert drawn == {"common": 100, "rare": 20}
