@@ -125,9 +125,9 @@ class LatentSpace:
         The two kinds get the same weight in all, so that the space resolves what is sought however
         large the sample is. This is subspace iteration from a random start (Halko, Martinsson and
         Tropp, "Finding structure with randomness", 2011): A stays in the tasks, which multiply
-        their rows with a broadcast basis and add up the results.
+        their rows with the basis and add up the results.
         """
-        spark, idf = corpus.sample.sparkSession, corpus.idf
+        spark, idf, width = corpus.sample.sparkSession, corpus.idf, rank + _OVERSAMPLING
         padded = np.pad(sought, ((0, 0), (0, PASSAGE_WORDS - sought.shape[1])))
         own = spark.createDataFrame(pa.table({"terms": _as_binary(padded)}))
         weight = min(1.0, len(sought) / max(corpus.sampled, 1))
@@ -135,24 +135,28 @@ class LatentSpace:
             corpus.sample.withColumn("weight", F.lit(weight))
         )
 
-        def over_rows(basis: np.ndarray, product: Callable, shape: tuple[int, int]) -> np.ndarray:
-            shared = spark.sparkContext.broadcast(basis * idf[:, None])
-
+        def over_rows(basis: Callable, product: Callable, height: int) -> np.ndarray:
             def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+                term_vectors = basis() * idf[:, None]
                 for batch in batches:
                     terms = flat_bytes(batch["terms"])[0].view(np.uint16).reshape(-1, PASSAGE_WORDS)
                     scale = batch["weight"].to_numpy() / tf_idf_norms(terms, idf) ** 2
-                    yield product(terms, summed_rows(shared.value, terms), scale)
+                    yield product(terms, summed_rows(term_vectors, terms), scale)
+
+            spread = rows.repartition(_SVD_TASKS)
+            return summed_arrays(spread, partial_products, (height, width), np.float32)
 
-            total = summed_arrays(rows.repartition(_SVD_TASKS), partial_products, shape, np.float32)
-            shared.destroy()
-            return total
+        def random_start() -> np.ndarray:
+            return np.random.default_rng(seed).standard_normal((TERMS, width), np.float32)
 
-        random = np.random.default_rng(seed)
-        basis = random.standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
-        basis = np.linalg.qr(over_rows(basis, _back_to_terms, basis.shape) * idf[:, None]).Q
-        _, rotation = np.linalg.eigh(over_rows(basis, _gram, (basis.shape[1],) * 2))
-        return cls(idf, basis @ rotation[:, : -rank - 1 : -1] * idf[:, None])
+        basis = over_rows(random_start, _back_to_terms, TERMS)
+        basis *= idf[:, None]
+        _orthonormalise(basis)
+        shared = spark.sparkContext.broadcast(basis)
+        _, rotation = np.linalg.eigh(over_rows(lambda: shared.value, _gram, width))
+        shared.destroy()
+        basis *= idf[:, None]
+        return cls(idf, basis @ rotation[:, -rank:])
 
     def embed(self, terms: np.ndarray) -> np.ndarray:
         """The projections of passages of unit length."""
@@ -164,6 +168,19 @@ class LatentSpace:
         return blocks[passages.first_block] + blocks[passages.first_block + 1]
 
 
+def _orthonormalise(tall: np.ndarray) -> None:
+    """Make the columns orthonormal in place, by way of their small Gram matrix.
+
+    A QR factorisation would need several copies in double precision. Columns beyond the matrix's
+    rank become zero.
+    """
+    bands = np.array_split(tall, 32)
+    values, vectors = np.linalg.eigh(sum(band.T @ band.astype(np.float64) for band in bands))
+    whitening = vectors / np.sqrt(np.where(values > 1e-12 * values[-1], values, np.inf))
+    for band in bands:
+        band[:] = band @ whitening
+
+
 def _passages_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """How many passages hold each term. The padding term counts all passages."""
     for batch in slices(batches):
