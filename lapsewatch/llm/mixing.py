@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.rows import identity, lot, whole_text, wrapped
+from lapsewatch.llm.rows import identity, joined_once, lot, whole_text, wrapped
 from lapsewatch.operators.scans import SlicedScan, sum_before
 from lapsewatch.sinks.scratch import materialized
 
@@ -84,12 +84,10 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``copy_no`` numbers a document's copies from 1, and replaces any column of that name.
     """
-    document = ["identity", "origin"]
-    taken = plan_mix(docs, recipe).where("copies > 0").select("identity", _origin(), "copies")
-    wanted = taken.groupBy(*document).agg(F.sum("copies").alias("copies"))
+    plan = plan_mix(docs, recipe).select("identity", _origin(), "copies")
     rows = wrapped(docs).select("identity", _origin("doc.source"), "doc")
-    once = rows.groupBy(*document).agg(F.first("doc").alias("doc"))
-    copies = once.join(wanted, document).withColumn("no", F.explode(F.sequence(F.lit(1), "copies")))
+    taken = joined_once(rows, plan, ["identity", "origin"], F.sum("copies").alias("copies"))
+    copies = taken.where("copies > 0").withColumn("no", F.explode(F.sequence(F.lit(1), "copies")))
     numbered = F.col("doc").withField("copy_no", F.col("no"))
     return copies.select(numbered.alias("doc")).select("doc.*")
 

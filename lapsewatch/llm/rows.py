@@ -6,9 +6,13 @@ apart rows that lack an id or share one, and it is the same in a task that is ru
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.sinks.scratch import materialized_with_count
+
 IDENTITY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
@@ -38,10 +42,26 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(identity().alias("identity"), F.struct("*").alias("doc"))
 
 
+def joined_once(
+    rows: DataFrame, decisions: DataFrame, key: Sequence[str], *sums: Column
+) -> DataFrame:
+    """One of the ``rows`` for each ``key`` in ``decisions``, with the ``sums`` over its decisions.
+
+    There is a decision for each repeat of a row. So it is known which rows repeat, and only those
+    are sorted and compared; all others pass through a single shuffle and a hash join.
+    """
+    repeats = F.col("decisions") > 1
+    per_key = decisions.groupBy(*key).agg(F.count("*").alias("decisions"), *sums)
+    per_key, repeated = materialized_with_count(per_key, repeats)
+    joined = rows.join(per_key.hint("shuffle_hash"), list(key))
+    if not repeated:
+        return joined
+    return joined.where(~repeats).union(joined.where(repeats).dropDuplicates(list(key)))
+
+
 def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``identity`` in ``chosen``."""
-    once = wrapped(docs).groupBy("identity").agg(F.first("doc").alias("doc"))
-    return once.join(chosen.select("identity").distinct(), "identity", "left_semi").select("doc.*")
+    """One row of ``docs``, with all its columns, for each ``identity`` in the rows ``chosen``."""
+    return joined_once(wrapped(docs), chosen, ["identity"]).select("doc.*")
 
 
 def leave_out(docs: DataFrame, rejected: DataFrame) -> DataFrame:
