@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -81,11 +82,30 @@ class Search:
     # The share of the answer's weight that a paraphrase has to hold, in any order.
     answer_share: float = 0.8
     excerpt_words: int = 13
+    # A longer item is looked for in overlapping sections of this length, each like an item.
+    section_words: int = 512
     # A block of the benchmark is one item, and the items that start within this many bytes of it.
     block_bytes: int = 4 << 20
     seed: int = 0
 
 
+class Item(NamedTuple):
+    """A benchmark item, or a section of a long one, as hashes of words."""
+
+    item_id: int | None
+    words: np.ndarray
+    answer: np.ndarray
+
+
+class Evidence(NamedTuple):
+    """One match of an item in a text. The greater of two is the more telling."""
+
+    overlap: float
+    cosine: float
+    match: str
+    word_no: int
+
+
 def common_subsequence(pattern: Sequence[int], words: Sequence[int]) -> int:
     """The length of the longest common subsequence, by Hyyrö's bit-parallel method (2004)."""
     where: dict[int, int] = {}
@@ -110,23 +130,16 @@ class BenchmarkIndex:
 
     def __init__(self, items: pa.Table, corpus: CorpusProfile, search: Search):
         self.search = search
-        self.ids = items["item_id"].to_pylist()
-        self.words = _words_of_each(items["text"])
-        # Where no answer is given, an item's last quarter stands in for it.
-        self.answers = [
-            answer if len(answer) else words[-ceil(len(words) / 4) :]
-            for words, answer in zip(self.words, _words_of_each(items["answer"]))
-        ]
-        # Each probe's item and first word. The last probe of an item ends with it.
+        self.items = list(_sought_items(items, search))
+        # Each probe's item and first word.
         self.probes = [
-            (item, max(0, min(start, len(words) - BLOCK_WORDS)))
-            for item, words in enumerate(self.words)
-            if len(words) >= max(search.min_item_words, 1)
-            for start in range(0, len(words), BLOCK_WORDS)
+            (number, start)
+            for number, item in enumerate(self.items)
+            for start in _covering_starts(len(item.words), BLOCK_WORDS, BLOCK_WORDS)
         ]
         self.terms = np.zeros((len(self.probes), BLOCK_WORDS), np.uint16)
         for row, (item, start) in zip(self.terms, self.probes):
-            own = terms_of(self.words[item][start : start + BLOCK_WORDS])
+            own = terms_of(self.items[item].words[start : start + BLOCK_WORDS])
             row[: len(own)] = own
         if self.probes:
             self.space = LatentSpace.fitted(corpus, self.terms, search.rank, search.seed)
@@ -158,7 +171,7 @@ class BenchmarkIndex:
     def verify(self, words: np.ndarray, start: int, probe: int) -> tuple[str | None, float]:
         """How the passage at ``start`` matches the probe's item, if at all, and with what share."""
         search, (item, offset) = self.search, self.probes[probe]
-        sought, answer = self.words[item].tolist(), self.answers[item]
+        sought, answer = self.items[item].words.tolist(), self.items[item].answer
         # Where the whole item would lie, with room for words put in and for an answer after it.
         slack = len(sought) // 4
         end = start - offset + len(sought) + BLOCK_WORDS + slack + len(answer)
@@ -180,8 +193,8 @@ class BenchmarkIndex:
                 return "paraphrase", share
         return None, share
 
-    def leaks(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float, str, int]]:
-        """By text and item, the best match: its share, cosine, kind and place."""
+    def leaks(self, texts: pa.Array) -> dict[tuple[int, int | None], Evidence]:
+        """The best evidence for each text's number and item's id."""
         found = Words.of(texts)
         hashes = found.hashes()
         passages = Passages.of(hashes, found.counts)
@@ -191,8 +204,8 @@ class BenchmarkIndex:
             text, start = int(passages.text[passage]), int(passages.start[passage])
             match, share = self.verify(words[text], start, probe)
             if match:
-                pair = text, self.probes[probe][0]
-                evidence = share, round(cosine, 3), match, start
+                pair = text, self.items[self.probes[probe][0]].item_id
+                evidence = Evidence(share, round(cosine, 3), match, start)
                 best[pair] = max(best.get(pair, evidence), evidence)
         return best
 
@@ -201,7 +214,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     """One row for each document and each benchmark item that it holds.
 
     ``benchmark`` has ``item_id``, ``text`` and maybe ``answer``. Returns ``doc_id``, ``identity``,
-    ``item_id``, the kind of ``match``, the ``overlap`` as a share of the item's words, the
+    ``item_id``, the kind of ``match``, the ``overlap`` as a share of the item or section, the
     ``cosine``, and the ``word_no`` at which the best passage starts.
 
     Null and empty texts hold nothing, items that are null or too short are not looked for, and long
@@ -262,6 +275,23 @@ def _words_of_each(texts: pa.ChunkedArray) -> list[np.ndarray]:
     return np.split(words.hashes(), np.cumsum(words.counts)[:-1])
 
 
+def _covering_starts(words: int, length: int, stride: int) -> list[int]:
+    """Where stretches of ``length`` start that cover the words. The last one ends with them."""
+    return [*range(0, words - length, stride), max(words - length, 0)]
+
+
+def _sought_items(items: pa.Table, search: Search) -> Iterator[Item]:
+    texts, answers = _words_of_each(items["text"]), _words_of_each(items["answer"])
+    length = search.section_words
+    for item_id, words, answer in zip(items["item_id"].to_pylist(), texts, answers):
+        if len(words) >= max(search.min_item_words, 1):
+            for start in _covering_starts(len(words), length, length - BLOCK_WORDS):
+                section = words[start : start + length]
+                # Where no answer is given, the last quarter stands in for it.
+                last_quarter = section[-ceil(len(section) / 4) :]
+                yield Item(item_id, section, answer if len(answer) else last_quarter)
+
+
 def _in_blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     distinct = benchmark.groupBy(whole_text().alias("text"), answer.alias("answer")).agg(
@@ -275,9 +305,6 @@ def _in_blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
 def _leaks(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         if found := index.value.leaks(batch["text"]):
-            rows = [
-                dict(zip(_EVIDENCE.names, (index.value.ids[item], match, share, cosine, start)))
-                for (_, item), (share, cosine, match, start) in found.items()
-            ]
+            rows = [{"item_id": item_id, **best._asdict()} for (_, item_id), best in found.items()]
             names = batch["identity"].take([text for text, _ in found])
             yield pa.RecordBatch.from_pylist(rows, _EVIDENCE).add_column(0, "identity", names)

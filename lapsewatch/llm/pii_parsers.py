@@ -127,8 +127,10 @@ def ipv6(text: str, start: int, end: int, floor: int) -> Reading:
 
 def street(text: str, start: int, end: int, floor: int) -> Reading:
     """A house number and a name of one or two words, before a word such as "street"."""
+    if text[end : end + 1].isalnum():
+        return Reading(end)
     left = start + 1
-    for _ in range(0 if text[end : end + 1].isalnum() else 2):
+    for _ in range(2):
         name_end, left = left - 1, _backward(text, left - 1, ascii_lowercase, floor)
         if name_end - left < 3 or left == floor or text[left - 1] != " ":
             break

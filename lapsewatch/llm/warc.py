@@ -99,7 +99,7 @@ def write_archive(pages: DataFrame, target: Target = None, layout: Layout = Layo
     ship_library(pages.sparkSession)
     payload = whole_text("html").cast("binary")
     rows = pages.select(
-        F.struct(F.col("page_id").cast("long").alias("page_id"), "url").alias("page"),
+        F.expr("struct(bigint(page_id) AS page_id, make_valid_utf8(url) AS url) AS page"),
         # Pages without an id are spread over the shards by their content.
         F.coalesce("page_id", F.xxhash64("url", "html")).alias("position"),
         F.unhex(F.sha2(payload, 256)).alias("content"),

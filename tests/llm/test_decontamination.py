@@ -103,10 +103,10 @@ def test_kinds_of_match_across_blocks_of_the_benchmark(spark):
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):
-    item = prose(random.Random(3), 20, "bcfgkmpw")
-    leaky = [(1, f"{LONG_TEXT} {item}"), (None, item), (9008, item), (9008, item)]
-    docs = documents(spark, ODD_ROWS + leaky)
-    clean = drop_contaminated(docs, benchmark(spark, [(None, item), (1, None), (2, "")]), SMALL)
+    item, long_item = prose(random.Random(3), 20, "bcfgkmpw"), " ".join(map(str, range(5000)))
+    leaky = [(1, f"{LONG_TEXT} {item}"), (None, item), (9008, item), (9008, item), (2, long_item)]
+    items = benchmark(spark, [(None, item), (1, None), (2, ""), (3, long_item)])
+    clean = drop_contaminated(documents(spark, ODD_ROWS + leaky), items, SMALL)
     assert_same_rows(clean, tuples(documents(spark, ODD_ROWS)))
 
 
