@@ -19,7 +19,7 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     """Clean documents, and made-up junk, copies and leaks for the stages to remove."""
-    rng, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
+    rng, folder = random.Random(1), tmp_path_factory.mktemp("corpus")
     item, long = prose(rng, 30), prose(rng, 6000)
     texts = {n: prose(rng, 100) for n in range(90)}
     texts |= {n: "### ".join(words(rng, 100)) for n in PLANTED["quality_classifier"]}
