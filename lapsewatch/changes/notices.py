@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.changes.mirror import latest_changes, with_changes
 from lapsewatch.functions.dates import due_date, due_on_day, due_within
 from lapsewatch.operators.copies import counted_by_id
-from lapsewatch.operators.joins import keep_known, stacked
+from lapsewatch.operators.joins import keep_known, sieved, stacked
 from lapsewatch.settings import DEFAULTS, LATER_NOW, Settings
 from lapsewatch.sinks.scratch import Target, materialized, output_folder
 from lapsewatch.sinks.versions import Versions
@@ -37,8 +37,8 @@ def notice_corrections(
     ever_due = materialized(ever_due.distinct())
     old = counted_by_id(extract, "subscription_id", "copies", ever_due)
     old = old.select("subscription_id", state.alias("old"))
-    changes = keep_known(tables[CHANGE_FEED], ever_due, "subscription_id")
-    new = latest_changes(changes, _NOTICE_VALUES).select(
+    changes = sieved(tables[CHANGE_FEED], ever_due, "subscription_id")
+    new = keep_known(latest_changes(changes, _NOTICE_VALUES), ever_due, "subscription_id").select(
         "subscription_id", F.when(~F.col("deleted"), state).alias("new")
     )
     correction = (

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.joins import sieved
 from lapsewatch.operators.scans import SlicedScan, sum_before
 from lapsewatch.session import task_count
 
@@ -31,7 +32,7 @@ def counted_by_id(rows: DataFrame, key: str, name: str, among: DataFrame | None)
     Counting and selecting share one shuffle, and need none if ``among`` is small enough.
     """
     values = (F.expr(f"max({column}) AS {column}") for column in rows.columns if column != key)
-    once = rows.groupBy(key).agg(*values, F.expr(f"count(*) AS {name}"))
+    once = sieved(rows, among, key).groupBy(key).agg(*values, F.expr(f"count(*) AS {name}"))
     return once if among is None else once.join(among.select(key).distinct(), key, "left_semi")
 
 

@@ -9,6 +9,11 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.session import fits_broadcast
+
+# 16 MB, which still turns away half of the strangers at ninety million keys.
+_MOST_BITMAP_WORDS = 1 << 21
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -34,6 +39,31 @@ def keep_known(rows: DataFrame, known: DataFrame | None, key: str) -> DataFrame:
     return skew_join(rows, known.select(key).distinct(), key, "left_semi")
 
 
+def might_be_known(known: DataFrame, *keys: str) -> Column:
+    """A test that all rows pass whose ``keys`` occur in the stored table ``known``, and few others.
+
+    It needs no shuffle of the rows. The hashes of the known keys make a bitmap of bounded size,
+    which lets more strangers pass the fuller it gets.
+    """
+    words, hashed = min(known.count() // 2 + 1, _MOST_BITMAP_WORDS), f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"int(pmod(shiftright({hashed}, 6), {words}))")
+    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    blank = known.sparkSession.range(words).selectExpr("int(id) AS word", "0L AS bit")
+    filled = blank.union(known.select(word, bit)).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    bitmap = filled.agg(F.expr("sort_array(collect_list(struct(word, bits))).bits")).scalar()
+    return F.get(bitmap, word).bitwiseAND(bit) != 0
+
+
+def sieved(rows: DataFrame, known: DataFrame | None, key: str) -> DataFrame:
+    """Thin out rows that are about to be aggregated and then given to :func:`keep_known`.
+
+    Where Spark can broadcast the known keys, it moves that join to the scan by itself.
+    """
+    if known is None or fits_broadcast(known.select(key)):
+        return rows
+    return rows.where(might_be_known(known, key))
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

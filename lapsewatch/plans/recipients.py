@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.text import LIST_SEPARATOR, extends_prefix
 from lapsewatch.operators.copies import counted, counted_by_id
-from lapsewatch.operators.joins import keep_known, skew_join
+from lapsewatch.operators.joins import keep_known, sieved, skew_join
 from lapsewatch.settings import BillingCodes
 from lapsewatch.sources.tables import Tables
 
@@ -24,7 +24,8 @@ def staff_memberships(
     tables: Tables, codes: BillingCodes, among: DataFrame | None = None
 ) -> DataFrame:
     """One row per customer and staff group, with the group's columns and ``copies``."""
-    members = counted(keep_known(tables["group_members"], among, "customer_id"))
+    members = counted(sieved(tables["group_members"], among, "customer_id"))
+    members = keep_known(members, among, "customer_id")
     return skew_join(members, staff_groups(tables, codes), "group_id")
 
 

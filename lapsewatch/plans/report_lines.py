@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.dates import ends_after
 from lapsewatch.functions.text import or_absent
 from lapsewatch.operators.copies import counted, counted_by_id
-from lapsewatch.operators.joins import keep_known, skew_join, stacked
+from lapsewatch.operators.joins import keep_known, sieved, skew_join, stacked
 from lapsewatch.plans import watched
 from lapsewatch.plans.recipients import with_customer
 from lapsewatch.plans.watched import Due
@@ -95,11 +95,13 @@ def _held(ends: DataFrame, tables: Tables, settings: Settings, due: Due) -> Find
     and no join ever forms them.
     """
     due_ends = materialized(counted(ends.where(due("end_ts")), "end_copies"))
+    names = sieved(tables["devices"], due_ends, "device_id")
     devices = (
-        ends.groupBy("device_id")
+        sieved(ends, due_ends, "device_id")
+        .groupBy("device_id")
         .agg(F.count("*").alias("live_ends"), F.count_if(due("end_ts")).alias("due_ends"))
         .join(due_ends.select("device_id").distinct(), "device_id", "left_semi")
-        .join(keep_known(tables["devices"], due_ends, "device_id"), "device_id", "left")
+        .join(keep_known(names, due_ends, "device_id"), "device_id", "left")
     )
     held = skew_join(_holdings(due_ends, tables, settings), devices, "device_id")
 
@@ -133,7 +135,7 @@ def _holdings(devices: DataFrame, tables: Tables, settings: Settings) -> DataFra
     )
     owners = tables["device_owners"].withColumn("owned", F.lit(True))
     by_document = (
-        keep_known(stacked([owners, subscriptions]), devices, "device_id")
+        sieved(stacked([owners, subscriptions]), devices, "device_id")
         .groupBy(*pair, "doc_id")
         .agg(
             F.expr("count_if(owned) AS owner_rows"),
@@ -141,6 +143,7 @@ def _holdings(devices: DataFrame, tables: Tables, settings: Settings) -> DataFra
             F.expr("count_if(NOT active) AS inactive_rows"),
         )
     )
+    by_document = keep_known(by_document, devices, "device_id")
     by_pair = (
         by_document.groupBy(*pair)
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import SECOND, date_of, due_date
 from lapsewatch.operators.intervals import merged_intervals
-from lapsewatch.operators.joins import keep_known
+from lapsewatch.operators.joins import keep_known, might_be_known
 from lapsewatch.operators.scans import (
     Scan,
     first_after,
@@ -65,8 +65,8 @@ def term_outcomes(
 
     The successor is the first term of the line to begin strictly later. With ``history``, a term
     also gets ``earlier_terms`` and ``earlier_end_ts``, the number and the latest end of the terms
-    that began strictly before it. Given a stored table ``among``, only lines on the devices that it
-    names are followed.
+    that began strictly before it. Given a stored table ``among``, few lines are followed but those
+    that it names.
     """
 
     def follow(terms: DataFrame, scan: Scan) -> DataFrame:
@@ -85,7 +85,7 @@ def term_outcomes(
 
     terms = line_terms(tables)
     if among is not None:
-        terms = materialized(keep_known(terms, among, "device_id"))
+        terms = materialized(terms.where(might_be_known(among, *LINE)))
     return (
         scan_groups(terms, LINE, follow)
         .withColumn("successor_id", F.col("successor.subscription_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import due_on_day, due_within, ends_after, ends_at_or_after
 from lapsewatch.operators.copies import counted_by_id
-from lapsewatch.operators.joins import keep_known, skew_join
+from lapsewatch.operators.joins import keep_known, sieved, skew_join
 from lapsewatch.settings import BillingCodes, Settings
 from lapsewatch.sources.tables import Tables
 
@@ -83,8 +83,9 @@ def with_parties(
     contracts = contracts.selectExpr("contract_id", "doc_code AS contract_code")
     contracts = counted_by_id(contracts, "contract_id", "copies", among).drop("copies")
     parties = tables["doc_parties"].selectExpr("doc_id AS contract_id", "customer_id")
+    parties = sieved(parties, among, "contract_id").distinct()
     covered = skew_join(documents, contracts, "contract_id")
-    return skew_join(covered, keep_known(parties, among, "contract_id").distinct(), "contract_id")
+    return skew_join(covered, keep_known(parties, among, "contract_id"), "contract_id")
 
 
 def top_level_subscriptions(tables: Tables) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from lapsewatch.catalog import JOBS
 from lapsewatch.definitions import has_definition
+from lapsewatch.session import overridden
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, sample_folder, write_tables
 
@@ -41,6 +42,12 @@ def test_on_the_sample(spark, name):
     assert assert_matches_definition(JOBS[name](spark, folder), name, folder) > 0
 
 
+@pytest.mark.parametrize("name", ["expiring_contracts", "expiring_devices", "notice_corrections"])
+def test_when_nothing_can_be_broadcast(spark, awkward, name):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert assert_matches_definition(JOBS[name](spark, awkward), name, awkward) > 0
+
+
 @pytest.mark.parametrize(
     ("name", "rows"),
     [

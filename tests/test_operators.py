@@ -14,7 +14,7 @@ from lapsewatch.operators.graph import components, nearest_sources
 from lapsewatch.operators.heavy import heavy_groups
 from lapsewatch.operators.hierarchy import ancestries, climbed
 from lapsewatch.operators.intervals import overlapping_intervals
-from lapsewatch.operators.joins import skew_join
+from lapsewatch.operators.joins import might_be_known, skew_join
 from lapsewatch.operators.scans import (
     Scan,
     SlicedScan,
@@ -98,6 +98,12 @@ def test_running_aggregates(spark, sliced, kind):
     assert_same_rows(scanned, expected)
 
 
+def test_a_bitmap_lets_all_known_keys_pass_and_few_others(spark):
+    passed = spark.range(-10_000, 10_000).where(might_be_known(spark.range(-500, 500), "id"))
+    assert passed.where("id BETWEEN -500 AND 499").count() == 1000
+    assert passed.count() < 2000
+
+
 def test_numbering_everything_needs_no_single_task(spark, sliced):
     numbered = SlicedScan([]).numbered(spark.range(999).selectExpr("id div 3 AS v"), ["v"], "n")
     assert_same_rows(numbered, [(n // 3, n + 1) for n in range(999)])
