@@ -59,8 +59,8 @@ def summed_arrays(
     return total.reshape(shape)
 
 
-def heaviest(rows: DataFrame, weight: str, most: int, slots: str | None = None) -> DataFrame:
-    """Up to ``most`` rows of a stored table: those above a cut-off in the positive ``weight``.
+def among_heaviest(rows: DataFrame, weight: str, most: int, slots: str | None = None) -> Column:
+    """A test that up to ``most`` rows of a stored table pass: a cut-off in the positive ``weight``.
 
     If there is a column ``slots``, a row counts as that many. The cut-off comes from a histogram
     with eight bins per doubling, so nothing is sorted and rows of equal weight are treated alike.
@@ -71,5 +71,10 @@ def heaviest(rows: DataFrame, weight: str, most: int, slots: str | None = None)
     for bin_no, count in sorted(bins, reverse=True):
         taken += count
         if taken > most:
-            return rows.where(level > bin_no)
-    return rows
+            return level > bin_no
+    return F.lit(True)
+
+
+def heaviest(rows: DataFrame, weight: str, most: int, slots: str | None = None) -> DataFrame:
+    """The rows that pass :func:`among_heaviest`."""
+    return rows.where(among_heaviest(rows, weight, most, slots))

@@ -3,146 +3,213 @@
 Each order discounts its counts and hands the freed mass to the order below (Chen and Goodman, "An
 empirical study of smoothing techniques for language modeling", 1998). Bigrams back off to the
 continuation counts of words, words to those of their stems, and stems to a uniform distribution.
-So a new inflection of a known insult still shows.
+So a new inflection of a known insult still shows. In each order, for the class c:
+
+    P_c(n-gram) = (kept_c[n-gram] + freed[context] * below_c) / mass_c[context]
 
 Two separate models would differ on every rare expression by chance, and that noise would drown the
-few words that matter. An n-gram therefore keeps counts of its own per class only if they are far
+few words that matter. An n-gram therefore keeps counts of its *own* per class only if they are far
 from what the order below leads one to expect. Any other has one shared count, which the classes
-divide as the order below suggests.
+divide as the order below suggests. A bigram seen once hands all its mass to the backoff.
+
+A shared count raises both probabilities by the same factor. So log P_1 - log P_0 is exactly a
+constant plus the *weights* of a word's context and of its n-grams with own counts. The models are
+estimated by joins and aggregates, and their table of weights grows with the examples.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from math import log
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lapsewatch.llm.batches import owners, run_starts
 from lapsewatch.llm.words import Words
+from lapsewatch.operators.joins import skew_join, stacked
+from lapsewatch.sinks.scratch import materialized
 
 STEM_LETTERS = 5
 # A word is a hash of its stem followed by a hash of its form. A bigram is two words.
-_STEM_BITS = 20
+STEM_BITS = 20
 FORM_BITS = 11
-WORD_BITS = _STEM_BITS + FORM_BITS
+WORD_BITS = STEM_BITS + FORM_BITS
 WORD_MASK = (1 << WORD_BITS) - 1
+# Where the features of each kind start. Those of bigrams start at 0.
+_ANY_WORD, _STEMS, _WORDS, _CONTEXTS = (kind << WORD_BITS for kind in range(-4, 0))
 
 DISCOUNT = 0.75
 # Own counts need this G statistic, and must change the odds between the classes by this factor.
 SIGNIFICANT = 19.5
 TELLING = 4.0
+# Weights are whole numbers of this unit, so their sums do not depend on the order of the terms.
+UNITS_PER_NAT = 1 << 24
+
+_CLASSES = (0, 1)
+_TOTALS = {"total_0": "sum(pooled - toxic)", "total_1": "sum(toxic)"}
+_NORMS = {
+    "freed": "1 - sum(share)",
+    "mass_0": "1 - sum(share) + sum(kept_0)",
+    "mass_1": "1 - sum(share) + sum(kept_1)",
+}
+_OWN_WEIGHT = "ln((lift_1 + freed) / (lift_0 + freed))"
 
 
 def bigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word joined to the one before it, or to 0 at the start; and the number of its text."""
     found = Words.of(texts)
     stems = found.hashes_between(found.starts, np.minimum(found.ends, found.starts + STEM_LETTERS))
-    words = stems >> (64 - _STEM_BITS) << FORM_BITS | found.hashes() >> (64 - FORM_BITS)
+    words = stems >> (64 - STEM_BITS) << FORM_BITS | found.hashes() >> (64 - FORM_BITS)
     words, text = words.astype(np.int64), owners(found.counts)
     return np.where(run_starts(text), 0, np.roll(words, 1)) << WORD_BITS | words, text
 
 
-class Counts(NamedTuple):
-    """Some n-grams in ascending order, with a column per class for their counts and the totals.
-
-    An n-gram's total is that of its context, including the n-grams that are not listed.
-    """
-
-    ngrams: np.ndarray
-    counts: np.ndarray
-    totals: np.ndarray
-
+def features_of(bigrams: np.ndarray) -> np.ndarray:
+    """A column for each bigram: the features whose weights add up to its log P_1 - log P_0."""
+    words, contexts = bigrams & WORD_MASK, bigrams >> WORD_BITS
+    constant, stems = np.full_like(words, _ANY_WORD), words >> FORM_BITS
+    return np.stack([constant, _STEMS + stems, _WORDS + words, _CONTEXTS + contexts, bigrams])
 
-@dataclass(frozen=True)
-class _Table:
-    """A number per class for each of some sorted keys. The last row serves all other keys."""
 
-    keys: np.ndarray
-    rows: np.ndarray
+def margin_weights(bigrams: DataFrame) -> DataFrame:
+    """Each ``feature`` with a ``weight`` other than 0, and a count that shows its ``use``.
 
-    @classmethod
-    def of(cls, keys: np.ndarray, rows: np.ndarray, otherwise: float) -> _Table:
-        all_rows = np.vstack([rows, [otherwise, otherwise]]).astype(np.float32)
-        return cls(np.append(keys, np.iinfo(np.int64).max), all_rows)
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.keys, keys)
-        return self.rows.take(np.where(self.keys[at] == keys, at, -1), axis=0)
-
-
-@dataclass(frozen=True)
-class _Order:
-    """One order of both models: P(n-gram) = kept[n-gram] + freed[its context] * P_below."""
-
-    kept: _Table
-    freed: _Table
-
-    @classmethod
-    def estimate(
-        cls, listed: Counts, below: np.ndarray, may_differ: np.ndarray | bool = True
-    ) -> _Order:
-        ngrams, counts, totals = listed
-        pooled, total = counts.sum(axis=1, keepdims=True), totals.sum(axis=1, keepdims=True)
-        shared = pooled * below / (totals * below).sum(axis=1, keepdims=True)
-        is_own = may_differ & _departs(counts, shared * totals)
-        rates = np.where(is_own[:, None], counts / np.maximum(totals, 1e-9), shared)
-        kept = rates * (1 - DISCOUNT / pooled)
+    ``bigrams`` has every distinct ``ngram`` with its ``pooled`` count and its ``toxic`` count.
+    """
+    tallies = materialized(_tallies(bigrams))
+    words = tallies.where("kind = 'word'").withColumn("stem", F.shiftright("ngram", FORM_BITS))
+    stems = words.groupBy(F.col("stem").alias("ngram")).agg(*_sums("pooled", "toxic"))
+    uniform = {f"below_{c}": F.lit(2.0**-STEM_BITS) for c in _CLASSES}
+    stems, stem_constant = _unigram_order(stems.withColumns(uniform))
+    words, word_constant = _unigram_order(_backed_off(words, stems, "stem", 2.0**-FORM_BITS))
+    own_bigrams, contexts = _bigram_order(tallies, words)
+
+    all_words = words.agg(F.lit(0).alias("ngram"), *_sums("pooled"))
+    return stacked(
+        [
+            _weights(all_words, _ANY_WORD, F.lit(stem_constant + word_constant)),
+            _weights(stems.where("own"), _STEMS, F.expr(_OWN_WEIGHT)),
+            _weights(words.where("own"), _WORDS, F.expr(_OWN_WEIGHT)),
+            _weights(contexts, _CONTEXTS, F.expr("ln(mass_0 / mass_1)"), key="context"),
+            _weights(own_bigrams, 0, F.expr(_OWN_WEIGHT)),
+        ]
+    )
+
+
+def _tallies(bigrams: DataFrame) -> DataFrame:
+    """In one aggregate: the totals of contexts, continuation counts, and the repeated bigrams."""
+
+    def tally(kind: str, key: Column, pooled: Column, toxic: Column) -> Column:
+        # Sums of decimals are exact, so the counts do not depend on the order of the rows.
+        counts = pooled.cast("long").alias("pooled"), toxic.cast("decimal(18, 3)").alias("toxic")
+        return F.struct(F.lit(kind).alias("kind"), key.alias("ngram"), *counts)
+
+    ngram, pooled, toxic = F.col("ngram"), F.col("pooled"), F.col("toxic")
+    tallies = F.array(
+        tally("context", F.shiftright(ngram, WORD_BITS), pooled, toxic),
+        # A distinct bigram is one continuation of its word, shared by the classes that use it.
+        tally("word", ngram.bitwiseAND(WORD_MASK), F.lit(1), toxic / pooled),
+        tally("bigram", ngram, pooled, toxic),
+    )
+    wanted = bigrams.select(F.inline(tallies)).where("kind <> 'bigram' OR pooled > 1")
+    return wanted.groupBy("kind", "ngram").agg(*_sums("pooled", "toxic"))
+
+
+def _unigram_order(counts: DataFrame) -> tuple[DataFrame, float]:
+    """An order whose n-grams all have the same context, and the weight of that context."""
+
+    def overall(rows: DataFrame, sums: dict[str, str], empty: float) -> dict[str, float]:
+        found = rows.agg(*_named(sums)).first().asDict()
+        return {name: empty if value is None else value for name, value in found.items()}
+
+    def beside(rows: DataFrame, values: dict[str, float]) -> DataFrame:
+        return rows.withColumns({name: F.lit(value) for name, value in values.items()})
+
+    counts = materialized(counts)
+    discounted = _discounted(beside(counts, overall(counts, _TOTALS, empty=0.0)), F.lit(True))
+    norms = overall(discounted, _NORMS, empty=1.0)
+    return beside(discounted, norms), log(norms["mass_0"] / norms["mass_1"])
+
+
+def _bigram_order(tallies: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bigrams with own counts, and the contexts of all repeated bigrams."""
+    totals = tallies.where("kind = 'context'").selectExpr(
+        "ngram AS context", "double(pooled - toxic) AS total_0", "double(toxic) AS total_1"
+    )
+    repeated = tallies.where("kind = 'bigram'").selectExpr(
+        "ngram", "pooled", "bigint(toxic) AS toxic", f"ngram & {WORD_MASK} AS word"
+    )
+    listed = _backed_off(repeated, words, "word")
+    listed = listed.withColumn("context", F.shiftright("ngram", WORD_BITS))
+    # Copies of one document inflate a bigram's count, but not a word's continuation count. So only
+    # the bigrams of words that tell the classes apart are trusted to do so as well.
+    telling = _far_apart(F.col("below_0"), F.col("below_1"))
+    discounted = _discounted(skew_join(listed, totals, "context"), telling)
+    # The shared bigrams of a context are needed only in sum, which makes them one row.
+    folded = materialized(
+        discounted.groupBy("context", F.when(F.col("own"), F.col("ngram")).alias("ngram")).agg(
+            *_sums("pooled", "share", "kept_0", "kept_1", "lift_0", "lift_1")
+        )
+    )
+    contexts = materialized(folded.groupBy("context").agg(*_named(_NORMS), *_sums("pooled")))
+    own = skew_join(folded.where("ngram IS NOT NULL"), contexts.drop("pooled"), "context")
+    return own, contexts
+
+
+def _discounted(listed: DataFrame, may_differ: Column) -> DataFrame:
+    """Add what each n-gram keeps: as a ``share`` of both classes, per class, and as its ``lift``.
+
+    The lift is what it keeps as a multiple of its probability in the order below.
+    """
+    pooled, toxic = F.col("pooled").cast("double"), F.col("toxic").cast("double")
+    counts = pooled - toxic, toxic
+    totals, below = ([F.col(f"{name}_{c}") for c in _CLASSES] for name in ("total", "below"))
+    surprise = pooled / (totals[0] * below[0] + totals[1] * below[1])
+    ratios = [_positive(counts[c]) / _positive(surprise * totals[c] * below[c]) for c in _CLASSES]
+    g_statistic = 2 * (counts[0] * F.ln(ratios[0]) + counts[1] * F.ln(ratios[1]))
+    own = may_differ & (g_statistic >= SIGNIFICANT) & _far_apart(*ratios)
 
-        first = run_starts(ngrams >> WORD_BITS)
-        context = np.cumsum(first) - 1
+    def lift(c: int) -> Column:
+        by_own_count = counts[c] / _positive(totals[c]) / below[c]
+        return F.when(F.col("own"), by_own_count).otherwise(surprise) * (1 - DISCOUNT / pooled)
 
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.column_stack([np.bincount(context, column) for column in values.T])
+    return (
+        listed.withColumns({"own": own, "share": (pooled - DISCOUNT) / (totals[0] + totals[1])})
+        .withColumns({f"lift_{c}": lift(c) for c in _CLASSES})
+        .withColumns({f"kept_{c}": F.col(f"lift_{c}") * below[c] for c in _CLASSES})
+    )
 
-        unlisted = np.maximum(1 - per_context(pooled / total), 0)
-        mass = per_context(rates) + unlisted
-        freed = _Table.of(ngrams[first] >> WORD_BITS, 1 - per_context(kept) / mass, otherwise=1.0)
-        return cls(_Table.of(ngrams, kept / mass[context], otherwise=0.0), freed)
 
-    def probabilities(self, ngrams: np.ndarray, below: np.ndarray) -> np.ndarray:
-        return self.kept[ngrams] + self.freed[ngrams >> WORD_BITS] * below
+def _backed_off(counts: DataFrame, order: DataFrame, key: str, part: float = 1.0) -> DataFrame:
+    """Add ``below_0`` and ``below_1``: this ``part`` of the probability of ``key`` in ``order``."""
+    below = (
+        (F.expr(f"(kept_{c} + freed * below_{c}) / mass_{c}") * part).alias(f"below_{c}")
+        for c in _CLASSES
+    )
+    return skew_join(counts, order.select(F.col("ngram").alias(key), *below), key).drop(key)
 
 
-def _departs(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    ratios = np.maximum(counts, 1e-9) / np.maximum(expected, 1e-9)
-    is_significant = 2 * (counts * np.log(ratios)).sum(axis=1) >= SIGNIFICANT
-    return is_significant & (ratios.max(axis=1) >= TELLING * ratios.min(axis=1))
+def _weights(rows: DataFrame, first_feature: int, nats: Column, key: str = "ngram") -> DataFrame:
+    return rows.select(
+        (F.col(key).cast("long") + first_feature).alias("feature"),
+        F.rint(nats * UNITS_PER_NAT).cast("long").alias("weight"),
+        F.col("pooled").alias("use"),
+    ).where("weight <> 0")
 
 
-class ClassModels:
-    """The models of the classes 0 and 1. All probabilities come with a column per class."""
+def _far_apart(first: Column, second: Column) -> Column:
+    return F.greatest(first, second) >= TELLING * F.least(first, second)
 
-    def __init__(self, stems: Counts, words: Counts, bigrams: Counts):
-        self._stems = _Order.estimate(stems, self._uniform(stems.ngrams))
-        self._words = _Order.estimate(words, self._by_stem(words.ngrams))
-        below = self._by_word(bigrams.ngrams)
-        # Copies of one document inflate a bigram's count, but not a word's continuation count. So
-        # only the bigrams of words that tell the classes apart are trusted to do so as well.
-        is_telling = below.max(axis=1) >= TELLING * below.min(axis=1)
-        self._bigrams = _Order.estimate(bigrams, below, is_telling)
 
-    def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's second word after its first."""
-        return self._bigrams.probabilities(bigrams, self._by_word(bigrams))
+def _positive(count: Column) -> Column:
+    return F.greatest(count, F.lit(1e-9))
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Each text's mean log-probability per word; 0 if it has no words."""
-        bigrams, text = bigrams_of(texts)
-        distinct, bigram = np.unique(bigrams, return_inverse=True)
-        logs = np.log(self.probabilities(distinct))
-        sums = np.column_stack([np.bincount(text, each[bigram], len(texts)) for each in logs.T])
-        return sums / np.maximum(np.bincount(text, minlength=len(texts)), 1)[:, None]
 
-    def _by_word(self, bigrams: np.ndarray) -> np.ndarray:
-        words, word = np.unique(bigrams & WORD_MASK, return_inverse=True)
-        return self._words.probabilities(words, self._by_stem(words)).take(word, axis=0)
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
-    def _by_stem(self, words: np.ndarray) -> np.ndarray:
-        of_stem = self._stems.probabilities(words >> FORM_BITS, self._uniform(words))
-        return of_stem / (1 << FORM_BITS)
 
-    @staticmethod
-    def _uniform(stems: np.ndarray) -> np.ndarray:
-        return np.full((len(stems), 2), 1 / (1 << _STEM_BITS))
+def _named(sums: dict[str, str]) -> list[Column]:
+    return [F.expr(text).cast("double").alias(name) for name, text in sums.items()]

@@ -1,34 +1,26 @@
 """Toxicity as the margin between a toxic and an ordinary Kneser-Ney language model.
 
-Spark counts the bigrams of all labelled documents and derives the continuation counts. The most
-frequent n-grams of each order make a model of bounded size; the mass of the others, and of bigrams
-seen once, goes to the backoff.
-
-A document's margin is the difference of its two log-likelihoods per word, and a logistic curve
-fitted to the margins of labelled documents turns it into a probability.
+Spark counts the bigrams of all labelled documents and estimates both models from them, however
+many there are. A document's margin is the difference of its two log-likelihoods per word, and a
+logistic curve fitted to the margins of labelled documents turns it into a probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.aggregates import heaviest
-from lapsewatch.llm.batches import per_text, slices
-from lapsewatch.llm.kneser_ney import (
-    FORM_BITS,
-    WORD_BITS,
-    WORD_MASK,
-    ClassModels,
-    Counts,
-    bigrams_of,
-)
+from lapsewatch.llm.batches import run_starts, slices
+from lapsewatch.llm.kneser_ney import UNITS_PER_NAT, bigrams_of, features_of, margin_weights
+from lapsewatch.llm.rows import whole_text
 from lapsewatch.llm.shipping import ship_library
 from lapsewatch.llm.training import (
     balanced_sample,
@@ -38,51 +30,54 @@ from lapsewatch.llm.training import (
     usable,
     with_prediction,
 )
+from lapsewatch.llm.weight_table import COMMON_FEATURES, CommonWeights
 from lapsewatch.operators.joins import skew_join
-from lapsewatch.sinks.scratch import materialized, scratch_scope
+from lapsewatch.session import shuffle_partitions
+from lapsewatch.sinks.scratch import distilled, materialized, scratch_scope
 
-NGRAMS_PER_ORDER = 400_000
 CALIBRATION_ROWS = 4000
+# The bigrams of this much text are counted together before they are shuffled.
+_COUNTED_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The probability of a text is the logistic function of ``slope * margin + intercept``."""
+    """The probability of a text is the logistic function of ``slope * margin + intercept``.
+
+    ``weights`` is a working table in the shared folder, and ``common`` its broadcast part.
+    """
 
-    classes: ClassModels
+    weights: DataFrame
+    common: Broadcast
     slope: float = 0.0
     intercept: float = 0.0
 
-    def assess(self, texts: pa.Array) -> pa.StructArray:
-        ordinary, toxic = self.classes.log_likelihoods(texts).T
-        margins = toxic - ordinary
-        has_words = ordinary < 0
-        scores = np.where(has_words, sigmoid(self.slope * margins + self.intercept), 0.0)
-        return pa.StructArray.from_arrays([scores, margins], ["score", "margin"])
-
 
 def fit_toxicity_model(
     examples: DataFrame,
-    ngrams_per_order: int = NGRAMS_PER_ORDER,
+    common_features: int = COMMON_FEATURES,
     calibration_rows: int = CALIBRATION_ROWS,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and a ``label`` that is 1 for toxic documents, else 0.
 
-    The counts cover all examples. The model holds up to ``ngrams_per_order`` n-grams of each order,
-    26 MB at most by default, and its logistic curve is fitted on at most ``calibration_rows``
-    rows. Rows without a label or a text teach nothing. Unless both classes occur, all texts get
-    the smoothed share of toxic rows, which is one third if there are no rows at all.
+    The language models cover all examples. Up to ``common_features`` of their weights are
+    broadcast, which changes the cost and never a score. The logistic curve is fitted on at most
+    ``calibration_rows`` rows. Rows without a label or a text teach nothing. Unless both classes
+    occur, all texts get the smoothed share of toxic rows, which is one third if there are no rows.
     """
-    ship_library(examples.sparkSession)
+    spark = examples.sparkSession
+    ship_library(spark)
     examples = usable(examples, seed)
     sizes = class_sizes(examples)
+    weights = distilled(lambda: margin_weights(_counted_bigrams(examples)))
+    common = spark.sparkContext.broadcast(CommonWeights.of(weights, common_features))
+    model = ToxicityModel(weights, common)
+    if len(sizes) < 2:
+        return replace(model, intercept=log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 2)))
     with scratch_scope():
-        model = ToxicityModel(_class_models(examples, ngrams_per_order))
-        if len(sizes) < 2:
-            return replace(model, intercept=log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 2)))
         drawn = balanced_sample(examples, sizes, calibration_rows)
-        sample = _assessed(drawn, model, "label").toArrow()
+        sample = _margins(drawn, model, "label").toArrow()
     sample = sample.sort_by([("label", "ascending"), ("margin", "ascending")])
     labels, margins = sample["label"].to_numpy(), sample["margin"].to_numpy()
     slope, intercept = _logistic_fit(margins, labels, class_weights(labels, sizes))
@@ -96,68 +91,104 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     of exactly one half predicts 1. Rows that repeat or lack an id each get their own row; an empty
     table gives none.
     """
-    scored = with_prediction(_assessed(docs, model, "doc_id"))
+    logit = F.col("margin") * model.slope + model.intercept
+    score = F.when(F.col("n_words") > 0, 0.5 + 0.5 * F.tanh(logit / 2)).otherwise(0.0)
+    scored = with_prediction(_margins(docs, model, "doc_id").withColumn("score", score))
     return scored.select("doc_id", "score", "predicted", "margin")
 
 
-def _assessed(docs: DataFrame, model: ToxicityModel, carried: str) -> DataFrame:
-    returns = "struct<score: double, margin: double>"
-    assessment = per_text(docs.sparkSession, model, ToxicityModel.assess, returns)
-    return docs.select(carried, assessment.alias("assessment")).select(carried, "assessment.*")
-
+def _counted_bigrams(examples: DataFrame) -> DataFrame:
+    """Every distinct ``ngram``, with its ``pooled`` count and its ``toxic`` count.
 
-def _counted_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        bigrams, text = bigrams_of(batch["text"])
-        ngrams, ngram, pooled = np.unique(bigrams, return_inverse=True, return_counts=True)
-        toxic = np.bincount(ngram[batch["label"].to_numpy()[text] == 1], minlength=len(ngrams))
-        yield pa.record_batch({"ngram": ngrams, "pooled": pooled, "toxic": toxic})
-
-
-def _class_models(examples: DataFrame, most: int) -> ClassModels:
-    """Count all bigrams, and in one further aggregate everything that the models need of them."""
-    sums = [F.sum(name).alias(name) for name in ("pooled", "toxic")]
-    counted = examples.select("text", "label").mapInArrow(
-        _counted_bigrams, "ngram long, pooled long, toxic long"
+    Partial counts are shuffled in arrays, which take half the bytes of a row for each.
+    """
+    shards = 8 * shuffle_partitions(examples.sparkSession) + 1
+    packed = examples.select("text", "label").mapInArrow(
+        partial(_packed_counts, shards=shards), "shard long, marked array<long>, times array<int>"
     )
-    bigrams = counted.groupBy("ngram").agg(*sums)
-
-    def tally(kind: str, key: Column, pooled: Column, toxic: Column) -> Column:
-        # Sums of decimals are exact, so the model does not depend on the order of the rows.
-        counts = pooled.cast("long").alias("pooled"), toxic.cast("decimal(18, 3)").alias("toxic")
-        return F.struct(F.lit(kind).alias("kind"), key.alias("ngram"), *counts)
-
-    ngram, pooled, toxic = F.col("ngram"), F.col("pooled"), F.col("toxic")
-    tallies = F.array(
-        tally("context", F.shiftright(ngram, WORD_BITS), pooled, toxic),
-        # A distinct bigram is one continuation of its word, shared by the classes that use it.
-        tally("word", ngram.bitwiseAND(WORD_MASK), F.lit(1), toxic / pooled),
-        tally("bigram", ngram, pooled, toxic),
+    counts = packed.repartition("shard").select("shard", F.inline(F.arrays_zip("marked", "times")))
+    return counts.groupBy("shard", F.shiftright("marked", 1).alias("ngram")).agg(
+        F.sum("times").alias("pooled"), F.expr("sum(times * (marked & 1))").alias("toxic")
     )
-    wanted = bigrams.select(F.inline(tallies)).where("kind <> 'bigram' OR pooled > 1")
-    stored = materialized(wanted.groupBy("kind", "ngram").agg(*sums))
-
-    words = stored.where("kind = 'word'")
-    stems = materialized(words.groupBy(F.shiftright("ngram", FORM_BITS).alias("ngram")).agg(*sums))
-    all_pooled, all_toxic = (F.lit(each or 0) for each in stems.agg(*sums).first())
-    overall = {"all_pooled": all_pooled, "all_toxic": all_toxic}
-    contexts = stored.where("kind = 'context'").selectExpr(
-        "ngram AS context", "pooled AS all_pooled", "toxic AS all_toxic"
+
+
+def _packed_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """A row for each shard of bigrams. These are ``marked`` with their label as a last bit."""
+
+    def marked_bigrams(some: pa.RecordBatch) -> np.ndarray:
+        bigrams, text = bigrams_of(some["text"])
+        return bigrams << 1 | (some["label"].to_numpy() == 1)[text]
+
+    for batch in slices(batches, _COUNTED_BYTES):
+        seen = np.concatenate([marked_bigrams(some) for some in slices([batch])])
+        marked, times = np.unique(seen, return_counts=True)
+        shard = (marked >> 1) % shards
+        order = np.argsort(shard, kind="stable")
+        starts = np.flatnonzero(run_starts(shard[order]))
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "shard": shard[order[starts]],
+                "marked": pa.ListArray.from_arrays(offsets, marked[order]),
+                "times": pa.ListArray.from_arrays(offsets, times.astype(np.int32)[order]),
+            }
+        )
+
+
+def _margins(docs: DataFrame, model: ToxicityModel, carried: str) -> DataFrame:
+    """The integer column ``carried``, ``n_words`` and the ``margin`` of every row."""
+    # Rows get their numbers as their terms are stored, so every later step sees the same ones.
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(carried).cast("long").alias("carried"),
+        whole_text().alias("text"),
     )
-    frequent = heaviest(stored.where("kind = 'bigram'"), "pooled", most)
-    frequent = frequent.withColumn("context", F.shiftright("ngram", WORD_BITS))
-    return ClassModels(
-        _collected(heaviest(stems, "pooled", most).withColumns(overall)),
-        _collected(heaviest(words, "pooled", most).withColumns(overall)),
-        _collected(skew_join(frequent, contexts, "context")),
+    schema = "row long, carried long, n_words long, feature long, amount long"
+    terms = materialized(numbered.mapInArrow(partial(_terms, common=model.common), schema))
+    pending = terms.where("feature IS NOT NULL").select("row", "feature", "amount")
+    joined = skew_join(pending, model.weights.select("feature", "weight"), "feature")
+    rare = joined.groupBy("row").agg(F.expr("sum(amount * weight)").alias("rare"))
+    nats = (F.col("amount") + F.zeroifnull("rare")) / UNITS_PER_NAT
+    return (
+        terms.where("feature IS NULL")
+        .join(rare, "row", "left")
+        .select(
+            F.col("carried").alias(carried),
+            "n_words",
+            (nats / F.greatest("n_words", F.lit(1))).alias("margin"),
+        )
     )
 
 
-def _collected(ngrams: DataFrame) -> Counts:
-    per_class = ("pooled - toxic", "toxic", "all_pooled - all_toxic", "all_toxic")
-    table = ngrams.selectExpr("ngram", *(f"double({each})" for each in per_class)).toArrow()
-    keys, *columns = (column.to_numpy() for column in table.sort_by("ngram").columns)
-    return Counts(keys, np.column_stack(columns[:2]), np.column_stack(columns[2:]))
+def _terms(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Per document: the sum of its common weights, and the frequency of each feature to be joined."""
+    for batch in slices(batches):
+        bigrams, text = bigrams_of(batch["text"])
+        distinct, bigram = np.unique(bigrams, return_inverse=True)
+        features = features_of(distinct)
+        weights, is_pending = common.value.look_up(features)
+        sums = np.bincount(text, weights.sum(axis=0)[bigram], len(batch))
+        yield pa.record_batch(
+            {
+                "row": batch["row"],
+                "carried": batch["carried"],
+                "n_words": np.bincount(text, minlength=len(batch)),
+                "feature": pa.nulls(len(batch), pa.int64()),
+                "amount": sums.astype(np.int64),
+            }
+        )
+        kind, word = np.nonzero(is_pending[:, bigram])
+        pending, feature = np.unique(features[kind, bigram[word]], return_inverse=True)
+        pairs, times = np.unique(text[word] << 32 | feature, return_counts=True)
+        yield pa.record_batch(
+            {
+                "row": batch["row"].take(pairs >> 32),
+                "carried": pa.nulls(len(pairs), pa.int64()),
+                "n_words": pa.nulls(len(pairs), pa.int64()),
+                "feature": pending[pairs & 0xFFFFFFFF],
+                "amount": times,
+            }
+        )
 
 
 def _logistic_fit(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:

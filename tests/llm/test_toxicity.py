@@ -1,15 +1,17 @@
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from lapsewatch.llm import queries
-from lapsewatch.llm.kneser_ney import DISCOUNT, FORM_BITS, WORD_BITS, ClassModels, Counts
+from lapsewatch.llm.kneser_ney import DISCOUNT, FORM_BITS, WORD_BITS
 from lapsewatch.llm.toxicity import fit_toxicity_model, score_toxicity
+from lapsewatch.llm.weight_table import CommonWeights
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, words
-from tests.support import assert_same_rows, sample_folder, tuples
+from tests.llm.plain_models import PlainModels
+from tests.support import assert_same_rows, sample_folder
 
 # Invented words that stand in for insults.
 INSULTS = ["grokzy", "grokzed", "vexmup", "bzyqk"]
@@ -28,68 +30,95 @@ def examples(seed, count):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def training_rows():
     rows = examples(0, 400)
     # A third of the rows are copies of one toxic text, whose ordinary words must stay ordinary.
-    rows += [(n, rows[0][1], 1) for n in range(500, 700)] + [(900, None, 1), (901, "x", None)]
-    return fit_toxicity_model(documents(spark, rows, "label int"), ngrams_per_order=1500)
+    rows += [(n, rows[0][1], 1) for n in range(500, 700)]
+    # After one word, an insult is harmless.
+    rows += [(n, "quoting vexmup", 0) for n in range(700, 730)]
+    return rows + [(n, f"quoting others {rows[5][1]}", 1) for n in range(730, 760)]
 
 
-def counts(table, totals):
-    rows = np.array(list(table.values()), float)
-    return Counts(np.array(list(table)), rows, np.tile(np.array(totals, float), (len(rows), 1)))
+@pytest.fixture(scope="module")
+def model(spark, training_rows):
+    rows = [*training_rows, (900, None, 1), (901, "x", None)]
+    return fit_toxicity_model(documents(spark, rows, "label int"), common_features=20)
+
+
+def scores(spark, model, texts, column="score"):
+    found = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [row[column] for row in sorted(found.collect())]
 
 
 def test_where_the_classes_agree_both_models_are_plain_kneser_ney():
     a, b = 1 << FORM_BITS, 2 << FORM_BITS
-    models = ClassModels(
-        stems=counts({1: (1, 1), 2: (2, 1)}, (3, 2)),
-        words=counts({a: (1, 1), b: (2, 1)}, (3, 2)),
-        bigrams=counts({a << WORD_BITS | b: (3, 1)}, (4, 1)),
+    models = PlainModels(
+        stems=({1: (1, 1), 2: (2, 1)}, (3, 2)),
+        words=({a: (1, 1), b: (2, 1)}, (3, 2)),
+        bigrams={a: ({b: (3, 1)}, (4, 1))},
     )
     freed = 2 * DISCOUNT / 5
     stem = (3 - DISCOUNT) / 5 + freed / 2 ** (WORD_BITS - FORM_BITS)
     word = (3 - DISCOUNT) / 5 + freed * stem / 2**FORM_BITS
     after_a = (4 - DISCOUNT) / 5 + (1 + DISCOUNT) / 5 * word
-    found = models.probabilities(np.array([a << WORD_BITS | b, b << WORD_BITS | b]))
+    found = [models.probabilities(a, b), models.probabilities(b, b)]
     assert np.allclose(found, [[after_a] * 2, [word] * 2])
 
 
 def test_each_model_is_a_distribution_also_where_the_classes_differ():
     a, b, unseen = 1 << FORM_BITS, 2 << FORM_BITS, 3 << FORM_BITS
-    models = ClassModels(
-        stems=counts({1: (900, 60), 2: (0, 30)}, (1000, 100)),
-        words=counts({a: (900, 60), b: (0, 29), b + 1: (0, 1)}, (1000, 100)),
-        bigrams=counts({a << WORD_BITS | a: (500, 20), a << WORD_BITS | b: (0, 40)}, (520, 61)),
+    models = PlainModels(
+        stems=({1: (900, 60), 2: (0, 30)}, (1000, 100)),
+        words=({a: (900, 60), b: (0, 29), b + 1: (0, 1)}, (1000, 100)),
+        bigrams={a: ({a: (500, 20), b: (0, 40)}, (520, 61))},
     )
-    found = models.probabilities(a << WORD_BITS | np.arange(a, unseen + 1))
+    found = np.array([models.probabilities(a, word) for word in range(a, unseen + 1)])
     others = 2**WORD_BITS - (unseen - a)
     assert np.allclose(found[:-1].sum(axis=0) + others * found[-1], 1)
     assert found[b - a, 1] > 100 * found[b - a, 0] > 0
 
 
+def test_margins_are_those_of_the_two_models_written_out(spark, model, training_rows):
+    _, texts, labels = zip(*training_rows)
+    plain = PlainModels.fitted(texts, labels)
+    assert plain.stems.own and any(context.own for context in plain.after.values())
+    texts = [*texts[::10], *(text for _, text, _ in examples(3, 30)), "wholly new words"]
+    expected = [plain.margin(text) for text in texts]
+    assert scores(spark, model, texts, "margin") == pytest.approx(expected, abs=1e-6)
+
+
+def test_margins_are_the_same_however_few_weights_are_broadcast(spark, model):
+    texts = [text for _, text, _ in examples(4, 30)]
+    expected, weights = scores(spark, model, texts, "margin"), model.weights.count()
+    assert weights > 10 * len(model.common.value.features)
+    for most in (0, weights):
+        common = spark.sparkContext.broadcast(CommonWeights.of(model.weights, most))
+        assert scores(spark, replace(model, common=common), texts, "margin") == expected
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     rows = examples(1, 100)
     found = score_toxicity(documents(spark, rows, "label int"), model)
     assert_same_rows(found.select("doc_id", "predicted"), [(n, label) for n, _, label in rows])
 
 
-def test_new_forms_of_a_stem_and_the_end_of_a_long_text_count(model):
+def test_new_forms_of_a_stem_and_the_end_of_a_long_text_count(spark, model):
     rng = random.Random(2)
     texts = [abusive(rng, 200, ["GROKZING!"]), prose(rng, 3000) + " " + abusive(rng, 20_000)]
-    assert min(model.assess(pa.array(texts)).field("score").to_pylist()) > 0.5
+    assert min(scores(spark, model, texts)) > 0.5
 
 
 def test_odd_rows(spark, model):
-    found = tuples(score_toxicity(documents(spark, ODD_ROWS), model))
-    for (doc_id, text), (same_id, score, predicted, _) in zip(ODD_ROWS, found, strict=True):
-        assert (same_id, predicted) == (doc_id, 0) and (score > 0) == bool((text or "").strip())
+    found = score_toxicity(documents(spark, ODD_ROWS), model)
+    expected = [(doc_id, 0, bool((text or "").strip())) for doc_id, text in ODD_ROWS]
+    assert_same_rows(found.selectExpr("doc_id", "predicted", "score > 0"), expected)
+    assert scores(spark, model, [None, "", "?"]) == [0, 0, 0]
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
 def test_a_model_without_examples_accuses_nobody(spark):
     model = fit_toxicity_model(documents(spark, [], "label int"))
-    assert model.assess(pa.array(["any text"]))[0]["score"].as_py() == pytest.approx(1 / 3)
+    assert scores(spark, model, ["any text"]) == pytest.approx([1 / 3])
 
 
 def test_held_out_accuracy_on_the_sample(spark):
