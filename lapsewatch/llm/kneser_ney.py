@@ -37,8 +37,8 @@ STEM_BITS = 20
 FORM_BITS = 11
 WORD_BITS = STEM_BITS + FORM_BITS
 WORD_MASK = (1 << WORD_BITS) - 1
-# Where the features of each kind start. Those of bigrams start at 0.
-_ANY_WORD, _STEMS, _WORDS, _CONTEXTS = (kind << WORD_BITS for kind in range(-4, 0))
+# Where the features of each kind start.
+_ANY_WORD, _STEMS, _WORDS, _CONTEXTS, _BIGRAMS = (kind << WORD_BITS for kind in range(-4, 1))
 
 DISCOUNT = 0.75
 # Own counts need this G statistic, and must change the odds between the classes by this factor.
@@ -79,7 +79,10 @@ def margin_weights(bigrams: DataFrame) -> DataFrame:
     ``bigrams`` has every distinct ``ngram`` with its ``pooled`` count and its ``toxic`` count.
     """
     tallies = materialized(_tallies(bigrams))
-    words = tallies.where("kind = 'word'").withColumn("stem", F.shiftright("ngram", FORM_BITS))
+    # Sums of decimals are exact, so the counts do not depend on the order of the rows.
+    words = _of_kind(tallies, _WORDS).selectExpr(
+        "ngram", "pooled", "toxic * 0.001 AS toxic", f"shiftright(ngram, {FORM_BITS}) AS stem"
+    )
     stems = words.groupBy(F.col("stem").alias("ngram")).agg(*_sums("pooled", "toxic"))
     uniform = {f"below_{c}": F.lit(2.0**-STEM_BITS) for c in _CLASSES}
     stems, stem_constant = _unigram_order(stems.withColumns(uniform))
@@ -93,7 +96,7 @@ def margin_weights(bigrams: DataFrame) -> DataFrame:
             _weights(stems.where("own"), _STEMS, F.expr(_OWN_WEIGHT)),
             _weights(words.where("own"), _WORDS, F.expr(_OWN_WEIGHT)),
             _weights(contexts, _CONTEXTS, F.expr("ln(mass_0 / mass_1)"), key="context"),
-            _weights(own_bigrams, 0, F.expr(_OWN_WEIGHT)),
+            _weights(own_bigrams, _BIGRAMS, F.expr(_OWN_WEIGHT)),
         ]
     )
 
@@ -101,20 +104,26 @@ def margin_weights(bigrams: DataFrame) -> DataFrame:
 def _tallies(bigrams: DataFrame) -> DataFrame:
     """In one aggregate: the totals of contexts, continuation counts, and the repeated bigrams."""
 
-    def tally(kind: str, key: Column, pooled: Column, toxic: Column) -> Column:
-        # Sums of decimals are exact, so the counts do not depend on the order of the rows.
-        counts = pooled.cast("long").alias("pooled"), toxic.cast("decimal(18, 3)").alias("toxic")
-        return F.struct(F.lit(kind).alias("kind"), key.alias("ngram"), *counts)
+    def tally(feature: Column, pooled: Column, toxic: Column) -> Column:
+        counts = pooled.cast("long").alias("pooled"), toxic.alias("toxic")
+        return F.struct(feature.alias("feature"), *counts)
 
     ngram, pooled, toxic = F.col("ngram"), F.col("pooled"), F.col("toxic")
+    # A distinct bigram is one continuation of its word, which the classes that use it share in
+    # thousandths.
+    thousandths = F.expr("(2000 * toxic + pooled) DIV (2 * pooled)")
     tallies = F.array(
-        tally("context", F.shiftright(ngram, WORD_BITS), pooled, toxic),
-        # A distinct bigram is one continuation of its word, shared by the classes that use it.
-        tally("word", ngram.bitwiseAND(WORD_MASK), F.lit(1), toxic / pooled),
-        tally("bigram", ngram, pooled, toxic),
+        tally(_CONTEXTS + F.shiftright(ngram, WORD_BITS), pooled, toxic),
+        tally(_WORDS + ngram.bitwiseAND(WORD_MASK), F.lit(1), thousandths),
+        tally(_BIGRAMS + ngram, pooled, toxic),
     )
-    wanted = bigrams.select(F.inline(tallies)).where("kind <> 'bigram' OR pooled > 1")
-    return wanted.groupBy("kind", "ngram").agg(*_sums("pooled", "toxic"))
+    wanted = bigrams.select(F.inline(tallies)).where(f"feature < {_BIGRAMS} OR pooled > 1")
+    return wanted.groupBy("feature").agg(*_sums("pooled", "toxic"))
+
+
+def _of_kind(tallies: DataFrame, first_feature: int, bits: int = WORD_BITS) -> DataFrame:
+    own = tallies.where(F.col("feature").between(first_feature, first_feature + (1 << bits) - 1))
+    return own.select((F.col("feature") - first_feature).alias("ngram"), "pooled", "toxic")
 
 
 def _unigram_order(counts: DataFrame) -> tuple[DataFrame, float]:
@@ -135,24 +144,21 @@ def _unigram_order(counts: DataFrame) -> tuple[DataFrame, float]:
 
 def _bigram_order(tallies: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The bigrams with own counts, and the contexts of all repeated bigrams."""
-    totals = tallies.where("kind = 'context'").selectExpr(
-        "ngram AS context", "double(pooled - toxic) AS total_0", "double(toxic) AS total_1"
+    totals = _of_kind(tallies, _CONTEXTS).selectExpr(
+        "ngram AS context", "pooled - toxic AS total_0", "toxic AS total_1"
     )
-    repeated = tallies.where("kind = 'bigram'").selectExpr(
-        "ngram", "pooled", "bigint(toxic) AS toxic", f"ngram & {WORD_MASK} AS word"
-    )
-    listed = _backed_off(repeated, words, "word")
-    listed = listed.withColumn("context", F.shiftright("ngram", WORD_BITS))
+    repeated = _of_kind(tallies, _BIGRAMS, 2 * WORD_BITS)
+    listed = repeated.withColumn("context", F.shiftright("ngram", WORD_BITS))
+    listed = skew_join(listed, totals, "context").drop("context")
+    listed = _backed_off(listed.withColumn("word", F.expr(f"ngram & {WORD_MASK}")), words, "word")
     # Copies of one document inflate a bigram's count, but not a word's continuation count. So only
     # the bigrams of words that tell the classes apart are trusted to do so as well.
     telling = _far_apart(F.col("below_0"), F.col("below_1"))
-    discounted = _discounted(skew_join(listed, totals, "context"), telling)
+    context = F.shiftright("ngram", WORD_BITS).alias("context")
+    own_ngram = F.when(F.col("own"), F.col("ngram")).alias("ngram")
     # The shared bigrams of a context are needed only in sum, which makes them one row.
-    folded = materialized(
-        discounted.groupBy("context", F.when(F.col("own"), F.col("ngram")).alias("ngram")).agg(
-            *_sums("pooled", "share", "kept_0", "kept_1", "lift_0", "lift_1")
-        )
-    )
+    sums = _sums("pooled", "share", "kept_0", "kept_1", "lift_0", "lift_1")
+    folded = materialized(_discounted(listed, telling).groupBy(context, own_ngram).agg(*sums))
     contexts = materialized(folded.groupBy("context").agg(*_named(_NORMS), *_sums("pooled")))
     own = skew_join(folded.where("ngram IS NOT NULL"), contexts.drop("pooled"), "context")
     return own, contexts
