@@ -14,22 +14,22 @@ Which side a pre-token falls on changes the cost only, never a count.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from os import PathLike
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.aggregates import heaviest
-from lapsewatch.llm.batches import flat_bytes, owners, slices
+from lapsewatch.llm.batches import owners, slices
 from lapsewatch.llm.rows import IDENTITY_TYPE, named_texts
 from lapsewatch.llm.shipping import ship_library
+from lapsewatch.llm.vocabularies import loaded
 from lapsewatch.operators.copies import expanded
 from lapsewatch.sinks.scratch import materialized, scratch_scope
 
@@ -38,68 +38,26 @@ COMMON_PRE_TOKENS = 1 << 19
 _SLOT_BYTES = 32
 _SLICE_BYTES = 4 << 20
 
-# Appended to a model file, this protocol buffer field switches off the two normaliser options that
-# concern the ends of a text: add_dummy_prefix and remove_extra_whitespaces.
-_INSIDE_A_TEXT = b"\x1a\x04\x18\x00\x20\x00"
-_SPACE_MARK = "▁"
-
 # A document's own row has no pre-token; its other rows each stand for a rare one.
 _TERMS = f"identity {IDENTITY_TYPE}, pre_token string, amount long, n_bytes long"
 
 
-class PieceModel:
-    """A SentencePiece model with byte fallback, as a pre-tokenizer and a counter of pieces."""
-
-    def __init__(self, proto: bytes):
-        self._whole = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        self._inside = sentencepiece.SentencePieceProcessor(model_proto=proto + _INSIDE_A_TEXT)
-        ids = range(self._whole.get_piece_size())
-        if not any(map(self._whole.is_byte, ids)):
-            raise ValueError("without byte fallback, unknown characters merge across pre-tokens")
-        # By pair of bytes: whether they stand side by side in no piece and in no character.
-        self._apart = np.ones((256, 256), bool)
-        self._apart[:, 0x80:0xC0] = False
-        for piece in (self._whole.id_to_piece(i) for i in ids if not self._whole.is_byte(i)):
-            spelling = np.frombuffer(piece.replace(_SPACE_MARK, " ").encode(), np.uint8)
-            self._apart[spelling[:-1], spelling[1:]] = False
-
-    def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The pre-tokens of all texts in order, and how many each text has."""
-        normal = (self._whole.normalize(text) for text in texts.to_pylist())
-        data, offsets = flat_bytes(pa.array([text.replace(_SPACE_MARK, " ") for text in normal]))
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self._apart[data[:-1], data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        found = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return found, np.diff(np.searchsorted(cuts, offsets))
-
-    def pieces(self, pre_tokens: pa.Array) -> np.ndarray:
-        """The number of pieces in each pre-token."""
-        encoded = self._inside.encode(pre_tokens.to_pylist(), num_threads=1)
-        return np.fromiter(map(len, encoded), np.int32, len(pre_tokens))
-
-
-@lru_cache(maxsize=2)
-def _loaded(proto: bytes) -> PieceModel:
-    return PieceModel(proto)
-
-
 def count_tokens(
     docs: DataFrame, model_file: str | PathLike[str], common: int = COMMON_PRE_TOKENS
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, as ``encode`` would count them.
 
-    No begin or end token is counted, and the spelling of one inside a text is ordinary text. A null
+    ``model_file`` is a SentencePiece model or the JSON file of a ``tokenizers`` tokenizer. No begin
+    or end token is added; the spelling of one inside a text counts as its library counts it. A null
     or empty text has no bytes and no tokens, and a long one is counted whole. Rows that repeat, or
     that share or lack an id, each get their own row; an empty table gives none. ``common`` bounds
     the number of pre-tokens that are broadcast.
     """
     ship_library(docs.sparkSession)
     context = docs.sparkSession.sparkContext
-    proto = Path(model_file).read_bytes()
-    _loaded(proto)  # An unfit model fails here, before any task starts.
-    model = context.broadcast(proto)
+    stored = Path(model_file).read_bytes()
+    loaded(stored)  # An unfit model fails here, before any task starts.
+    model = context.broadcast(stored)
     texts = named_texts(docs)
     known = context.broadcast(_common_pre_tokens(texts, model, common))
 
@@ -124,16 +82,16 @@ def _common_pre_tokens(texts: DataFrame, model: Broadcast, most: int) -> pa.Tabl
 
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2 * _SLICE_BYTES):
-            counts = pc.value_counts(_loaded(model.value).pre_tokens(batch["text"])[0])
+            counts = pc.value_counts(loaded(model.value).pre_tokens(batch["text"])[0])
             found = pa.record_batch(counts.flatten(), names=["pre_token", "times"])
             yield found.filter(pc.greater(found["times"], 1))
 
     @F.arrow_udf("int")
     def pieces(pre_tokens: pa.Array) -> pa.Array:
-        return pa.array(_loaded(model.value).pieces(pre_tokens))
+        return pa.array(loaded(model.value).pieces(pre_tokens))
 
     seen = texts.select("text").mapInArrow(recurring, "pre_token string, times long")
-    slots = F.ceil(F.octet_length("pre_token") / _SLOT_BYTES)
+    slots = F.greatest(F.ceil(F.octet_length("pre_token") / _SLOT_BYTES), F.lit(1))
     with scratch_scope():
         totals = materialized(seen.groupBy("pre_token").agg((F.sum("times") / slots).alias("use")))
         chosen = heaviest(totals.withColumn("slots", slots), "use", most, "slots")
@@ -145,7 +103,7 @@ def _join_common(
 ) -> Iterator[pa.RecordBatch]:
     """Per document: the tokens of its common pre-tokens, and the frequency of each other one."""
     for batch in slices(batches, _SLICE_BYTES):
-        pre_tokens, lengths = _loaded(model.value).pre_tokens(batch["text"])
+        pre_tokens, lengths = loaded(model.value).pre_tokens(batch["text"])
         coded = pre_tokens.dictionary_encode()
         occurrences = owners(lengths) << 32 | coded.indices.to_numpy()
         pairs, times = np.unique(occurrences, return_counts=True)
@@ -176,6 +134,6 @@ def _join_rare(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[
     """Turn frequencies into tokens. Equal pre-tokens arrive together and are tokenized once."""
     for batch in batches:
         coded = batch["pre_token"].dictionary_encode()
-        pieces = pa.array(_loaded(model.value).pieces(coded.dictionary)).take(coded.indices)
+        pieces = pa.array(loaded(model.value).pieces(coded.dictionary)).take(coded.indices)
         tokens = pc.multiply(batch["amount"], pieces.fill_null(1))
         yield batch.set_column(batch.schema.get_field_index("amount"), "amount", tokens)

@@ -161,7 +161,7 @@ def _margins(docs: DataFrame, model: ToxicityModel, carried: str) -> DataFrame:
 
 
 def _terms(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per document: the sum of its common weights, and the frequency of each feature to be joined."""
+    """Per document: the sum of its common weights, and how often it has each feature to join."""
     for batch in slices(batches):
         bigrams, text = bigrams_of(batch["text"])
         distinct, bigram = np.unique(bigrams, return_inverse=True)

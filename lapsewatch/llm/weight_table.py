@@ -22,7 +22,7 @@ _MOST_BITMAP_WORDS = 1 << 21
 
 @dataclass(frozen=True)
 class CommonWeights:
-    """What tasks are told of a table: its common ``features`` in order, and a bitmap of the rest."""
+    """What tasks know of a table: its common ``features`` in order, and a bitmap of the rest."""
 
     features: np.ndarray
     weights: np.ndarray

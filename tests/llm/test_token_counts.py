@@ -5,15 +5,18 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import sentencepiece
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapsewatch.llm import queries
-from lapsewatch.llm.token_counts import PieceModel, count_tokens
+from lapsewatch.llm.token_counts import count_tokens
+from lapsewatch.llm.vocabularies import PieceModel, loaded
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
 from tests.support import assert_same_rows, sample_folder
 
 FRAGMENTS = [*" \n\r\t▁.,;()'1é日📡", "  ", " " * 17, "<s>", "</s>", "<0x0A>", "the", "ing", "Ёж"]
+ADDED = ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "<|", "'ll"]
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +52,41 @@ def test_counts_are_the_same_however_few_pre_tokens_are_broadcast(
     assert_same_rows(count_tokens(documents(spark, rows), model_file, common), expected)
 
 
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def json_file(request):
+    return Path(os.environ["TOKENIZER_DIR"], request.param)
+
+
+@pytest.fixture(scope="module")
+def json_model(json_file):
+    return loaded(json_file.read_bytes())
+
+
+@pytest.fixture(scope="module")
+def json_count(json_file):
+    tokenizer = tokenizers.Tokenizer.from_file(str(json_file))
+    return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(parts=st.lists(st.sampled_from(FRAGMENTS + ADDED) | st.text(max_size=3), max_size=25))
+def test_a_json_tokenizer_is_taken_apart_without_changing_a_count(json_model, json_count, parts):
+    pre_tokens, counts = json_model.pre_tokens(pa.array(["".join(parts)]))
+    assert counts.tolist() == [len(pre_tokens)]
+    assert json_model.pieces(pre_tokens).sum() == json_count("".join(parts))
+
+
+def test_odd_rows_are_counted_as_a_json_tokenizer_counts_them(spark, json_file, json_count):
+    rows = [(1, " and ".join(ADDED * 900)), *ODD_ROWS]
+    expected = [(n, len((text or "").encode()), json_count(text)) for n, text in rows]
+    assert_same_rows(count_tokens(documents(spark, rows), json_file, common=50), expected)
+
+
+def test_a_tokenizer_without_pre_tokens_is_refused():
+    with pytest.raises(ValueError, match="pre-tokenizer"):
+        loaded(tokenizers.Tokenizer(tokenizers.models.BPE()).to_str().encode())
+
+
 def test_an_empty_table_gives_no_rows(spark, model_file):
     assert count_tokens(documents(spark, []), model_file).isEmpty()
 
