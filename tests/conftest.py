@@ -6,7 +6,7 @@ from lapsewatch.operators.heavy import SMALL_GROUP_ROWS
 from lapsewatch.session import build_session, overridden
 from tests.awkward import awkward_tables, changed_tables
 from tests.handmade import HANDMADE_TABLES
-from tests.support import write_later_tables, write_tables
+from tests.support import assert_matches_definition, write_later_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +48,16 @@ def handmade(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_later_tables(write_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture
+def result_of(spark, tmp_path):
+    """Runs a job on the given rows. Its plain SQL has to agree with it as well."""
+
+    def run(job, **tables):
+        result = job(spark, write_tables(tmp_path, **tables))
+        result = spark.createDataFrame(result.toArrow(), result.schema)
+        assert_matches_definition(result, job.__name__, tmp_path)
+        return result
+
+    return run

@@ -2,38 +2,9 @@
 
 from datetime import date
 
-import pytest
-
 from lapsewatch import audits, changes, outlook, terms
-from tests.support import assert_matches_definition, assert_same_rows, at, write_tables
-
-NOW, DUE = "2024-01-01 09:00:00", "2024-04-30 00:00:00"
-END_CODE, END_TYPE = "END_DATE_OF_CONTRACT", 4849932501
-
-
-def subscription(n, end, begin=None, customer=1, device=None, doc=None, parent=None, service="Net"):
-    return n, customer, device, doc, parent, None, service, begin, end
-
-
-def change(change_id, kind, row, made="2024-01-02", received=None):
-    return change_id, kind, made, received or made, *row
-
-
-def document(n, parent=None, state=1, end=None):
-    return n, parent, f"D{n}", None, state, end
-
-
-@pytest.fixture
-def result_of(spark, tmp_path):
-    """Runs a job on the given rows. Its plain SQL has to agree with it as well."""
-
-    def run(job, **tables):
-        result = job(spark, write_tables(tmp_path, **tables))
-        result = spark.createDataFrame(result.toArrow(), result.schema)
-        assert_matches_definition(result, job.__name__, tmp_path)
-        return result
-
-    return run
+from tests.handmade import DUE, END_CODE, END_TYPE, NOW, change, document, subscription
+from tests.support import assert_same_rows, at
 
 
 def test_unannounced_expiries_of_every_kind_and_reason(result_of):
