@@ -196,17 +196,16 @@ class BenchmarkIndex:
     def leaks(self, texts: pa.Array) -> dict[tuple[int, int | None], Evidence]:
         """The best evidence for each text's number and item's id."""
         found = Words.of(texts)
-        hashes = found.hashes()
-        passages = Passages.of(hashes, found.counts)
-        words = np.split(hashes, np.cumsum(found.counts))
+        words = np.split(found.hashes, np.cumsum(found.counts))
         best: dict = {}
-        for passage, probe, cosine in self.candidates(passages):
-            text, start = int(passages.text[passage]), int(passages.start[passage])
-            match, share = self.verify(words[text], start, probe)
-            if match:
-                pair = text, self.items[self.probes[probe][0]].item_id
-                evidence = Evidence(share, round(cosine, 3), match, start)
-                best[pair] = max(best.get(pair, evidence), evidence)
+        for passages in Passages.of(found.hashes, found.counts).parts():
+            for passage, probe, cosine in self.candidates(passages):
+                text, start = int(passages.text[passage]), int(passages.start[passage])
+                match, share = self.verify(words[text], start, probe)
+                if match:
+                    pair = text, self.items[self.probes[probe][0]].item_id
+                    evidence = Evidence(share, round(cosine, 3), match, start)
+                    best[pair] = max(best.get(pair, evidence), evidence)
         return best
 
 
@@ -272,7 +271,7 @@ def drop_contaminated(
 
 def _words_of_each(texts: pa.ChunkedArray) -> list[np.ndarray]:
     words = Words.of(texts)
-    return np.split(words.hashes(), np.cumsum(words.counts)[:-1])
+    return np.split(words.hashes, np.cumsum(words.counts)[:-1])
 
 
 def _covering_starts(words: int, length: int, stride: int) -> list[int]:

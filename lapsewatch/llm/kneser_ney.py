@@ -59,9 +59,8 @@ _OWN_WEIGHT = "ln((lift_1 + freed) / (lift_0 + freed))"
 
 def bigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word joined to the one before it, or to 0 at the start; and the number of its text."""
-    found = Words.of(texts)
-    stems = found.hashes_between(found.starts, np.minimum(found.ends, found.starts + STEM_LETTERS))
-    words = stems >> (64 - STEM_BITS) << FORM_BITS | found.hashes() >> (64 - FORM_BITS)
+    found = Words.of(texts, STEM_LETTERS)
+    words = found.stems >> (64 - STEM_BITS) << FORM_BITS | found.hashes >> (64 - FORM_BITS)
     words, text = words.astype(np.int64), owners(found.counts)
     return np.where(run_starts(text), 0, np.roll(words, 1)) << WORD_BITS | words, text
 

@@ -25,6 +25,7 @@ TERMS = 1 << 15
 # A passage is two neighbouring blocks, so any stretch as long as one block lies within a passage.
 BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
+_PASSAGES_AT_ONCE = 1 << 14
 _OVERSAMPLING = 8
 _SVD_TASKS = 6
 
@@ -58,7 +59,15 @@ class Passages:
     @classmethod
     def of_texts(cls, texts: pa.Array) -> Passages:
         words = Words.of(texts)
-        return cls.of(words.hashes(), words.counts)
+        return cls.of(words.hashes, words.counts)
+
+    def parts(self) -> Iterator[Passages]:
+        """The same passages, so few at a time that the vectors of any text fit into memory."""
+        for first in range(0, len(self.text), _PASSAGES_AT_ONCE):
+            some = slice(first, first + _PASSAGES_AT_ONCE)
+            firsts = self.first_block[some]
+            blocks = self.blocks[firsts[0] : firsts[-1] + 2]
+            yield Passages(blocks, firsts - firsts[0], self.text[some], self.start[some])
 
     def terms(self) -> np.ndarray:
         return np.hstack([self.blocks[self.first_block], self.blocks[self.first_block + 1]])
@@ -184,10 +193,11 @@ def _orthonormalise(tall: np.ndarray) -> None:
 def _passages_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """How many passages hold each term. The padding term counts all passages."""
     for batch in slices(batches):
-        ordered = np.sort(Passages.of_texts(batch["text"]).terms().astype(np.int32), axis=1)
-        holding = np.bincount(ordered[run_starts(ordered)], minlength=TERMS)
-        holding[0] = len(ordered)
-        yield holding
+        for passages in Passages.of_texts(batch["text"]).parts():
+            ordered = np.sort(passages.terms().astype(np.int32), axis=1)
+            holding = np.bincount(ordered[run_starts(ordered)], minlength=TERMS)
+            holding[0] = len(ordered)
+            yield holding
 
 
 def _as_binary(terms: np.ndarray) -> pa.Array:

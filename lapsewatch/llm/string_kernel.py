@@ -21,9 +21,10 @@ _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code
 
 def spectrum(text: str) -> np.ndarray:
     """The n-grams in ascending order, each as the number that its bytes spell."""
-    words = text.lower().encode().translate(_LETTERS_ONLY).split()
-    data = b" ".join([b"", *words, b"   "])
-    grams = np.sort(np.ndarray(len(data) - 3, ">u4", data, strides=(1,)).astype(np.uint32))
+    letters = np.frombuffer(f" {text} ".lower().encode().translate(_LETTERS_ONLY), np.uint8)
+    data = letters[run_starts(letters) | (letters != ord(" "))].tobytes() + b"   "
+    grams = np.ndarray(len(data) - 3, ">u4", data, strides=(1,)).astype(np.uint32)
+    grams.sort()
     # Thanks to the padding every shorter n-gram starts a longer one, and sorted stays sorted.
     by_length = []
     for _ in range(4):

@@ -38,6 +38,8 @@ from lapsewatch.sinks.scratch import distilled, materialized, scratch_scope
 CALIBRATION_ROWS = 4000
 # The bigrams of this much text are counted together before they are shuffled.
 _COUNTED_BYTES = 12 << 20
+# The weights of this many words are looked up together, however long a text is.
+_WORDS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -164,33 +166,40 @@ def _terms(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.
     """Per document: the sum of its common weights, and how often it has each feature to join."""
     for batch in slices(batches):
         bigrams, text = bigrams_of(batch["text"])
-        distinct, bigram = np.unique(bigrams, return_inverse=True)
-        features = features_of(distinct)
-        weights, is_pending = common.value.look_up(features)
-        sums = np.bincount(text, weights.sum(axis=0)[bigram], len(batch))
+        sums = np.zeros(len(batch), np.int64)
+        for start in range(0, len(bigrams), _WORDS_AT_ONCE):
+            some = slice(start, start + _WORDS_AT_ONCE)
+            distinct, bigram = np.unique(bigrams[some], return_inverse=True)
+            features, owner = features_of(distinct), text[some]
+            weights, is_pending = common.value.look_up(features)
+            sums += np.bincount(owner, weights.sum(axis=0)[bigram], len(batch)).astype(np.int64)
+            kind, word = np.nonzero(is_pending[:, bigram])
+            yield _pending_terms(batch["row"], owner[word], features[kind, bigram[word]])
         yield pa.record_batch(
             {
                 "row": batch["row"],
                 "carried": batch["carried"],
                 "n_words": np.bincount(text, minlength=len(batch)),
                 "feature": pa.nulls(len(batch), pa.int64()),
-                "amount": sums.astype(np.int64),
-            }
-        )
-        kind, word = np.nonzero(is_pending[:, bigram])
-        pending, feature = np.unique(features[kind, bigram[word]], return_inverse=True)
-        pairs, times = np.unique(text[word] << 32 | feature, return_counts=True)
-        yield pa.record_batch(
-            {
-                "row": batch["row"].take(pairs >> 32),
-                "carried": pa.nulls(len(pairs), pa.int64()),
-                "n_words": pa.nulls(len(pairs), pa.int64()),
-                "feature": pending[pairs & 0xFFFFFFFF],
-                "amount": times,
+                "amount": sums,
             }
         )
 
 
+def _pending_terms(rows: pa.Array, text: np.ndarray, features: np.ndarray) -> pa.RecordBatch:
+    pending, feature = np.unique(features, return_inverse=True)
+    pairs, times = np.unique(text << 32 | feature, return_counts=True)
+    return pa.record_batch(
+        {
+            "row": rows.take(pairs >> 32),
+            "carried": pa.nulls(len(pairs), pa.int64()),
+            "n_words": pa.nulls(len(pairs), pa.int64()),
+            "feature": pending[pairs & 0xFFFFFFFF],
+            "amount": times,
+        }
+    )
+
+
 def _logistic_fit(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Newton's method. A slight ridge keeps them finite if x separates."""
     spread = x.std() or 1.0

@@ -1,13 +1,15 @@
 """Finding and hashing the words of many texts at once.
 
 A word is a run of letters, digits and combining marks, in lower case. Punctuation and white space
-only separate words.
+only separate words. Chinese and Japanese are written without spaces, so each ideograph and each
+hiragana is a word of its own, as by Unicode's default word boundaries (UAX #29).
 """
 
 from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -18,6 +20,16 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _KEPT_POWERS = 1 << 21
+# Hashing takes about 30 bytes per code point, so no more than this many are hashed at once.
+_WINDOW = _KEPT_POWERS - 2
+# The first and last code points of the blocks of hiragana and of ideographs.
+_UNSPACED = (
+    (0x3041, 0x3096),
+    (0x3400, 0x4DBF),
+    (0x4E00, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFF),
+)
 
 
 @cache
@@ -41,34 +53,61 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts in order, as ranges of code points."""
+    """The words of some texts in order, as 64-bit hashes that depend on their letters alone."""
 
-    starts: np.ndarray
-    ends: np.ndarray
+    hashes: np.ndarray
+    # The hashes of their first letters; empty unless these were asked for.
+    stems: np.ndarray
     # The number of words in each text.
     counts: np.ndarray
-    _rolling: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
+    def of(cls, texts: pa.Array, stem_letters: int = 0) -> Words:
         strings = texts.to_pylist()
-        joined = " ".join(["", *strings, ""]).encode("utf-32-le")
-        letters = _folding().take(np.frombuffer(joined, np.uint32))
-        inside = letters != 0
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        starts, ends = edges[::2], edges[1::2]
         text_ends = np.cumsum([len(string) + 1 for string in strings])
-        counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
-        terms = letters * _powers(_BASE, len(letters))
-        return cls(starts, ends, counts, np.cumsum(terms, out=terms))
-
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return self.hashes_between(self.starts, self.ends)
-
-    def hashes_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each given part of a word, which depends on its letters alone."""
-        back = _powers(pow(_BASE, -1, 1 << 64), len(self._rolling))
-        plain = (self._rolling[ends - 1] - self._rolling[starts - 1]) * back[starts]
-        mixed = (plain ^ (plain >> np.uint64(31))) * _MIXER
-        return mixed ^ (mixed >> np.uint64(32))
+        hashes, stems = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+        words_upto = np.zeros(len(strings), np.int64)
+        for offset, letters, starts, ends in _windows(" ".join(strings)):
+            rolling = letters * _powers(_BASE, len(letters))
+            np.cumsum(rolling, out=rolling)
+            hashes.append(_hashes(rolling, starts, ends))
+            if stem_letters:
+                stems.append(_hashes(rolling, starts, np.minimum(ends, starts + stem_letters)))
+            words_upto += np.searchsorted(starts, text_ends - offset)
+        return cls(np.concatenate(hashes), np.concatenate(stems), np.diff(words_upto, prepend=0))
+
+
+def _windows(text: str) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Stretches that part no word: the offset, the letters between two blanks, and the words."""
+    offset, size = 0, _WINDOW
+    while offset < len(text):
+        padded = f" {text[offset : offset + size]} ".encode("utf-32-le")
+        letters = _folding().take(np.frombuffer(padded, np.uint32))
+        starts, ends = _word_bounds(letters)
+        taken = size
+        if letters[-2] and offset + size < len(text):
+            # The last word may go on, so it opens the next window.
+            taken, starts, ends = int(starts[-1]) - 1, starts[:-1], ends[:-1]
+        if taken:
+            yield offset, letters, starts, ends
+        offset, size = offset + taken, _WINDOW if taken else 2 * size
+
+
+def _word_bounds(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = letters != 0
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    high = np.flatnonzero(letters >= _UNSPACED[0][0])
+    codes = letters[high]
+    alone = high[np.any([(first <= codes) & (codes <= last) for first, last in _UNSPACED], axis=0)]
+    cuts = np.union1d(alone, alone + 1)
+    # A cut within a run of letters both ends a word and starts one.
+    cuts = np.repeat(cuts[inside[cuts - 1] & inside[cuts]], 2)
+    edges = np.insert(edges, np.searchsorted(edges, cuts), cuts)
+    return edges[::2], edges[1::2]
+
+
+def _hashes(rolling: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    back = _powers(pow(_BASE, -1, 1 << 64), len(rolling))
+    plain = (rolling[ends - 1] - rolling[starts - 1]) * back[starts]
+    mixed = (plain ^ (plain >> np.uint64(31))) * _MIXER
+    return mixed ^ (mixed >> np.uint64(32))

@@ -63,6 +63,22 @@ def test_the_space_holds_nearly_as_much_as_an_exact_svd(spark):
     assert 0.98 * best < (space.embed(terms) ** 2).sum() < 1.001 * best
 
 
+def test_the_parts_of_a_long_text_hold_each_of_its_passages_once():
+    passages = Passages.of_texts(pa.array(["a few words", LONG_TEXT, "", "the end"]))
+    parts = list(passages.parts())
+    assert len(parts) > 1
+    assert np.array_equal(np.vstack([part.terms() for part in parts]), passages.terms())
+    assert np.array_equal(np.hstack([part.start for part in parts]), passages.start)
+
+
+def test_an_item_is_found_in_a_script_without_spaces(spark):
+    rng, ideographs = random.Random(5), [chr(0x4E00 + n) for n in range(2000)]
+    item, before, after = ("".join(rng.choices(ideographs, k=40)) for _ in range(3))
+    docs = documents(spark, [(1, before + item + after), (2, before + after)])
+    found = find_leaks(docs, benchmark(spark, [(7, item)]), SMALL)
+    assert_same_rows(found.select("doc_id", "item_id", "match"), [(1, 7, "copy")])
+
+
 def test_recall_against_brute_force_with_more_probes_than_dimensions(spark):
     rng = random.Random(1)
     items = [prose(rng, rng.randint(15, 60)) for _ in range(200)]

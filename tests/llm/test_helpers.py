@@ -1,7 +1,11 @@
 import re
+import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lapsewatch.llm import training
 from lapsewatch.llm.aggregates import heaviest, summed_arrays
@@ -26,10 +30,30 @@ def test_equal_words_have_equal_hashes_wherever_they_stand():
     expected = [re.findall(r"[^\W_]+", text.lower()) for text in texts]
     found = Words.of(pa.array(texts))
     assert found.counts.tolist() == [len(each) for each in expected]
-    pairs = set(zip(sum(expected, []), found.hashes().tolist(), strict=True))
+    pairs = set(zip(sum(expected, []), found.hashes.tolist(), strict=True))
     assert len(pairs) == len({word for word, _ in pairs}) == len({code for _, code in pairs})
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("ab .語のカ", max_size=20), max_size=4), st.integers(1, 9))
+def test_words_do_not_depend_on_where_the_windows_end(texts, window):
+    expected = [re.findall("[語の]|[abカ]+", text) for text in texts]
+    apart = Words.of(pa.array(sum(expected, []), pa.string()), stem_letters=2)
+    with patch("lapsewatch.llm.words._WINDOW", window):
+        found = Words.of(pa.array(texts, pa.string()), stem_letters=2)
+    assert found.counts.tolist() == [len(each) for each in expected]
+    assert np.array_equal([found.hashes, found.stems], [apart.hashes, apart.stems])
+
+
+def test_the_words_of_a_huge_text_take_a_few_times_its_size():
+    texts = pa.array([10 * LONG_TEXT])
+    tracemalloc.start()
+    Words.of(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 * texts.nbytes
+
+
 def test_broken_bytes_become_replacement_characters(spark):
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
     assert broken.select(whole_text().cast("binary")).first()[0] == "a�b".encode()
