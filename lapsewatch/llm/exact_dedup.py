@@ -16,9 +16,10 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,10 @@ from lapsewatch.llm.batches import slices
 from lapsewatch.llm.hash_directory import KEY_BITS, MAX_DEPTH, Directory
 from lapsewatch.llm.rows import IDENTITY_TYPE, keep_once, named_texts
 from lapsewatch.llm.shipping import ship_library
-from lapsewatch.operators.joins import skew_join
+from lapsewatch.operators.joins import might_be_known, skew_join, stacked
 from lapsewatch.session import shuffle_partitions
 from lapsewatch.sinks.folders import Folder
-from lapsewatch.sinks.scratch import Target, distilled, materialized, working_folder
+from lapsewatch.sinks.scratch import Target, distilled, materialized, scratch_scope, working_folder
 
 BUCKET_BYTES = 128 << 20
 _BATCH_BYTES = 16 << 20
@@ -42,60 +43,82 @@ _WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _MEMBER = f"struct<identity: {IDENTITY_TYPE}, n_chars: bigint>"
 _ENTRIES = f"key long, text_sha256 string, content binary, size long, members array<{_MEMBER}>"
 # Only the first entry of each place in a chain keeps its content.
-_BUCKET_ROWS = "key long, entry long, place int, content binary, bucket int"
+_BUCKET_ROWS = "key long, entry long, place int, content binary"
+_COMMITTED = "_COMMITTED"
 
 
 @dataclass(frozen=True)
 class CopyIndex:
-    """The distinct contents of a corpus: a ``directory`` table, and ``buckets`` in key order."""
+    """The distinct contents of a corpus, in a folder that has a *generation* for each load.
+
+    A generation holds the ``buckets`` of what its load added, in key order, and the ``directory``
+    as the load left it. A bucket is the same range of keys in all generations, so a split moves
+    nothing that is stored. Run one load at a time.
+    """
 
     folder: Folder
-    directory: Directory
     key_bits: int
+    generations: tuple[Folder, ...] = ()
+    directory: Directory | None = None
+
+    @classmethod
+    def create(cls, folder: Folder, key_bits: int = KEY_BITS) -> CopyIndex:
+        """An index that has yet to be loaded. A folder that holds one already is refused."""
+        if _generations_in(folder):
+            raise FileExistsError(f"{folder.path} already holds an index")
+        return cls(folder, key_bits)
 
     @classmethod
     def open(cls, spark: SparkSession, path: Target) -> CopyIndex:
-        """The index that :func:`find_copies` left in ``path``."""
+        """The index that :func:`find_copies` left in ``path``, with all loads that finished."""
         folder = Folder(spark, path)
-        stored = spark.read.parquet((folder / "directory").path).toArrow().sort_by("bucket")
-        directory = Directory.from_local_depths(stored["local_depth"].to_numpy())
-        return cls(folder, directory, stored["key_bits"][0].as_py())
-
-    def write(self, entries: DataFrame) -> None:
-        """Fill the buckets. The directory comes last, so only a whole index can be opened."""
-        spark, buckets = self.folder.spark, self.directory.buckets
-        owners = min(buckets, shuffle_partitions(spark))
-        owner = (F.col("bucket").cast("long") * owners / buckets).cast("int")
-        (
-            entries.select("key", "entry", "content", self._bucket().alias("bucket"))
-            .repartitionById(owners, owner)
-            .sortWithinPartitions("key")
-            .mapInArrow(_chained, _BUCKET_ROWS)
-            .write.parquet((self.folder / "buckets").path, compression="zstd")
-        )
-        depths = {"bucket": np.arange(buckets), "local_depth": self.directory.local_depths()}
-        directory = spark.createDataFrame(pa.table(depths)).coalesce(1)
-        directory.withColumn("key_bits", F.lit(self.key_bits)).write.parquet(
-            (self.folder / "directory").path
-        )
+        if not (generations := _generations_in(folder)):
+            raise FileNotFoundError(f"{folder.path} holds no index")
+        stored = spark.read.parquet((generations[-1] / "directory").path).toArrow()
+        directory = Directory.from_local_depths(stored.sort_by("bucket")["local_depth"].to_numpy())
+        return cls(folder, stored["key_bits"][0].as_py(), generations, directory)
 
     def rows(self) -> DataFrame:
-        return self.folder.spark.read.schema(_BUCKET_ROWS).parquet((self.folder / "buckets").path)
+        paths = ((generation / "buckets").path for generation in self.generations)
+        return self.folder.spark.read.schema(f"{_BUCKET_ROWS}, size int").parquet(*paths)
 
     def known(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``identity`` of those of some new ``docs`` whose content is indexed."""
-        probes = _entries(docs, self.key_bits).withColumn("bucket", self._bucket())
-        found = probes.join(self.rows(), ["bucket", "key", "content"], "left_semi")
+        probes = _entries(docs, self.key_bits)
+        found = probes.join(self._chains_for(probes), ["key", "content"], "left_semi")
         return found.select(F.inline("members")).select("identity.doc_id", "identity")
 
-    def _bucket(self) -> Column:
-        directory = self.folder.spark.sparkContext.broadcast(self.directory)
-
-        @F.arrow_udf("int")
-        def bucket_of(keys: pa.Array) -> pa.Array:
-            return pa.array(directory.value.bucket_of(keys.to_numpy()))
-
-        return bucket_of("key")
+    def extended(self, docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> CopyIndex:
+        """Add the contents of ``docs`` that are new, and split the buckets that they overfill.
+
+        A load that is stopped changes nothing, and one that is repeated adds no content.
+        """
+        with scratch_scope():
+            return self.with_entries(_entries(docs, self.key_bits), bucket_bytes)
+
+    def with_entries(self, entries: DataFrame, bucket_bytes: int) -> CopyIndex:
+        """Write a generation in which each of the stored ``entries`` has its place in a chain."""
+        sizes = entries.select("key", "size")
+        arriving = entries.select("key", "entry", "content", F.lit(None).cast("int").alias("place"))
+        if self.generations:
+            sizes = sizes.union(self.rows().where("size IS NOT NULL").select("key", "size"))
+            arriving = stacked([arriving, self._chains_for(entries)])
+        directory = _directory_for(sizes, bucket_bytes, self.directory)
+
+        generation = self.folder / f"{len(self.generations):06d}-{uuid4().hex}"
+        placed = _placed(arriving, directory)
+        placed.write.parquet((generation / "buckets").path, compression="zstd")
+        depths = {"bucket": np.arange(directory.buckets), "local_depth": directory.local_depths()}
+        slots = self.folder.spark.createDataFrame(pa.table(depths)).coalesce(1)
+        slots = slots.withColumn("key_bits", F.lit(self.key_bits))
+        slots.write.parquet((generation / "directory").path)
+        generation.mark(_COMMITTED)
+        return replace(self, generations=(*self.generations, generation), directory=directory)
+
+    def _chains_for(self, entries: DataFrame) -> DataFrame:
+        """The whole chains of the entries' keys. A bitmap keeps most others out of the shuffle."""
+        wanted = F.isnotnull("size") & might_be_known(entries, "key")
+        return self.rows().where(wanted).select("key", "place", "content")
 
 
 def find_copies(
@@ -116,13 +139,10 @@ def find_copies(
 
     def work() -> DataFrame:
         spark = docs.sparkSession
-        # Entries get their numbers as they are stored, so every later step sees the same ones.
-        numbered = _entries(docs, key_bits).withColumn("entry", F.monotonically_increasing_id())
-        entries = materialized(numbered)
         folder = working_folder(spark) if index is None else Folder(spark, index)
-        stored = CopyIndex(folder, _directory_for(entries, bucket_bytes), key_bits)
-        stored.write(entries)
-        places = stored.rows().select("entry", "place")
+        empty = CopyIndex.create(folder, key_bits)
+        entries = _entries(docs, key_bits)
+        places = empty.with_entries(entries, bucket_bytes).rows().select("entry", "place")
         return _decisions(entries.drop("content").join(places, "entry"))
 
     return distilled(work)
@@ -133,9 +153,16 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return keep_once(docs, find_copies(docs).where("kept"))
 
 
+def _generations_in(folder: Folder) -> tuple[Folder, ...]:
+    attempts = (folder / name for name in folder.names(folders_only=True))
+    return tuple(attempt for attempt in attempts if (attempt / _COMMITTED).exists())
+
+
 def _entries(docs: DataFrame, key_bits: int) -> DataFrame:
+    """Entries get their numbers as they are stored, so every later step sees the same ones."""
     ship_library(docs.sparkSession)
-    return named_texts(docs).mapInArrow(partial(_folded, key_bits=key_bits), _ENTRIES)
+    entries = named_texts(docs).mapInArrow(partial(_folded, key_bits=key_bits), _ENTRIES)
+    return materialized(entries.withColumn("entry", F.monotonically_increasing_id()))
 
 
 def _key_of(digest: str, key_bits: int) -> int:
@@ -163,17 +190,39 @@ def _folded(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[pa.Rec
         )
 
 
-def _directory_for(entries: DataFrame, bucket_bytes: int) -> Directory:
+def _directory_for(entries: DataFrame, bucket_bytes: int, start: Directory | None) -> Directory:
     """A directory grown from the bytes under each key prefix, in which copies count once."""
     sizes = entries.groupBy("key").agg(F.max("size").alias("size"))
     total = entries.agg(F.sum("size")).first()[0] or 1
     # Several buckets per owner even out the owners' shares.
     capacity = min(bucket_bytes, total / (4 * shuffle_partitions(entries.sparkSession)))
     depth = min(MAX_DEPTH, ceil(total / capacity).bit_length() + 2)
+    depth = max(depth, start.depth if start else 0)
     histogram = sizes.groupBy(F.shiftright("key", KEY_BITS - depth)).sum("size").toArrow()
     load = np.zeros(1 << depth, np.int64)
     load[histogram[0].to_numpy()] = histogram[1].to_numpy()
-    return Directory.grown(load, capacity)
+    return Directory.grown(load, capacity, start)
+
+
+def _placed(arriving: DataFrame, directory: Directory) -> DataFrame:
+    """The bucket rows of new entries. Rows that have a ``place`` already open their chains."""
+    spark, buckets = arriving.sparkSession, directory.buckets
+    shared = spark.sparkContext.broadcast(directory)
+    owners = min(buckets, shuffle_partitions(spark))
+
+    @F.arrow_udf("int")
+    def owner_of(keys: pa.Array) -> pa.Array:
+        bucket = shared.value.bucket_of(keys.to_numpy()).astype(np.int64)
+        return pa.array(bucket * owners // buckets, pa.int32())
+
+    return (
+        arriving.withColumn("owner", owner_of("key"))
+        .repartitionById(owners, "owner")
+        .sortWithinPartitions("key", F.asc_nulls_last("place"))
+        .mapInArrow(_chained, _BUCKET_ROWS)
+        .where("entry IS NOT NULL")
+        .withColumn("size", F.length("content"))
+    )
 
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +244,6 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "entry": batch["entry"],
                 "place": pa.array(places, pa.int32()),
                 "content": pc.if_else(pa.array(is_new, pa.bool_()), batch["content"], None),
-                "bucket": batch["bucket"],
             }
         )
 

@@ -22,14 +22,14 @@ class Directory:
     slots: np.ndarray
 
     @classmethod
-    def grown(cls, load: np.ndarray, capacity: float) -> Directory:
-        """Start with one bucket, and split buckets until none holds more than ``capacity``.
+    def grown(cls, load: np.ndarray, capacity: float, start: Directory | None = None) -> Directory:
+        """Split the buckets of ``start``, or a single one, until none holds over ``capacity``.
 
         ``load`` has the bytes under each key prefix of some length, beyond which nothing is split.
         Splitting a bucket that has a single slot first doubles the directory.
         """
         # By slot: whether it is the first of its bucket.
-        first = np.ones(1, bool)
+        first = np.diff(start.slots if start else [0], prepend=-1) > 0
         while True:
             starts = np.flatnonzero(first)
             widths = np.diff(starts, append=len(first))

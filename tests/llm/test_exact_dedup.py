@@ -60,6 +60,31 @@ def test_a_kept_index_recognises_later_documents(spark, tmp_path):
     assert_same_rows(index.known(documents(spark, later)).select("doc_id"), [(1,), (3,)])
 
 
+@pytest.mark.parametrize("key_bits", [KEY_BITS, 7], ids=["no collisions", "long chains"])
+def test_later_loads_split_buckets_and_continue_chains(spark, tmp_path, key_bits):
+    rows = [(n, f"text {n}") for n in range(400)]
+    find_copies(documents(spark, rows[:60]), tmp_path, key_bits=key_bits)
+    first = CopyIndex.open(spark, tmp_path)
+    later = documents(spark, [*rows[40:300], (None, None)])
+    first.extended(later, bucket_bytes=10).extended(later)
+    (tmp_path / "000003-stopped" / "buckets").mkdir(parents=True)
+
+    index = CopyIndex.open(spark, tmp_path)
+    assert len(index.generations) == 3
+    assert index.directory.buckets > first.directory.buckets
+    places = tuples(index.rows().where("content IS NOT NULL").select("key", "place"))
+    assert len(places) == len(set(places)) == 301
+    assert_same_rows(index.known(documents(spark, rows)).select("doc_id"), zip(range(300)))
+    with pytest.raises(FileExistsError):
+        find_copies(later, tmp_path)
+
+
+def test_a_grown_directory_keeps_its_earlier_splits():
+    first = Directory.grown(np.array([9, 9, 1, 1]), capacity=10)
+    later = Directory.grown(np.array([9, 0, 9, 0, 30, 30, 1, 1]), capacity=40, start=first)
+    assert later.slots.tolist() == [0, 0, 1, 1, 2, 3, 4, 4]
+
+
 def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
     directory = Directory.grown(np.array([9, 9, 1, 1, 2, 2, 2, 2]), capacity=10)
     assert directory.slots.tolist() == [0, 1, 2, 2, 3, 3, 3, 3]
