@@ -8,6 +8,7 @@ import pytest
 
 from lapsewatch.llm.exact_dedup import CopyIndex, drop_copies, find_copies
 from lapsewatch.llm.hash_directory import KEY_BITS, Directory
+from lapsewatch.llm.rows import leave_out
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, tuples
 
@@ -79,6 +80,16 @@ def test_later_loads_split_buckets_and_continue_chains(spark, tmp_path, key_bits
         find_copies(later, tmp_path)
 
 
+def test_odd_rows_are_fresh_until_an_empty_index_has_taken_them(spark, tmp_path):
+    nothing, docs = documents(spark, []), documents(spark, ODD_ROWS)
+    find_copies(nothing, tmp_path)
+    index = CopyIndex.open(spark, tmp_path)
+    fresh = leave_out(docs, index.known(docs))
+    assert_same_rows(fresh, tuples(docs))
+    index = index.extended(drop_copies(fresh)).extended(nothing)
+    assert leave_out(docs, index.known(docs)).isEmpty()
+
+
 def test_a_grown_directory_keeps_its_earlier_splits():
     first = Directory.grown(np.array([9, 9, 1, 1]), capacity=10)
     later = Directory.grown(np.array([9, 0, 9, 0, 30, 30, 1, 1]), capacity=40, start=first)
