@@ -21,6 +21,7 @@ from lapsewatch.operators.scans import (
     first_after,
     last_before,
     max_before,
+    scan_groups,
     sum_before,
 )
 from lapsewatch.session import overridden
@@ -110,6 +111,19 @@ def test_numbering_everything_needs_no_single_task(spark, sliced):
     assert "SinglePartition" not in final_plan(numbered)
 
 
+def test_more_rows_are_scanned_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("lapsewatch.operators.scans.ROWS_PER_TASK", 500, raising=False)
+
+    def tasks_of(rows, scan):
+        return scan.numbered(rows, ["id"], "n").select(F.spark_partition_id(), "n")
+
+    for total in (5000, 20_000):
+        rows = spark.range(total).selectExpr("id", "id div 4 AS key")
+        tasks, numbers = zip(*tuples(scan_groups(rows, ["key"], tasks_of)))
+        assert Counter(numbers) == dict.fromkeys((1, 2, 3, 4), total // 4)
+        assert max(Counter(tasks).values()) < 750
+
+
 def test_overlaps_in_one_large_group(spark, sliced):
     rng, start, never = random.Random(2), at("2024-01-01"), at("9999-01-01")
     begins = [start + timedelta(days=rng.randrange(150)) for _ in range(200)]
