@@ -9,6 +9,9 @@ Texts are equal when their *content* is: their UTF-8 without ASCII white space.
    key, tells them apart by their bytes, and writes its buckets' files.
 
 A key and a place in its chain then name a group of copies. No decision rests on a hash alone.
+
+An entry that is alone under its key is compared with nothing. So unless the index is kept for later
+loads, such an entry goes through it without its content, and only possible copies are ever moved.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ from lapsewatch.sinks.scratch import Target, distilled, materialized, scratch_sc
 
 BUCKET_BYTES = 128 << 20
 _BATCH_BYTES = 16 << 20
+# What an entry without its content adds to a bucket.
+_BARE_ENTRY_BYTES = 32
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 _MEMBER = f"struct<identity: {IDENTITY_TYPE}, n_chars: bigint>"
@@ -141,7 +146,7 @@ def find_copies(
         spark = docs.sparkSession
         folder = working_folder(spark) if index is None else Folder(spark, index)
         empty = CopyIndex.create(folder, key_bits)
-        entries = _entries(docs, key_bits)
+        entries = _lean_entries(docs, key_bits) if index is None else _entries(docs, key_bits)
         places = empty.with_entries(entries, bucket_bytes).rows().select("entry", "place")
         return _decisions(entries.drop("content").join(places, "entry"))
 
@@ -159,9 +164,29 @@ def _generations_in(folder: Folder) -> tuple[Folder, ...]:
 
 
 def _entries(docs: DataFrame, key_bits: int) -> DataFrame:
+    return _stored_entries(named_texts(docs), key_bits)
+
+
+def _lean_entries(docs: DataFrame, key_bits: int) -> DataFrame:
+    """As :func:`_entries`, but only entries that share their key are sure to have a content.
+
+    A first pass finds those keys, and a second folds their texts again. The bitmap of keys sends
+    all rows of a key the same way, so a stranger that it lets pass merely brings its content along.
+    """
+    texts = named_texts(docs)
+    bare = _stored_entries(texts, key_bits, contents=False)
+    is_shared = might_be_known(materialized(bare.groupBy("key").count().where("count > 1")), "key")
+    sharers = materialized(bare.where(is_shared).select(F.inline("members")).select("identity"))
+    full = _stored_entries(texts.where(might_be_known(sharers, "identity")), key_bits)
+    # Negative numbers keep the entries of the two passes apart.
+    alone = {"entry": -1 - F.col("entry"), "size": F.lit(_BARE_ENTRY_BYTES)}
+    return stacked([full.where(is_shared), bare.where(~is_shared).withColumns(alone)])
+
+
+def _stored_entries(texts: DataFrame, key_bits: int, contents: bool = True) -> DataFrame:
     """Entries get their numbers as they are stored, so every later step sees the same ones."""
-    ship_library(docs.sparkSession)
-    entries = named_texts(docs).mapInArrow(partial(_folded, key_bits=key_bits), _ENTRIES)
+    ship_library(texts.sparkSession)
+    entries = texts.mapInArrow(partial(_folded, key_bits=key_bits, contents=contents), _ENTRIES)
     return materialized(entries.withColumn("entry", F.monotonically_increasing_id()))
 
 
@@ -169,7 +194,9 @@ def _key_of(digest: str, key_bits: int) -> int:
     return int(digest, 16) >> (256 - key_bits) << (KEY_BITS - key_bits)
 
 
-def _folded(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[pa.RecordBatch]:
+def _folded(
+    batches: Iterator[pa.RecordBatch], key_bits: int, contents: bool
+) -> Iterator[pa.RecordBatch]:
     """One entry for each distinct content of each batch."""
     for batch in slices(batches, _BATCH_BYTES):
         rows_of = defaultdict(list)
@@ -183,7 +210,7 @@ def _folded(batches: Iterator[pa.RecordBatch], key_bits: int) -> Iterator[pa.Rec
             {
                 "key": [_key_of(digest, key_bits) for digest in digests],
                 "text_sha256": digests,
-                "content": pa.array(rows_of, pa.binary()),
+                "content": pa.array(rows_of if contents else [None] * len(rows_of), pa.binary()),
                 "size": [len(content) for content in rows_of],
                 "members": pa.ListArray.from_arrays(rows.offsets, members.take(rows.values)),
             }

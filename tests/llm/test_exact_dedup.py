@@ -48,6 +48,25 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept, {row for row in tuples(docs) if row[1]})
 
 
+def test_only_possible_copies_take_their_bytes_through_a_passing_index(spark, monkeypatch):
+    rows = [(n, f"text {n % 990}") for n in range(1000)]
+    load, stored = CopyIndex.with_entries, []
+
+    def watched(*arguments):
+        index = load(*arguments)
+        stored.extend(content for (content,) in tuples(index.rows().select("content")))
+        return index
+
+    monkeypatch.setattr(CopyIndex, "with_entries", watched)
+    docs = spark.range(1000, numPartitions=4).selectExpr(
+        "id AS doc_id", "concat('text ', id % 990) AS text"
+    )
+    assert_same_rows(find_copies(docs).drop("identity"), brute_force(rows))
+    contents = set(filter(None, stored))
+    assert len(stored) == 1000
+    assert {b"text%d" % n for n in range(10)} <= contents and len(contents) < 100
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_copies(documents(spark, [])).isEmpty()
 
