@@ -11,7 +11,7 @@ few pairs that are near there have their cosine confirmed on the full TF-IDF vec
 * ``paraphrase``: it has a fair share of the item, and the item's answer stands there too.
 
 So no text is shuffled, and only leaks leave a task. A large benchmark is searched for in blocks of
-bounded size, with one pass over the corpus for each.
+bounded size. Each takes two passes over the corpus's terms to fit its space, and one to search.
 """
 
 from __future__ import annotations
@@ -67,8 +67,8 @@ class Search:
     """The settings of a search."""
 
     rank: int = 128
-    # The space is fitted on the benchmark and on about this many passages of the corpus at most.
-    sample_passages: int = 30_000
+    # The space is fitted on the benchmark and on all passages of the corpus, or about this many.
+    sample_passages: int | None = None
     # A passage that quotes a whole probe has a cosine of about 0.7 with it, so this lets through
     # those that keep a third of it.
     min_cosine: float = 0.25

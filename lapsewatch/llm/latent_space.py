@@ -7,7 +7,7 @@ matrix that leaves a task has one row per term at most, so its size does not dep
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,18 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.aggregates import summed_arrays
-from lapsewatch.llm.batches import flat_bytes, places, run_starts, slices
+from lapsewatch.llm.batches import flat_bytes, owners, places, run_starts, slices
 from lapsewatch.llm.rows import lot, whole_text
+from lapsewatch.llm.shipping import ship_library
 from lapsewatch.llm.words import Words
-from lapsewatch.sinks.scratch import materialized_with_count
+from lapsewatch.sinks.scratch import materialized
 
 TERMS = 1 << 15
 # A passage is two neighbouring blocks, so any stretch as long as one block lies within a passage.
 BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 _PASSAGES_AT_ONCE = 1 << 14
+# So many rows of a table stay in the processor's cache while they are added up.
+_ROWS_AT_ONCE = 1 << 10
 _OVERSAMPLING = 8
-_SVD_TASKS = 6
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -47,12 +49,16 @@ class Passages:
     @classmethod
     def of(cls, hashes: np.ndarray, counts: np.ndarray) -> Passages:
         """From the hashes of all words, and the number of words in each text."""
+        return cls.of_terms(terms_of(hashes), counts)
+
+    @classmethod
+    def of_terms(cls, terms: np.ndarray, counts: np.ndarray) -> Passages:
         block_counts = np.where(counts > 0, np.maximum(-(-counts // BLOCK_WORDS), 2), 0)
         first_blocks = np.cumsum(block_counts) - block_counts
         blocks = np.zeros(block_counts.sum() * BLOCK_WORDS, np.uint16)
-        blocks[np.repeat(first_blocks * BLOCK_WORDS, counts) + places(counts)] = terms_of(hashes)
+        blocks[np.repeat(first_blocks * BLOCK_WORDS, counts) + places(counts)] = terms
         passage_counts = np.maximum(block_counts - 1, 0)
-        text, place = np.repeat(np.arange(len(counts)), passage_counts), places(passage_counts)
+        text, place = owners(passage_counts), places(passage_counts)
         blocks = blocks.reshape(-1, BLOCK_WORDS)
         return cls(blocks, first_blocks[text] + place, text, place * BLOCK_WORDS)
 
@@ -100,24 +106,30 @@ def summed_rows(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CorpusProfile:
-    """The inverse frequencies over all passages of a corpus, and a stored sample of passages."""
+    """The inverse frequencies over all passages of a corpus, and its texts stored as terms."""
 
     idf: np.ndarray
-    sample: DataFrame
-    sampled: int
+    # Its column ``text`` has two bytes for each word, so later passes need not find words again.
+    encoded: DataFrame
+    passages: int
 
     @classmethod
-    def of(cls, docs: DataFrame, sample_passages: int, seed: int) -> CorpusProfile:
-        """The sample has about ``sample_passages`` distinct passages at most."""
-        texts = docs.select("doc_id", whole_text().alias("text"))
-        holding = summed_arrays(texts.select("text"), _passages_per_term, (TERMS,), np.int64)
+    def of(
+        cls, docs: DataFrame, sample_passages: int | None = None, seed: int = 0
+    ) -> CorpusProfile:
+        """Every text is kept, unless a draw of about ``sample_passages`` passages is asked for."""
+        ship_library(docs.sparkSession)
+        texts = docs.select(whole_text().alias("text"))
+        encoded = materialized(texts.mapInArrow(_encoded, "text binary"))
+        holding = summed_arrays(encoded, _passages_per_term, (TERMS,), np.int64)
         passages = int(holding[0])
         idf = (np.log((1 + passages) / (1 + holding)) + 1).astype(np.float32)
         idf[0] = 0
 
-        drawn = texts.where(lot(F.lit(seed), "doc_id", "text") * passages < sample_passages)
-        sample = drawn.mapInArrow(_encoded, "terms binary").distinct()
-        return cls(idf, *materialized_with_count(sample))
+        if sample_passages is None or passages <= sample_passages:
+            return cls(idf, encoded, passages)
+        drawn = encoded.where(lot(F.lit(seed), "text") * passages < sample_passages)
+        return cls(idf, drawn, sample_passages)
 
 
 @dataclass(frozen=True)
@@ -129,31 +141,30 @@ class LatentSpace:
 
     @classmethod
     def fitted(cls, corpus: CorpusProfile, sought: np.ndarray, rank: int, seed: int) -> LatentSpace:
-        """Factorise the matrix A of the sampled passages and the ``sought`` ones, at unit length.
+        """Factorise the matrix A of a corpus's passages and the ``sought`` ones, at unit length.
 
         The two kinds get the same weight in all, so that the space resolves what is sought however
-        large the sample is. This is subspace iteration from a random start (Halko, Martinsson and
+        large the corpus is. This is subspace iteration from a random start (Halko, Martinsson and
         Tropp, "Finding structure with randomness", 2011): A stays in the tasks, which multiply
         their rows with the basis and add up the results.
         """
-        spark, idf, width = corpus.sample.sparkSession, corpus.idf, rank + _OVERSAMPLING
-        padded = np.pad(sought, ((0, 0), (0, PASSAGE_WORDS - sought.shape[1])))
-        own = spark.createDataFrame(pa.table({"terms": _as_binary(padded)}))
-        weight = min(1.0, len(sought) / max(corpus.sampled, 1))
+        spark, idf, width = corpus.encoded.sparkSession, corpus.idf, rank + _OVERSAMPLING
+        own = spark.createDataFrame(pa.table({"text": _as_binary(sought)})).coalesce(1)
+        weight = min(1.0, len(sought) / max(corpus.passages, 1))
         rows = own.withColumn("weight", F.lit(1.0)).unionByName(
-            corpus.sample.withColumn("weight", F.lit(weight))
+            corpus.encoded.withColumn("weight", F.lit(weight))
         )
 
         def over_rows(basis: Callable, product: Callable, height: int) -> np.ndarray:
             def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-                term_vectors = basis() * idf[:, None]
-                for batch in batches:
-                    terms = flat_bytes(batch["terms"])[0].view(np.uint16).reshape(-1, PASSAGE_WORDS)
-                    scale = batch["weight"].to_numpy() / tf_idf_norms(terms, idf) ** 2
-                    yield product(terms, summed_rows(term_vectors, terms), scale)
+                space = cls(idf, basis() * idf[:, None])
+                for batch in slices(batches):
+                    weights = batch["weight"].to_numpy().astype(np.float32)
+                    for passages in _decoded(batch).parts():
+                        scale = weights[passages.text] / tf_idf_norms(passages.terms(), idf) ** 2
+                        yield product(passages, space.project(passages), scale)
 
-            spread = rows.repartition(_SVD_TASKS)
-            return summed_arrays(spread, partial_products, (height, width), np.float32)
+            return summed_arrays(rows, partial_products, (height, width), np.float32)
 
         def random_start() -> np.ndarray:
             return np.random.default_rng(seed).standard_normal((TERMS, width), np.float32)
@@ -193,29 +204,58 @@ def _orthonormalise(tall: np.ndarray) -> None:
 def _passages_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """How many passages hold each term. The padding term counts all passages."""
     for batch in slices(batches):
-        for passages in Passages.of_texts(batch["text"]).parts():
+        for passages in _decoded(batch).parts():
             ordered = np.sort(passages.terms().astype(np.int32), axis=1)
             holding = np.bincount(ordered[run_starts(ordered)], minlength=TERMS)
             holding[0] = len(ordered)
             yield holding
 
 
-def _as_binary(terms: np.ndarray) -> pa.Array:
+def _as_binary(terms: Iterable[np.ndarray]) -> pa.Array:
     return pa.array([row.tobytes() for row in terms], pa.binary())
 
 
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        yield pa.record_batch({"terms": _as_binary(Passages.of_texts(batch["text"]).terms())})
+        words = Words.of(batch["text"])
+        terms = np.split(terms_of(words.hashes), np.cumsum(words.counts)[:-1])
+        yield pa.record_batch({"text": _as_binary(terms)})
+
 
+def _decoded(batch: pa.RecordBatch) -> Passages:
+    data, offsets = flat_bytes(batch["text"])
+    return Passages.of_terms(data.view(np.uint16), np.diff(offsets) // 2)
 
-def _back_to_terms(terms: np.ndarray, projected: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """These rows' share of A'AQ, but for the inverse frequencies."""
-    flat = terms.ravel().astype(np.intp)
-    columns = (np.repeat(column * scale, PASSAGE_WORDS) for column in projected.T)
-    return np.array([np.bincount(flat, column, TERMS) for column in columns], np.float32).T
 
+def _back_to_terms(passages: Passages, projected: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """These rows' share of A'AQ, but for the inverse frequencies. Each block is visited once."""
+    scaled = projected * scale[:, None]
+    by_block = np.zeros((len(passages.blocks) + 1, scaled.shape[1]), np.float32)
+    by_block[passages.first_block] = scaled
+    by_block[passages.first_block + 1] += scaled
+    terms = passages.blocks.ravel()
+    rows = np.argsort(terms, kind="stable") // BLOCK_WORDS
+    return _summed_runs(by_block, rows, np.bincount(terms, minlength=TERMS))
 
-def _gram(terms: np.ndarray, projected: np.ndarray, scale: np.ndarray) -> np.ndarray:
+
+def _summed_runs(table: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For runs of these lengths in ``rows``, the sum of those rows of a table that ends in zeros.
+
+    Runs of similar length are padded to the same, and added up together.
+    """
+    sums = np.zeros((len(lengths), table.shape[1]), table.dtype)
+    starts, widths = np.cumsum(lengths) - lengths, 1 << np.frexp(lengths - 1)[1]
+    for width in np.unique(widths[lengths > 0]):
+        runs, steps = np.flatnonzero((widths == width) & (lengths > 0)), np.arange(width)[:, None]
+        padded = np.where(steps < lengths[runs], rows.take(starts[runs] + steps, mode="clip"), -1)
+        at_once = max(_ROWS_AT_ONCE // width, 1)
+        for first in range(0, len(runs), at_once):
+            some = slice(first, first + at_once)
+            bands = np.split(padded[:, some], max(width // _ROWS_AT_ONCE, 1))
+            sums[runs[some]] = sum(table.take(band, axis=0).sum(axis=0) for band in bands)
+    return sums
+
+
+def _gram(passages: Passages, projected: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """These rows' share of Q'A'AQ."""
     return (projected.T * scale) @ projected

@@ -63,6 +63,18 @@ def test_the_space_holds_nearly_as_much_as_an_exact_svd(spark):
     assert 0.98 * best < (space.embed(terms) ** 2).sum() < 1.001 * best
 
 
+def test_every_text_of_a_large_corpus_shapes_the_space(spark):
+    rng = random.Random(4)
+    rare = [f"rare{n} " + prose(rng, 20) for n in range(40)]
+    texts = [*(prose(rng, 5000) for _ in range(300)), *rare]
+    docs = documents(spark, list(enumerate(texts)))
+    corpus = CorpusProfile.of(docs, Search.sample_passages, seed=0)
+    sought = Passages.of_texts(pa.array([prose(rng, 32)])).terms()
+    space = LatentSpace.fitted(corpus, sought, rank=6, seed=0)
+    held = np.unique(Passages.of_texts(pa.array(texts)).terms())
+    assert space.term_vectors[held[held > 0]].any(axis=1).all()
+
+
 def test_the_parts_of_a_long_text_hold_each_of_its_passages_once():
     passages = Passages.of_texts(pa.array(["a few words", LONG_TEXT, "", "the end"]))
     parts = list(passages.parts())
