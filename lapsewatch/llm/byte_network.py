@@ -92,6 +92,16 @@ class ByteNetwork:
         )
         return cls(*(each.astype(np.float32) for each in weights))
 
+    def flat(self) -> np.ndarray:
+        """All weights end to end."""
+        return np.concatenate([each.ravel() for each in vars(self).values()])
+
+    def with_flat(self, flat: np.ndarray) -> ByteNetwork:
+        """A network of this shape with other weights, in the order of :meth:`flat`."""
+        own = list(vars(self).values())
+        parts = np.split(flat.astype(np.float32), np.cumsum([each.size for each in own])[:-1])
+        return ByteNetwork(*(part.reshape(each.shape) for part, each in zip(parts, own)))
+
     def logits(self, symbols: np.ndarray) -> np.ndarray:
         pooled = np.empty((len(symbols), _FILTERS), np.float32)
         for start in range(0, len(symbols), _CHUNKS_AT_ONCE):
@@ -99,14 +109,16 @@ class ByteNetwork:
             pooled[some] = self._responses(self._windows(symbols[some])).max(axis=0)
         return self._head(pooled)[-1]
 
-    def gradient(self, symbols: np.ndarray, labels: np.ndarray) -> ByteNetwork:
+    def gradient(
+        self, symbols: np.ndarray, labels: np.ndarray, shares: np.ndarray | float = 1.0
+    ) -> ByteNetwork:
         """The gradient of the mean logistic loss, which flows through each filter's best window."""
         windows = self._windows(symbols)
         responses = self._responses(windows)
         best, chunk = responses.argmax(axis=0), np.arange(len(symbols))[:, None]
         features, inner, logits = self._head(responses.max(axis=0))
 
-        d_logits = (sigmoid(logits) - labels) / len(labels)
+        d_logits = (sigmoid(logits) - labels) * shares / len(labels)
         d_inner = np.outer(d_logits, self.output) * (1 - inner**2)
         d_pooled = d_inner @ self.hidden.T * (features > 0)
         d_vectors = (d_pooled[:, :, None] * self.filters.T).reshape(-1, _CHANNELS)
@@ -141,15 +153,23 @@ class ByteNetwork:
 
 
 def trained(
-    network: ByteNetwork, chunks: np.ndarray, labels: np.ndarray, draws: np.ndarray
+    network: ByteNetwork,
+    chunks: np.ndarray,
+    labels: np.ndarray,
+    shares: np.ndarray,
+    draws: np.ndarray,
+    damping: float = 1.0,
 ) -> ByteNetwork:
-    """Take a step of Adam for each row of chunk numbers in ``draws``, at a falling rate."""
+    """Take a step of Adam for each row of chunk numbers in ``draws``, at a falling rate.
+
+    A chunk's loss is multiplied by its entry in ``shares``, and the rate by ``damping``.
+    """
     network = ByteNetwork(*astuple(network))
     weights = list(vars(network).values())
     means, squares = ([np.zeros_like(each) for each in weights] for _ in range(2))
     for step, drawn in enumerate(draws, start=1):
-        gradient = network.gradient(symbols_of(chunks[drawn]), labels[drawn])
-        rate = _FIRST_RATE * (1 - (step - 1) / len(draws))
+        gradient = network.gradient(symbols_of(chunks[drawn]), labels[drawn], shares[drawn])
+        rate = damping * _FIRST_RATE * (1 - (step - 1) / len(draws))
         pace = rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for weight, slope, mean, square in zip(weights, vars(gradient).values(), means, squares):
             mean += 0.1 * (slope - mean)

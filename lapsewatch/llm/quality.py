@@ -2,47 +2,53 @@
 
 A document is covered with overlapping chunks, the network gives each chunk a logit, and the mean
 logit becomes the document's probability. Scoring is one pass over the table with no shuffle.
+
+Training deals every chunk of every example into shards of bounded size. One shard starts the
+network off. The others follow in waves: each task trains a copy on its shard, and the mean of the
+copies opens the next wave (McDonald, Hall and Mann, "Distributed training strategies for the
+structured perceptron", 2010).
 """
 
 from __future__ import annotations
 
-from math import log
+from collections.abc import Iterator
+from itertools import pairwise
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lapsewatch.llm.batches import flat_bytes, owners, per_text
+from lapsewatch.llm.batches import flat_bytes, owners, per_text, places, slices
 from lapsewatch.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunked, symbols_of, trained
-from lapsewatch.llm.training import (
-    balanced_sample,
-    class_sizes,
-    class_weights,
-    sigmoid,
-    usable,
-    with_prediction,
-)
-from lapsewatch.sinks.scratch import scratch_scope
-
-TRAINING_ROWS = 8000
-TRAINING_CHUNKS_PER_ROW = 8
+from lapsewatch.llm.rows import lot
+from lapsewatch.llm.shipping import ship_library
+from lapsewatch.llm.training import balanced_sample, class_sizes, sigmoid, usable, with_prediction
+from lapsewatch.sinks.scratch import materialized_with_count, scratch_scope
+
 TRAINING_STEPS = 700
 _BATCH_CHUNKS = 48
+_WAVES = 3
+# Weights are added up as whole multiples of this, so their mean does not depend on task order.
+_WEIGHT_UNIT = 2.0**-32
+_CHUNKS = "label int, lot double, chunk_no long, share double, chunk binary"
 
 
 def fit_quality_model(
     examples: DataFrame,
-    max_rows: int = TRAINING_ROWS,
-    chunks_per_row: int = TRAINING_CHUNKS_PER_ROW,
+    max_rows: int | None = None,
+    *,
     steps: int = TRAINING_STEPS,
     seed: int = 0,
 ) -> ByteNetwork:
     """Learn from ``doc_id``, ``text`` and a ``label`` that is 1 for good documents and 0 for junk.
 
-    The network is fitted on a sample of at most ``max_rows`` rows, half from each class, and on
-    up to ``chunks_per_row`` chunks spread evenly over each: 18 MB by default. Rows without a
-    label or a text teach nothing. Unless both classes occur, all texts get the smoothed share of
-    good rows, which is one half if there are no rows at all.
+    The network is fitted on the whole text of every row, and a long row counts as much as a short
+    one. A shard has up to about as many chunks as ``steps`` steps take: 10 MB by default. For a
+    quick trial, ``max_rows`` draws that many rows, half from each class. Rows without a label or a
+    text teach nothing. Unless both classes occur, all texts get the smoothed share of good rows,
+    which is one half if there are no rows at all.
     """
     examples, random = usable(examples, seed), np.random.default_rng(seed)
     sizes = class_sizes(examples)
@@ -50,18 +56,20 @@ def fit_quality_model(
     if len(sizes) < 2:
         return network
 
+    ship_library(examples.sparkSession)
     with scratch_scope():
-        spread = per_text(examples.sparkSession, chunks_per_row, _spread_chunks, "binary")
-        drawn = balanced_sample(examples, sizes, max_rows)
-        sample = drawn.select("label", "lot", spread.alias("chunks")).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("lot", "ascending")])
-    data, offsets = flat_bytes(sample["chunks"].combine_chunks())
-    counts, labels = np.diff(offsets) // CHUNK_BYTES, sample["label"].to_numpy()
-
-    # Each class is drawn as often as it occurs among all examples, and its rows equally often.
-    odds = np.repeat(class_weights(labels, sizes) / counts, counts)
-    draws = random.choice(len(odds), (steps, _BATCH_CHUNKS), p=odds / odds.sum())
-    return trained(network, data.reshape(-1, CHUNK_BYTES), np.repeat(labels, counts), draws)
+        chunks = _with_shares(examples, sizes, max_rows).mapInArrow(_all_chunks, _CHUNKS)
+        chunks = chunks.withColumn("lot", lot("lot", "chunk_no")).drop("chunk_no")
+        chunks, count = materialized_with_count(chunks)
+        shards = ceil(count / (steps * _BATCH_CHUNKS))
+        bounds = sorted({0, *(1 + (shards - 1) * wave // _WAVES for wave in range(_WAVES + 1))})
+        for wave, (first, end) in enumerate(pairwise(bounds)):
+            dealt = chunks.withColumn("shard", (F.col("lot") * shards).cast("int") - first)
+            own = dealt.where(F.col("shard").between(0, end - first - 1))
+            # All repeats of a row have the same lot, and would overfill one shard.
+            own = own.repartitionById(end - first, "shard").distinct()
+            network = _mean_of_trained(network, own, steps, 0.5**wave, seed)
+    return network
 
 
 def probabilities(network: ByteNetwork, texts: pa.Array) -> pa.Array:
@@ -90,10 +98,49 @@ def _score(docs: DataFrame, network: ByteNetwork) -> Column:
     return per_text(docs.sparkSession, network, probabilities, "double")
 
 
-def _spread_chunks(most: int, texts: pa.Array) -> pa.Array:
-    chunks, counts = chunked(*flat_bytes(texts))
-    picked = []
-    for own in np.split(chunks, np.cumsum(counts)[:-1]):
-        taken = min(len(own), most)
-        picked.append(own[(2 * np.arange(taken) + 1) * len(own) // (2 * taken)].tobytes())
-    return pa.array(picked, pa.binary())
+def _with_shares(examples: DataFrame, sizes: dict, max_rows: int | None) -> DataFrame:
+    """The rows to learn from, each with the number of examples it stands for as its ``share``."""
+    if max_rows is None:
+        return examples.withColumn("share", F.lit(1.0))
+    drawn = balanced_sample(examples, sizes, max_rows)
+    taken = class_sizes(drawn)
+    junk, good = (sizes[label] / taken.get(label, 1) for label in (0, 1))
+    return drawn.withColumn("share", F.when(F.col("label") == 1, good).otherwise(junk))
+
+
+def _all_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each chunk. The chunks of a text divide its share among them."""
+    for batch in slices(batches):
+        chunks, counts = chunked(*flat_bytes(batch["text"]))
+        text = owners(counts)
+        yield pa.record_batch(
+            {
+                "label": batch["label"].cast(pa.int32()).take(text),
+                "lot": batch["lot"].take(text),
+                "chunk_no": places(counts),
+                "share": (batch["share"].to_numpy() / counts)[text],
+                "chunk": pa.array([chunk.tobytes() for chunk in chunks], pa.binary()),
+            }
+        )
+
+
+def _mean_of_trained(
+    network: ByteNetwork, chunks: DataFrame, steps: int, damping: float, seed: int
+) -> ByteNetwork:
+    """Train a copy on all chunks of each ``shard``, for at least ``steps``, and average them."""
+
+    def train(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("lot", "ascending"), ("label", "ascending")])
+        data = flat_bytes(shard["chunk"].combine_chunks())[0].reshape(-1, CHUNK_BYTES)
+        labels, shares = shard["label"].to_numpy(), shard["share"].to_numpy()
+        wanted = max(steps, ceil(len(data) / _BATCH_CHUNKS)) * _BATCH_CHUNKS
+        random = np.random.default_rng(seed)
+        epochs = [random.permutation(len(data)) for _ in range(ceil(wanted / len(data)))]
+        draws = np.concatenate(epochs)[:wanted].reshape(-1, _BATCH_CHUNKS)
+        flat = trained(network, data, labels, shares / shares.mean(), draws, damping).flat()
+        units = np.rint(flat / _WEIGHT_UNIT).astype(np.int64)
+        return pa.table({"place": np.arange(len(units)), "units": units})
+
+    copies = chunks.groupBy("shard").applyInArrow(train, "place long, units long")
+    means = sorted(copies.groupBy("place").agg(F.sum("units") / F.count("*")).collect())
+    return network.with_flat(np.array(means)[:, 1] * _WEIGHT_UNIT) if means else network

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.rows import lot, whole_text
-from lapsewatch.operators.joins import skew_join
+from lapsewatch.operators.joins import sieved, skew_join
 from lapsewatch.sinks.scratch import materialized, materialized_with_count
 
 MAX_CLASSES = 1000
@@ -45,7 +45,7 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str, thinned: bool = Fa
     known, count = materialized_with_count(agreed.where("label = top").drop("top"))
     texts = docs.select("doc_id", "text")
     if count > BROADCAST_LABELS and not thinned:
-        return materialized(skew_join(texts, known, "doc_id"))
+        return materialized(skew_join(sieved(texts, known, "doc_id"), known, "doc_id"))
     return texts.join(F.broadcast(known.where(lot("doc_id") * count < BROADCAST_LABELS)), "doc_id")
 
 

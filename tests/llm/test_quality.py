@@ -4,9 +4,10 @@ from dataclasses import astuple, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from lapsewatch.llm import queries
+from lapsewatch.llm import queries, training
 from lapsewatch.llm.batches import flat_bytes
 from lapsewatch.llm.byte_network import CHUNK_BYTES, FILTER_WIDTH, ByteNetwork, chunked, symbols_of
 from lapsewatch.llm.quality import drop_junk, fit_quality_model, probabilities, score_quality
@@ -75,6 +76,45 @@ def test_training_does_not_depend_on_the_order_of_rows(spark, network):
     assert all(map(np.array_equal, astuple(again), astuple(network)))
 
 
+def made_up_marks(count):
+    """Different control characters and capitals, which the invented prose never has."""
+    return [chr(code) for code in (*range(1, 32), *range(65, 91))][:count]
+
+
+def learned_marks(network, marks):
+    untrained = ByteNetwork.untrained(np.random.default_rng(0))
+    moved = np.abs(network.byte_vectors - untrained.byte_vectors).max(axis=1) > 1e-6
+    return [mark for mark in marks if moved[ord(mark)]]
+
+
+def test_every_chunk_of_a_long_example_is_learned_from(spark):
+    marks = made_up_marks(30)
+    rows = [*examples(4, 30), (900, "".join(mark * 600 for mark in marks), 0)]
+    network = fit_quality_model(documents(spark, rows, "label int"), steps=30)
+    assert learned_marks(network, marks) == marks
+
+
+def test_every_labelled_row_of_a_large_corpus_is_learned_from(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "BROADCAST_LABELS", 1000)
+    rng, marks = random.Random(5), made_up_marks(30)
+    ids = [n for n in range(60_000) if zlib.crc32(b"%d" % n) % 3 != 1]
+    texts = [*(mark * 200 for mark in marks), *(prose(rng, 5) for _ in ids)]
+    rows = [(n, text, n % 2) for n, text in zip(ids, texts)]
+    table = pa.table(list(zip(*rows)), names=["doc_id", "text", "quality"])
+    for name in ("documents", "labels"):
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    assert learned_marks(queries.quality_model(spark, tmp_path), marks) == marks
+
+
+def test_the_mean_of_many_shards_is_repeatable_and_tells_junk_apart(spark):
+    rows, unseen = examples(6, 9000), examples(7, 90)
+    network = fit_quality_model(documents(spark, rows, "label int"), steps=80)
+    again = fit_quality_model(documents(spark, rows[::-1], "label int").repartition(5), steps=80)
+    assert all(map(np.array_equal, astuple(again), astuple(network)))
+    scores = probabilities(network, pa.array([text for _, text, _ in unseen])).to_pylist()
+    assert [int(score >= 0.5) for score in scores] == [label for *_, label in unseen]
+
+
 def test_odd_rows(spark, network):
     found = tuples(score_quality(documents(spark, ODD_ROWS), network))
     for (doc_id, text), (same_id, score, predicted) in zip(ODD_ROWS, found, strict=True):
