@@ -12,6 +12,8 @@ operator that it calls says with what result.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,30 +23,49 @@ from lapsewatch.llm.mixing import mix
 from lapsewatch.llm.quality import drop_junk
 from lapsewatch.llm.queries import SOURCE_RECIPE, quality_model, read_table
 from lapsewatch.llm.simhash import drop_near_copies
+from lapsewatch.memory import release_finished_work
 from lapsewatch.session import build_session
 from lapsewatch.sinks.scratch import distilled
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _starting_afresh(stage: Stage) -> Stage:
+    """Free what earlier stages left behind, so that their memory does not add up."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished_work(spark)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@_starting_afresh
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the classifier accepts, which has learned from the corpus and its ``labels``."""
     return drop_junk(docs, quality_model(spark, sf_dir))
 
 
+@_starting_afresh
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents that differ in white space only."""
     return drop_copies(docs)
 
 
+@_starting_afresh
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each cluster of documents whose fingerprints are up to two bits apart."""
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
+@_starting_afresh
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no item of the ``benchmark``."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_starting_afresh
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, so that every source gets its share of the words."""
     return mix(docs, SOURCE_RECIPE)

@@ -20,6 +20,8 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _KEPT_POWERS = 1 << 21
+# A process that only ever hashes a little text keeps 4 MB of powers, and not 32 MB.
+_FEW_POWERS = 1 << 18
 # Hashing takes about 30 bytes per code point, so no more than this many are hashed at once.
 _WINDOW = _KEPT_POWERS - 2
 # The first and last code points of the blocks of hiragana and of ideographs.
@@ -41,13 +43,14 @@ def _folding() -> np.ndarray:
 
 
 @cache
-def _kept_powers(base: int) -> np.ndarray:
-    return np.full(_KEPT_POWERS, base, np.uint64).cumprod()
+def _kept_powers(base: int, count: int) -> np.ndarray:
+    return np.full(count, base, np.uint64).cumprod()
 
 
 def _powers(base: int, count: int) -> np.ndarray:
-    if count <= _KEPT_POWERS:
-        return _kept_powers(base)[:count]
+    for kept in (_FEW_POWERS, _KEPT_POWERS):
+        if count <= kept:
+            return _kept_powers(base, kept)[:count]
     return np.full(count, base, np.uint64).cumprod()
 
 

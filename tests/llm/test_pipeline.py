@@ -1,4 +1,6 @@
+import gc
 import random
+import time
 
 import pytest
 
@@ -58,3 +60,20 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, corpus, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stage_starts_by_freeing_the_plans_of_finished_work(spark, corpus, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "drop_copies", lambda docs: docs)
+    docs, finished = read_table(spark, corpus, "documents"), spark.range(10)
+    plan = spark._jvm.java.lang.ref.WeakReference(finished._jdf)
+    # Like the plan of a long job, it has outlived a collection and is part of a cycle.
+    finished.itself = finished
+    gc.collect()
+    spark._jvm.System.gc()
+    del finished
+    for _ in range(10):
+        corpus_pipeline.remove_copies(spark, docs, corpus)
+        if plan.refersTo(None):
+            break
+        time.sleep(0.5)
+    assert plan.refersTo(None)
